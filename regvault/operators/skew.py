@@ -1,0 +1,79 @@
+"""Joins and running totals that stay parallel when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from regvault.functions.sql import grouped
+from regvault.sources.scratch import materialize
+
+BLOCK = "order_block"
+ROWS_PER_WINDOW = 1_000_000
+
+_WITH_CARRY = {"sum": "{own} + coalesce({carry}, 0)", "max": "greatest({own}, {carry})"}
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join whose hot keys adaptive execution is always free to split.
+
+    Spark broadcasts `lookup` while it is below the broadcast threshold, and shuffles beyond it.
+    It splits a skewed partition of that shuffle only if no neighbouring step relies on the
+    partitioning. A join on delivery followed by a grouping on delivery and unit would rely on
+    it, and so push a whole delivery through one task. Restating the keys prevents that.
+    """
+    return _restated(rows.join(_restated(lookup, keys), list(keys), how), keys)
+
+
+def _restated(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return frame.selectExpr(
+        *(f"coalesce({key}, {key}) AS {key}" for key in keys), f"* EXCEPT ({', '.join(keys)})"
+    )
+
+
+def has_group_over(frame: DataFrame, keys: Sequence[str], n_rows: int) -> bool:
+    """Whether any key has more than `n_rows` rows."""
+    return not grouped(frame, keys, "count(*) AS n").where(f"n > {n_rows}").isEmpty()
+
+
+def in_blocks(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int = ROWS_PER_WINDOW
+) -> DataFrame:
+    """Prepare for `running`: if a group is over `limit` rows, cut groups into ordered blocks."""
+    if not has_group_over(frame, keys, limit):
+        return frame
+    n_blocks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = frame.repartitionByRange(n_blocks, *keys, *order)
+    # Range bounds come from a sample, so they must be fixed before they are used twice.
+    return materialize(ranges.selectExpr("*", f"spark_partition_id() AS {BLOCK}"))
+
+
+def running(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], function: str, **values: str
+) -> DataFrame:
+    """Add the running `sum` or `max` of each value within its group, up to and with each row.
+
+    If the rows are `in_blocks`, every block is scanned on its own and then given the total of
+    the blocks before it.
+    """
+    within = [*keys, BLOCK] if BLOCK in frame.columns else list(keys)
+    so_far = f"""PARTITION BY {", ".join(within)} ORDER BY {", ".join(order)}
+        ROWS UNBOUNDED PRECEDING"""
+    scanned = frame.selectExpr(
+        "*", *(f"{function}({value}) OVER ({so_far}) AS {name}" for name, value in values.items())
+    )
+    if BLOCK not in within:
+        return scanned
+
+    earlier = f"""PARTITION BY {", ".join(keys)} ORDER BY {BLOCK}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    carries = grouped(
+        frame, within, *(f"{function}({value}) AS {name}" for name, value in values.items())
+    ).selectExpr(
+        *within, *(f"{function}({name}) OVER ({earlier}) AS carry_{name}" for name in values)
+    )
+    with_carry = _WITH_CARRY[function] + " AS {own}"
+    return scanned.join(carries, within).selectExpr(
+        *frame.columns, *(with_carry.format(own=name, carry=f"carry_{name}") for name in values)
+    )

@@ -1,0 +1,30 @@
+"""A Spark session with the settings that this library is tuned for."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.ui.enabled": "false",
+}
+
+
+def create_session(master: str | None = None, settings: dict[str, str] | None = None):
+    """Start or reuse a session. `settings` take precedence over the library's own."""
+    builder = SparkSession.builder.appName("regvault").config(map=SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side and return their results in order."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inherit(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,0 +1,56 @@
+"""The few file operations that Spark has no DataFrame call for."""
+
+from urllib.parse import urlsplit
+
+import pyarrow.fs
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on whichever Hadoop file system the session resolves it to."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def create_temporary_folder(self) -> None:
+        """Make this new folder and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str, via: str) -> None:
+        """Create this file in one step, by writing it under the name `via` and renaming it."""
+        unfinished = Location(self._spark, via)._path
+        stream = self._files.create(unfinished, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._files.rename(unfinished, self._path):
+            raise FileExistsError(str(self))
+
+
+def open_in_task(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The Arrow file system and path by which a Python task reaches a qualified Hadoop path."""
+    scheme, authority = urlsplit(qualified_path)[:2]
+    path = "/" + qualified_path.split(":", 1)[1].removeprefix(f"//{authority}").lstrip("/")
+    scheme = "s3" if scheme == "s3a" else scheme
+    files, root = pyarrow.fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return files, root.rstrip("/") + path

@@ -1,0 +1,31 @@
+"""Streaming the rows of each partition through Python, for file formats that Spark lacks."""
+
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+BATCH_ROWS = 10_000
+BATCH_BYTES = 32 * 2**20
+
+
+def map_rows(
+    frame: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """`mapInArrow` for a generator of dicts, in batches that stay small if rows are large."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n_bytes = [], 0
+        for row in function(row for batch in batches for row in batch.to_pylist()):
+            rows.append(row)
+            n_bytes += sum(len(value) for value in row.values() if isinstance(value, str | bytes))
+            if len(rows) >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, n_bytes = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return frame.mapInArrow(map_batches, schema)

@@ -1,0 +1,46 @@
+"""Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
+
+import tempfile
+import threading
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from regvault.sources.folders import Location
+
+_run_folders: dict[str, str] = {}
+_run_folders_lock = threading.Lock()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path under `spark.checkpoint.dir` that lasts until the application ends."""
+    with _run_folders_lock:
+        shared = _shared_folder(spark)
+        if shared not in _run_folders:
+            folder = Location(spark, f"{shared}/regvault-{uuid4().hex}")
+            folder.create_temporary_folder()
+            _run_folders[shared] = str(folder)
+    return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
+
+
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `frame` once and return it as a written table.
+
+    Besides cutting lineage, this tells Spark the true size of the result, so it is broadcast
+    in later joins only if it really is below `spark.sql.autoBroadcastJoinThreshold`.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "table")
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, partitionBy=partition_by)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="regvault-"))
+    return context.getCheckpointDir()
