@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.parsing import FIRST_DAY, LAST_DAY, to_day, to_double, to_long, year_of
 from regvault.functions.sql import computed_once, names_where, one_of
-from regvault.operators.skew import join_lookup
+from regvault.operators.skew import join_lookup, spread
 from regvault.sources.deliveries import split_lines
 
 # A line's `faults` is the sum of these bits over the rules that it breaks.
@@ -22,6 +22,8 @@ FAULT_NAMES = names_where({rule: f"faults & {bit} != 0" for rule, bit in FAULT_B
 IS_BY_YEAR = one_of("temporality", ["STATUS", "ACCUMULATED"])
 START_YEAR = f"IF({IS_BY_YEAR}, {year_of('start_day')}, NULL)"
 
+# A unit's lines tend to follow each other, so runs of lines are kept in one task.
+_NEIGHBOURING_LINES = 4096
 _PERIOD_FITS = """CASE temporality
     WHEN 'FIXED' THEN start_day IS NULL AND stop_day IS NOT NULL
     WHEN 'STATUS' THEN start_day = stop_day
@@ -40,6 +42,7 @@ def inspect_lines(lines: DataFrame, descriptors: DataFrame, *carried: str) -> Da
     """
     keys = ["delivery_id", "kind"] if "kind" in lines.columns else ["delivery_id"]
     formats = descriptors.selectExpr(*keys, "temporality", "coded", "value_type", *carried)
+    lines = spread(lines, "delivery_id", f"line_no DIV {_NEIGHBOURING_LINES}")
     typed = split_lines(join_lookup(lines, formats, keys)).selectExpr(
         "*",
         f"""CASE value_type WHEN 'LONG' THEN {to_long("value")}

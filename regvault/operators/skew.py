@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regvault.functions.sql import grouped
 from regvault.sources.scratch import materialize
 
 BLOCK = "order_block"
 ROWS_PER_WINDOW = 1_000_000
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 _WITH_CARRY = {"sum": "{own} + coalesce({carry}, 0)", "max": "greatest({own}, {carry})"}
 
@@ -32,6 +34,18 @@ def _restated(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal an input out to all cores if it is too small for Spark to read it in that many splits.
+
+    This is worth a shuffle before costly parsing. Larger inputs are left as they are.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if n_bytes >= cores * SMALLEST_SPLIT_BYTES // 2:
+        return frame
+    return frame.repartition(cores, *map(F.expr, keys))
+
+
 def has_group_over(frame: DataFrame, keys: Sequence[str], n_rows: int) -> bool:
     """Whether any key has more than `n_rows` rows."""
     return not grouped(frame, keys, "count(*) AS n").where(f"n > {n_rows}").isEmpty()

@@ -11,14 +11,12 @@ Every data file has the columns `unit_id`, `value`, `start_epoch_days` and `stop
 The types of the first two depend on the delivery, so datasets are grouped by their shape.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.metadata import DEFAULT_LANGUAGE
 from regvault.functions.parsing import year_of
 from regvault.functions.paths import from_folder_name, to_folder_name
 from regvault.functions.sql import grouped, stacked
@@ -26,11 +24,10 @@ from regvault.functions.versions import draft_path
 from regvault.operators.catalog import ENTRY_STRUCT
 from regvault.operators.descriptor_checks import valid_descriptors
 from regvault.operators.entries import catalog_entries
-from regvault.operators.lines import IS_BY_YEAR
+from regvault.operators.lines import IS_BY_YEAR, inspect_lines
 from regvault.operators.profile import temporal_coverage
-from regvault.operators.pseudonyms import pseudonymize_ids, pseudonymize_values
-from regvault.operators.skew import join_lookup
-from regvault.plans.validation import ALL_KINDS, validate
+from regvault.operators.pseudonyms import ID_TYPES, pseudonymize_ids, pseudonymize_values
+from regvault.plans.validation import Scope, validate
 from regvault.schemas import ENTRY, camel_case
 from regvault.session import together
 from regvault.sources.data_files import DAY_COLUMNS, write_datasets
@@ -84,30 +81,24 @@ class Build:
         return self.outcomes.where("status = 'built'")
 
 
-def build_deliveries(
-    tables: Tables,
-    output: Output,
-    kinds: Collection[str] = ALL_KINDS,
-    language: str = DEFAULT_LANGUAGE,
-) -> None:
-    """Build all deliveries of some kinds, replacing whatever `output` held before."""
+def build_deliveries(tables: Tables, output: Output, scope: Scope = Scope()) -> None:
+    """Build the deliveries in scope, replacing whatever `output` held before."""
     attempt = output.begin(afresh=True)
-    write_build(prepare_build(tables, kinds, language), attempt)
+    write_build(prepare_build(tables, scope), attempt)
     attempt.commit()
 
 
-def prepare_build(
-    tables: Tables, kinds: Collection[str] = ALL_KINDS, language: str = DEFAULT_LANGUAGE
-) -> Build:
+def prepare_build(tables: Tables, scope: Scope = Scope()) -> Build:
     """Decrypt, validate, pseudonymize and normalize. One fault fails its whole delivery."""
-    validation = validate(tables, kinds, language)
+    validation = validate(tables, scope)
     descriptors, findings = validation.descriptors, validation.findings
     if validation.lines is None:
-        entries = catalog_entries(valid_descriptors(descriptors), None, language)
+        entries = catalog_entries(valid_descriptors(descriptors), None, scope.language)
         return Build(_outcomes(descriptors, findings), findings, entries, None)
 
     findings = materialize(findings)
-    valid_lines = join_lookup(validation.lines, findings, ["delivery_id"], "left_anti")
+    valid = descriptors.join(findings, "delivery_id", "left_anti")
+    valid_lines = inspect_lines(validation.lines, valid, *ID_TYPES)
     rows = materialize(_pseudonymized(valid_lines, tables.pseudonyms), partition_by="shape")
     unmapped = grouped(rows.where("is_unmapped"), ["delivery_id"], "count(*) AS n")
     findings = stacked(
@@ -115,7 +106,7 @@ def prepare_build(
     )
     outcomes = materialize(_outcomes(descriptors, findings, validation.tally))
     built = descriptors.join(outcomes.where("status = 'built'"), "delivery_id", "left_semi")
-    entries = catalog_entries(built, temporal_coverage(validation.tally), language)
+    entries = catalog_entries(built, temporal_coverage(validation.tally), scope.language)
     return Build(outcomes, findings, entries, rows)
 
 

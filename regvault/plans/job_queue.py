@@ -31,7 +31,7 @@ from regvault.plans.job_log import JOB_LOG_SCHEMA, REQUESTS_SCHEMA, job_log, wit
 from regvault.plans.next_state import NextState
 from regvault.plans.recovery import reset_interrupted_jobs, undo_interrupted_releases
 from regvault.plans.stores import Stores
-from regvault.plans.validation import DATA_KINDS
+from regvault.plans.validation import DATA_KINDS, Scope
 from regvault.session import together
 from regvault.sources.output import Attempt, Output
 from regvault.sources.scratch import materialize
@@ -77,10 +77,13 @@ def run_job_queue(
 def run_jobs(tables: Tables, output: Output, options: QueueOptions | None = None) -> DataFrame:
     """Run the waiting jobs without any recovery, and give their written log."""
     options = options or QueueOptions()
+    if _waiting(Stores(tables, output).jobs, options).isEmpty():
+        return empty_table(tables.spark, JOB_LOG_SCHEMA)
     logs, has_more = [], True
     while has_more:
         stores, attempt = Stores(tables, output), output.begin()
-        queue, has_more = next_slice(_waiting(stores.jobs, options), options.jobs_per_target)
+        waiting = _waiting(stores.jobs, options).distinct()
+        queue, has_more = next_slice(waiting, options.jobs_per_target)
         _Slice(stores, queue, options, attempt).write()
         attempt.commit()
         logs.append(output.folder("job_log", attempt.id))
@@ -96,7 +99,7 @@ def _waiting(jobs: DataFrame, options: QueueOptions) -> DataFrame:
             "* EXCEPT (release_status)",
             "IF(operation IN ('SET_STATUS', 'BUMP'), release_status, NULL) AS release_status",
         )
-    return waiting.distinct()
+    return waiting
 
 
 class _Slice:
@@ -127,12 +130,12 @@ class _Slice:
         wanted = self.queue.where(one_of("operation", imports)).selectExpr(
             "delivery_id", "store", "target AS dataset"
         )
-        tables = self.stores.tables
-        build = prepare_build(
-            tables.having(deliveries=tables.deliveries.join(wanted, wanted.columns, "left_semi")),
-            {kind for operation in imports for kind in DELIVERY_KINDS[operation]},
-            self.options.language,
+        scope = Scope(
+            kinds={kind for operation in imports for kind in DELIVERY_KINDS[operation]},
+            select=lambda descriptors: descriptors.join(wanted, wanted.columns, "left_semi"),
+            language=self.options.language,
         )
+        build = prepare_build(self.stores.tables, scope)
         return replace(build, entries=materialize(build.entries))
 
     def _gather_facts(self) -> DataFrame:

@@ -19,6 +19,14 @@ from regvault.schemas import TABLES
 from regvault.sources.output import Output
 from regvault.sources.tables import Tables, empty_table
 
+STATE_TABLES = [
+    "jobs",
+    "releases",
+    "draft_changes",
+    "catalog_entries",
+    "data_pointers",
+    "observations",
+]
 FILE_LINKS_SCHEMA = """
     store string, path string, stored_path string, attempt string, delivery_id bigint"""
 
@@ -104,6 +112,10 @@ class Stores:
             "start_year",
         )
 
+    def as_tables(self) -> Tables:
+        """This state in place of the input tables, for any query to run on."""
+        return self.tables.having(**{name: getattr(self, name) for name in STATE_TABLES})
+
     def relinked(self, changes: DataFrame) -> DataFrame:
         """The next `file_links`.
 

@@ -1,6 +1,6 @@
 """Running every check on a set of deliveries."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,9 +25,18 @@ ALL_KINDS = (*DATA_KINDS, "metadata")
 FINDINGS_SCHEMA = "delivery_id bigint, subject string, rule string, n bigint"
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The deliveries to work on: those of some `kinds` whose descriptor rows `select` keeps."""
+
+    kinds: Collection[str] = ALL_KINDS
+    select: Callable[[DataFrame], DataFrame] = lambda descriptors: descriptors
+    language: str = DEFAULT_LANGUAGE
+
+
 @dataclass(frozen=True)
 class Validation:
-    """Checked descriptors, inspected lines, their tally and all that was found wrong.
+    """Checked descriptors, delivered lines, their tally and all that was found wrong.
 
     `findings` has, per delivery, the `subject` checked, the `rule` broken and how often (`n`).
     It never holds an identifier or a value. `lines` and `tally` are None without data.
@@ -70,11 +79,10 @@ def plain_lines_with_id_types(tables: Tables, *carried: str) -> DataFrame:
     return inspect_lines(tables.delivery_lines, descriptors, *ID_TYPES, *carried)
 
 
-def validate(
-    tables: Tables, kinds: Collection[str] = ALL_KINDS, language: str = DEFAULT_LANGUAGE
-) -> Validation:
-    """Check the deliveries of some kinds. Two passes over their lines serve all checks."""
-    descriptors = materialize(checked_descriptors(tables, kinds, language))
+def validate(tables: Tables, scope: Scope) -> Validation:
+    """Check the deliveries in scope. Two passes over their lines serve all checks."""
+    kinds = scope.kinds
+    descriptors = materialize(scope.select(checked_descriptors(tables, kinds, scope.language)))
     found = [descriptor_findings(descriptors).selectExpr("*", "'descriptor' AS subject")]
     if not set(kinds) & set(DATA_KINDS):
         return Validation(descriptors, found[0].selectExpr("*", "bigint(1) AS n"))
@@ -90,11 +98,12 @@ def validate(
         delivered.append(chunk_lines(decrypted).selectExpr("*", "'sealed' AS kind"))
         found.append(check_seals(decrypted, sealed).selectExpr("*", "'seal' AS subject"))
 
-    lines = inspect_lines(stacked(*delivered), descriptors, *ID_TYPES)
+    lines = stacked(*delivered)
+    inspected = inspect_lines(lines, descriptors)
     tally, conflicts = together(
         tables.spark,
-        lambda: materialize(tally_lines(lines)),
-        lambda: materialize(conflict_counts(lines)),
+        lambda: materialize(tally_lines(inspected)),
+        lambda: materialize(conflict_counts(inspected)),
     )
     empty = descriptors.where("kind = 'plain'").join(tally, "delivery_id", "left_anti")
     found += [

@@ -1,4 +1,22 @@
-"""Ready-made queries over a folder of tables. Each takes `(spark, data_dir)` and gives a DataFrame.
+"""Ready-made queries. Each takes `(spark, data_dir)` and gives a DataFrame.
 
-Those that write also take an `output_dir`; without one they write to scratch space.
+`data_dir` is a folder of tables, or a `Tables`. A query that writes also takes an `output_dir`,
+without which it writes to scratch space.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def standalone_queries() -> dict[str, Callable]:
+    """The queries that need nothing but a session and the tables, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, value in inspect.getmembers(importlib.import_module(module.name)):
+            if inspect.isfunction(value) and value.__module__ == module.name:
+                parameters = inspect.signature(value).parameters.values()
+                if [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]:
+                    found[name] = value
+    return found

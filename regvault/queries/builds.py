@@ -1,7 +1,5 @@
 """Building deliveries into datasets and catalog entries."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.sql import grouped
@@ -10,7 +8,7 @@ from regvault.operators.catalog import current_pointers
 from regvault.operators.diffs import DIFF_COUNTS, compare_rows
 from regvault.operators.skew import join_lookup
 from regvault.plans import build
-from regvault.plans.validation import parsed_descriptors
+from regvault.plans.validation import Scope
 from regvault.sources.output import Output
 from regvault.sources.scratch import materialize
 from regvault.sources.tables import Tables
@@ -18,19 +16,19 @@ from regvault.sources.tables import Tables
 
 def build_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build every plain delivery, and give the rows of the written datasets."""
-    return build.read_rows(_built(Tables(spark, data_dir), ["plain"], output_dir)).drop("attempt")
+    return build.read_rows(_built(spark, data_dir, output_dir, Scope(["plain"]))).drop("attempt")
 
 
 def build_sealed_datasets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Decrypt and build every sealed delivery, and give the rows of the written datasets."""
-    return build.read_rows(_built(Tables(spark, data_dir), ["sealed"], output_dir)).drop("attempt")
+    return build.read_rows(_built(spark, data_dir, output_dir, Scope(["sealed"]))).drop("attempt")
 
 
 def build_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build every metadata delivery, and give its outcome with an outline of the written entry."""
-    output = _built(Tables(spark, data_dir), ["metadata"], output_dir)
+    output = _built(spark, data_dir, output_dir, Scope(["metadata"]))
     return (
         build.read_outcomes(output)
         .join(build.read_entries(output), "delivery_id", "left")
@@ -55,11 +53,9 @@ def status_register_by_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the plain STATUS deliveries, and count observations and units in each written year."""
-    tables = Tables(spark, data_dir)
-    registers = parsed_descriptors(tables, ["plain"]).where("temporality = 'STATUS'")
-    deliveries = tables.deliveries.join(registers, "delivery_id", "left_semi")
+    registers = Scope(["plain"], lambda descriptors: descriptors.where("temporality = 'STATUS'"))
     return grouped(
-        build.read_rows(_built(tables.having(deliveries=deliveries), ["plain"], output_dir)),
+        build.read_rows(_built(spark, data_dir, output_dir, registers)),
         ["delivery_id", "start_year"],
         "count(*) AS n_observations",
         "count(DISTINCT unit_id) AS n_units",
@@ -75,8 +71,8 @@ def preview_change(spark: SparkSession, data_dir: str) -> DataFrame:
     released = current_pointers(tables.releases, tables.data_pointers).selectExpr(
         *FILE_KEY, "name AS dataset"
     )
-    replacements = tables.deliveries.join(released, dataset, "left_semi")
-    prepared = build.prepare_build(tables.having(deliveries=replacements), ["plain"])
+    replacements = Scope(["plain"], lambda rows: rows.join(released, dataset, "left_semi"))
+    prepared = build.prepare_build(tables, replacements)
     comparisons = materialize(
         prepared.built.drop("path").join(released, dataset).selectExpr("delivery_id", *FILE_KEY)
     )
@@ -92,7 +88,7 @@ def preview_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _built(tables: Tables, kinds: Collection[str], output_dir: str | None) -> Output:
-    output = Output.at(tables.spark, output_dir)
-    build.build_deliveries(tables, output, kinds)
+def _built(spark: SparkSession, data_dir: str, output_dir: str | None, scope: Scope) -> Output:
+    output = Output.at(spark, output_dir)
+    build.build_deliveries(Tables(spark, data_dir), output, scope)
     return output

@@ -11,6 +11,7 @@ from regvault.operators.lines import bad_lines, inspect_lines, sound_lines
 from regvault.operators.skew import join_lookup
 from regvault.plans.validation import (
     FINDINGS_SCHEMA,
+    Scope,
     checked_descriptors,
     parsed_descriptors,
     plain_lines,
@@ -68,7 +69,8 @@ def validate_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One verdict per plain delivery. All findings are written to the table `findings`."""
-    validation, output = validate(Tables(spark, data_dir), ["plain"]), Output.at(spark, output_dir)
+    output = Output.at(spark, output_dir)
+    validation = validate(Tables(spark, data_dir), Scope(["plain"]))
     output.replace(findings=validation.findings)
     return verdicts(output.read("findings", FINDINGS_SCHEMA), validation.tally)
 

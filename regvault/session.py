@@ -12,11 +12,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def create_session(master: str | None = None, settings: dict[str, str] | None = None):
+def create_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. `settings` take precedence over the library's own."""
     builder = SparkSession.builder.appName("regvault").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -52,9 +52,8 @@ def write_datasets(
     )
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, math.ceil(total_rows / rows_per_file))
-    pieces.repartition(n_tasks, *levels, "piece").drop("piece").write.parquet(
-        folder, partitionBy=levels
-    )
+    by_task = pieces.repartition(n_tasks, *folder_names, "piece").drop("piece")
+    by_task.write.parquet(folder, partitionBy=levels)
 
 
 def published_columns(by_year: bool) -> list[str]:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regvault.functions.parsing import from_document
 from regvault.functions.paths import FILE_PATH, from_folder_name
 from regvault.functions.sql import computed_once
-from regvault.operators.skew import BLOCK, running
+from regvault.operators.skew import BLOCK, running, spread
 from regvault.schemas import DESCRIPTOR
 
 FIELDS = ["unit_id", "value", "start", "stop", "extra"]
@@ -30,7 +30,7 @@ def parse_descriptors(deliveries: DataFrame) -> DataFrame:
     first `measure`, whether that measure is `coded`, and the `value_type` to parse values as.
     Those of a keyed measure are ids, whatever it declares. The package key is left behind.
     """
-    parsed = deliveries.selectExpr(
+    parsed = spread(deliveries, "delivery_id").selectExpr(
         "delivery_id",
         "store",
         "dataset",

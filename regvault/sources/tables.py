@@ -9,14 +9,17 @@ class Tables:
     """A folder with one `NAME.parquet`, file or folder, for each table of `schemas.TABLES`.
 
     Tables are attributes, as in `tables.deliveries`. A keyword argument supplies a table from
-    elsewhere: `Tables(spark, folder, pseudonyms=mapping)`.
+    elsewhere: `Tables(spark, folder, pseudonyms=mapping)`. In place of a folder, `source` can be
+    another `Tables`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **supplied: DataFrame):
+    def __init__(self, spark: SparkSession, source: "str | Tables", **supplied: DataFrame):
         if unknown := supplied.keys() - TABLES.keys():
             raise ValueError(f"unknown tables: {sorted(unknown)}")
+        if isinstance(source, Tables):
+            source, supplied = source.folder, source._supplied | supplied
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = str(source).rstrip("/")
         self._supplied = supplied
         self._opened = dict(supplied)
 
@@ -30,7 +33,7 @@ class Tables:
 
     def having(self, **supplied: DataFrame) -> "Tables":
         """The same folder, with some tables replaced and the others to be listed afresh."""
-        return Tables(self.spark, self.folder, **(self._supplied | supplied))
+        return Tables(self.spark, self, **supplied)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and gets."""

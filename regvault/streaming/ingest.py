@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from regvault.functions.metadata import DEFAULT_LANGUAGE
 from regvault.functions.sql import grouped
 from regvault.plans.build import prepare_build, read_outcomes, read_rows, write_build
+from regvault.plans.validation import Scope
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
 from regvault.streaming.batches import start_stream
 
 
 def start(
-    deliveries: DataFrame, tables: Tables, output: Output, interval: str | None = None
+    deliveries: DataFrame,
+    tables: Tables,
+    output: Output,
+    interval: str | None = None,
+    language: str = DEFAULT_LANGUAGE,
 ) -> StreamingQuery:
     """Build every delivery of a stream, recording those that fail and carrying on.
 
@@ -20,7 +26,8 @@ def start(
     """
 
     def build(batch: DataFrame, attempt: Attempt) -> None:
-        write_build(prepare_build(tables.having(deliveries=batch)), attempt)
+        prepared = prepare_build(tables.having(deliveries=batch), Scope(language=language))
+        write_build(prepared, attempt)
 
     return start_stream(deliveries, output, build, interval)
 
