@@ -35,7 +35,9 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("source", help="folder of input tables")
         return added
 
-    queue, build, stream = add("run-queue", _run_queue), add("build", _build), add("ingest", _ingest)
+    queue = add("run-queue", _run_queue)
+    build = add("build", _build)
+    stream = add("ingest", _ingest)
     for writer in (queue, build, stream):
         writer.add_argument("target", help="output folder")
         writer.add_argument("--language", default=DEFAULT_LANGUAGE, help="of catalog entries")

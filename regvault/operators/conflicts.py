@@ -17,6 +17,8 @@ HAS_PERIODS = "temporality IN ('ACCUMULATED', 'EVENT')"
 
 _START_KEY = ["delivery_id", "unit_id", "start_day"]
 _END = f"coalesce(stop_day, {LAST_DAY + 1})"
+# Stop and line number as one number, which unlike a struct needs no sort to be aggregated.
+_RANK = f"({_END} * {2**64}BD + line_no)"
 
 
 def duplicate_keys(inspected: DataFrame) -> DataFrame:
@@ -38,17 +40,12 @@ def overlapping_lines(inspected: DataFrame) -> DataFrame:
     but the first overlap it; the first overlaps only if a period that began earlier reaches it.
     """
     lines = sound_lines(inspected).where(HAS_PERIODS)
-    clashes = materialize(_clashes(_starts(lines)).selectExpr(*_START_KEY, "is_reached"))
-    suspects = materialize(
-        join_lookup(lines.selectExpr(*_START_KEY, "stop_day", "line_no"), clashes, _START_KEY)
-    )
-    firsts = grouped(
-        suspects.where("NOT is_reached"),
-        _START_KEY,
-        f"min_by(line_no, struct({_END}, line_no)) AS line_no",
-    )
-    return suspects.join(firsts, ["delivery_id", "line_no"], "left_anti").selectExpr(
-        "delivery_id", "line_no", "unit_id", "start_day", "stop_day"
+    starts = _starts(lines, f"min({_RANK}) AS first_rank")
+    clashes = materialize(_clashes(starts).selectExpr(*_START_KEY, "is_reached", "first_rank"))
+    return (
+        join_lookup(lines, clashes, _START_KEY)
+        .where(f"is_reached OR {_RANK} > first_rank")
+        .selectExpr("delivery_id", "line_no", "unit_id", "start_day", "stop_day")
     )
 
 
@@ -62,9 +59,9 @@ def conflict_counts(inspected: DataFrame) -> DataFrame:
     )
 
 
-def _starts(lines: DataFrame) -> DataFrame:
+def _starts(lines: DataFrame, *aggregates: str) -> DataFrame:
     keys = [*_START_KEY, f"{HAS_PERIODS} AS has_periods"]
-    return grouped(lines, keys, "count(*) AS n_lines", f"max({_END}) AS end_day")
+    return grouped(lines, keys, "count(*) AS n_lines", f"max({_END}) AS end_day", *aggregates)
 
 
 def _clashes(starts: DataFrame) -> DataFrame:

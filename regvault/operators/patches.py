@@ -78,7 +78,7 @@ def broken_rules(old: str, new: str, old_unit_type: str, new_unit_type: str) ->
             "missing_values": code_lists_differ("missing_values"),
             "codes": code_lists_differ("codes"),
             "domain_kind": in_some_period("a.kind != b.kind"),
-            "identifier": f"{old_unit_type} IS NOT NULL AND NOT {old_unit_type} <=> {new_unit_type}",
+            "identifier": f"{old_unit_type} != {new_unit_type}",
         }
     )
 

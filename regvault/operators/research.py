@@ -5,7 +5,8 @@
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import computed_once, grouped, matches
+from regvault.functions.parsing import FIRST_DAY, LAST_DAY
+from regvault.functions.sql import computed_once, grouped, matches, record
 from regvault.functions.versions import DATASET_KEY, FILE_KEY
 from regvault.operators.catalog import rows_of
 from regvault.operators.graphs import connected_groups
@@ -15,6 +16,8 @@ from regvault.sources.scratch import materialize
 POPULATION_KEY = ["store", "unit_type"]
 UNIT_KEY = [*POPULATION_KEY, "unit_id"]
 
+_NO_DAY = FIRST_DAY - 1
+
 
 def values_on_day(datasets: DataFrame, observations: DataFrame, day: int) -> DataFrame:
     """Each unit's value in each dataset on one day. Of several, the latest start wins."""
@@ -35,16 +38,13 @@ def label_counts(datasets: DataFrame, observations: DataFrame) -> DataFrame:
     `datasets` has the `periods` of each measure. Only their bounds travel to the rows; the code
     lists are joined to the counts.
     """
-    files = materialize(datasets.selectExpr(*FILE_KEY, "name", "periods.valid_period AS spans"))
-    holds = "day >= coalesce(span.start, day) AND day <= coalesce(span.stop, day)"
-    dated = rows_of(files, observations.where("value IS NOT NULL")).selectExpr(
-        "*", "coalesce(start_epoch_days, stop_epoch_days) AS day"
-    )
     key = [*DATASET_KEY, "period_no", "value"]
+    dated = observations.where("value IS NOT NULL").selectExpr(
+        "*", f"coalesce(start_epoch_days, stop_epoch_days, {_NO_DAY}) AS day"
+    )
+    calendar = materialize(_calendar(datasets))
     counts = grouped(
-        dated.selectExpr(
-            "*", f"int(array_position(transform(spans, span -> {holds}), true)) AS period_no"
-        ),
+        rows_of(calendar, dated).where("day BETWEEN first_day AND last_day"),
         key,
         "count(*) AS n_rows",
         "count(DISTINCT unit_id) AS n_units",
@@ -160,6 +160,23 @@ def population_overlap(datasets: DataFrame, observations: DataFrame) -> DataFram
     )
 
 
+def _calendar(datasets: DataFrame) -> DataFrame:
+    """Cut all time into stretches, each with the first listed period that holds it, or 0."""
+    edges = f"""array({_NO_DAY}, {FIRST_DAY}) || spans.start
+        || transform(spans, span -> least(coalesce(span.stop, {LAST_DAY}), {LAST_DAY}) + 1)"""
+    holds = f"day >= greatest(span.start, {FIRST_DAY}) AND day <= coalesce(span.stop, day)"
+    stretch = record(
+        first_day="day",
+        last_day=f"coalesce(get(edges, i + 1) - 1, {LAST_DAY})",
+        period_no=f"int(array_position(transform(spans, span -> {holds}), true))",
+    )
+    return (
+        datasets.selectExpr(*FILE_KEY, "name", "periods.valid_period AS spans")
+        .selectExpr("*", f"sort_array(array_distinct(array_compact({edges}))) AS edges")
+        .selectExpr(*FILE_KEY, "name", f"inline(transform(edges, (day, i) -> {stretch}))")
+    )
+
+
 def _labels(datasets: DataFrame) -> DataFrame:
     """The first `category` and `is_missing` of each value that a period mentions."""
     listed = """transform(period.value_domain.code_list,

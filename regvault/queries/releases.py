@@ -73,7 +73,7 @@ def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each store's next catalog as `next_snapshots`; stores that lack an entry are refused."""
+    """Write each store's next catalog as `next_snapshots`; one that lacks an entry is refused."""
     tables = Tables(spark, data_dir)
     drafted = catalog.draft_entries(tables.catalog_entries)
     pending = releases.pending_changes(tables.draft_changes)
@@ -98,7 +98,7 @@ def release_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 def release_pointers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each store's next pointers as `next_pointers`; stores that lack a file are refused."""
+    """Write each store's next pointers as `next_pointers`; one that lacks a file is refused."""
     tables = Tables(spark, data_dir)
     files = materialize(catalog.draft_files(tables.observations))
     pending = releases.pending_changes(tables.draft_changes)

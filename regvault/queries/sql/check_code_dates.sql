@@ -1,5 +1,5 @@
 SELECT delivery_id, code, count(*) AS n_lines, min(used_on) AS first_day, max(used_on) AS last_day
-FROM (SELECT delivery_id, value AS code, coalesce(start_day, stop_day) AS used_on FROM sound_lines) l
+FROM (SELECT *, value AS code, coalesce(start_day, stop_day) AS used_on FROM sound_lines) l
 SEMI JOIN valid_descriptors USING (delivery_id)
 SEMI JOIN listed_codes USING (delivery_id, code)
 ANTI JOIN listed_sentinels USING (delivery_id, code)

@@ -1,5 +1,6 @@
 SELECT delivery_id, period_no,
-    (row_number() OVER (PARTITION BY delivery_id, period_no ORDER BY is_missing, place))::INT AS pos,
+    (row_number() OVER (PARTITION BY delivery_id, period_no ORDER BY is_missing, place))::INT
+        AS pos,
     start_day, code, category, is_missing
 FROM (
     SELECT delivery_id, period_no, start_day, code, category, pos AS place, false AS is_missing

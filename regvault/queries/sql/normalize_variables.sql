@@ -7,7 +7,8 @@ WITH variables AS (
         FROM valid_descriptors
     ) JOIN registered_units USING (unit_type)
     UNION ALL
-    SELECT delivery_id, 'Measure', 1, dataset, [t.value FOR t IN m.name IF t.languageCode = 'no'][1],
+    SELECT delivery_id, 'Measure', 1, dataset,
+        [t.value FOR t IN m.name IF t.languageCode = 'no'][1],
         coalesce([t.value FOR t IN m.description IF t.languageCode = 'no'][1], 'N/A'),
         m.unitType, m.dataType, m.format
     FROM valid_descriptors

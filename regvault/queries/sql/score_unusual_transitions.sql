@@ -13,7 +13,8 @@ WITH replacements AS (
     SELECT delivery_id, side, from_value, to_value, count(*) AS n
     FROM (
         SELECT delivery_id, side, value AS from_value,
-            lead(value) OVER (PARTITION BY delivery_id, side, unit_id ORDER BY start_day) AS to_value
+            lead(value) OVER (PARTITION BY delivery_id, side, unit_id ORDER BY start_day)
+                AS to_value
         FROM kept)
     WHERE to_value IS NOT NULL GROUP BY ALL
 )

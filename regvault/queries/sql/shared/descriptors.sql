@@ -6,7 +6,8 @@ SELECT *,
     (m).unitType IS NULL AND (m).valueDomain.codeList IS NOT NULL AS coded
 FROM (
     SELECT delivery_id, store, dataset, kind,
-        coalesce(json_valid(descriptor) AND regexp_matches(descriptor, '^\s*\{'), false) AS readable,
+        coalesce(json_valid(descriptor) AND regexp_matches(descriptor, '^\s*\{'), false)
+            AS readable,
         json_transform(CASE WHEN readable THEN descriptor END, replace('{
             "temporalityType": "VARCHAR", "sensitivityLevel": "VARCHAR",
             "populationDescription": TEXTS, "subjectFields": [TEXTS],

@@ -21,6 +21,7 @@ STORES = ["north", "North", "a/b c+%41", "_blåbær", "..", "", "new", "quiet"]
 NAMES = ["AGE", "age", "JOB__DRAFT", "MOTHER", "SPOUSE", "S 1/ø=*", "DATASTORE", "_PAY", "SPELL"]
 TEMPORALITIES = ["FIXED", "STATUS", "ACCUMULATED", "EVENT"]
 IDS = [f"{number:03}" for number in range(24)]
+ID_TYPES = ["PERSON_NO", "FIRM_NO"]
 CODES = ["1", "10", "2", "a", "A", "\U0001f600", "￮"]
 DAYS = [-1, 0, 17166, 17167, 17531, 17532, 17533, 17897, 18262]
 GOOD_VALUES = {
@@ -119,7 +120,7 @@ class _Kind:
 class _World:
     def __init__(self, spark: SparkSession, random: Random):
         self.spark, self.random = spark, random
-        mapping = [(text, kind, 100 + int(text)) for text in IDS for kind in ("PERSON_NO", "FIRM_NO")]
+        mapping = [(text, id_type, 100 + int(text)) for text in IDS for id_type in ID_TYPES]
         tables = ["deliveries", "releases", "draft_changes", "catalog_entries", "data_pointers"]
         self.rows = {name: [] for name in [*tables, "observations", "store_files"]} | {
             "unit_types": samples.UNIT_TYPES,
@@ -176,7 +177,7 @@ class _World:
             pointers = pointers and pointers | {"STALE": next(iter(pointers.values()))}
         self.rows["catalog_entries"] += [e | place for e in entries.values() if self.chance(0.93)]
         self.rows["data_pointers"] += [
-            (store, *version[:2], name, path) for name, path in pointers.items() if self.chance(0.93)
+            (store, *version[:2], *pointer) for pointer in pointers.items() if self.chance(0.93)
         ]
 
     def _add_draft(self, store: str, kinds: dict, released: dict) -> None:
@@ -184,7 +185,8 @@ class _World:
         for name in random.sample(NAMES, 4):
             later = ["CHANGE", "PATCH_METADATA", "REMOVE"]
             operation = random.choice(later) if name in released or self.chance(0.2) else "ADD"
-            status = "PENDING_DELETE" if operation == "REMOVE" else random.choice(DRAFT_STATUSES[:2])
+            fitting = DRAFT_STATUSES[2:] if operation == "REMOVE" else DRAFT_STATUSES[:2]
+            status = random.choice(fitting)
             self.rows["draft_changes"].append(
                 (store, name, random.randint(1, 5), 'staged "ø"\n', operation, status)
             )
@@ -248,18 +250,20 @@ class _World:
         domain = measure.get("valueDomain", {})
         item = (domain.get("codeList") or [{}])[0]
         foreign = [{"languageCode": "NO", "value": "x"}, {"languageCode": "no", "value": None}]
+        roles = [("Stop", "DATE"), ("start", "LONG"), ("Start", "odd"), ("Stop", None)]
         attributes = [
             {"variableRole": role, "shortName": role, "name": samples.texts(role), "dataType": kind}
-            for role, kind in [("Stop", "DATE"), ("start", "LONG"), ("Start", "odd"), ("Stop", None)]
+            for role, kind in roles
         ]
         end = {"description": samples.texts("over"), "successors": random.choice([[], ["A", "A"]])}
+        two_identifiers = content["identifierVariables"] + [{"unitType": "TOWN"}]
         variations = [
             (content, "temporalityType", random.choice([None, "fixed"])),
             (content, "sensitivityLevel", random.choice([None, "SECRET"])),
             (content, "populationDescription", random.choice([None, foreign + samples.texts("x")])),
             (content, "subjectFields", random.choice([None, [], [foreign], [None]])),
             (content, "identifierVariables", random.choice([None, [], [{}], [{"unitType": "x"}]])),
-            (content, "identifierVariables", content["identifierVariables"] + [{"unitType": "TOWN"}]),
+            (content, "identifierVariables", two_identifiers),
             (content, "measureVariables", random.choice([None, [], [measure, {}]])),
             (content, "attributeVariables", attributes[: random.choice([0, 1, 4, 4])]),
             (content, "attributeVariables", [{"variableRole": "Start"}, *attributes]),
@@ -305,7 +309,8 @@ class _World:
 
     def _add_documents(self, store: str, entries: list[dict]) -> None:
         update = {"name": "AGE", "description": "ø\t", "operation": "ADD", "releaseStatus": None}
-        version = {"version": "1.10.0.0", "releaseTime": 2**40, "dataStructureUpdates": [update] * 2}
+        version = {"version": "1.10.0.0", "releaseTime": 2**40}
+        version["dataStructureUpdates"] = [update] * 2
         catalog = {"dataStructures": [_camel_case(entry) for entry in entries] + [{}]}
         documents = {
             "datastore_versions.json": {"versions": [version, {"dataStructureUpdates": []}, {}]},
@@ -381,13 +386,14 @@ def _next_job(queue: Queue, random: Random, add) -> dict:
     job = add(name, operation, "DATASTORE" if operation == "BUMP" else target)
     if operation in IMPORTS:
         wanted = (name, target, operation == "PATCH_METADATA")
-        own = [key for key, d in queue.deliveries.items() if (d.store, d.dataset, d.is_patch) == wanted]
+        own = [n for n, d in queue.deliveries.items() if (d.store, d.dataset, d.is_patch) == wanted]
         job["delivery_id"] = random.choice(own * 8 + [None, own[0] + 1])
     elif operation == "SET_STATUS":
         job["release_status"] = random.choice([*DRAFT_STATUSES, *["PENDING_RELEASE"] * 4])
     elif operation == "BUMP":
         exact = random.sample(list(store.draft.values()), len(store.draft))
-        stale = [exact[1:], exact + exact[:1], exact[1:] + exact[-1:], [dict.fromkeys(samples.CHANGE_FIELDS)]]
+        blank = dict.fromkeys(samples.CHANGE_FIELDS)
+        stale = [exact[1:], exact + exact[:1], exact[1:] + exact[-1:], [blank]]
         job["manifest"] = copy.deepcopy(random.choice([exact] * 16 + stale))
     if random.random() < 0.06:
         wrong = {"description": None, "release_status": "odd", "manifest": None, "target": target}

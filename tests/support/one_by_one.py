@@ -304,8 +304,8 @@ def _stored_entry(row: dict) -> Entry:
         measure["key_type"]["name"] if measure["key_type"] else own,
     )
     key = next((variable["key_type"] for variable in row["identifier_variables"]), None)
-    start = row["temporal_coverage"]["start"]
-    return Entry(measure["label"], row["population_description"], start, key and key["name"], meaning)
+    wording = measure["label"], row["population_description"]
+    return Entry(*wording, row["temporal_coverage"]["start"], key and key["name"], meaning)
 
 
 def _load_deliveries(folder: str, plain: dict) -> dict[int, Delivery]:

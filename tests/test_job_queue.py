@@ -39,13 +39,11 @@ def state_of(spark, source: str, target: str) -> Stores:
 
 
 def assert_state_is(stores: Stores, model: Queue) -> None:
-    entries = stores.catalog_entries.selectExpr(
-        *RELEASE, "name", "measure_variable.label", "population_description", "temporal_coverage.start"
-    )
+    wording = ["measure_variable.label", "population_description"]
     tables = [
         stores.releases.select(*RELEASE, "updates"),
         stores.draft_changes.orderBy("pos", "name").select("store", *CHANGE_FIELDS),
-        entries,
+        stores.catalog_entries.select(*RELEASE, "name", *wording, "temporal_coverage.start"),
         stores.data_pointers.select("store", "major", "minor", "name", "path"),
         grouped(stores.observations, ["store", "path"], "count(*) AS n"),
     ]
@@ -100,7 +98,8 @@ def test_the_written_state_is_what_one_by_one_leaves(spark, data_dir, run):
 
 def test_releases_carry_their_job_and_archive_the_draft(spark, data_dir, run):
     stores = state_of(spark, data_dir, run.target)
-    published = [r for r in run.expected_log if (r["operation"], r["status"]) == ("BUMP", "completed")]
+    requests = [row for row in run.expected_log if row["operation"] == "BUMP"]
+    published = [row for row in requests if row["status"] == "completed"]
     new_releases = stores.releases.where(f"release_time = {RELEASE_TIME}")
     assert_same(bag(new_releases, "store", "description"), bag(published, "store", "description"))
 

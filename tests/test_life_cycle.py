@@ -27,13 +27,14 @@ def folders(spark, tmp_path_factory) -> tuple[str, str]:
         job(50, "REMOVE", "A", description="why"),
         job(51, "BUMP", manifest=[change("A", "REMOVE", "PENDING_DELETE")]),
     ]
+    reworded = descriptor(measure=described_measure(label="New"))
     source = write_tables(
         tmp_path_factory.mktemp("tables"),
         unit_types=samples.UNIT_TYPES,
         pseudonyms=[("001", "PERSON_NO", 11), ("002", "PERSON_NO", 22)],
         deliveries=[
             delivery(1, descriptor(), dataset="A"),
-            delivery(2, descriptor(measure=described_measure(label="New")), "metadata", dataset="A"),
+            delivery(2, reworded, "metadata", dataset="A"),
             delivery(3, descriptor("STATUS"), dataset="B"),
             delivery(4, descriptor(), dataset="A"),
         ],
@@ -72,14 +73,15 @@ def test_every_version_stays_readable_and_shares_unchanged_data(spark, folders,
 
 
 def test_release_notes_follow_the_jobs(spark, state):
+    notes = releases.diff_catalog_versions(spark, state)
+    dated = "temporal_coverage|measure_variable|identifier_variables|attribute_variables"
     assert_same(
-        bag(releases.diff_catalog_versions(spark, state), "version", "name", "difference", "fields"),
+        bag(notes, "version", "name", "difference", "fields"),
         [
             ("1.0.0.0", "A", "added", None),
             ("1.0.1.0", "A", "altered", "measure_variable"),
             ("1.1.0.0", "B", "added", None),
-            ("2.0.0.0", "A", "altered", "temporal_coverage|measure_variable"
-             "|identifier_variables|attribute_variables"),
+            ("2.0.0.0", "A", "altered", dated),
             ("3.0.0.0", "A", "removed", None),
         ],
     )

@@ -77,7 +77,7 @@ def test_the_extended_mapping_keeps_the_old_and_covers_the_new(spark, data_dir):
     assert new and all(holders[row["id_type"], row["pseudonym"]] == 1 for row in new)
     assert all(0 <= row["pseudonym"] < 2**48 for row in new)
 
-    tables = Tables(spark, data_dir, pseudonyms=extended.select("identifier", "id_type", "pseudonym"))
+    tables = Tables(spark, data_dir, pseudonyms=extended.select(*PAIR, "pseudonym"))
     again = dicts(extend_pseudonyms(spark, tables, secrets))
     assert_same(bag(again, *PAIR, "old_pseudonym"), bag(rows, *PAIR, "pseudonym"))
 

@@ -180,7 +180,8 @@ def test_a_patch_changes_only_wording_and_changes_nothing_the_second_time(patchi
     built, released = patching[0].where("delivery_id = 0"), patching[1]
 
     def patched(entries):
-        return patches.apply_patches(patches.pair_patches(built, entries)).select("store", "entry.*")
+        pairs = patches.pair_patches(built, entries)
+        return patches.apply_patches(pairs).select("store", "entry.*")
 
     (old,), (new,) = dicts(released), dicts(patched(released))
     domain = new["measure_variable"]["represented_variables"][0]["value_domain"]

@@ -47,7 +47,8 @@ def with_restarts(awkward_dir, tmp_path, monkeypatch):
             raise ConnectionError("lost for the test")
 
     def run(query: Callable[[str, str], DataFrame], table: str, n_parts: int = 3) -> list:
-        parts, target = arrivals(awkward_dir, tmp_path / "in", table, n_parts), str(tmp_path / "out")
+        parts = arrivals(awkward_dir, tmp_path / "in", table, n_parts)
+        target = str(tmp_path / "out")
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
             patched.setattr(Attempt, "commit", commit_and_die)
             query(next(parts), target)
@@ -106,12 +107,13 @@ def test_new_pseudonyms_avoid_those_of_earlier_batches(spark, make_tables, tmp_p
         unit_types=samples.UNIT_TYPES,
         pseudonyms=stored,
         deliveries=[samples.delivery(1, samples.descriptor())],
-        delivery_lines=[(1, number, f"{number};x;;2020-01-01;") for number in range(30)],
+        delivery_lines=[(1, n, f"{n};x;;2020-01-01;") for n in range(30)],
     )
-    make_tables(delivery_lines=[(1, -number, f"{number};x;;2020-01-01;") for number in range(20, 60)])
+    make_tables(delivery_lines=[(1, -n, f"{n};x;;2020-01-01;") for n in range(20, 60)])
     tables, output = Tables(spark, source), Output(spark, tmp_path / "out")
     lines = tables.stream("delivery_lines", files_per_batch=1)
-    new_pseudonyms.start(lines, tables, secrets_for(spark, source), output, bits=8).awaitTermination()
+    secrets = secrets_for(spark, source)
+    new_pseudonyms.start(lines, tables, secrets, output, bits=8).awaitTermination()
 
     numbers = [row["pseudonym"] for row in dicts(new_pseudonyms.results(output))]
     assert len(numbers) == len(set(numbers)) == 60
