@@ -1,20 +1,24 @@
 """The command line: `python -m regvault COMMAND ...`."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import DEFAULT_LANGUAGE
 from regvault.plans.build import build_deliveries, read_outcomes
 from regvault.plans.job_queue import QueueOptions, run_job_queue
+from regvault.plans.mapping import Issuer
 from regvault.plans.stores import Stores
-from regvault.plans.validation import Scope
+from regvault.plans.validation import ALL_KINDS, Scope
 from regvault.queries import standalone_queries
 from regvault.session import create_session
 from regvault.sources.archives import unpack_archives
 from regvault.sources.deliveries import read_delivery_folder
 from regvault.sources.output import Output
+from regvault.sources.store_documents import unreadable_documents
+from regvault.sources.store_folders import read_stores
 from regvault.sources.tables import Tables
 from regvault.streaming import ingest
 
@@ -29,18 +33,24 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, source: str = "folder of input tables"):
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
-        added.add_argument("source", help="folder of input tables")
+        added.add_argument("source", help=source)
         return added
 
     queue = add("run-queue", _run_queue)
     build = add("build", _build)
     stream = add("ingest", _ingest)
-    for writer in (queue, build, stream):
-        writer.add_argument("target", help="output folder")
-        writer.add_argument("--language", default=DEFAULT_LANGUAGE, help="of catalog entries")
+    for builder in (queue, build, stream):
+        builder.add_argument("target", help="output folder")
+        builder.add_argument("--language", default=DEFAULT_LANGUAGE, help="of catalog entries")
+        builder.add_argument(
+            "--issue",
+            nargs=2,
+            metavar=("SECRETS", "FOLDER"),
+            help="give new identifiers pseudonyms from a Parquet table of secrets; keep them here",
+        )
     uploads = build.add_mutually_exclusive_group()
     uploads.add_argument("--files", help="take deliveries from STORE/DATASET.json and .csv here")
     uploads.add_argument(
@@ -51,56 +61,76 @@ def _parser() -> argparse.ArgumentParser:
     )
     stream.add_argument("--interval", help="keep running, with a batch every '5 seconds', say")
 
+    take_over = add("import-stores", _import_stores, "folder with one folder per store")
+    take_over.add_argument("target", help="folder to write the tables to")
+
     query = add("query", _query)
     query.add_argument("name", choices=sorted(standalone_queries()), metavar="name")
     query.add_argument("--state", help="an output folder of run-queue, to query the state in it")
+    query.add_argument("--output", help="output folder for a query that writes tables or files")
     query.add_argument("--save", help="write the result to this new Parquet folder")
     return parser
 
 
 def _run_queue(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recover from the last stop and run all waiting jobs."""
-    log = run_job_queue(
-        spark, options.source, options.target, QueueOptions(language=options.language)
-    )
-    _show_counts(log, "operation", "outcome")
+    how = QueueOptions(language=options.language, issuer=_issuer(spark, options))
+    _show_counts(run_job_queue(spark, options.source, options.target, how), "operation", "outcome")
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate, pseudonymize and write deliveries, without staging them."""
-    tables, output = Tables(spark, options.source), Output(spark, options.target)
-    scope = Scope(language=options.language)
+    tables, output, kinds = Tables(spark, options.source), Output(spark, options.target), ALL_KINDS
     if options.files:
         tables = tables.having(**read_delivery_folder(spark, options.files))
-        scope = Scope(["plain", "metadata"], language=options.language)
+        kinds = ("plain", "metadata")
     elif options.archives:
         folder, keys = options.archives
         unpacked = unpack_archives(spark, folder, spark.read.parquet(keys))
         tables = tables.having(deliveries=unpacked.deliveries, sealed_chunks=unpacked.sealed_chunks)
-        scope = Scope(["sealed", "metadata"], language=options.language)
-    build_deliveries(tables, output, scope)
+        kinds = ("sealed", "metadata")
+    scope = Scope(kinds, language=options.language)
+    build_deliveries(tables, output, scope, _issuer(spark, options))
     _show_counts(read_outcomes(output), "kind", "status", "failed_step")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build deliveries as they arrive, resuming where the last run stopped."""
     tables, output = Tables(spark, options.source), Output(spark, options.target)
+    scope, issuer = Scope(language=options.language), _issuer(spark, options)
     deliveries = tables.stream("deliveries")
-    ingest.start(deliveries, tables, output, options.interval, options.language).awaitTermination()
+    ingest.start(deliveries, tables, output, options.interval, scope, issuer).awaitTermination()
     _show_counts(read_outcomes(output), "kind", "status", "failed_step")
 
 
+def _import_stores(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn stores that are kept as files into tables, and count the unreadable documents."""
+    tables = read_stores(spark, options.source)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{options.target}/{name}.parquet")
+    _show_counts(unreadable_documents(tables["store_files"], "true"), "store")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
-    tables = Tables(spark, options.source)
+    tables, query = Tables(spark, options.source), standalone_queries()[options.name]
+    if options.output and "output_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} writes nothing; use --save to keep its result")
     if options.state:
         tables = Stores(tables, Output(spark, options.state)).as_tables()
-    result = standalone_queries()[options.name](spark, tables)
+    result = query(spark, tables, **({"output_dir": options.output} if options.output else {}))
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show()
 
 
+def _issuer(spark: SparkSession, options: argparse.Namespace) -> Issuer | None:
+    if not options.issue:
+        return None
+    secrets, folder = options.issue
+    return Issuer.from_secrets(Output(spark, folder), spark.read.parquet(secrets))
+
+
 def _show_counts(rows: DataFrame, *columns: str) -> None:
     rows.groupBy(*columns).count().orderBy(*columns).show(100, truncate=False)

@@ -29,6 +29,13 @@ def record(**fields: str) -> str:
     return f"named_struct({pairs})"
 
 
+def let(body: str, **bindings: str) -> str:
+    """`body` with each name bound to its value, which is computed once however often it is used."""
+    for name, value in reversed(bindings.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def names_where(conditions: Mapping[str, str]) -> str:
     """The array of those names whose condition is true, in the order given."""
     names = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in conditions.items())

@@ -8,65 +8,67 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.metadata import DEFAULT_LANGUAGE, text_in
 from regvault.functions.parsing import to_day
-from regvault.functions.sql import computed_once, record
+from regvault.functions.sql import computed_once, let, record
 from regvault.operators.descriptor_checks import CODES, SENTINELS
 
 
-def with_code_periods(descriptors: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
-    """Add the measure's `codes`, `sentinels` and `periods` to valid descriptors.
+def listed_codes(language: str = DEFAULT_LANGUAGE) -> str:
+    """The measure's codes, each with its `category`, `first_day` and `last_day`."""
+    item = record(
+        category=text_in("item.category_title", language),
+        code="item.code",
+        first_day=to_day("item.valid_from"),
+        last_day=to_day("item.valid_until"),
+    )
+    return f"transform({CODES}, item -> {item})"
+
+
+def listed_sentinels(language: str = DEFAULT_LANGUAGE) -> str:
+    """The measure's sentinels, each with its `category`."""
+    item = record(category=text_in("item.category_title", language), code="item.code")
+    return f"coalesce(transform({SENTINELS}, item -> {item}), array())"
+
+
+def periods_of(codes: str) -> str:
+    """The periods of `listed_codes`, in time order.
 
     A period begins wherever a code begins or has just ended. A gap between codes is a period
     too, and the last period is open and exists only if some code never ends.
     """
-    label = {"category": text_in("item.category_title", language), "code": "item.code"}
-    span = {"first_day": to_day("item.valid_from"), "last_day": to_day("item.valid_until")}
+    days = f"array_union({codes}.first_day, transform({codes}, item -> item.last_day + 1))"
     period = record(start="day", stop="get(boundaries, i + 1) - 1")
-    return (
-        descriptors.selectExpr(
-            "*",
-            computed_once(
-                codes=f"IF(coded, transform({CODES}, item -> {record(**label, **span)}), NULL)",
-                sentinels=f"coalesce(transform({SENTINELS}, item -> {record(**label)}), array())",
-            ),
-        )
-        .selectExpr(
-            "*",
-            """sort_array(array_compact(array_union(
-                codes.first_day, transform(codes, item -> item.last_day + 1)))) AS boundaries""",
-        )
-        .selectExpr(
-            "* EXCEPT (boundaries)",
-            computed_once(
-                periods=f"""filter(transform(boundaries, (day, i) -> {period}), period ->
-                    period.stop IS NOT NULL OR exists(codes, item -> item.last_day IS NULL))"""
-            ),
-        )
+    return let(
+        f"""filter(transform(boundaries, (day, i) -> {period}),
+            period -> period.stop IS NOT NULL OR exists({codes}, item -> item.last_day IS NULL))""",
+        boundaries=f"sort_array(array_compact({days}))",
     )
 
 
-def code_list_of(period: str) -> str:
+def code_list_of(period: str, codes: str, sentinels: str) -> str:
     """The codes valid throughout a period, in input order, followed by the sentinels.
 
     No code begins or ends inside a period, so its first day decides.
     """
-    valid = f"""filter(codes, item -> item.first_day <= {period}.start
+    valid = f"""filter({codes}, item -> item.first_day <= {period}.start
         AND (item.last_day IS NULL OR item.last_day >= {period}.start))"""
     label = record(category="item.category", code="item.code")
-    return f"(transform({valid}, item -> {label}) || sentinels)"
+    return f"(transform({valid}, item -> {label}) || {sentinels})"
 
 
 def code_list_periods(descriptors: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
-    """One row per coded delivery and period, with its `code_list` and `missing_values`."""
+    """One row per valid coded delivery and period, with its `code_list` and `missing_values`."""
+    lists = computed_once(codes=listed_codes(language), sentinels=listed_sentinels(language))
     return (
-        with_code_periods(descriptors.where("coded"), language)
-        .selectExpr("delivery_id", "codes", "sentinels", "posexplode(periods) AS (pos, period)")
+        descriptors.where("coded")
+        .selectExpr("delivery_id", lists)
+        .selectExpr("*", f"posexplode({periods_of('codes')}) AS (pos, period)")
         .selectExpr(
             "delivery_id",
             "pos + 1 AS period_no",
             "period.start AS start_day",
             "period.stop AS stop_day",
             "sentinels.code AS missing_values",
-            computed_once(code_list=code_list_of("period")),
+            computed_once(code_list=code_list_of("period", "codes", "sentinels")),
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.metadata import DATA_TYPES, DEFAULT_LANGUAGE, text_in
 from regvault.functions.parsing import to_day
-from regvault.functions.sql import computed_once, names_where, one_of
+from regvault.functions.sql import names_where, one_of
 
 TEMPORALITIES = ["FIXED", "STATUS", "ACCUMULATED", "EVENT"]
 
@@ -28,7 +28,7 @@ def with_broken_rules(descriptors: DataFrame, language: str = DEFAULT_LANGUAGE)
         "language": _lacks_language(language),
     }
     broken = f"IF(descriptor IS NULL, array('unreadable'), {names_where(rules)})"
-    return descriptors.selectExpr("*", computed_once(broken_rules=broken))
+    return descriptors.selectExpr("*", f"{broken} AS broken_rules")
 
 
 def descriptor_findings(descriptors: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from regvault.functions.metadata import (
     text_in,
     text_or_placeholder,
 )
-from regvault.functions.sql import literal, record
-from regvault.operators.code_lists import code_list_of, with_code_periods
+from regvault.functions.sql import let, literal, record
+from regvault.operators.code_lists import code_list_of, listed_codes, listed_sentinels, periods_of
 from regvault.schemas import VALUE_DOMAIN, VARIABLE
 from regvault.sources.tables import empty_table
 
@@ -31,25 +31,21 @@ def catalog_entries(
     if coverage is None:
         coverage = empty_table(descriptors.sparkSession, _COVERAGE_SCHEMA)
     subjects = f"transform(descriptor.subject_fields, subject -> {text_in('subject', language)})"
-    return (
-        with_code_periods(descriptors, language)
-        .join(coverage, "delivery_id", "left")
-        .selectExpr(
-            "delivery_id",
-            "store",
-            "dataset AS name",
-            "temporality",
-            f"{literal(language)} AS language_code",
-            "descriptor.sensitivity_level",
-            f"{text_in('descriptor.population_description', language)} AS population_description",
-            f"{subjects} AS subject_fields",
-            f"{_COVERAGE} AS temporal_coverage",
-            f"{_measure(language)} AS measure_variable",
-            f"transform(identifier_units, unit -> {_identifier('unit')}) AS identifier_variables",
-            f"{_attributes(language)} AS attribute_variables",
-            "status_days AS temporal_status_dates",
-            f"{_temporal_end(language)} AS temporal_end",
-        )
+    return descriptors.join(coverage, "delivery_id", "left").selectExpr(
+        "delivery_id",
+        "store",
+        "dataset AS name",
+        "temporality",
+        f"{literal(language)} AS language_code",
+        "descriptor.sensitivity_level",
+        f"{text_in('descriptor.population_description', language)} AS population_description",
+        f"{subjects} AS subject_fields",
+        f"{_COVERAGE} AS temporal_coverage",
+        f"{_measure(language)} AS measure_variable",
+        f"transform(identifier_units, unit -> {_identifier('unit')}) AS identifier_variables",
+        f"{_attributes(language)} AS attribute_variables",
+        "status_days AS temporal_status_dates",
+        f"{_temporal_end(language)} AS temporal_end",
     )
 
 
@@ -82,8 +78,12 @@ def _measure(language: str) -> str:
             text_or_placeholder(f"{domain}.measurement_unit_description", language), "'N/A'"
         ),
     )
-    coded_period = _period(
-        description, "period", code_list=code_list_of("period"), missing_values="sentinels.code"
+    code_list = code_list_of("period", "codes", "sentinels")
+    period = _period(description, "period", code_list=code_list, missing_values="sentinels.code")
+    enumerated = let(
+        f"transform({periods_of('codes')}, period -> {period})",
+        codes=listed_codes(language),
+        sentinels=listed_sentinels(language),
     )
     return _variable(
         role="'Measure'",
@@ -95,7 +95,7 @@ def _measure(language: str) -> str:
         ),
         id_type="measure_unit.id_type",
         key_type="measure_unit.key_type",
-        periods=f"IF(coded, transform(periods, period -> {coded_period}), {described})",
+        periods=f"IF(coded, {enumerated}, {described})",
     )
 
 

@@ -7,7 +7,7 @@ that a build needs are all answered from that table instead of from the lines.
 from pyspark.sql import DataFrame
 
 from regvault.functions.sql import grouped
-from regvault.operators.code_lists import with_code_periods
+from regvault.operators.code_lists import listed_codes
 from regvault.operators.descriptor_checks import CODES, SENTINELS
 from regvault.operators.lines import FAULT_NAMES, IS_SOUND, sound_lines
 from regvault.operators.skew import join_lookup
@@ -87,10 +87,9 @@ def untimely_codes(inspected: DataFrame, descriptors: DataFrame) -> DataFrame:
         ["delivery_id", "value AS code", "coalesce(start_day, stop_day) AS day"],
         "count(*) AS n_lines",
     )
-    listings = with_code_periods(descriptors).selectExpr(
-        "delivery_id",
-        "inline(filter(codes, item -> NOT array_contains(sentinels.code, item.code)))",
-    )
+    listings = descriptors.selectExpr(
+        "delivery_id", f"{SENTINELS}.code AS sentinels", f"inline({listed_codes()})"
+    ).where("sentinels IS NULL OR NOT array_contains(sentinels, code)")
     validity = grouped(listings, keys, "collect_set(struct(first_day, last_day)) AS spans")
     untimely = join_lookup(uses, validity, keys).where(
         "NOT exists(spans, span -> day >= span.first_day AND day <= coalesce(span.last_day, day))"

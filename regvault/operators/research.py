@@ -126,40 +126,6 @@ def status_by_spell(datasets: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def population_overlap(datasets: DataFrame, observations: DataFrame) -> DataFrame:
-    """The units that two datasets of one store and `unit_type` share, for each two that do.
-
-    Rows and units are never paired. Units are counted by the set of datasets that they are in,
-    and each distinct set then adds its count to the result rows that it is part of.
-    """
-    memberships = grouped(
-        rows_of(datasets.where("unit_type IS NOT NULL"), observations),
-        UNIT_KEY,
-        "sort_array(collect_set(name)) AS names",
-    )
-    patterns = materialize(grouped(memberships, ["store", "names"], "count(*) AS n_units"))
-    members = patterns.selectExpr("*", "posexplode(names) AS (pos, name_a)")
-    shared = grouped(
-        members.selectExpr("*", "explode(slice(names, pos + 2, size(names))) AS name_b"),
-        ["store", "name_a", "name_b"],
-        "sum(n_units) AS n_shared",
-    )
-    sizes = grouped(members, ["store", "name_a"], "sum(n_units) AS n_a")
-    return (
-        shared.join(sizes, ["store", "name_a"])
-        .join(sizes.selectExpr("store", "name_a AS name_b", "n_a AS n_b"), ["store", "name_b"])
-        .selectExpr(
-            "store",
-            "name_a",
-            "name_b",
-            "n_a",
-            "n_b",
-            "n_shared",
-            "n_shared / (n_a + n_b - n_shared) AS jaccard",
-        )
-    )
-
-
 def _calendar(datasets: DataFrame) -> DataFrame:
     """Cut all time into stretches, each with the first listed period that holds it, or 0."""
     edges = f"""array({_NO_DAY}, {FIRST_DAY}) || spans.start

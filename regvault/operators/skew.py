@@ -1,5 +1,6 @@
 """Joins and running totals that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -46,6 +47,12 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(cores, *map(F.expr, keys))
 
 
+def tasks_for(sizes: DataFrame, column: str, per_task: int) -> int:
+    """How many tasks the total of a column calls for, and at least one for each core."""
+    total = sizes.selectExpr(f"coalesce(sum({column}), 0)").first()[0]
+    return max(sizes.sparkSession.sparkContext.defaultParallelism, math.ceil(total / per_task))
+
+
 def has_group_over(frame: DataFrame, keys: Sequence[str], n_rows: int) -> bool:
     """Whether any key has more than `n_rows` rows."""
     return not grouped(frame, keys, "count(*) AS n").where(f"n > {n_rows}").isEmpty()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from regvault.functions.metadata import DEFAULT_LANGUAGE, text_in
-from regvault.functions.sql import computed_once, record
+from regvault.functions.sql import record
 
 
 def with_unit_types(
@@ -38,11 +38,9 @@ def with_unit_types(
         descriptors.withColumn("registry", registry.scalar())
         .selectExpr(
             "* EXCEPT (registry)",
-            computed_once(
-                identifier_units="""transform(descriptor.identifier_variables,
-                    variable -> try_element_at(registry, variable.unit_type))""",
-                measure_unit="try_element_at(registry, measure.unit_type)",
-            ),
+            """transform(descriptor.identifier_variables,
+                variable -> try_element_at(registry, variable.unit_type)) AS identifier_units""",
+            "try_element_at(registry, measure.unit_type) AS measure_unit",
         )
         .selectExpr(
             "*",

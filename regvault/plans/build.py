@@ -26,7 +26,13 @@ from regvault.operators.descriptor_checks import valid_descriptors
 from regvault.operators.entries import catalog_entries
 from regvault.operators.lines import IS_BY_YEAR, inspect_lines
 from regvault.operators.profile import temporal_coverage
-from regvault.operators.pseudonyms import ID_TYPES, pseudonymize_ids, pseudonymize_values
+from regvault.operators.pseudonyms import (
+    ID_TYPES,
+    distinct_identifiers,
+    pseudonymize_ids,
+    pseudonymize_values,
+)
+from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope, validate
 from regvault.schemas import ENTRY, camel_case
 from regvault.session import together
@@ -81,15 +87,20 @@ class Build:
         return self.outcomes.where("status = 'built'")
 
 
-def build_deliveries(tables: Tables, output: Output, scope: Scope = Scope()) -> None:
+def build_deliveries(
+    tables: Tables, output: Output, scope: Scope = Scope(), issuer: Issuer | None = None
+) -> None:
     """Build the deliveries in scope, replacing whatever `output` held before."""
     attempt = output.begin(afresh=True)
-    write_build(prepare_build(tables, scope), attempt)
+    write_build(prepare_build(tables, scope, issuer), attempt)
     attempt.commit()
 
 
-def prepare_build(tables: Tables, scope: Scope = Scope()) -> Build:
-    """Decrypt, validate, pseudonymize and normalize. One fault fails its whole delivery."""
+def prepare_build(tables: Tables, scope: Scope = Scope(), issuer: Issuer | None = None) -> Build:
+    """Decrypt, validate, pseudonymize and normalize. One fault fails its whole delivery.
+
+    An identifier without a pseudonym is such a fault, unless there is an `issuer` to ask.
+    """
     validation = validate(tables, scope)
     descriptors, findings = validation.descriptors, validation.findings
     if validation.lines is None:
@@ -99,7 +110,10 @@ def prepare_build(tables: Tables, scope: Scope = Scope()) -> Build:
     findings = materialize(findings)
     valid = descriptors.join(findings, "delivery_id", "left_anti")
     valid_lines = inspect_lines(validation.lines, valid, *ID_TYPES)
-    rows = materialize(_pseudonymized(valid_lines, tables.pseudonyms), partition_by="shape")
+    mapping = tables.pseudonyms
+    if issuer:
+        mapping = issuer.mapping_for(distinct_identifiers(valid_lines), mapping)
+    rows = materialize(_pseudonymized(valid_lines, mapping), partition_by="shape")
     unmapped = grouped(rows.where("is_unmapped"), ["delivery_id"], "count(*) AS n")
     findings = stacked(
         findings, unmapped.selectExpr("*", "'pseudonym' AS subject", "'unmapped_id' AS rule")
@@ -121,8 +135,8 @@ def write_build(build: Build, attempt: Attempt) -> None:
     ]
     if build.rows is not None:
         # There are at most twelve shapes: two types of id, three of value, and two layouts.
-        sizes = grouped(build.built.where("n_rows > 0"), ["shape"], "sum(n_rows)").collect()
-        writes += [partial(_write_shape, build, attempt, name, size) for name, size in sizes]
+        shapes = build.built.where("n_rows > 0").selectExpr("shape").distinct().collect()
+        writes += [partial(_write_shape, build, attempt, name) for (name,) in shapes]
     together(attempt.spark, *writes)
 
 
@@ -200,7 +214,7 @@ def _outcomes(
     ).selectExpr("delivery_id", "delivery.*", "* EXCEPT (delivery_id, delivery)")
 
 
-def _write_shape(build: Build, attempt: Attempt, name: str, total_rows: int) -> None:
+def _write_shape(build: Build, attempt: Attempt, name: str) -> None:
     shape = Shape.named(name)
     value = "value_long" if shape.value_type == "bigint" else "value_text"
     rows = build.rows.where(f"shape = '{name}'").selectExpr(
@@ -218,5 +232,4 @@ def _write_shape(build: Build, attempt: Attempt, name: str, total_rows: int) ->
         attempt.claim(_DATA + name),
         folder_names={"delivery_id": "delivery_id", "path": to_folder_name("path")},
         by_year=shape.layout == "by_year",
-        total_rows=total_rows,
     )

@@ -28,6 +28,7 @@ from regvault.operators.ledger import assign_versions
 from regvault.operators.standing import ENTRY_KEY
 from regvault.plans.build import OUTCOMES_SCHEMA, Build, prepare_build, write_build
 from regvault.plans.job_log import JOB_LOG_SCHEMA, REQUESTS_SCHEMA, job_log, with_store_progress
+from regvault.plans.mapping import Issuer
 from regvault.plans.next_state import NextState
 from regvault.plans.recovery import reset_interrupted_jobs, undo_interrupted_releases
 from regvault.plans.stores import Stores
@@ -45,12 +46,14 @@ class QueueOptions:
     """Which jobs to run, and how.
 
     `operations` limits the run to some kinds of job; it then opens only the tables they need.
+    With an `issuer`, new identifiers get pseudonyms instead of failing their delivery.
     With `ignore_unused_status`, a bad release status fails only jobs that could act on it.
     """
 
     operations: Collection[str] | None = None
     release_time: int = field(default_factory=lambda: int(time.time()))
     language: str = DEFAULT_LANGUAGE
+    issuer: Issuer | None = None
     ignore_unused_status: bool = False
     jobs_per_target: int = JOBS_PER_TARGET
 
@@ -135,7 +138,7 @@ class _Slice:
             select=lambda descriptors: descriptors.join(wanted, wanted.columns, "left_semi"),
             language=self.options.language,
         )
-        build = prepare_build(self.stores.tables, scope)
+        build = prepare_build(self.stores.tables, scope, self.options.issuer)
         return replace(build, entries=materialize(build.entries))
 
     def _gather_facts(self) -> DataFrame:

@@ -6,24 +6,37 @@ from regvault.operators import lines
 from regvault.operators.descriptor_checks import CODES
 from regvault.plans.validation import plain_lines
 from regvault.sources.archives import unpack_archives
-from regvault.sources.deliveries import parse_descriptors, split_lines
+from regvault.sources.deliveries import (
+    parse_descriptors,
+    read_descriptor_files,
+    read_line_files,
+    split_lines,
+)
 from regvault.sources.sealed import chunk_report, decrypt_chunks, decrypted_lines
 from regvault.sources.tables import Tables
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line cut into its fields, as text and with their number."""
+def read_deliveries(spark: SparkSession, data_dir: str, upload_dir: str | None = None) -> DataFrame:
+    """Every line of the table, or of the text files in `upload_dir`, cut into its fields."""
+    if upload_dir:
+        return split_lines(read_line_files(spark, upload_dir))
     return split_lines(Tables(spark, data_dir).delivery_lines)
 
 
-def read_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivery's descriptor can be read, and its main fields as written."""
+def read_descriptors(
+    spark: SparkSession, data_dir: str, upload_dir: str | None = None
+) -> DataFrame:
+    """The main fields of each descriptor in the table, or in the JSON files in `upload_dir`."""
+    if upload_dir:
+        deliveries = read_descriptor_files(spark, upload_dir)
+    else:
+        deliveries = Tables(spark, data_dir).deliveries
     lists = {
         "n_identifiers": "descriptor.identifier_variables",
         "n_measures": "descriptor.measure_variables",
         "n_codes": CODES,
     }
-    return parse_descriptors(Tables(spark, data_dir).deliveries).selectExpr(
+    return parse_descriptors(deliveries).selectExpr(
         "delivery_id",
         "descriptor IS NOT NULL AS readable",
         "temporality",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import has_code_list, unit_type_of
-from regvault.operators import catalog, graphs, research
+from regvault.operators import catalog, graphs, overlap, research
 from regvault.sources.scratch import materialize
 from regvault.sources.tables import Tables
 
@@ -67,7 +67,7 @@ def population_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the released datasets of a store can be linked: the units that they share."""
     tables = Tables(spark, data_dir)
     datasets = materialize(_released(tables, _UNIT_TYPE))
-    return research.population_overlap(datasets, tables.observations)
+    return overlap.population_overlap(datasets, tables.observations)
 
 
 def successor_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ and the chunks then read by offset all over the cluster, so no package has to fi
 Nothing is ever extracted to disk under a name that a package chose.
 """
 
-import math
 import re
 import tarfile
 from collections.abc import Iterator
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.key_wrap import load_private_key, unwrap_key
 from regvault.functions.paths import FILE_PATH, from_folder_name
+from regvault.operators.skew import tasks_for
 from regvault.sources.folders import open_in_task
 from regvault.sources.rows import map_rows
 from regvault.sources.scratch import materialize
@@ -59,7 +59,6 @@ def unpack_archives(spark: SparkSession, folder: str, private_keys: DataFrame) -
     """
     cores = spark.sparkContext.defaultParallelism
     index = materialize(map_rows(_list_archives(spark, folder), _index_archives, _INDEX_SCHEMA))
-    n_bytes = index.selectExpr("coalesce(sum(size), 0)").first()[0]
     packages = (
         index.where("chunk_no IS NULL")
         .join(private_keys.selectExpr("store", "private_key"), "store", "left")
@@ -69,7 +68,7 @@ def unpack_archives(spark: SparkSession, folder: str, private_keys: DataFrame) -
         index.where("chunk_no IS NOT NULL")
         .selectExpr("delivery_id", "chunk_no", "archive", "position", "size")
         .selectExpr("*", f"position DIV {BYTES_PER_READ} AS stretch")
-        .repartition(max(cores, math.ceil(n_bytes / BYTES_PER_READ)), "archive", "stretch")
+        .repartition(tasks_for(index, "size", BYTES_PER_READ), "archive", "stretch")
         .sortWithinPartitions("archive", "position")
     )
     return Unpacked(

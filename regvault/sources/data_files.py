@@ -1,6 +1,5 @@
 """The published Parquet layout: a dataset is flat, or has one folder per start year."""
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from regvault.functions.paths import from_folder_name, to_folder_name
 from regvault.functions.sql import grouped, matches, stacked
 from regvault.functions.versions import FILE_KEY, is_flat
-from regvault.operators.skew import join_lookup
+from regvault.operators.skew import join_lookup, tasks_for
 from regvault.session import together
 from regvault.sources.output import Output
 from regvault.sources.scratch import materialize
@@ -30,7 +29,6 @@ def write_datasets(
     *,
     folder_names: dict[str, str],
     by_year: bool,
-    total_rows: int,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Write the `rows` of every listed dataset under a folder of its own, in one job.
@@ -50,8 +48,7 @@ def write_datasets(
         *published_columns(by_year),
         "pmod(xxhash64(unit_id, spark_partition_id()), n_pieces) AS piece",
     )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil(total_rows / rows_per_file))
+    n_tasks = tasks_for(datasets, "n_rows", rows_per_file)
     by_task = pieces.repartition(n_tasks, *folder_names, "piece").drop("piece")
     by_task.write.parquet(folder, partitionBy=levels)
 
@@ -86,15 +83,13 @@ def write_data_files(observations: DataFrame, output: Output) -> None:
     attempt = output.begin(afresh=True)
 
     def write_layout(name: str, by_year: bool) -> None:
-        datasets = files.where(f"by_year = {by_year} AND NOT {is_refused}")
         write_datasets(
             observations.where(f"{'NOT' if by_year else ''} {is_flat('path')}"),
-            datasets,
+            files.where(f"by_year = {by_year} AND NOT {is_refused}"),
             FILE_KEY,
             attempt.claim(name),
             folder_names={key: to_folder_name(key) for key in FILE_KEY},
             by_year=by_year,
-            total_rows=datasets.selectExpr("coalesce(sum(n_rows), 0)").first()[0],
         )
 
     together(

@@ -11,11 +11,16 @@ BATCH_ROWS = 10_000
 BATCH_BYTES = 32 * 2**20
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow schema in which Spark expects rows of these columns."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def map_rows(
     frame: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a generator of dicts, in batches that stay small if rows are large."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    columns = arrow_schema(schema)
 
     def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
@@ -23,9 +28,9 @@ def map_rows(
             rows.append(row)
             n_bytes += sum(len(value) for value in row.values() if isinstance(value, str | bytes))
             if len(rows) >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                yield pa.RecordBatch.from_pylist(rows, columns)
                 rows, n_bytes = [], 0
         if rows:
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+            yield pa.RecordBatch.from_pylist(rows, columns)
 
     return frame.mapInArrow(map_batches, schema)

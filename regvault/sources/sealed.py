@@ -6,15 +6,17 @@ data, never as constants, so they show up in no plan or log.
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import computed_once, grouped, names_where
+from regvault.functions.sql import computed_once, grouped, let, names_where
 from regvault.operators.skew import join_lookup
 
 
 def decrypted_lines(payload: str, key: str) -> str:
     """The lines in a chunk; null if it fails authentication. The last need not be terminated."""
     text = f"CAST(try_aes_decrypt({payload}, {key}, 'GCM') AS string)"
-    return f"""transform(array(split({text}, chr(10), -1)), parts ->
-        IF(element_at(parts, -1) = '', slice(parts, 1, size(parts) - 1), parts))[0]"""
+    return let(
+        "IF(element_at(parts, -1) = '', slice(parts, 1, size(parts) - 1), parts)",
+        parts=f"split({text}, chr(10), -1)",
+    )
 
 
 def decrypt_chunks(chunks: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -23,12 +23,8 @@ from regvault.schemas import ENTRY, VERSION_DOCUMENT
 from regvault.sources.folders import open_in_task
 from regvault.sources.output import Output
 from regvault.sources.rows import map_rows
-from regvault.sources.store_documents import (
-    DRAFT_FILE,
-    IS_POINTER_FILE,
-    LEDGER_FILE,
-    read_store_folders,
-)
+from regvault.sources.store_documents import DRAFT_FILE, IS_POINTER_FILE, LEDGER_FILE
+from regvault.sources.store_folders import read_store_files
 
 _OUTLINE = """struct<
     versions array<struct<version string>>, data_structure_updates array<struct<name string>>,
@@ -80,7 +76,7 @@ def read_documents(output: Output) -> DataFrame:
     (folder,) = output.folders("documents")
     lists = "outline.versions.version, outline.data_structure_updates.name"
     return (
-        read_store_folders(output.spark, folder)
+        read_store_files(output.spark, folder)
         .selectExpr("*", computed_once(outline=from_document("body", _OUTLINE)))
         .selectExpr(
             "store",

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from regvault.functions.metadata import DEFAULT_LANGUAGE
 from regvault.functions.sql import grouped
 from regvault.plans.build import prepare_build, read_outcomes, read_rows, write_build
+from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
@@ -17,7 +17,8 @@ def start(
     tables: Tables,
     output: Output,
     interval: str | None = None,
-    language: str = DEFAULT_LANGUAGE,
+    scope: Scope = Scope(),
+    issuer: Issuer | None = None,
 ) -> StreamingQuery:
     """Build every delivery of a stream, recording those that fail and carrying on.
 
@@ -26,8 +27,7 @@ def start(
     """
 
     def build(batch: DataFrame, attempt: Attempt) -> None:
-        prepared = prepare_build(tables.having(deliveries=batch), Scope(language=language))
-        write_build(prepared, attempt)
+        write_build(prepare_build(tables.having(deliveries=batch), scope, issuer), attempt)
 
     return start_stream(deliveries, output, build, interval)
 

@@ -10,16 +10,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from regvault.queries import sql
 from regvault.schemas import TABLES
+from regvault.sources.rows import arrow_schema
 
-
-@cache
-def _arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))
+_arrow_schema = cache(arrow_schema)
 
 
 def _arrow_table(rows: list, ddl: str) -> pa.Table:

@@ -7,16 +7,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from regvault.cli import main
-from regvault.plans.build import build_deliveries, read_outcomes, read_rows
+from regvault.plans.build import build_deliveries, prepare_build, read_outcomes, read_rows
+from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope
 from regvault.queries import builds, intake
+from regvault.schemas import TABLES
 from regvault.sources.deliveries import read_line_files
 from regvault.sources.output import Output
 from regvault.sources.tables import Tables
 from tests.support import samples
 from tests.support.ciphers import as_plain_tables, opened_chunks, seal
 from tests.support.samples import delivery, described_measure, descriptor, keyed_measure, lines
-from tests.support.tables import assert_same, bag, select, settings, write_tables
+from tests.support.tables import (
+    assert_same,
+    bag,
+    frame,
+    secrets_for,
+    select,
+    settings,
+    write_tables,
+)
 
 ANNE, BJORN, NOBODY = "01017012345", "02028054321", "03039099999"
 PSEUDONYMS = [(ANNE, "PERSON_NO", 2**47), (BJORN, "PERSON_NO", 7), (BJORN, "PERSON_NO", 7)]
@@ -189,3 +199,18 @@ def test_a_file_read_in_splits_keeps_its_lines_and_their_order(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = bag(read_line_files(spark, tmp_path), "line_no", "line")
     assert_same(found, enumerate(content, 1))
+
+
+def test_an_issuer_covers_new_identifiers_once_and_for_all(spark, source, tmp_path):
+    def unit_ids(issuer: Issuer) -> set:
+        tables = Tables(spark, source, pseudonyms=frame(spark, TABLES["pseudonyms"], []))
+        build = prepare_build(tables, Scope(["sealed"]), issuer)
+        assert_same(bag(build.built, "delivery_id"), [(2,)])
+        return set(*bag(build.rows, "unit_id_pseudonym", "value_long"))
+
+    def provider(id_type: str, identifiers: list[str]) -> dict[str, int]:
+        return {identifier: int(identifier[:2]) for identifier in identifiers}
+
+    assert unit_ids(Issuer.from_provider(Output(spark, tmp_path), provider)) == {1, 2}
+    later = Issuer.from_secrets(Output(spark, tmp_path), secrets_for(spark, source))
+    assert unit_ids(later) == {1, 2}

@@ -3,9 +3,12 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from regvault.cli import main
 from regvault.functions.paths import from_folder_name, to_folder_name
 from regvault.queries import files
 from regvault.schemas import TABLES
@@ -85,7 +88,6 @@ def write_sized(spark, folder: Path, sizes: dict[str, int], day: int = 0) -> Non
         str(folder),
         folder_names={"name": "name"},
         by_year=False,
-        total_rows=len(rows),
         rows_per_file=100,
     )
 
@@ -149,3 +151,35 @@ def test_ledgers_and_drafts_keep_nulls_and_catalogs_leave_them_out(exported):
         elif row["file_name"] == "datastore_versions.json":
             assert document.keys() == {"name", "label", "description", "versions"}
             assert all(version.keys() > version_keys for version in document["versions"])
+
+
+def test_stores_kept_as_folders_become_tables(spark, tmp_path):
+    def write_data(path: str, unit_ids: list, values: list) -> None:
+        file = tmp_path / "stores/my store/data" / path
+        file.parent.mkdir(parents=True)
+        days = pa.array([None] * len(values), pa.int16())
+        columns = {"unit_id": unit_ids, "value": values, "start_epoch_days": days}
+        pq.write_table(pa.table(columns | {"stop_epoch_days": days}), file, row_group_size=2)
+
+    write_data("A/A__1_0.parquet", [1, 2, 3], ["x", None, "z"])
+    write_data("B/B__1_0/start_year=2020/0.parquet", [4], [1.5])
+    write_data("C/C__DRAFT.parquet", ["0301"], [7])
+    documents = tmp_path / "stores/my store/datastore"
+    documents.mkdir()
+    (documents / "data_versions__1_0.json").write_text('{"A": "A__1_0.parquet"}')
+    (documents / "datastore_versions.json").write_text('{"versions": [{"version": "1.0.0.0"}]}')
+    main(["import-stores", str(tmp_path / "stores"), str(tmp_path / "tables")])
+
+    tables = Tables(spark, tmp_path / "tables")
+    assert_same(bag(tables.data_pointers), [("my store", 1, 0, "A", "A__1_0.parquet")])
+    assert_same(bag(tables.releases, "store", "major", "updates"), [("my store", 1, ())])
+    assert_same(
+        bag(tables.observations, "path", "unit_id", "value", "start_year"),
+        [
+            ("A__1_0.parquet", 1, "x", None),
+            ("A__1_0.parquet", 2, None, None),
+            ("A__1_0.parquet", 3, "z", None),
+            ("B__1_0", 4, "1.5", "2020"),
+            ("C__DRAFT.parquet", 301, "7", None),
+        ],
+    )

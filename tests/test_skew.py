@@ -1,6 +1,6 @@
 """The paths that only large or lopsided data takes, forced by small limits."""
 
-from itertools import accumulate
+from itertools import accumulate, combinations
 from random import Random
 
 import pytest
@@ -9,6 +9,7 @@ from regvault.operators import profile, research
 from regvault.operators.conflicts import conflict_counts
 from regvault.operators.graphs import connected_groups, successor_chains
 from regvault.operators.ledger import assign_versions
+from regvault.operators.overlap import population_overlap
 from regvault.operators.pseudonyms import pseudonymize_ids
 from regvault.operators.skew import BLOCK, in_blocks, running
 from regvault.plans.validation import plain_lines, plain_lines_with_id_types
@@ -135,3 +136,22 @@ def test_successors_are_followed_all_the_way_around_a_cycle(spark):
         bag(chains, "name", "successor", "hops"),
         [(str(n), str((n + hops) % size), hops) for n in range(size) for hops in range(1, size)],
     )
+
+
+def test_overlaps_add_up_over_small_blocks(spark):
+    random = Random(6)
+    populations = {f"D{n}": {-1, *random.sample(range(60), n)} for n in range(25)}
+    datasets = [("s", name, name, "PERSON") for name in populations]
+    rows = [("s", name, unit) for name, units in populations.items() for unit in units]
+    overlaps = population_overlap(
+        frame(spark, "store string, name string, path string, unit_type string", datasets),
+        frame(spark, TABLES["observations"], rows * 2),
+        cells_per_block=100,
+    )
+    assert_same(
+        bag(overlaps, "name_a", "name_b", "n_a", "n_shared"),
+        [
+            (a, b, len(populations[a]), len(populations[a] & populations[b]))
+            for a, b in combinations(sorted(populations), 2)
+        ],
+    )
