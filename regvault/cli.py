@@ -13,7 +13,7 @@ from regvault.plans.mapping import Issuer
 from regvault.plans.stores import Stores
 from regvault.plans.validation import ALL_KINDS, Scope
 from regvault.queries import standalone_queries
-from regvault.session import create_session
+from regvault.runtime.session import create_session
 from regvault.sources.archives import unpack_archives
 from regvault.sources.deliveries import read_delivery_folder
 from regvault.sources.output import Output

@@ -1,9 +1,13 @@
 """Expressions over multilingual texts, variables and value domains."""
 
 from regvault.functions.sql import literal
+from regvault.schemas import ENTRY_FIELDS
 
 DEFAULT_LANGUAGE = "no"
 
+# The columns of a catalog row that make up its entry, as one struct.
+ENTRY_STRUCT = f"struct({', '.join(ENTRY_FIELDS)})"
+
 # Data types as descriptors declare them, and as catalogs name them.
 DATA_TYPES = {"STRING": "String", "LONG": "Long", "DOUBLE": "Double", "DATE": "Instant"}
 

@@ -1,10 +1,6 @@
-"""Shorthands for composing Spark SQL expressions and applying them to DataFrames."""
+"""Shorthands for composing Spark SQL expressions."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable, Mapping
 
 
 def literal(text: str) -> str:
@@ -47,16 +43,6 @@ def zero_if_null(*columns: str) -> list[str]:
     return [f"coalesce({column}, 0) AS {column}" for column in columns]
 
 
-def grouped(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """`groupBy(keys).agg(aggregates)` with both given as SQL expressions."""
-    return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
-
-
-def stacked(*frames: DataFrame) -> DataFrame:
-    """All rows of `frames`, matched by column name. A column that one lacks is null there."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
-
-
 def computed_once(**columns: str) -> str:
     """A select expression that yields `columns` and evaluates each exactly once per row.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped, names_where, stacked
+from regvault.functions.sql import names_where
 from regvault.functions.versions import (
     DATASET_KEY,
     FILE_KEY,
@@ -14,8 +14,9 @@ from regvault.functions.versions import (
 )
 from regvault.operators.catalog import file_sizes, rows_of
 from regvault.operators.ledger import numbered_releases, released_changes
-from regvault.operators.skew import join_lookup
-from regvault.sources.scratch import materialize
+from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import join_lookup
 
 
 def store_problems(

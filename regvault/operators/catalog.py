@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped, zero_if_null
+from regvault.functions.sketches import distinct_sketch, merged_estimate
+from regvault.functions.sql import zero_if_null
 from regvault.functions.versions import (
     DATASET_KEY,
     DRAFT_SUFFIX,
@@ -15,11 +16,8 @@ from regvault.functions.versions import (
     is_flat,
     version_text,
 )
-from regvault.operators.skew import join_lookup
-from regvault.schemas import ENTRY_FIELDS
-
-ENTRY_STRUCT = f"struct({', '.join(ENTRY_FIELDS)})"
-SKETCH_BITS = 14
+from regvault.runtime.frames import grouped
+from regvault.runtime.skew import join_lookup
 
 
 def latest_releases(releases: DataFrame) -> DataFrame:
@@ -105,21 +103,20 @@ def estimate_published_units(
 ) -> DataFrame:
     """The files, rows and approximate distinct units of each release.
 
-    Each file is sketched once, however many releases share it. The standard error is below one
-    percent.
+    Each file is sketched once, however many releases share it.
     """
     files = grouped(
         observations,
         FILE_KEY,
         "count(*) AS n_rows",
-        f"hll_sketch_agg(unit_id, {SKETCH_BITS}) AS sketch",
+        f"{distinct_sketch('unit_id')} AS sketch",
     )
     pointer_sets = grouped(
         pointers.selectExpr(*POINTER_SET_KEY, "path").distinct().join(files, FILE_KEY),
         POINTER_SET_KEY,
         "count(*) AS n_files",
         "sum(n_rows) AS n_rows",
-        "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_units",
+        f"{merged_estimate('sketch')} AS approx_units",
     )
     return releases.join(pointer_sets, POINTER_SET_KEY, "left").selectExpr(
         "store", f"{version_text()} AS version", *zero_if_null("n_files", "n_rows", "approx_units")

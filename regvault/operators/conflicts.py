@@ -7,10 +7,10 @@ a unit has, the window over its periods sees at most 65,536 rows.
 from pyspark.sql import DataFrame
 
 from regvault.functions.parsing import LAST_DAY
-from regvault.functions.sql import grouped
 from regvault.operators.lines import sound_lines
-from regvault.operators.skew import join_lookup
-from regvault.sources.scratch import materialize
+from regvault.runtime.frames import grouped
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import join_lookup
 
 HAS_UNIQUE_KEYS = "temporality IN ('FIXED', 'STATUS')"
 HAS_PERIODS = "temporality IN ('ACCUMULATED', 'EVENT')"

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped, names_where, zero_if_null
+from regvault.functions.sql import names_where, zero_if_null
 from regvault.functions.versions import FILE_KEY, POINTER_SET_KEY, RELEASE_KEY, version_text
 from regvault.operators.catalog import rows_of
 from regvault.operators.ledger import numbered_releases
-from regvault.operators.skew import join_lookup
+from regvault.runtime.frames import grouped
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import join_lookup
 from regvault.schemas import ENTRY_FIELDS
-from regvault.sources.scratch import materialize
 
 DIFF_COUNTS = ["n_kept", "n_added", "n_dropped", "n_new_units", "n_lost_units"]
 

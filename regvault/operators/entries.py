@@ -2,16 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.metadata import (
-    DEFAULT_LANGUAGE,
-    catalog_type,
-    text_in,
-    text_or_placeholder,
-)
+from regvault.functions.metadata import DEFAULT_LANGUAGE, catalog_type, text_in, text_or_placeholder
 from regvault.functions.sql import let, literal, record
 from regvault.operators.code_lists import code_list_of, listed_codes, listed_sentinels, periods_of
+from regvault.runtime.frames import empty_table
 from regvault.schemas import VALUE_DOMAIN, VARIABLE
-from regvault.sources.tables import empty_table
 
 ATTRIBUTE_ROLES = ["Start", "Stop"]
 

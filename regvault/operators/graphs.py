@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped, stacked
 from regvault.functions.versions import DATASET_KEY
-from regvault.operators.skew import has_group_over, join_lookup
-from regvault.sources.scratch import materialize
+from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import has_group_over, join_lookup
 
 LINKS_PER_TASK = 200_000
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped, names_where, one_of
-from regvault.operators.skew import BLOCK, in_blocks, running
+from regvault.functions.sql import names_where, one_of
+from regvault.runtime.frames import grouped
+from regvault.runtime.skew import BLOCK, in_blocks, running
 
 IMPORTS = ["ADD", "CHANGE", "PATCH_METADATA"]
 DRAFT_EDITS = ["REMOVE", "SET_STATUS", "DELETE_DRAFT", "ROLLBACK_REMOVE"]

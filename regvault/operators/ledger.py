@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped, stacked
 from regvault.functions.versions import (
     DATASET_KEY,
     RELEASE_KEY,
@@ -14,7 +13,8 @@ from regvault.functions.versions import (
     update_type,
     version_text,
 )
-from regvault.operators.skew import BLOCK, in_blocks, running
+from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.skew import BLOCK, in_blocks, running
 
 
 def released_changes(releases: DataFrame, *carried: str) -> DataFrame:

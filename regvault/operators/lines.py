@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.parsing import FIRST_DAY, LAST_DAY, to_day, to_double, to_long, year_of
 from regvault.functions.sql import computed_once, names_where, one_of
-from regvault.operators.skew import join_lookup, spread
+from regvault.runtime.skew import join_lookup, spread
 from regvault.sources.deliveries import split_lines
 
 # A line's `faults` is the sum of these bits over the rules that it breaks.

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped
 from regvault.operators.catalog import rows_of
-from regvault.sources.scratch import materialize
+from regvault.runtime.frames import grouped
+from regvault.runtime.scratch import materialize
 
 CELLS_PER_BLOCK = 2**18
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.metadata import is_described, is_enumerated, unit_type_of
+from regvault.functions.metadata import ENTRY_STRUCT, is_described, is_enumerated, unit_type_of
 from regvault.functions.sql import computed_once, names_where, record
 from regvault.functions.versions import DATASET_KEY
-from regvault.operators.catalog import ENTRY_STRUCT
 from regvault.schemas import ENTRY_FIELDS, PERIOD
 
 MEANING = f"""struct<

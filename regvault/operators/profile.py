@@ -6,11 +6,11 @@ that a build needs are all answered from that table instead of from the lines.
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped
 from regvault.operators.code_lists import listed_codes
 from regvault.operators.descriptor_checks import CODES, SENTINELS
 from regvault.operators.lines import FAULT_NAMES, IS_SOUND, sound_lines
-from regvault.operators.skew import join_lookup
+from regvault.runtime.frames import grouped
+from regvault.runtime.skew import join_lookup
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 QUANTILE_ACCURACY = 1000

@@ -10,17 +10,12 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from regvault.functions.keyed_hash import (
-    INNER_PAD,
-    OUTER_PAD,
-    hmac_hex,
-    leading_bits,
-    padded_key,
-)
-from regvault.functions.sql import grouped, stacked
+from regvault.functions.keyed_hash import INNER_PAD, OUTER_PAD, hmac_hex, leading_bits, padded_key
+from regvault.functions.sketches import distinct_sketch, merged_estimate
 from regvault.operators.lines import sound_lines
-from regvault.operators.skew import join_lookup
-from regvault.sources.scratch import materialize
+from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import join_lookup
 
 Provider = Callable[[str, list[str]], Mapping[str, int]]
 
@@ -28,7 +23,6 @@ ID_TYPES = ["unit_id_type", "value_id_type"]
 IDENTIFIER_KEY = ["id_type", "identifier"]
 PSEUDONYM_BITS = 48
 MAX_DRAWS = 64
-SKETCH_BITS = 14
 
 _NUMBER_KEY = ["id_type", "pseudonym"]
 
@@ -94,13 +88,13 @@ def estimate_demand(lines: DataFrame) -> DataFrame:
     """Uses and approximate distinct identifiers per id type, by `store` and over all stores.
 
     The overall figure merges the stores' sketches, so the lines are read once and no
-    identifier is shuffled. The standard error is below one percent.
+    identifier is shuffled.
     """
     by_store = grouped(
         identifier_uses(lines, "store"),
         ["store", "id_type"],
         "count(*) AS n_uses",
-        f"hll_sketch_agg(identifier, {SKETCH_BITS}) AS sketch",
+        f"{distinct_sketch('identifier')} AS sketch",
     )
     return grouped(
         by_store.selectExpr(
@@ -108,14 +102,23 @@ def estimate_demand(lines: DataFrame) -> DataFrame:
         ),
         ["scope", "member AS store", "id_type"],
         "sum(n_uses) AS n_uses",
-        "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_identifiers",
+        f"{merged_estimate('sketch')} AS approx_identifiers",
     )
 
 
+def not_in_mapping(identifiers: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Those of the distinct `identifiers` that the mapping lacks.
+
+    Pass them materialized: if they are few, the mapping is then only scanned and not shuffled.
+    """
+    known = mapping.join(identifiers, IDENTIFIER_KEY, "left_semi")
+    return identifiers.join(known, IDENTIFIER_KEY, "left_anti")
+
+
 def new_pseudonyms(
     identifiers: DataFrame, mapping: DataFrame, secrets: DataFrame, bits: int = PSEUDONYM_BITS
 ) -> DataFrame:
-    """Give a free number to each of the distinct `identifiers` that the mapping lacks.
+    """Give a free number to each of the distinct `identifiers`, none of which is in the mapping.
 
     `secrets` has one binary `secret` per `id_type`. It is joined in as data, so it appears in
     no plan or log. A number is a keyed hash of the identifier, cut to `bits` bits. Among
@@ -127,34 +130,30 @@ def new_pseudonyms(
         f"{padded_key('secret', INNER_PAD)} AS inner_key",
         f"{padded_key('secret', OUTER_PAD)} AS outer_key",
     )
-    waiting = identifiers.selectExpr(*IDENTIFIER_KEY).join(mapping, IDENTIFIER_KEY, "left_anti")
-    granted = []
+    waiting, granted = identifiers, []
     for draw_no in range(MAX_DRAWS):
-        draws = materialize(_draw(waiting, stacked(mapping, *granted), keys, draw_no, bits))
-        granted.append(draws.where("is_granted").drop("is_granted"))
-        waiting = draws.where("NOT is_granted").selectExpr(*IDENTIFIER_KEY)
+        draws = materialize(_draw(waiting, keys, draw_no, bits))
+        judged = materialize(_judge_draws(draws, stacked(mapping, *granted)))
+        granted.append(judged.where("is_granted").drop("is_granted"))
+        waiting = judged.where("NOT is_granted")
         if waiting.isEmpty():
             return stacked(*granted)
     raise RuntimeError(f"too few free {bits}-bit pseudonyms: collisions after {MAX_DRAWS} draws")
 
 
-def _draw(
-    waiting: DataFrame, taken: DataFrame, keys: DataFrame, draw_no: int, bits: int
-) -> DataFrame:
+def _draw(identifiers: DataFrame, keys: DataFrame, draw_no: int, bits: int) -> DataFrame:
     digest = hmac_hex("inner_key", "outer_key", f"concat('{draw_no}:', id_type, ':', identifier)")
     number = f"""coalesce({leading_bits(digest, bits)},
         raise_error(concat('no secret for id type ', id_type)))"""
-    return (
-        join_lookup(waiting, keys, ["id_type"], "left")
-        .selectExpr(*IDENTIFIER_KEY, f"{number} AS pseudonym")
-        .join(grouped(taken, _NUMBER_KEY, "true AS is_taken"), _NUMBER_KEY, "left")
-        .selectExpr(
-            "identifier",
-            "id_type",
-            "pseudonym",
-            """is_taken IS NULL AND row_number()
-                OVER (PARTITION BY id_type, pseudonym ORDER BY identifier) = 1 AS is_granted""",
-        )
+    keyed = join_lookup(identifiers, keys, ["id_type"], "left")
+    return keyed.selectExpr("identifier", "id_type", f"{number} AS pseudonym")
+
+
+def _judge_draws(draws: DataFrame, mapping: DataFrame) -> DataFrame:
+    taken = grouped(mapping.join(draws, _NUMBER_KEY, "left_semi"), _NUMBER_KEY, "true AS is_taken")
+    is_first = "row_number() OVER (PARTITION BY id_type, pseudonym ORDER BY identifier) = 1"
+    return draws.join(taken, _NUMBER_KEY, "left").selectExpr(
+        *draws.columns, f"is_taken IS NULL AND {is_first} AS is_granted"
     )
 
 

@@ -7,7 +7,8 @@ of those releases changes, by `store`, `name` and `release_no`.
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped, record, stacked
+from regvault.functions.metadata import ENTRY_STRUCT
+from regvault.functions.sql import record
 from regvault.functions.versions import (
     DATASET_KEY,
     RELEASE_KEY,
@@ -18,9 +19,9 @@ from regvault.functions.versions import (
     severity,
     update_type,
 )
-from regvault.operators.catalog import ENTRY_STRUCT
 from regvault.operators.ledger import assign_versions
-from regvault.operators.skew import join_lookup
+from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.skew import join_lookup
 
 IS_PENDING = "NOT release_status <=> 'DRAFT'"
 PLAN_KEY = ["store", "release_no"]

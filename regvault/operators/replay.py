@@ -15,14 +15,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.metadata import unit_type_of
-from regvault.functions.sql import computed_once, grouped, one_of, record, stacked
+from regvault.functions.metadata import ENTRY_STRUCT, unit_type_of
+from regvault.functions.sql import computed_once, one_of, record
 from regvault.functions.versions import DATASET_KEY, severity, update_type
-from regvault.operators.catalog import ENTRY_STRUCT
 from regvault.operators.jobs import IMPORTS, IS_INVALID, IS_RELEASE_REQUEST
 from regvault.operators.ledger import released_changes
 from regvault.operators.patches import meaning_of, merged_entry
-from regvault.operators.skew import running
 from regvault.operators.standing import (
     CHANGE,
     CLAIM,
@@ -34,7 +32,9 @@ from regvault.operators.standing import (
     outcome_of,
     standing_after,
 )
-from regvault.sources.scratch import materialize
+from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import running
 
 IS_CLAIM = "NOT event.is_job"
 IS_RELEASED_CLAIM = f"{IS_CLAIM} AND outcome = 'completed' AND NOT event.is_held"
@@ -171,11 +171,14 @@ def judge_requests(steps: DataFrame) -> DataFrame:
     """The `outcome` and `update_type` of each valid release request, given replayed steps.
 
     `is_settled` says whether the replay treated the request as this verdict says it should.
+    `hold_next` is the assumption for the next pass. A request that was wrongly held leaves changes
+    pending that spoil all later verdicts, so those are not taken as reasons for new holds.
     """
     gauges = {"pending": is_pending, "incomplete": is_incomplete}
     rises = {name: f"int({test('after')}) - int({test('before')})" for name, test in gauges.items()}
     is_request = "event.is_job AND event.n_listed IS NOT NULL"
-    request = "struct(event.job_id, event.turn, event.n_listed, event.change.description)"
+    request = """struct(
+        event.job_id, event.turn, event.n_listed, event.is_held, event.change.description)"""
     greatest = f"max(IF({IS_CLAIM}, {severity('event.change.operation')}, NULL))"
     epochs = grouped(
         steps,
@@ -193,10 +196,14 @@ def judge_requests(steps: DataFrame) -> DataFrame:
         WHEN request.n_listed = 0 THEN 'nothing_pending'
         WHEN incomplete - incomplete_claimed > 0 THEN 'incomplete'
         ELSE 'completed' END"""
-    return (
-        levels.where("request IS NOT NULL")
-        .selectExpr("store", "request.*", "update_type", "was_applied", f"{outcome} AS outcome")
-        .selectExpr("* EXCEPT (was_applied)", "was_applied = (outcome = 'completed') AS is_settled")
+    verdicts = levels.where("request IS NOT NULL").selectExpr(
+        "store", "epoch", "request.*", "update_type", "was_applied", f"{outcome} AS outcome"
+    )
+    wrongly_held = "int(is_held AND outcome = 'completed')"
+    return running(verdicts, ["store"], ["epoch"], "sum", n_wrongly_held=wrongly_held).selectExpr(
+        "* EXCEPT (was_applied, is_held, n_wrongly_held)",
+        "was_applied = (outcome = 'completed') AS is_settled",
+        "outcome != 'completed' AND (is_held OR n_wrongly_held = 0) AS hold_next",
     )
 
 
@@ -208,7 +215,7 @@ def settle(facts: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         verdicts = materialize(judge_requests(steps))
         if verdicts.where("NOT is_settled").isEmpty():
             return steps, verdicts
-        held = verdicts.where("outcome != 'completed'")
+        held = verdicts.where("hold_next")
 
 
 def resolve_entries(

@@ -6,12 +6,13 @@
 from pyspark.sql import DataFrame
 
 from regvault.functions.parsing import FIRST_DAY, LAST_DAY
-from regvault.functions.sql import computed_once, grouped, matches, record
+from regvault.functions.sql import computed_once, matches, record
 from regvault.functions.versions import DATASET_KEY, FILE_KEY
 from regvault.operators.catalog import rows_of
 from regvault.operators.graphs import connected_groups
-from regvault.operators.skew import join_lookup
-from regvault.sources.scratch import materialize
+from regvault.runtime.frames import grouped
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import join_lookup
 
 POPULATION_KEY = ["store", "unit_type"]
 UNIT_KEY = [*POPULATION_KEY, "unit_id"]

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped, stacked
 from regvault.functions.versions import (
     DATASET_KEY,
     FILE_KEY,
@@ -18,6 +17,7 @@ from regvault.functions.versions import (
 )
 from regvault.operators.catalog import latest_releases
 from regvault.operators.jobs import IS_INTERRUPTED
+from regvault.runtime.frames import grouped, stacked
 
 IS_INTERRUPTED_REQUEST = f"operation = 'BUMP' AND {IS_INTERRUPTED}"
 

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import grouped
 from regvault.functions.versions import FILE_KEY
+from regvault.runtime.frames import grouped
 
 
 def count_transitions(statuses: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,11 +17,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from regvault.functions.metadata import ENTRY_STRUCT
 from regvault.functions.parsing import year_of
 from regvault.functions.paths import from_folder_name, to_folder_name
-from regvault.functions.sql import grouped, stacked
 from regvault.functions.versions import draft_path
-from regvault.operators.catalog import ENTRY_STRUCT
 from regvault.operators.descriptor_checks import valid_descriptors
 from regvault.operators.entries import catalog_entries
 from regvault.operators.lines import IS_BY_YEAR, inspect_lines
@@ -34,12 +33,13 @@ from regvault.operators.pseudonyms import (
 )
 from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope, validate
+from regvault.runtime.frames import empty_table, grouped, stacked
+from regvault.runtime.scratch import materialize
+from regvault.runtime.session import together
 from regvault.schemas import ENTRY, camel_case
-from regvault.session import together
 from regvault.sources.data_files import DAY_COLUMNS, write_datasets
 from regvault.sources.output import Attempt, Output
-from regvault.sources.scratch import materialize
-from regvault.sources.tables import Tables, empty_table
+from regvault.sources.tables import Tables
 
 OUTCOMES_SCHEMA = """
     delivery_id bigint, store string, dataset string, kind string, revision string, shape string,

@@ -7,8 +7,8 @@ from regvault.functions.versions import VERSION_TYPE, version_text
 from regvault.operators.jobs import JOB_ORDER
 from regvault.operators.patches import MEANING, broken_rules
 from regvault.operators.releases import draft_summary
-from regvault.operators.skew import in_blocks, running
 from regvault.operators.standing import CHANGE, status_of, succeeded
+from regvault.runtime.skew import in_blocks, running
 from regvault.sources.output import Output
 
 REQUESTS_SCHEMA = f"job_id bigint, verdict string, n_released bigint, release {VERSION_TYPE}"

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import DEFAULT_LANGUAGE
-from regvault.functions.sql import grouped, one_of, stacked
+from regvault.functions.sql import one_of
 from regvault.functions.versions import DATASET_KEY, POINTER_SET_KEY, RELEASE_KEY, VERSION
 from regvault.operators import replay
 from regvault.operators.catalog import draft_files
@@ -33,10 +33,11 @@ from regvault.plans.next_state import NextState
 from regvault.plans.recovery import reset_interrupted_jobs, undo_interrupted_releases
 from regvault.plans.stores import Stores
 from regvault.plans.validation import DATA_KINDS, Scope
-from regvault.session import together
+from regvault.runtime.frames import empty_table, grouped, stacked
+from regvault.runtime.scratch import materialize
+from regvault.runtime.session import together
 from regvault.sources.output import Attempt, Output
-from regvault.sources.scratch import materialize
-from regvault.sources.tables import Tables, empty_table
+from regvault.sources.tables import Tables
 
 DELIVERY_KINDS = {"ADD": DATA_KINDS, "CHANGE": DATA_KINDS, "PATCH_METADATA": ("metadata",)}
 

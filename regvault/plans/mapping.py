@@ -5,8 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import stacked
-from regvault.operators.pseudonyms import IDENTIFIER_KEY, Provider, ask_provider, new_pseudonyms
+from regvault.operators.pseudonyms import (
+    IDENTIFIER_KEY,
+    Provider,
+    ask_provider,
+    new_pseudonyms,
+    not_in_mapping,
+)
+from regvault.runtime.frames import stacked
+from regvault.runtime.scratch import materialize
 from regvault.schemas import TABLES
 from regvault.sources.output import Output
 
@@ -29,11 +36,7 @@ class Issuer:
     @classmethod
     def from_provider(cls, output: Output, provider: Provider) -> "Issuer":
         """Ask a pseudonym service; see `ask_provider`."""
-
-        def ask(wanted: DataFrame, known: DataFrame) -> DataFrame:
-            return ask_provider(wanted.join(known, IDENTIFIER_KEY, "left_anti"), provider)
-
-        return cls(output, ask)
+        return cls(output, lambda wanted, known: ask_provider(wanted, provider))
 
     def mapping(self, stored: DataFrame) -> DataFrame:
         """The `stored` pairs together with all that have been issued."""
@@ -45,7 +48,8 @@ class Issuer:
         New pairs are committed before anything uses them, so a build that dies and is run again
         finds the same pseudonyms.
         """
-        wanted, attempt = identifiers.selectExpr(*IDENTIFIER_KEY), self.output.begin()
-        attempt.append("pseudonyms", self.issue(wanted, self.mapping(stored)))
+        known, attempt = self.mapping(stored), self.output.begin()
+        wanted = not_in_mapping(materialize(identifiers.selectExpr(*IDENTIFIER_KEY)), known)
+        attempt.append("pseudonyms", self.issue(wanted, known))
         attempt.commit()
         return self.mapping(stored)

@@ -5,7 +5,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import stacked
 from regvault.functions.versions import (
     DATASET_KEY,
     RELEASE_KEY,
@@ -17,8 +16,9 @@ from regvault.functions.versions import (
 )
 from regvault.operators import releases
 from regvault.operators.replay import IS_RELEASED_CLAIM, resolve_entries
-from regvault.operators.skew import join_lookup
 from regvault.plans.stores import Stores
+from regvault.runtime.frames import stacked
+from regvault.runtime.skew import join_lookup
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from regvault.operators import rollback
 from regvault.operators.jobs import recovery_plan, with_statuses
 from regvault.plans.job_log import read_job_log
 from regvault.plans.stores import Stores
+from regvault.runtime.scratch import materialize
 from regvault.sources.output import Output
-from regvault.sources.scratch import materialize
 from regvault.sources.tables import Tables
 
 

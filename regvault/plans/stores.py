@@ -10,14 +10,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import stacked
 from regvault.functions.versions import FILE_KEY, IS_DRAFT_VERSION
 from regvault.operators.catalog import current_entries, current_pointers, draft_entries
-from regvault.operators.skew import join_lookup
 from regvault.plans.build import read_rows
+from regvault.runtime.frames import empty_table, stacked
+from regvault.runtime.skew import join_lookup
 from regvault.schemas import TABLES
 from regvault.sources.output import Output
-from regvault.sources.tables import Tables, empty_table
+from regvault.sources.tables import Tables
 
 STATE_TABLES = [
     "jobs",

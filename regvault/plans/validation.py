@@ -6,16 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from regvault.functions.metadata import DEFAULT_LANGUAGE
-from regvault.functions.sql import grouped, one_of, stacked
+from regvault.functions.sql import one_of
 from regvault.operators.conflicts import conflict_counts
 from regvault.operators.descriptor_checks import descriptor_findings, with_broken_rules
 from regvault.operators.lines import inspect_lines
 from regvault.operators.profile import fault_counts, tally_lines, unknown_codes
 from regvault.operators.pseudonyms import ID_TYPES
 from regvault.operators.unit_types import with_unit_types
-from regvault.session import together
+from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.scratch import materialize
+from regvault.runtime.session import together
 from regvault.sources.deliveries import parse_descriptors
-from regvault.sources.scratch import materialize
 from regvault.sources.sealed import check_seals, chunk_lines, decrypt_chunks
 from regvault.sources.tables import Tables
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import unit_type_of
-from regvault.functions.sql import stacked
 from regvault.operators import audits, catalog, releases
 from regvault.operators.ledger import misnumbered_releases
 from regvault.operators.pseudonyms import shared_pseudonyms
-from regvault.sources.scratch import materialize
+from regvault.runtime.frames import stacked
+from regvault.runtime.scratch import materialize
 from regvault.sources.tables import Tables
 
 

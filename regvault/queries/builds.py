@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regvault.functions.sql import grouped
 from regvault.functions.versions import FILE_KEY
 from regvault.operators.catalog import current_pointers
 from regvault.operators.diffs import DIFF_COUNTS, compare_rows
-from regvault.operators.skew import join_lookup
 from regvault.plans import build
 from regvault.plans.validation import Scope
+from regvault.runtime.frames import grouped
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import join_lookup
 from regvault.sources.output import Output
-from regvault.sources.scratch import materialize
 from regvault.sources.tables import Tables
 
 

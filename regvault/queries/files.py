@@ -1,20 +1,21 @@
 """Moving stores between tables and the files that other readers use."""
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import unit_type_of
-from regvault.functions.sql import grouped, matches
+from regvault.functions.sql import matches
 from regvault.functions.versions import DATASET_KEY, FILE_KEY
 from regvault.operators.catalog import current_pointers, rows_of
-from regvault.operators.skew import join_lookup
+from regvault.operators.releases import draft_summary
+from regvault.runtime.frames import grouped
+from regvault.runtime.scratch import scratch_folder
+from regvault.runtime.skew import join_lookup
 from regvault.schemas import TABLES
 from regvault.sources import data_files, store_export
 from regvault.sources import store_documents as documents
 from regvault.sources.output import Output
-from regvault.sources.scratch import scratch_folder
 from regvault.sources.tables import Tables
 
 
@@ -85,16 +86,20 @@ def read_pointer_files(
 
 
 def export_store_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, draft_time: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, draft_time: int = 0
 ) -> DataFrame:
-    """Write every store's ledger, draft, catalogs and pointers as JSON files; read them back."""
+    """Write every store's ledger, draft, catalogs and pointers as JSON files; read them back.
+
+    The tables do not say when a draft last changed, so all drafts are stamped with `draft_time`.
+    """
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
     pieces = store_export.document_pieces(
+        draft_summary(tables.draft_changes, tables.releases),
         tables.releases,
         tables.draft_changes,
         tables.catalog_entries,
         tables.data_pointers,
-        int(time.time()) if draft_time is None else draft_time,
+        draft_time,
     )
     store_export.write_documents(pieces, output)
     return store_export.read_documents(output)
@@ -117,14 +122,24 @@ def write_data_files(
 
 
 def scan_years(
-    spark: SparkSession, data_dir: str, years: Sequence[str] = ("2017", "2018")
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[str] = ("2017", "2018"),
+    by_year_dir: str | None = None,
 ) -> DataFrame:
-    """Lay out the released by-year data in year folders, and read only some years of it."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "years")
+    """Some years of every released by-year dataset, read without opening the other years.
+
+    `by_year_dir` holds the observations in `start_year` folders. Without it, the released ones
+    are first laid out so in scratch space.
+    """
+    tables = Tables(spark, data_dir)
     pointers = current_pointers(tables.releases, tables.data_pointers)
-    dated = tables.observations.where(matches("start_year", "[0-9]{4}"))
-    data_files.write_year_folders(join_lookup(dated, pointers, FILE_KEY, "left_semi"), folder)
-    chosen = data_files.read_year_folders(spark, folder, TABLES["observations"], years)
+    if by_year_dir is None:
+        by_year_dir = scratch_folder(spark, "years")
+        dated = tables.observations.where(matches("start_year", "[0-9]{4}"))
+        released = join_lookup(dated, pointers, FILE_KEY, "left_semi")
+        data_files.write_year_folders(released, by_year_dir)
+    chosen = data_files.read_year_folders(spark, by_year_dir, TABLES["observations"], years)
     return rows_of(pointers, chosen).selectExpr(
         *DATASET_KEY, "unit_id", "value", "start_epoch_days", "start_year"
     )

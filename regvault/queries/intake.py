@@ -66,8 +66,9 @@ def to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_contents(spark: SparkSession, archive_dir: str, private_keys: DataFrame) -> DataFrame:
     """One row per descriptor and per data chunk of the tar packages in a folder.
 
-    A descriptor comes with its package's `problem`, if any. A chunk stays sealed; `n_lines`
-    shows that the unwrapped package key opens it, and is null if it does not.
+    A descriptor comes with its package's `problem`, if any. A chunk comes with its size and
+    digest; `n_lines` shows that the unwrapped package key opens it, and is null if it does not.
+    To build from packages, take the tables of `unpack_archives` itself.
     """
     unpacked = unpack_archives(spark, archive_dir, private_keys)
     chunks = unpacked.sealed_chunks.selectExpr("*", "'chunk' AS member")
@@ -84,7 +85,8 @@ def archive_contents(spark: SparkSession, archive_dir: str, private_keys: DataFr
             "IF(member = 'descriptor', descriptor, NULL) AS descriptor",
             "IF(member = 'descriptor', problem, NULL) AS problem",
             "chunk_no",
-            "payload",
+            "length(payload) AS n_bytes",
+            "sha2(payload, 256) AS sha256",
             f"array_size({decrypted_lines('payload', 'package_key')}) AS n_lines",
         )
     )

@@ -4,12 +4,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regvault.functions.sql import grouped, stacked
 from regvault.functions.versions import DATASET_KEY, FILE_KEY, brings_data, version_text
 from regvault.operators.catalog import draft_files, file_sizes
 from regvault.operators.jobs import parameter_findings
 from regvault.plans import job_queue, recovery
 from regvault.plans.stores import Stores
+from regvault.runtime.frames import grouped, stacked
 from regvault.sources.output import Output
 from regvault.sources.tables import Tables
 

@@ -4,14 +4,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regvault.functions.sql import grouped, stacked
 from regvault.operators import pseudonyms, unit_types
 from regvault.operators.lines import inspect_lines, sound_lines
 from regvault.operators.pseudonyms import ID_TYPES, IDENTIFIER_KEY, Provider
 from regvault.plans.validation import DATA_KINDS, plain_lines_with_id_types, typed_descriptors
+from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.scratch import materialize
 from regvault.schemas import TABLES
 from regvault.sources.output import Output
-from regvault.sources.scratch import materialize
 from regvault.sources.tables import Tables
 
 ANSWERS_SCHEMA = "id_type string, identifier string, n_uses bigint, pseudonym bigint"
@@ -62,7 +62,8 @@ def extend_pseudonyms(
     """
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
     used = pseudonyms.distinct_identifiers(plain_lines_with_id_types(tables))
-    added = pseudonyms.new_pseudonyms(used, tables.pseudonyms, secrets)
+    unmapped = used.join(tables.pseudonyms, IDENTIFIER_KEY, "left_anti")
+    added = pseudonyms.new_pseudonyms(unmapped, tables.pseudonyms, secrets)
     output.replace(
         pseudonyms=stacked(
             tables.pseudonyms.distinct().selectExpr("*", "false AS is_new"),

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regvault.functions.metadata import ENTRY_STRUCT
 from regvault.functions.versions import DATASET_KEY, version_text
 from regvault.operators import catalog, diffs, ledger, releases
 from regvault.operators.jobs import IS_WAITING
+from regvault.runtime.scratch import materialize
 from regvault.sources.output import Output
-from regvault.sources.scratch import materialize
 from regvault.sources.tables import Tables
 
 
@@ -77,7 +78,7 @@ def release_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = Tables(spark, data_dir)
     drafted = catalog.draft_entries(tables.catalog_entries)
     pending = releases.pending_changes(tables.draft_changes)
-    entries = drafted.selectExpr(*DATASET_KEY, f"{catalog.ENTRY_STRUCT} AS entry")
+    entries = drafted.selectExpr(*DATASET_KEY, f"{ENTRY_STRUCT} AS entry")
     snapshots = releases.next_snapshots(
         _next_release(tables),
         pending.join(entries, DATASET_KEY, "left"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import has_code_list, unit_type_of
 from regvault.operators import catalog, graphs, overlap, research
-from regvault.sources.scratch import materialize
+from regvault.runtime.scratch import materialize
 from regvault.sources.tables import Tables
 
 START_OF_2024_IN_SECONDS = 1_704_067_200

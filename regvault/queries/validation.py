@@ -8,7 +8,6 @@ from regvault.operators.catalog import current_pointers, file_sizes
 from regvault.operators.conflicts import duplicate_keys, overlapping_lines
 from regvault.operators.descriptor_checks import descriptor_findings, valid_descriptors
 from regvault.operators.lines import bad_lines, inspect_lines, sound_lines
-from regvault.operators.skew import join_lookup
 from regvault.plans.validation import (
     FINDINGS_SCHEMA,
     Scope,
@@ -18,8 +17,9 @@ from regvault.plans.validation import (
     validate,
     verdicts,
 )
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import join_lookup
 from regvault.sources.output import Output
-from regvault.sources.scratch import materialize
 from regvault.sources.tables import Tables
 
 

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regvault.sources.folders import Location
+from regvault.runtime.folders import Location
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()

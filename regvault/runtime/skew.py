@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regvault.functions.sql import grouped
-from regvault.sources.scratch import materialize
+from regvault.runtime.frames import grouped
+from regvault.runtime.scratch import materialize
 
 BLOCK = "order_block"
 ROWS_PER_WINDOW = 1_000_000
@@ -47,10 +47,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(cores, *map(F.expr, keys))
 
 
-def tasks_for(sizes: DataFrame, column: str, per_task: int) -> int:
-    """How many tasks the total of a column calls for, and at least one for each core."""
-    total = sizes.selectExpr(f"coalesce(sum({column}), 0)").first()[0]
-    return max(sizes.sparkSession.sparkContext.defaultParallelism, math.ceil(total / per_task))
+def tasks_for(spark: SparkSession, total: int, per_task: int) -> int:
+    """How many tasks an amount of work calls for, and at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(total / per_task))
 
 
 def has_group_over(frame: DataFrame, keys: Sequence[str], n_rows: int) -> bool:

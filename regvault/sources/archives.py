@@ -3,7 +3,7 @@
 A package is `STORE/DELIVERY_ID/DATASET.tar` and holds:
 
     DATASET.json      the descriptor
-    DATASET.key       the package key, wrapped for the store (see `functions.key_wrap`)
+    DATASET.key       the package key, wrapped for the store (see `sources.key_wrap`)
     chunks/N.sealed   the data chunks, numbered from 1 (see `sources.sealed`)
 
 A metadata delivery has only the descriptor. Packages are first indexed from their tar headers,
@@ -21,12 +21,13 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from regvault.functions.key_wrap import load_private_key, unwrap_key
 from regvault.functions.paths import FILE_PATH, from_folder_name
-from regvault.operators.skew import tasks_for
-from regvault.sources.folders import open_in_task
-from regvault.sources.rows import map_rows
-from regvault.sources.scratch import materialize
+from regvault.runtime.folders import open_in_task
+from regvault.runtime.frames import total_of
+from regvault.runtime.rows import map_rows
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import tasks_for
+from regvault.sources.key_wrap import load_private_key, unwrap_key
 
 BYTES_PER_READ = 64 * 2**20
 
@@ -64,11 +65,12 @@ def unpack_archives(spark: SparkSession, folder: str, private_keys: DataFrame) -
         .join(private_keys.selectExpr("store", "private_key"), "store", "left")
         .repartition(cores, "delivery_id")
     )
+    n_readers = tasks_for(spark, total_of(index, "size"), BYTES_PER_READ)
     chunks = (
         index.where("chunk_no IS NOT NULL")
         .selectExpr("delivery_id", "chunk_no", "archive", "position", "size")
         .selectExpr("*", f"position DIV {BYTES_PER_READ} AS stretch")
-        .repartition(tasks_for(index, "size", BYTES_PER_READ), "archive", "stretch")
+        .repartition(n_readers, "archive", "stretch")
         .sortWithinPartitions("archive", "position")
     )
     return Unpacked(

@@ -7,19 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regvault.functions.paths import from_folder_name, to_folder_name
-from regvault.functions.sql import grouped, matches, stacked
+from regvault.functions.sql import matches
 from regvault.functions.versions import FILE_KEY, is_flat
-from regvault.operators.skew import join_lookup, tasks_for
-from regvault.session import together
+from regvault.runtime.frames import grouped, stacked, total_of
+from regvault.runtime.scratch import materialize
+from regvault.runtime.session import together
+from regvault.runtime.skew import join_lookup, tasks_for
 from regvault.sources.output import Output
-from regvault.sources.scratch import materialize
 
-ROWS_PER_FILE = 4_000_000
+MAX_ROWS_PER_TASK = 16_000_000
+SPLIT_ABOVE_ROWS = 100_000
 DAY_COLUMNS = "start_epoch_days smallint, stop_epoch_days smallint"
 REFUSED_SCHEMA = "store string, path string, n_rows bigint, n_bad_years bigint"
 
 _LAYOUTS = {"flat": False, "by_year": True}
 
+# On a local or mounted disk, Hadoop would put a checksum file beside every data file. Parquet
+# pages have checksums of their own.
+_WITHOUT_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def write_datasets(
     rows: DataFrame,
@@ -29,28 +38,31 @@ def write_datasets(
     *,
     folder_names: dict[str, str],
     by_year: bool,
-    rows_per_file: int = ROWS_PER_FILE,
+    split_above: int = SPLIT_ABOVE_ROWS,
 ) -> None:
     """Write the `rows` of every listed dataset under a folder of its own, in one job.
 
     `datasets` has the `keys` and `n_rows`; `folder_names` are expressions over it that name the
     levels of folders. A small dataset becomes one file (per year), while a large one is salted
-    over as many tasks as its size calls for. Days that do not fit 16 bits fail the write.
+    into pieces of half a task's fair share. Days that do not fit 16 bits fail the write.
     """
+    total = total_of(datasets, "n_rows")
+    n_tasks = tasks_for(rows.sparkSession, total, MAX_ROWS_PER_TASK)
+    rows_per_piece = max(split_above, total // (2 * n_tasks))
     layout = datasets.selectExpr(
         *keys,
         *(f"{value} AS folder_{name}" for name, value in folder_names.items()),
-        f"ceil(n_rows / {rows_per_file}) AS n_pieces",
+        f"pmod(hash({', '.join(keys)}), {n_tasks}) AS first_task",
+        f"least(ceil(n_rows / {rows_per_piece}), {n_tasks}) AS n_pieces",
     )
-    levels = [*folder_names, *(["start_year"] if by_year else [])]
     pieces = join_lookup(rows, layout, keys).selectExpr(
         *(f"folder_{name} AS {name}" for name in folder_names),
         *published_columns(by_year),
-        "pmod(xxhash64(unit_id, spark_partition_id()), n_pieces) AS piece",
+        "int(first_task + pmod(xxhash64(unit_id, spark_partition_id()), n_pieces)) AS task",
     )
-    n_tasks = tasks_for(datasets, "n_rows", rows_per_file)
-    by_task = pieces.repartition(n_tasks, *folder_names, "piece").drop("piece")
-    by_task.write.parquet(folder, partitionBy=levels)
+    writer = pieces.repartitionById(n_tasks, "task").drop("task").write
+    levels = [*folder_names, *(["start_year"] if by_year else [])]
+    writer.options(**_WITHOUT_SIDE_FILES).parquet(folder, partitionBy=levels)
 
 
 def published_columns(by_year: bool) -> list[str]:

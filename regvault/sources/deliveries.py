@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regvault.functions.parsing import from_document
 from regvault.functions.paths import FILE_PATH, from_folder_name
 from regvault.functions.sql import computed_once
-from regvault.operators.skew import BLOCK, running, spread
+from regvault.runtime.skew import BLOCK, running, spread
 from regvault.schemas import DESCRIPTOR
 
 FIELDS = ["unit_id", "value", "start", "stop", "extra"]

@@ -15,10 +15,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from regvault.session import together
-from regvault.sources.folders import Location
-from regvault.sources.scratch import scratch_folder
-from regvault.sources.tables import empty_table
+from regvault.runtime.folders import Location
+from regvault.runtime.frames import empty_table
+from regvault.runtime.scratch import scratch_folder
+from regvault.runtime.session import together
 
 
 class Output:
@@ -89,8 +89,9 @@ class Output:
         attempt.write(replace=tables)
         attempt.commit()
 
-    def publish(self, head: dict, attempt: str) -> None:
-        """Make `head` the newest commit. Fails if another writer has committed meanwhile."""
+    def publish(self, changes: dict, attempt: str) -> None:
+        """Add the next commit file. Fails if another writer has committed meanwhile."""
+        head = self._head | changes
         commit = self._commit_file(self._n_commits + 1)
         commit.publish_text(json.dumps(head), via=f"{self.root}/_commits/{attempt}.unfinished")
         self._n_commits += 1
@@ -149,5 +150,7 @@ class Attempt:
 
     def commit(self, batch_id: int | None = None) -> None:
         """Make everything written visible. A stream passes the batch that this completes."""
-        head = {"tables": self._tables, "replaced": sorted(self._replaced), "batch_id": batch_id}
-        self._output.publish(head, self.id)
+        changes = {"tables": self._tables, "replaced": sorted(self._replaced)}
+        if batch_id is not None:
+            changes["batch_id"] = batch_id
+        self._output.publish(changes, self.id)

@@ -6,8 +6,9 @@ data, never as constants, so they show up in no plan or log.
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.sql import computed_once, grouped, let, names_where
-from regvault.operators.skew import join_lookup
+from regvault.functions.sql import computed_once, let, names_where
+from regvault.runtime.frames import grouped
+from regvault.runtime.skew import join_lookup
 
 
 def decrypted_lines(payload: str, key: str) -> str:

@@ -6,7 +6,9 @@ The readers take a table shaped like `store_files` and give tables shaped like t
 from pyspark.sql import DataFrame
 
 from regvault.functions.parsing import from_document, is_json_object
-from regvault.functions.sql import computed_once, grouped, matches
+from regvault.functions.sql import computed_once, matches
+from regvault.runtime.frames import grouped
+from regvault.runtime.skew import spread
 from regvault.schemas import CATALOG_DOCUMENT, LEDGER_DOCUMENT, POINTER_DOCUMENT, VERSION_DOCUMENT
 
 LEDGER_FILE = "datastore_versions.json"
@@ -26,7 +28,7 @@ def unreadable_documents(store_files: DataFrame, is_wanted: str) -> DataFrame:
 def load_catalogs(store_files: DataFrame) -> DataFrame:
     """`catalog_entries`, with the `file_name` and `pos` that each entry came from."""
     return (
-        store_files.where(IS_CATALOG_FILE)
+        spread(store_files.where(IS_CATALOG_FILE), "store", "file_name")
         .selectExpr(
             "store",
             "file_name",

@@ -12,17 +12,16 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from regvault.functions.metadata import DEFAULT_LANGUAGE
+from regvault.functions.metadata import DEFAULT_LANGUAGE, ENTRY_STRUCT
 from regvault.functions.parsing import from_document, to_document
 from regvault.functions.paths import to_folder_name
-from regvault.functions.sql import computed_once, literal, record, stacked
+from regvault.functions.sql import computed_once, literal, record
 from regvault.functions.versions import IS_DRAFT_VERSION, version_text
-from regvault.operators.catalog import ENTRY_STRUCT
-from regvault.operators.releases import draft_summary
+from regvault.runtime.folders import open_in_task
+from regvault.runtime.frames import stacked
+from regvault.runtime.rows import map_rows
 from regvault.schemas import ENTRY, VERSION_DOCUMENT
-from regvault.sources.folders import open_in_task
 from regvault.sources.output import Output
-from regvault.sources.rows import map_rows
 from regvault.sources.store_documents import DRAFT_FILE, IS_POINTER_FILE, LEDGER_FILE
 from regvault.sources.store_folders import read_store_files
 
@@ -32,6 +31,7 @@ _OUTLINE = """struct<
 
 
 def document_pieces(
+    stores: DataFrame,
     releases: DataFrame,
     draft_changes: DataFrame,
     catalog_entries: DataFrame,
@@ -41,10 +41,9 @@ def document_pieces(
 ) -> DataFrame:
     """The pieces of all documents, by `store` and `file_name`, in order of `numbers` and `name`.
 
-    Each has a JSON `item`, and the first also the `opening` and `closing` of its document. A
-    first piece without an item makes sure that an empty ledger or draft is written as well.
+    Each has a JSON `item`, and the first also the `opening` and `closing` of its document. Each
+    of `stores`, which has the draft's `update_type`, gets a ledger and a draft even if empty.
     """
-    stores = draft_summary(draft_changes, releases)
     code = literal(language)
     return stacked(
         _ledger_pieces(stores, releases, code),

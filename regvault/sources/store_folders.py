@@ -12,13 +12,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.paths import FILE_PATH, from_folder_name
-from regvault.operators.skew import tasks_for
+from regvault.runtime.folders import Location, open_in_task
+from regvault.runtime.frames import total_of
+from regvault.runtime.rows import arrow_schema, map_rows
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import tasks_for
 from regvault.schemas import TABLES
 from regvault.sources import store_documents as documents
-from regvault.sources.data_files import ROWS_PER_FILE
-from regvault.sources.folders import Location, open_in_task
-from regvault.sources.rows import arrow_schema, map_rows
-from regvault.sources.scratch import materialize
+from regvault.sources.data_files import MAX_ROWS_PER_TASK
 
 _ROW_GROUP_SCHEMA = """
     file string, store string, path string, start_year string, row_group int, n_rows bigint"""
@@ -63,7 +64,7 @@ def read_store_data(spark: SparkSession, folder: str) -> DataFrame:
         .where("path != ''")
     )
     row_groups = materialize(map_rows(files, _list_row_groups, _ROW_GROUP_SCHEMA))
-    n_tasks = tasks_for(row_groups, "n_rows", ROWS_PER_FILE)
+    n_tasks = tasks_for(spark, total_of(row_groups, "n_rows"), MAX_ROWS_PER_TASK)
     schema = arrow_schema(TABLES["observations"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

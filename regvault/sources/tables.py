@@ -42,8 +42,3 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file only when it is named by a pattern.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which Catalyst removes from any plan that uses it."""
-    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

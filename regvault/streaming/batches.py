@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from regvault.functions.sql import grouped, stacked
+from regvault.runtime.frames import grouped, stacked
 from regvault.sources.output import Attempt, Output
 
 MAX_PARTS = 16

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from regvault.functions.sql import grouped
 from regvault.plans.build import prepare_build, read_outcomes, read_rows, write_build
 from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope
+from regvault.runtime.frames import grouped
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
 from regvault.streaming.batches import start_stream

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from regvault.functions.sql import stacked
 from regvault.operators.pseudonyms import (
     IDENTIFIER_KEY,
     PSEUDONYM_BITS,
     distinct_identifiers,
     new_pseudonyms,
+    not_in_mapping,
 )
 from regvault.plans.validation import plain_lines_with_id_types
+from regvault.runtime.frames import stacked
+from regvault.runtime.scratch import materialize
+from regvault.runtime.session import together
 from regvault.schemas import TABLES
-from regvault.session import together
 from regvault.sources.output import Attempt, Output
-from regvault.sources.scratch import materialize
 from regvault.sources.tables import Tables
 from regvault.streaming.batches import KeyedTable, start_stream
 
@@ -41,12 +42,13 @@ def start(
 
     def assign(batch: DataFrame, attempt: Attempt) -> None:
         now = tables.having(delivery_lines=batch)
-        used = distinct_identifiers(plain_lines_with_id_types(now))
-        unknown = materialize(used.join(now.pseudonyms, IDENTIFIER_KEY, "left_anti"))
+        used = materialize(distinct_identifiers(plain_lines_with_id_types(now)))
+        unknown = materialize(not_in_mapping(used, now.pseudonyms))
+        unseen = not_in_mapping(unknown, assigned(output))
         taken = stacked(now.pseudonyms, assigned(output))
         together(
             tables.spark,
-            lambda: attempt.append("pseudonyms", new_pseudonyms(unknown, taken, secrets, bits)),
+            lambda: attempt.append("pseudonyms", new_pseudonyms(unseen, taken, secrets, bits)),
             lambda: USES.upsert(unknown, output, attempt),
         )
 

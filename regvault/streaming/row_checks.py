@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regvault.operators.lines import IS_SOUND, bad_lines
 from regvault.plans.validation import plain_lines
-from regvault.session import together
+from regvault.runtime.session import together
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
 from regvault.streaming.batches import KeyedTable, start_stream

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from regvault.session import create_session
+from regvault.runtime.session import create_session
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import write_tables
 

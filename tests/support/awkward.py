@@ -19,6 +19,8 @@ from tests.support.tables import write_tables
 
 STORES = ["north", "North", "a/b c+%41", "_blåbær", "..", "", "new", "quiet"]
 NAMES = ["AGE", "age", "JOB__DRAFT", "MOTHER", "SPOUSE", "S 1/ø=*", "DATASTORE", "_PAY", "SPELL"]
+# Every store has these datasets of persons, so that there is always something to combine.
+LINKABLE = {"AGE": ("STATUS", "coded"), "SPELL": ("EVENT", "coded"), "MOTHER": ("FIXED", "keyed")}
 TEMPORALITIES = ["FIXED", "STATUS", "ACCUMULATED", "EVENT"]
 IDS = [f"{number:03}" for number in range(24)]
 ID_TYPES = ["PERSON_NO", "FIRM_NO"]
@@ -134,6 +136,8 @@ class _World:
 
     def add_store(self, store: str) -> None:
         kinds = {name: _Kind(self.random, name) for name in NAMES}
+        for name, traits in LINKABLE.items():
+            kinds[name].temporality, kinds[name].form, kinds[name].unit = *traits, "PERSON"
         entries = {} if store == "new" else self._add_history(store, kinds)
         if store != "quiet":
             self._add_draft(store, kinds, entries)
@@ -350,11 +354,9 @@ def _jobs(queue: Queue, random: Random) -> list[dict]:
         jobs.append(samples.job(number, operation, target, store=store, created_at=time, **more))
         return jobs[-1]
 
-    for name in STORES:
-        store = queue.stores[name]
-        if random.random() < 0.4:
-            manifest, latest = random.choice([None, []]), version_text(store.latest)
-            add(name, "BUMP", status="initiated", manifest=manifest, bump_to_version=latest)
+    for name in STORES[::2]:
+        manifest, latest = random.choice([None, []]), version_text(queue.stores[name].latest)
+        add(name, "BUMP", status="initiated", manifest=manifest, bump_to_version=latest)
     queue.jobs = {job["job_id"]: dict(job) for job in jobs}
     queue.recover()
 

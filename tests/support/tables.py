@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.queries import sql
+from regvault.runtime.rows import arrow_schema
 from regvault.schemas import TABLES
-from regvault.sources.rows import arrow_schema
 
 _arrow_schema = cache(arrow_schema)
 

@@ -11,10 +11,10 @@ from pyspark.errors import SparkRuntimeException
 from regvault.cli import main
 from regvault.functions.paths import from_folder_name, to_folder_name
 from regvault.queries import files
+from regvault.runtime.scratch import materialize
 from regvault.schemas import TABLES
 from regvault.sources import data_files, store_documents
 from regvault.sources.output import Output
-from regvault.sources.scratch import materialize
 from regvault.sources.tables import Tables
 from tests.support.tables import assert_same, bag, dicts, frame, plan_of, select, settings
 
@@ -88,7 +88,7 @@ def write_sized(spark, folder: Path, sizes: dict[str, int], day: int = 0) -> Non
         str(folder),
         folder_names={"name": "name"},
         by_year=False,
-        rows_per_file=100,
+        split_above=100,
     )
 
 

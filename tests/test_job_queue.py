@@ -3,16 +3,18 @@
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
-from regvault.functions.sql import grouped
+from regvault.operators import replay
 from regvault.plans.job_log import read_job_log
 from regvault.plans.job_queue import QueueOptions, run_job_queue, run_jobs
 from regvault.plans.recovery import reset_interrupted_jobs, undo_interrupted_releases
 from regvault.plans.stores import Stores
 from regvault.queries import jobs
-from regvault.session import together
+from regvault.runtime.frames import grouped
+from regvault.runtime.session import together
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
 from tests.support import samples
@@ -171,6 +173,29 @@ def test_a_crowded_target_is_worked_off_in_slices(spark, make_tables, tmp_path):
     assert_state_is(Stores(Tables(spark, source), output), model)
 
 
+def test_many_releases_in_one_store_take_few_passes(spark, make_tables, tmp_path, monkeypatch):
+    names, queue = [f"D{number}" for number in range(60)], []
+    for first, second in zip(names[::2], names[1::2]):
+        approved = [change(name, "PATCH_METADATA", "PENDING_RELEASE") for name in (first, second)]
+        for name in (first, second):
+            queue.append(job(len(queue), "SET_STATUS", name, release_status="PENDING_RELEASE"))
+        if first == "D2":
+            queue.append(job(len(queue), "BUMP", manifest=approved[:1]))
+        queue.append(job(len(queue), "BUMP", manifest=approved))
+    source = make_tables(
+        draft_changes=[("s", name, 1, "why", "PATCH_METADATA", "DRAFT") for name in names],
+        catalog_entries=[samples.entry(name, (0, 0, 0)) for name in names],
+        jobs=queue,
+    )
+    monkeypatch.setattr(replay, "replay", Mock(wraps=replay.replay))
+    options = QueueOptions(["SET_STATUS", "BUMP"])
+    log = run_jobs(Tables(spark, source), Output(spark, tmp_path / "state"), options)
+
+    versions = bag(log.where("operation = 'BUMP'"), "version")
+    assert_same(versions, [(None,), *((f"1.0.{number}.0",) for number in range(30))])
+    assert replay.replay.call_count == 3
+
+
 def test_a_run_that_dies_before_its_commit_changes_nothing(
     spark, make_tables, tmp_path, monkeypatch
 ):

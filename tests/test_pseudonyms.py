@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 
-from regvault.operators.pseudonyms import ask_provider, new_pseudonyms
+from regvault.operators.pseudonyms import ask_provider, new_pseudonyms, not_in_mapping
 from regvault.queries.pseudonyms import extend_pseudonyms
 from regvault.schemas import TABLES
 from regvault.sources.tables import Tables
@@ -34,9 +34,15 @@ def test_a_first_draw_is_the_standard_keyed_hash(spark):
     )
 
 
+def test_only_identifiers_that_the_mapping_lacks_are_wanted(spark):
+    mapping = frame(spark, TABLES["pseudonyms"], [("01", "T", 1)] * 2)
+    used = frame(spark, IDENTIFIERS, [("T", "01"), ("T", "1"), ("U", "01")])
+    assert_same(bag(not_in_mapping(used, mapping)), [("T", "1"), ("U", "01")])
+
+
 def test_collisions_are_resolved_the_same_way_in_any_order(spark):
     stored = [(f"old{number}", "T", number) for number in range(0, 512, 8)]
-    wanted = [("T", f"new{number}") for number in range(80)] + [("T", "old8")]
+    wanted = [("T", f"new{number}") for number in range(80)]
 
     def draw(identifiers: list, secret: bytes) -> dict:
         rows = new_pseudonyms(

@@ -11,8 +11,8 @@ from regvault.operators.graphs import connected_groups, successor_chains
 from regvault.operators.ledger import assign_versions
 from regvault.operators.overlap import population_overlap
 from regvault.operators.pseudonyms import pseudonymize_ids
-from regvault.operators.skew import BLOCK, in_blocks, running
 from regvault.plans.validation import plain_lines, plain_lines_with_id_types
+from regvault.runtime.skew import BLOCK, in_blocks, running
 from regvault.schemas import TABLES
 from regvault.sources.tables import Tables
 from tests.support import samples
