@@ -84,6 +84,44 @@ def unknown_published_ids(
     )
 
 
+def coverage_against_data(datasets: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each dataset's `temporal_coverage` and `temporal_status_dates` beside those of its rows.
+
+    Rows are first reduced to one per start day, so the list of a file's days stays short.
+    """
+    by_start = grouped(
+        rows_of(datasets.selectExpr(*FILE_KEY, "name"), observations),
+        [*DATASET_KEY, "int(start_epoch_days) AS day"],
+        "int(min(least(start_epoch_days, stop_epoch_days))) AS first_day",
+        "int(max(greatest(start_epoch_days, stop_epoch_days))) AS last_day",
+    )
+    found = grouped(
+        by_start,
+        DATASET_KEY,
+        "min(first_day) AS first_day",
+        "max(last_day) AS last_day",
+        "collect_set(day) AS days",
+    )
+    listed, dated = "coalesce(temporal_status_dates, array())", "temporality = 'STATUS'"
+    return (
+        datasets.join(found, DATASET_KEY)
+        .selectExpr(
+            *DATASET_KEY,
+            "temporal_coverage.start AS stated_start",
+            "temporal_coverage.stop AS stated_stop",
+            "first_day",
+            "last_day",
+            f"IF({dated}, size(array_except(days, {listed})), 0) AS n_unlisted_dates",
+            f"IF({dated}, size(array_except({listed}, days)), 0) AS n_empty_dates",
+        )
+        .selectExpr(
+            "*",
+            """stated_start <=> first_day AND stated_stop <=> last_day
+                AND n_unlisted_dates + n_empty_dates = 0 AS is_accurate""",
+        )
+    )
+
+
 def _live_datasets(numbered: DataFrame) -> DataFrame:
     """One row per release and dataset that the ledger, up to there, has as released."""
     following = "lead(release_no) OVER (PARTITION BY store, name ORDER BY release_no)"

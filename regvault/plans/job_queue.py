@@ -121,8 +121,8 @@ class _Slice:
         self.uses_files = options.runs("ADD", "CHANGE", "DELETE_DRAFT", "BUMP")
 
     def write(self) -> None:
-        build, facts = together(self.spark, self._build_deliveries, self._gather_facts)
-        writes = [partial(self._replay_and_write, build, facts)]
+        (build, events), facts = together(self.spark, self._prepare_jobs, self._gather_facts)
+        writes = [partial(self._replay_and_write, build, events, facts)]
         if build:
             writes.append(partial(write_build, build, self.attempt))
         together(self.spark, *writes)
@@ -153,29 +153,30 @@ class _Slice:
                 stores.current_entries.selectExpr(*DATASET_KEY, f"{current} AS current_entry"),
                 stores.draft_catalog.selectExpr(*DATASET_KEY, f"{draft} AS draft_entry"),
             ]
-        if not self.has_releases:
-            return stacked(*facts)
-        return materialize(stacked(*facts, replay.file_facts(draft_files(stores.observations))))
+        if self.has_releases:
+            facts.append(replay.file_facts(draft_files(stores.observations)))
+        return materialize(stacked(*facts))
 
-    def _events(self, build: Build | None) -> DataFrame:
+    def _prepare_jobs(self) -> tuple[Build | None, DataFrame]:
+        build = self._build_deliveries()
         if build is None:
             builds = empty_table(self.spark, f"{OUTCOMES_SCHEMA}, entry {ENTRY_KEY}")
         else:
             key = replay.entry_key("string(delivery_id)", self.has_patches)
             keys = build.entries.selectExpr("delivery_id", f"{key} AS entry")
             builds = build.outcomes.join(keys, "delivery_id", "left")
-        return replay.job_events(self.queue, self.stores.draft_changes, builds)
+        return build, materialize(replay.job_events(self.queue, self.stores.draft_changes, builds))
 
-    def _replay_and_write(self, build: Build | None, facts: DataFrame) -> None:
+    def _replay_and_write(self, build: Build | None, events: DataFrame, facts: DataFrame) -> None:
         if self.has_releases:
-            steps, verdicts = replay.settle(facts, materialize(self._events(build)))
+            steps, verdicts = replay.settle(facts, events)
             plan = materialize(self._plan_releases(verdicts))
             granted = plan.selectExpr("job_id", "n_listed AS n_released", f"{VERSION} AS release")
             requests = verdicts.selectExpr("job_id", "outcome AS verdict").join(
                 granted, "job_id", "left"
             )
         else:
-            steps = materialize(replay.replay(facts, self._events(build)))
+            steps = materialize(replay.replay(facts, events))
             plan, requests = None, empty_table(self.spark, REQUESTS_SCHEMA)
 
         state = NextState(self.stores, steps, plan, build and build.entries, self.has_patches)

@@ -62,6 +62,16 @@ def audit_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the dates that each released entry promises researchers are those of its data."""
+    tables = Tables(spark, data_dir)
+    stated = ["temporality", "temporal_coverage", "temporal_status_dates"]
+    datasets = catalog.current_datasets(
+        tables.releases, tables.catalog_entries, tables.data_pointers, *stated
+    )
+    return audits.coverage_against_data(materialize(datasets), tables.observations)
+
+
 def unreferenced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data files that nothing points to, with their sizes. Nothing is deleted."""
     tables = Tables(spark, data_dir)

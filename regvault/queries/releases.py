@@ -73,6 +73,16 @@ def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def release_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that each store's next release would enter in its ledger, in staging order."""
+    tables = Tables(spark, data_dir)
+    plan = _next_release(tables).selectExpr("*", "'' AS description")
+    rows = releases.ledger_rows(plan, releases.pending_changes(tables.draft_changes), 0)
+    return rows.selectExpr("*", "posexplode(updates) AS (place, change)").selectExpr(
+        "store", f"{version_text()} AS version", "update_type", "place + 1 AS pos", "change.*"
+    )
+
+
 def release_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each store's next catalog as `next_snapshots`; one that lacks an entry is refused."""
     tables = Tables(spark, data_dir)

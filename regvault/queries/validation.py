@@ -75,6 +75,11 @@ def validate_deliveries(
     return verdicts(output.read("findings", FINDINGS_SCHEMA), validation.tally)
 
 
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to tell producers: how often each delivery, of any kind, breaks each rule."""
+    return validate(Tables(spark, data_dir), Scope()).findings
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each numeric delivery, in which a wrong unit or scale stands out."""
     return profile.value_quantiles(plain_lines(Tables(spark, data_dir)))

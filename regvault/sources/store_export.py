@@ -65,11 +65,31 @@ def write_documents(pieces: DataFrame, output: Output) -> None:
         .repartition(n_tasks, "store", "file_name")
         .sortWithinPartitions("store", "file_name", "numbers", "name")
     )
-    written = map_rows(in_order, partial(_write_files, folder), "store string, file_name string")
+    written = map_rows(in_order, partial(write_pieces, folder), "store string, file_name string")
     attempt.write(replace={"document_index": written})
     attempt.commit()
 
 
+def write_pieces(folder: str, pieces: Iterator[dict]) -> Iterator[dict]:
+    """Stream one task's sorted pieces into their files.
+
+    A file gets its name only when it is whole, so a lost or repeated task does no harm.
+    """
+    files, root = open_in_task(folder)
+    for (store, name), of_file in groupby(pieces, key=itemgetter("store_folder", "file_name")):
+        first = next(of_file)
+        items = (piece["item"] for piece in chain([first], of_file) if piece["item"] is not None)
+        files.create_dir(f"{root}/{store}")
+        unfinished = f"{root}/{store}/.{uuid4().hex}"
+        with files.open_output_stream(unfinished, compression=None, buffer_size=2**16) as file:
+            file.write(first["opening"].encode())
+            for pos, item in enumerate(items):
+                file.write(((",\n" if pos else "\n") + item).encode())
+            file.write(first["closing"].encode())
+        files.move(unfinished, f"{root}/{store}/{name}")
+        yield {"store": first["store"], "file_name": name}
+
+
 def read_documents(output: Output) -> DataFrame:
     """The written documents, each with the `n_items` and `first_item` found in its `body`."""
     (folder,) = output.folders("documents")
@@ -157,20 +177,3 @@ def _pointer_pieces(pointers: DataFrame) -> DataFrame:
         "'{' AS opening",
         "'}' AS closing",
     )
-
-
-def _write_files(folder: str, pieces: Iterator[dict]) -> Iterator[dict]:
-    """Write under a name of this task's own and then rename, so a repeated task does no harm."""
-    files, root = open_in_task(folder)
-    for (store, name), of_file in groupby(pieces, key=itemgetter("store_folder", "file_name")):
-        first = next(of_file)
-        items = (piece["item"] for piece in chain([first], of_file) if piece["item"] is not None)
-        files.create_dir(f"{root}/{store}")
-        unfinished = f"{root}/{store}/.{uuid4().hex}"
-        with files.open_output_stream(unfinished, compression=None, buffer_size=2**16) as file:
-            file.write(first["opening"].encode())
-            for pos, item in enumerate(items):
-                file.write(((",\n" if pos else "\n") + item).encode())
-            file.write(first["closing"].encode())
-        files.move(unfinished, f"{root}/{store}/{name}")
-        yield {"store": first["store"], "file_name": name}

@@ -10,7 +10,7 @@ from regvault.cli import main
 from regvault.plans.build import build_deliveries, prepare_build, read_outcomes, read_rows
 from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope
-from regvault.queries import builds, intake
+from regvault.queries import builds, intake, validation
 from regvault.schemas import TABLES
 from regvault.sources.deliveries import read_line_files
 from regvault.sources.output import Output
@@ -171,6 +171,24 @@ def test_sealed_deliveries_build_like_plain_ones(spark, data_dir):
     assert_same(bag(builds.build_sealed_datasets(spark, data_dir)), bag(expected))
 
 
+def test_the_summary_counts_what_each_check_finds(spark, awkward_dir):
+    findings = """
+        SELECT delivery_id, 'descriptor', rule, count(*) FROM check_descriptors GROUP BY ALL
+        UNION ALL SELECT delivery_id, 'line', rule, count(*) FROM check_rows GROUP BY ALL
+        UNION ALL SELECT delivery_id, 'unit', 'duplicate', count(*) FROM check_duplicates GROUP BY 1
+        UNION ALL SELECT delivery_id, 'unit', 'overlap', count(*) FROM check_overlaps GROUP BY 1
+        UNION ALL SELECT delivery_id, 'value', 'unknown_code', count(*) FROM check_codes GROUP BY 1
+        UNION ALL SELECT delivery_id, 'delivery', 'no_lines', 1 FROM validate_deliveries
+        WHERE n_lines = 0"""
+    expected = bag(select(awkward_dir, findings, **as_plain_tables(spark, awkward_dir)))
+    sealed = bag(select(awkward_dir, "SELECT delivery_id FROM deliveries WHERE kind = 'sealed'"))
+    not_whole = {row[0] for row in expected if row[2] == "no_lines" and row[:1] in sealed}
+
+    found = bag(validation.validation_summary(spark, awkward_dir))
+    assert not_whole and not_whole == {row[0] for row in found if row[1] == "seal"}
+    assert all(row[0] in not_whole for row in (found - expected) + (expected - found))
+
+
 def test_uploaded_files_are_built_from_the_command_line(spark, source, tmp_path):
     store = tmp_path / "uploads" / "my store"
     store.mkdir(parents=True)

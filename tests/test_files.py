@@ -15,6 +15,8 @@ from regvault.runtime.scratch import materialize
 from regvault.schemas import TABLES
 from regvault.sources import data_files, store_documents
 from regvault.sources.output import Output
+from regvault.sources.store_export import write_pieces
+from regvault.sources.store_folders import read_store_files
 from regvault.sources.tables import Tables
 from tests.support.tables import assert_same, bag, dicts, frame, plan_of, select, settings
 
@@ -153,6 +155,22 @@ def test_ledgers_and_drafts_keep_nulls_and_catalogs_leave_them_out(exported):
             assert all(version.keys() > version_keys for version in document["versions"])
 
 
+def test_a_task_lost_in_mid_document_leaves_no_trace_of_it(spark, tmp_path):
+    document = {"store": "s", "store_folder": "s", "file_name": "d.json"}
+    pieces = [document | {"opening": "[", "item": item, "closing": "]"} for item in "12"]
+
+    def lost_halfway():
+        yield pieces[0]
+        raise ConnectionError("lost for the test")
+
+    with pytest.raises(ConnectionError):
+        list(write_pieces(f"file:{tmp_path}", lost_halfway()))
+    assert read_store_files(spark, tmp_path).isEmpty()
+    for _ in range(2):
+        list(write_pieces(f"file:{tmp_path}", iter(pieces)))
+    assert [json.loads(row["body"]) for row in dicts(read_store_files(spark, tmp_path))] == [[1, 2]]
+
+
 def test_stores_kept_as_folders_become_tables(spark, tmp_path):
     def write_data(path: str, unit_ids: list, values: list) -> None:
         file = tmp_path / "stores/my store/data" / path

@@ -2,16 +2,19 @@
 
 import hmac
 import json
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 
+from regvault.functions.keyed_hash import INNER_PAD, OUTER_PAD
+from regvault.operators import pseudonyms
 from regvault.operators.pseudonyms import ask_provider, new_pseudonyms, not_in_mapping
 from regvault.queries.pseudonyms import extend_pseudonyms
 from regvault.schemas import TABLES
 from regvault.sources.tables import Tables
-from tests.support.tables import assert_same, bag, dicts, frame, secrets_for, select
+from tests.support.tables import assert_same, bag, dicts, frame, plan_of, secrets_for, select
 
 IDENTIFIERS = "id_type string, identifier string"
 SECRETS = "id_type string, secret binary"
@@ -34,6 +37,20 @@ def test_a_first_draw_is_the_standard_keyed_hash(spark):
     )
 
 
+def test_no_plan_shows_the_secret(spark, monkeypatch):
+    monkeypatch.setattr(pseudonyms, "materialize", Mock(wraps=pseudonyms.materialize))
+    secret = b"hush"
+    new_pseudonyms(
+        frame(spark, IDENTIFIERS, [("T", "1")]),
+        frame(spark, TABLES["pseudonyms"], []),
+        frame(spark, SECRETS, [("T", secret)]),
+    )
+    plans = "".join(plan_of(call.args[0]) for call in pseudonyms.materialize.call_args_list)
+    assert "sha2" in plans and secret.decode() not in plans
+    for pad in (0, INNER_PAD, OUTER_PAD):
+        assert bytes(byte ^ pad for byte in secret).hex() not in plans.lower()
+
+
 def test_only_identifiers_that_the_mapping_lacks_are_wanted(spark):
     mapping = frame(spark, TABLES["pseudonyms"], [("01", "T", 1)] * 2)
     used = frame(spark, IDENTIFIERS, [("T", "01"), ("T", "1"), ("U", "01")])
