@@ -13,6 +13,7 @@ IS_DRAFT_VERSION = "(major = 0 AND minor = 0 AND patch = 0)"
 
 FLAT_SUFFIX = ".parquet"
 DRAFT_SUFFIX = "__DRAFT"
+IS_DRAFT_PATH = f"endswith(path, '{DRAFT_SUFFIX}') OR endswith(path, '{DRAFT_SUFFIX}{FLAT_SUFFIX}')"
 
 
 def version_text(version: str = VERSION) -> str:

@@ -125,11 +125,11 @@ def coverage_against_data(datasets: DataFrame, observations: DataFrame) -> DataF
 def _live_datasets(numbered: DataFrame) -> DataFrame:
     """One row per release and dataset that the ledger, up to there, has as released."""
     following = "lead(release_no) OVER (PARTITION BY store, name ORDER BY release_no)"
+    totals = grouped(numbered, ["store"], "max(release_no) AS n_releases")
     return (
-        released_changes(numbered, "release_no")
+        join_lookup(released_changes(numbered, "release_no"), totals, ["store"])
         .selectExpr("*", f"{following} - 1 AS last_no")
         .where("release_status = 'RELEASED'")
-        .join(grouped(numbered, ["store"], "max(release_no) AS n_releases"), "store")
         .selectExpr(
             *DATASET_KEY,
             "explode(sequence(release_no, coalesce(last_no, n_releases))) AS release_no",

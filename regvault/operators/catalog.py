@@ -9,10 +9,12 @@ from regvault.functions.versions import (
     DRAFT_SUFFIX,
     FILE_KEY,
     FLAT_SUFFIX,
+    IS_DRAFT_PATH,
     IS_DRAFT_VERSION,
     POINTER_SET_KEY,
     RELEASE_KEY,
     VERSION,
+    draft_path,
     is_flat,
     version_text,
 )
@@ -61,19 +63,17 @@ def file_sizes(observations: DataFrame) -> DataFrame:
     return grouped(observations, FILE_KEY, "count(*) AS n_rows")
 
 
-def draft_files(observations: DataFrame) -> DataFrame:
-    """The `path` and `n_rows` of each dataset's staged data. By-year data wins over flat."""
-    flat_suffix = DRAFT_SUFFIX + FLAT_SUFFIX
-    staged = observations.where(
-        f"endswith(path, '{DRAFT_SUFFIX}') OR endswith(path, '{flat_suffix}')"
-    )
-    suffix_length = f"IF({is_flat('path')}, {len(flat_suffix)}, {len(DRAFT_SUFFIX)})"
+def draft_files(files: DataFrame) -> DataFrame:
+    """The `path` of each dataset's staged data, given rows with a `store` and `path`.
+
+    By-year data wins over flat.
+    """
+    suffix_length = f"({len(DRAFT_SUFFIX)} + IF({is_flat('path')}, {len(FLAT_SUFFIX)}, 0))"
     return grouped(
-        file_sizes(staged),
+        files.where(IS_DRAFT_PATH),
         ["store", f"left(path, length(path) - {suffix_length}) AS name"],
-        "min(path) AS path",
-        "min_by(n_rows, path) AS n_rows",
-    )
+        f"bool_and({is_flat('path')}) AS is_flat",
+    ).selectExpr(*DATASET_KEY, f"{draft_path('name', 'is_flat')} AS path")
 
 
 def resolve_versions(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.sql import names_where, one_of
 from regvault.runtime.frames import grouped
-from regvault.runtime.skew import BLOCK, in_blocks, running
+from regvault.runtime.skew import BLOCK, in_blocks, join_lookup, running
 
 IMPORTS = ["ADD", "CHANGE", "PATCH_METADATA"]
 DRAFT_EDITS = ["REMOVE", "SET_STATUS", "DELETE_DRAFT", "ROLLBACK_REMOVE"]
@@ -91,7 +91,8 @@ def next_slice(waiting: DataFrame, limit: int = JOBS_PER_TARGET) -> tuple[DataFr
             place = f"struct({', '.join(JOB_ORDER)})"
             surplus = running(ranked, target, JOB_ORDER, "sum", rank="1").where(f"rank > {limit}")
             cuts = grouped(surplus, ["store"], f"min({place}) AS cut")
-            queue = queue.join(cuts, "store", "left").where(f"cut IS NULL OR {place} < cut")
+            queue = join_lookup(queue, cuts, ["store"], "left")
+            queue = queue.where(f"cut IS NULL OR {place} < cut")
 
     is_request = f"int({IS_RELEASE_REQUEST})"
     numbered = running(queue, ["store"], JOB_ORDER, "sum", turn="1", n_requests=is_request)

@@ -11,6 +11,7 @@ requests held back. The earliest contradiction in a store is judged on correct h
 pass settles at least one more, and a queue without any is done in a single pass.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ from regvault.operators.standing import (
 )
 from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import running
+from regvault.runtime.skew import join_lookup, running
 
 IS_CLAIM = "NOT event.is_job"
 IS_RELEASED_CLAIM = f"{IS_CLAIM} AND outcome = 'completed' AND NOT event.is_held"
@@ -43,6 +44,8 @@ IS_RELEASED_CLAIM = f"{IS_CLAIM} AND outcome = 'completed' AND NOT event.is_held
 _EVENT = """struct(turn, is_job, epoch, job_id, created_at, operation, refusal, change, entry,
     file, n_listed, coalesce(is_held, false) AS is_held)"""
 
+_log = logging.getLogger(__name__)
+
 
 def ledger_facts(releases: DataFrame) -> DataFrame:
     """What the ledger contributes to each dataset's standing."""
@@ -106,13 +109,14 @@ def job_events(queue: DataFrame, draft_changes: DataFrame, builds: DataFrame) ->
         operation=f"'{CLAIM}'",
         change=f"CAST({approved} AS {CHANGE})",
     )
+    ends = grouped(draft_changes, ["store"], "max(pos) AS last_pos")
     return (
-        queue.selectExpr(
+        join_lookup(queue, ends, ["store"], "left")
+        .selectExpr(
             "*",
             "operation = 'PATCH_METADATA' AS is_patch",
             f"IF({IS_RELEASE_REQUEST}, {listed}, NULL) AS listed",
         )
-        .join(grouped(draft_changes, ["store"], "max(pos) AS last_pos"), "store", "left")
         .join(deliveries, ["delivery_id", "store", "target", "is_patch"], "left")
         .selectExpr(
             "store",
@@ -215,6 +219,7 @@ def settle(facts: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         verdicts = materialize(judge_requests(steps))
         if verdicts.where("NOT is_settled").isEmpty():
             return steps, verdicts
+        _log.info("some release requests are not settled; replaying")
         held = verdicts.where("hold_next")
 
 

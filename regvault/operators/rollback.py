@@ -18,6 +18,7 @@ from regvault.functions.versions import (
 from regvault.operators.catalog import latest_releases
 from regvault.operators.jobs import IS_INTERRUPTED
 from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.skew import join_lookup
 
 IS_INTERRUPTED_REQUEST = f"operation = 'BUMP' AND {IS_INTERRUPTED}"
 
@@ -31,14 +32,14 @@ def interrupted_releases(releases: DataFrame, jobs: DataFrame) -> DataFrame:
         .join(named, ["store", "version"], "left_semi")
     )
     return grouped(
-        releases.selectExpr("store", f"{VERSION} AS other").join(undone, "store"),
+        join_lookup(releases.selectExpr("store", f"{VERSION} AS other"), undone, ["store"]),
         [*RELEASE_KEY, "version"],
         f"max(IF(other < {VERSION}, other, NULL)) AS restored",
     )
 
 
 def restaged_changes(
-    undone: DataFrame, releases: DataFrame, pointers: DataFrame, observations: DataFrame
+    undone: DataFrame, releases: DataFrame, pointers: DataFrame, files: DataFrame
 ) -> DataFrame:
     """The changes of the `undone` releases, pending again.
 
@@ -55,7 +56,6 @@ def restaged_changes(
     candidates = changes.where(brings_data("operation")).selectExpr(
         *DATASET_KEY, f"explode({spellings}) AS path"
     )
-    files = observations.selectExpr(*FILE_KEY).distinct()
     written = grouped(
         candidates.join(files, FILE_KEY, "left_semi"), DATASET_KEY, "min(path) AS written_path"
     )
@@ -83,7 +83,7 @@ def restaged_changes(
 def restored_draft(draft_changes: DataFrame, restaged: DataFrame) -> DataFrame:
     """The draft with the restaged changes at its end, in place of any of the same name."""
     last = grouped(draft_changes, ["store"], "max(pos) AS last_pos")
-    appended = restaged.join(last, "store", "left").selectExpr(
+    appended = join_lookup(restaged, last, ["store"], "left").selectExpr(
         "* EXCEPT (pos)", "coalesce(last_pos, 0) + pos + 1 AS pos"
     )
     others = draft_changes.join(restaged, DATASET_KEY, "left_anti")

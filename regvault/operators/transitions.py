@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.versions import FILE_KEY
 from regvault.runtime.frames import grouped
+from regvault.runtime.skew import join_lookup
 
 
 def count_transitions(statuses: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,16 +38,15 @@ def score_transitions(delivered: DataFrame, learned: DataFrame) -> DataFrame:
     Add-one smoothing over the file's values, plus one for all unseen ones, keeps it above zero.
     """
     origin = [*FILE_KEY, "from_value"]
-    return (
-        delivered.where("from_value IS NOT NULL")
-        .withColumnRenamed("n", "n_delivered")
-        .join(learned, [*origin, "to_value"], "left")
-        .join(grouped(learned, origin, "sum(n) AS n_from"), origin, "left")
-        .join(grouped(learned, FILE_KEY, "count(DISTINCT to_value) AS n_values"), FILE_KEY, "left")
-        .selectExpr(
-            "* EXCEPT (n, n_from, n_values)",
-            "coalesce(n, 0) AS n_released",
-            """(coalesce(n, 0) + 1) / (coalesce(n_from, 0) + coalesce(n_values, 0) + 1)
-                AS probability""",
-        )
+    scored = delivered.where("from_value IS NOT NULL").withColumnRenamed("n", "n_delivered")
+    for counts, keys in [
+        (learned, [*origin, "to_value"]),
+        (grouped(learned, origin, "sum(n) AS n_from"), origin),
+        (grouped(learned, FILE_KEY, "count(DISTINCT to_value) AS n_values"), FILE_KEY),
+    ]:
+        scored = join_lookup(scored, counts, keys, "left")
+    return scored.selectExpr(
+        "* EXCEPT (n, n_from, n_values)",
+        "coalesce(n, 0) AS n_released",
+        "(coalesce(n, 0) + 1) / (coalesce(n_from, 0) + coalesce(n_values, 0) + 1) AS probability",
     )

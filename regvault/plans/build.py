@@ -90,8 +90,8 @@ class Build:
 def build_deliveries(
     tables: Tables, output: Output, scope: Scope = Scope(), issuer: Issuer | None = None
 ) -> None:
-    """Build the deliveries in scope, replacing whatever `output` held before."""
-    attempt = output.begin(afresh=True)
+    """Build the deliveries in scope, replacing any earlier build in `output`."""
+    attempt = output.begin_afresh("build")
     write_build(prepare_build(tables, scope, issuer), attempt)
     attempt.commit()
 

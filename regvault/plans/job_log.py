@@ -8,7 +8,7 @@ from regvault.operators.jobs import JOB_ORDER
 from regvault.operators.patches import MEANING, broken_rules
 from regvault.operators.releases import draft_summary
 from regvault.operators.standing import CHANGE, status_of, succeeded
-from regvault.runtime.skew import in_blocks, running
+from regvault.runtime.skew import in_blocks, join_lookup, running
 from regvault.sources.output import Output
 
 REQUESTS_SCHEMA = f"job_id bigint, verdict string, n_released bigint, release {VERSION_TYPE}"
@@ -70,7 +70,8 @@ def with_store_progress(log: DataFrame, releases: DataFrame, draft_changes: Data
     ordered = in_blocks(log, ["store"], JOB_ORDER)
     ordered = running(ordered, ["store"], JOB_ORDER, "sum", staged_since="staged_rise")
     ordered = running(ordered, ["store"], JOB_ORDER, "max", newest="release")
-    return ordered.join(draft_summary(draft_changes, releases), "store", "left").selectExpr(
+    at_first = draft_summary(draft_changes, releases)
+    return join_lookup(ordered, at_first, ["store"], "left").selectExpr(
         *log.columns,
         f"{version_text('coalesce(newest, latest)')} AS latest_version",
         "coalesce(n_pending + n_staying, 0) + staged_since AS n_staged",

@@ -154,7 +154,7 @@ class _Slice:
                 stores.draft_catalog.selectExpr(*DATASET_KEY, f"{draft} AS draft_entry"),
             ]
         if self.has_releases:
-            facts.append(replay.file_facts(draft_files(stores.observations)))
+            facts.append(replay.file_facts(draft_files(stores.files)))
         return materialize(stacked(*facts))
 
     def _prepare_jobs(self) -> tuple[Build | None, DataFrame]:

@@ -29,7 +29,7 @@ def undo_interrupted_releases(tables: Tables, output: Output) -> DataFrame:
         )
     )
     restaged = rollback.restaged_changes(
-        undone, stores.releases, stores.data_pointers, stores.observations
+        undone, stores.releases, stores.data_pointers, stores.files
     )
     if undone.isEmpty():
         return restaged.limit(0)

@@ -85,6 +85,14 @@ class Stores:
     def file_links(self) -> DataFrame:
         return self.output.read("file_links", FILE_LINKS_SCHEMA)
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """The `store` and `path` of every data file, found without opening any built dataset."""
+        stored = self.tables.observations.selectExpr(*FILE_KEY).distinct()
+        linked = self.file_links.where("stored_path IS NOT NULL OR delivery_id IS NOT NULL")
+        in_place = stored.join(self.file_links, FILE_KEY, "left_anti")
+        return stacked(in_place, linked.selectExpr(*FILE_KEY))
+
     @cached_property
     def observations(self) -> DataFrame:
         """The rows of all data files, under the paths that they have now."""

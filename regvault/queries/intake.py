@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from regvault.operators import lines
 from regvault.operators.descriptor_checks import CODES
 from regvault.plans.validation import plain_lines
+from regvault.runtime.frames import stacked
+from regvault.runtime.skew import join_lookup
 from regvault.sources.archives import unpack_archives
 from regvault.sources.deliveries import (
     parse_descriptors,
@@ -73,20 +75,17 @@ def archive_contents(spark: SparkSession, archive_dir: str, private_keys: DataFr
     unpacked = unpack_archives(spark, archive_dir, private_keys)
     chunks = unpacked.sealed_chunks.selectExpr("*", "'chunk' AS member")
     descriptors = unpacked.package_ids.selectExpr("delivery_id", "'descriptor' AS member")
-    return (
-        descriptors.unionByName(chunks, allowMissingColumns=True)
-        .join(unpacked.deliveries, "delivery_id")
-        .selectExpr(
-            "delivery_id",
-            "store",
-            "dataset",
-            "kind",
-            "member",
-            "IF(member = 'descriptor', descriptor, NULL) AS descriptor",
-            "IF(member = 'descriptor', problem, NULL) AS problem",
-            "chunk_no",
-            "length(payload) AS n_bytes",
-            "sha2(payload, 256) AS sha256",
-            f"array_size({decrypted_lines('payload', 'package_key')}) AS n_lines",
-        )
+    members = join_lookup(stacked(descriptors, chunks), unpacked.deliveries, ["delivery_id"])
+    return members.selectExpr(
+        "delivery_id",
+        "store",
+        "dataset",
+        "kind",
+        "member",
+        "IF(member = 'descriptor', descriptor, NULL) AS descriptor",
+        "IF(member = 'descriptor', problem, NULL) AS problem",
+        "chunk_no",
+        "length(payload) AS n_bytes",
+        "sha2(payload, 256) AS sha256",
+        f"array_size({decrypted_lines('payload', 'package_key')}) AS n_lines",
     )

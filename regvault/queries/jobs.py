@@ -4,7 +4,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regvault.functions.versions import DATASET_KEY, FILE_KEY, brings_data, version_text
+from regvault.functions.versions import (
+    DATASET_KEY,
+    FILE_KEY,
+    IS_DRAFT_PATH,
+    brings_data,
+    version_text,
+)
 from regvault.operators.catalog import draft_files, file_sizes
 from regvault.operators.jobs import parameter_findings
 from regvault.plans import job_queue, recovery
@@ -105,9 +111,10 @@ def discard_drafts(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Run the waiting DELETE_DRAFT and ROLLBACK_REMOVE jobs: withdraw staged changes."""
     log, before, stores = _run(spark, data_dir, output_dir, "DELETE_DRAFT", "ROLLBACK_REMOVE")
     labels = stores.draft_catalog.selectExpr(*DATASET_KEY, "measure_variable.label")
+    sizes = file_sizes(before.observations.where(IS_DRAFT_PATH))
     return (
         log.join(labels, DATASET_KEY, "left")
-        .join(draft_files(before.observations), DATASET_KEY, "left")
+        .join(draft_files(sizes).join(sizes, FILE_KEY), DATASET_KEY, "left")
         .selectExpr(
             *_JOB,
             "IF(outcome = 'completed', change_before.operation, NULL) AS discarded_operation",

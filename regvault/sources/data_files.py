@@ -92,7 +92,7 @@ def write_data_files(observations: DataFrame, output: Output) -> None:
         )
     )
     is_refused = "(by_year AND n_bad_years > 0)"
-    attempt = output.begin(afresh=True)
+    attempt = output.begin_afresh("write_data_files")
 
     def write_layout(name: str, by_year: bool) -> None:
         write_datasets(

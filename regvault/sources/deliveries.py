@@ -54,7 +54,7 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> dict[str, DataFram
     """The tables `deliveries` and `delivery_lines` from a folder of uploaded files.
 
     A delivery is `STORE/DATASET.json` with, unless it is metadata only, `STORE/DATASET.csv`.
-    Pass the result to `Tables` as keyword arguments.
+    An empty file counts as absent. Pass the result to `Tables` as keyword arguments.
     """
     return {
         "deliveries": read_descriptor_files(spark, folder),
@@ -90,7 +90,8 @@ def read_descriptor_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """Headerless UTF-8 `DATASET.csv` files as `delivery_lines`, numbered from 1 in file order.
 
-    A large file is read and numbered in splits, so it never passes through one task.
+    A large file is read and numbered in splits, so it never passes through one task. Lines
+    are kept as they are, except that Spark skips a byte order mark at the very start of a file.
     """
     lines = _files(spark, folder, "text", "csv").selectExpr(
         f"{_DELIVERY_ID} AS delivery_id",

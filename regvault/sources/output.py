@@ -8,6 +8,7 @@ An output folder has one writer at a time.
 
 import copy
 import json
+import logging
 from collections.abc import Mapping
 from functools import partial
 from uuid import uuid4
@@ -20,6 +21,10 @@ from regvault.runtime.frames import empty_table
 from regvault.runtime.scratch import scratch_folder
 from regvault.runtime.session import together
 
+_NO_COMMIT = {"tables": {}, "replaced": [], "batch_id": None, "whole_job": None}
+
+_log = logging.getLogger(__name__)
+
 
 class Output:
     """The committed tables of an output folder."""
@@ -28,7 +33,7 @@ class Output:
         self.spark = spark
         self.root = str(Location(spark, root))
         self._n_commits = self._count_commits()
-        self._head = {"tables": {}, "replaced": [], "batch_id": None}
+        self._head = _NO_COMMIT
         if self._n_commits:
             self._head = json.loads(self._commit_file(self._n_commits).read_text())
 
@@ -77,11 +82,18 @@ class Output:
             return self.read(name, schema)
         return original.unionByName(self.read(name, schema)) if self.folders(name) else original
 
-    def begin(self, afresh: bool = False) -> "Attempt":
-        """Start writing. With `afresh`, the commit replaces all that the folder held before."""
-        if afresh:
-            return Attempt(self, {}, set())
-        return Attempt(self, dict(self._head["tables"]), set(self._head["replaced"]))
+    def begin(self) -> "Attempt":
+        """Start writing on top of the present commit."""
+        return Attempt(self, self._head | {"whole_job": None})
+
+    def begin_afresh(self, job: str) -> "Attempt":
+        """Start a job whose commit replaces all that its last run wrote.
+
+        The folder must be that job's alone, so that this can never hide the tables of another.
+        """
+        if self._n_commits and self._head["whole_job"] != job:
+            raise ValueError(f"{self.root} holds the output of another job than {job}")
+        return Attempt(self, _NO_COMMIT | {"whole_job": job})
 
     def replace(self, **tables: DataFrame) -> None:
         """Write new contents for some tables and commit them together."""
@@ -89,13 +101,13 @@ class Output:
         attempt.write(replace=tables)
         attempt.commit()
 
-    def publish(self, changes: dict, attempt: str) -> None:
+    def publish(self, head: dict, attempt: str) -> None:
         """Add the next commit file. Fails if another writer has committed meanwhile."""
-        head = self._head | changes
         commit = self._commit_file(self._n_commits + 1)
         commit.publish_text(json.dumps(head), via=f"{self.root}/_commits/{attempt}.unfinished")
         self._n_commits += 1
         self._head = head
+        _log.info("commit %d in %s", self._n_commits, self.root)
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{number:010}.json")
@@ -114,12 +126,13 @@ class Output:
 class Attempt:
     """Tables in the making, invisible until `commit`."""
 
-    def __init__(self, output: Output, tables: dict[str, list[str]], replaced: set[str]):
+    def __init__(self, output: Output, head: dict):
         self.id = uuid4().hex
         self.spark = output.spark
         self._output = output
-        self._tables = tables
-        self._replaced = replaced
+        self._head = head
+        self._tables = dict(head["tables"])
+        self._replaced = set(head["replaced"])
 
     def claim(self, name: str, replace: bool = False) -> str:
         """The folder to write to in order to add to a table, or to replace it."""
@@ -150,7 +163,7 @@ class Attempt:
 
     def commit(self, batch_id: int | None = None) -> None:
         """Make everything written visible. A stream passes the batch that this completes."""
-        changes = {"tables": self._tables, "replaced": sorted(self._replaced)}
+        head = self._head | {"tables": self._tables, "replaced": sorted(self._replaced)}
         if batch_id is not None:
-            changes["batch_id"] = batch_id
-        self._output.publish(changes, self.id)
+            head["batch_id"] = batch_id
+        self._output.publish(head, self.id)

@@ -45,6 +45,14 @@ def test_the_newest_commit_is_found_and_a_second_writer_refused(spark, tmp_path)
         stale.begin().commit()
 
 
+def test_a_fresh_start_cannot_hide_the_tables_of_another_job(spark, tmp_path):
+    for _ in range(2):
+        Output(spark, tmp_path).begin_afresh("build").commit()
+    Output(spark, tmp_path).begin().commit()
+    with pytest.raises(ValueError, match="another job"):
+        Output(spark, tmp_path).begin_afresh("build")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
