@@ -1,6 +1,8 @@
 """Shorthands for composing Spark SQL expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+
+_STATES_PER_RUN = 100
 
 
 def literal(text: str) -> str:
@@ -32,6 +34,22 @@ def let(body: str, **bindings: str) -> str:
     return body
 
 
+def states_after(items: str, initial: str, step: Callable[[str, str], str]) -> str:
+    """`initial` and the state after each of `items`, where `step(state, item)` gives the next.
+
+    Appending to an array copies it, so the states are gathered in short runs, joined at the end.
+    """
+    length = _STATES_PER_RUN
+    run = f"""aggregate(
+        slice({items}, run_start, {length}), slice(element_at(runs, -1), -1, 1),
+        (states, item) -> states || transform(slice(states, -1, 1),
+            state -> {step("state", "item")}),
+        states -> slice(states, 2, {length}))"""
+    return f"""flatten(aggregate(
+        sequence(1, greatest(size({items}), 1), {length}), array(array({initial})),
+        (runs, run_start) -> runs || array({run})))"""
+
+
 def names_where(conditions: Mapping[str, str]) -> str:
     """The array of those names whose condition is true, in the order given."""
     names = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in conditions.items())

@@ -11,6 +11,8 @@ from regvault.functions.parsing import to_day
 from regvault.functions.sql import computed_once, let, record
 from regvault.operators.descriptor_checks import CODES, SENTINELS
 
+PERIODS_PER_ERA = 64
+
 
 def listed_codes(language: str = DEFAULT_LANGUAGE) -> str:
     """The measure's codes, each with its `category`, `first_day` and `last_day`."""
@@ -44,6 +46,21 @@ def periods_of(codes: str) -> str:
     )
 
 
+def eras_of(codes: str) -> str:
+    """The `periods` in short runs, each with only the `codes` that are valid at some time in it.
+
+    This spares a long list of short-lived codes from being searched whole for every period.
+    """
+    touches = """item.first_day <= try_element_at(periods, -1).start
+        AND (item.last_day IS NULL OR item.last_day >= get(periods, 0).start)"""
+    era = let(
+        record(periods="periods", codes=f"filter({codes}, item -> {touches})"),
+        periods=f"slice(all_periods, era_start, {PERIODS_PER_ERA})",
+    )
+    starts = f"sequence(1, greatest(size(all_periods), 1), {PERIODS_PER_ERA})"
+    return let(f"transform({starts}, era_start -> {era})", all_periods=periods_of(codes))
+
+
 def code_list_of(period: str, codes: str, sentinels: str) -> str:
     """The codes valid throughout a period, in input order, followed by the sentinels.
 
@@ -61,10 +78,11 @@ def code_list_periods(descriptors: DataFrame, language: str = DEFAULT_LANGUAGE)
     return (
         descriptors.where("coded")
         .selectExpr("delivery_id", lists)
-        .selectExpr("*", f"posexplode({periods_of('codes')}) AS (pos, period)")
+        .selectExpr("* EXCEPT (codes)", f"posexplode({eras_of('codes')}) AS (era_no, era)")
+        .selectExpr("* EXCEPT (era)", "era.codes", "posexplode(era.periods) AS (pos, period)")
         .selectExpr(
             "delivery_id",
-            "pos + 1 AS period_no",
+            f"era_no * {PERIODS_PER_ERA} + pos + 1 AS period_no",
             "period.start AS start_day",
             "period.stop AS stop_day",
             "sentinels.code AS missing_values",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.metadata import DEFAULT_LANGUAGE, catalog_type, text_in, text_or_placeholder
 from regvault.functions.sql import let, literal, record
-from regvault.operators.code_lists import code_list_of, listed_codes, listed_sentinels, periods_of
+from regvault.operators.code_lists import code_list_of, eras_of, listed_codes, listed_sentinels
 from regvault.runtime.frames import empty_table
 from regvault.schemas import VALUE_DOMAIN, VARIABLE
 
@@ -73,10 +73,11 @@ def _measure(language: str) -> str:
             text_or_placeholder(f"{domain}.measurement_unit_description", language), "'N/A'"
         ),
     )
-    code_list = code_list_of("period", "codes", "sentinels")
+    code_list = code_list_of("period", "era.codes", "sentinels")
     period = _period(description, "period", code_list=code_list, missing_values="sentinels.code")
     enumerated = let(
-        f"transform({periods_of('codes')}, period -> {period})",
+        f"""flatten(transform({eras_of("codes")},
+            era -> transform(era.periods, period -> {period})))""",
         codes=listed_codes(language),
         sentinels=listed_sentinels(language),
     )

@@ -87,9 +87,11 @@ def untimely_codes(inspected: DataFrame, descriptors: DataFrame) -> DataFrame:
         ["delivery_id", "value AS code", "coalesce(start_day, stop_day) AS day"],
         "count(*) AS n_lines",
     )
-    listings = descriptors.selectExpr(
-        "delivery_id", f"{SENTINELS}.code AS sentinels", f"inline({listed_codes()})"
-    ).where("sentinels IS NULL OR NOT array_contains(sentinels, code)")
+    listings = (
+        descriptors.selectExpr("*", f"{SENTINELS}.code AS sentinels")
+        .selectExpr("delivery_id", "sentinels", f"inline({listed_codes()})")
+        .where("sentinels IS NULL OR NOT array_contains(sentinels, code)")
+    )
     validity = grouped(listings, keys, "collect_set(struct(first_day, last_day)) AS spans")
     untimely = join_lookup(uses, validity, keys).where(
         "NOT exists(spans, span -> day >= span.first_day AND day <= coalesce(span.last_day, day))"

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from regvault.functions.metadata import ENTRY_STRUCT, unit_type_of
-from regvault.functions.sql import computed_once, one_of, record
+from regvault.functions.sql import computed_once, one_of, record, states_after
 from regvault.functions.versions import DATASET_KEY, severity, update_type
 from regvault.operators.jobs import IMPORTS, IS_INVALID, IS_RELEASE_REQUEST
 from regvault.operators.ledger import released_changes
@@ -79,8 +79,21 @@ def job_events(queue: DataFrame, draft_changes: DataFrame, builds: DataFrame) ->
     """One event per job of a `next_slice`, and one claim per change that a request approves.
 
     `builds` has each delivery's `delivery_id`, `store`, `dataset`, `kind`, `status`, `revision`,
-    `path` and `entry` key.
+    `path` and `entry` key. A manifest that names a dataset twice cannot match and claims nothing.
     """
+    approved = "struct(NULL, item.description, item.operation, item.release_status)"
+    claim = f"struct(item.name, false, '{CLAIM}', CAST({approved} AS {CHANGE}))"
+    aimed = f"array<struct<name string, is_job boolean, operation string, change {CHANGE}>>"
+    own = f"CAST(array(struct(target, true, operation, change)) AS {aimed})"
+    claims = f"""IF(array_size(array_distinct(listed.name)) = n_listed,
+        CAST(transform(listed, item -> {claim}) AS {aimed}), array())"""
+    return _prepared_jobs(queue, draft_changes, builds).selectExpr(
+        "* EXCEPT (target, operation, change, listed)", f"inline({own} || {claims})"
+    )
+
+
+def _prepared_jobs(queue: DataFrame, draft_changes: DataFrame, builds: DataFrame) -> DataFrame:
+    """Each job with what it would stage, or with the `refusal` that needs no look at the state."""
     deliveries = builds.selectExpr(
         "delivery_id",
         "store",
@@ -91,47 +104,36 @@ def job_events(queue: DataFrame, draft_changes: DataFrame, builds: DataFrame) ->
         "path",
         "entry",
     )
+    ends = grouped(draft_changes, ["store"], "max(pos) AS last_pos")
     is_import = one_of("operation", IMPORTS)
-    listed = "filter(manifest, change -> NOT change.release_status <=> 'DRAFT')"
+    listed = f"""IF({IS_RELEASE_REQUEST},
+        filter(manifest, item -> NOT item.release_status <=> 'DRAFT'), NULL)"""
     change = f"""struct(
         coalesce(last_pos, 0) + turn,
         IF({is_import}, revision, description),
         operation,
         CASE operation WHEN 'SET_STATUS' THEN release_status
             WHEN 'REMOVE' THEN 'PENDING_DELETE' ELSE 'DRAFT' END)"""
-    approved = "struct(NULL, item.description, item.operation, item.release_status)"
-    job = record(
-        name="target", is_job="true", operation="operation", change=f"CAST({change} AS {CHANGE})"
-    )
-    claim = record(
-        name="item.name",
-        is_job="false",
-        operation=f"'{CLAIM}'",
-        change=f"CAST({approved} AS {CHANGE})",
-    )
-    ends = grouped(draft_changes, ["store"], "max(pos) AS last_pos")
     return (
         join_lookup(queue, ends, ["store"], "left")
-        .selectExpr(
-            "*",
-            "operation = 'PATCH_METADATA' AS is_patch",
-            f"IF({IS_RELEASE_REQUEST}, {listed}, NULL) AS listed",
-        )
+        .selectExpr("*", "operation = 'PATCH_METADATA' AS is_patch")
         .join(deliveries, ["delivery_id", "store", "target", "is_patch"], "left")
         .selectExpr(
             "store",
+            "target",
             "turn",
             "epoch",
             "job_id",
             "created_at",
+            "operation",
             f"""CASE WHEN {IS_INVALID} THEN 'invalid'
                 WHEN {is_import} AND build_status IS NULL THEN 'no_delivery'
                 WHEN {is_import} AND build_status != 'built' THEN 'build_failed' END AS refusal""",
+            f"CAST({change} AS {CHANGE}) AS change",
             "entry",
             "struct(path, delivery_id) AS file",
-            "array_size(listed) AS n_listed",
-            f"""inline(array({job})
-                || coalesce(transform(array_distinct(listed), item -> {claim}), array()))""",
+            f"{listed} AS listed",
+            f"array_size({listed}) AS n_listed",
         )
     )
 
@@ -156,8 +158,7 @@ def replay(facts: DataFrame, events: DataFrame, held: DataFrame | None = None) -
         f"CAST({record(**known)} AS {STANDING}) AS initial",
         "sort_array(collect_list(event)) AS events",
     )
-    history = f"""aggregate(events, array(initial), (so_far, event) -> so_far
-        || transform(slice(so_far, -1, 1), standing -> {standing_after("standing", "event")}))"""
+    history = states_after("events", "initial", standing_after)
     step = record(
         event="get(events, i - 1)",
         before="get(history, i - 1)",

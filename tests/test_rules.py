@@ -4,6 +4,7 @@ The malformed lines and documents are made up for the tests.
 """
 
 import json
+from datetime import date, timedelta
 
 import pytest
 
@@ -130,6 +131,25 @@ def test_code_lists_are_cut_where_codes_come_and_go(spark, make_tables):
     )
 
 
+def test_a_long_list_of_short_lived_codes(spark, make_tables):
+    def day(number: int) -> str:
+        return str(date(1970, 1, 1) + timedelta(number))
+
+    listed = [code(str(n), day(n), day(n + 1)) for n in range(200)] + [code("always", day(0))]
+    source = make_tables(
+        unit_types=samples.UNIT_TYPES,
+        deliveries=[delivery(1, descriptor(measure=coded_measure(listed)))],
+    )
+    expected = [[*(str(n) for n in (d - 1, d) if 0 <= n < 200), "always"] for d in range(202)]
+    assert_same(
+        bag(metadata.codes_per_period(spark, source), "period_no", "start_day", "pos", "code"),
+        [(d + 1, d, *item) for d, codes in enumerate(expected) for item in enumerate(codes, 1)],
+    )
+    (entry,) = dicts(catalog_entries(checked_descriptors(Tables(spark, source))))
+    periods = entry["measure_variable"]["represented_variables"]
+    assert [[item["code"] for item in p["value_domain"]["code_list"]] for p in periods] == expected
+
+
 def coded(codes=("2", "10", "2"), since="1970-01-01", sentinels=("8", "9"), **more) -> dict:
     listed = [code(value, since, label=f"new {value} {pos}") for pos, value in enumerate(codes)]
     return descriptor(measure=coded_measure(listed, sentinels) | more.pop("measure", {}), **more)

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from regvault.functions.sql import states_after
 from regvault.operators import profile, research
 from regvault.operators.conflicts import conflict_counts
 from regvault.operators.graphs import connected_groups, successor_chains
@@ -92,6 +93,14 @@ def test_running_totals_carry_over_blocks(spark):
     )
 
 
+def test_a_fold_keeps_every_state_of_a_long_list(spark):
+    series = [list(range(length)) for length in (0, 1, 99, 100, 101, 250)]
+    sums = states_after("items", "7", lambda state, item: f"{state} + {item}")
+    lists = frame(spark, "items array<int>", [(items,) for items in series])
+    expected = [(tuple(accumulate(items, initial=7)),) for items in series]
+    assert_same(bag(lists.selectExpr(sums)), expected)
+
+
 def test_a_long_history_is_numbered_across_blocks(spark):
     kinds = Random(4).choices(["MAJOR", "MINOR", "PATCH"], [1, 8, 20], k=300)
     expected, version = [], (3, 9, 9)
