@@ -1 +1,5 @@
-"""Scalar building blocks. Each takes Spark SQL expressions as text and returns another."""
+"""Scalar building blocks. Each takes Spark SQL expressions as text and returns another.
+
+Text nests freely inside lambda functions, and reaches the JVM in one call however large a rule
+grows, where every `Column` operation would be a call of its own. Data never becomes such text.
+"""
