@@ -97,17 +97,24 @@ def _choose_leaders(links: DataFrame, keys: Sequence[str], seed: int) -> DataFra
     return grouped(ends, [*keys, "unit_id"], f"min_by(ahead, {rank('ahead')}) AS leader")
 
 
-def _groups_in_memory(links: pa.Table) -> pa.Table:
-    """Hook the greater root of every link to the lesser, and flatten, until all links agree."""
-    both_ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
-    units, ends = np.unique(both_ends, return_inverse=True)
+def least_connected(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted nodes of links given as two rows, and the place of the least that each reaches.
+
+    Hooks the greater root of every link to the lesser, and flattens, until all links agree.
+    """
+    nodes, ends = np.unique(ends, return_inverse=True)
     ends = ends.reshape(2, -1)
-    root = np.arange(len(units))
+    root = np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(higher := root[root], root):
             root = higher
         ends = root[ends]
+    return nodes, root
+
+
+def _groups_in_memory(links: pa.Table) -> pa.Table:
+    units, root = least_connected(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]))
     graph = links.drop_columns(["a", "b"]).take(np.zeros(len(units), dtype=np.int64))
     columns = {"unit_id": units, "group_id": units[root], "group_size": np.bincount(root)[root]}
     return pa.table({name: graph[name] for name in graph.column_names} | columns)
