@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ITERATIONS = 80
+_ITERATIONS = 60
 _L1, _L2 = 0.5, 0.01
+_MAX_BOOST = 5
 
 
 class Features(NamedTuple):
@@ -45,7 +46,7 @@ def fit_chain(features: Features, targets: np.ndarray, folds: np.ndarray) -> lis
     While it is fitted, those come from models that have not seen the example's fold, so that they
     are no more trustworthy than they will be on new examples.
     """
-    everything = np.ones(len(folds))
+    everything = np.ones(len(folds), bool)
     features, chain = features.with_column(everything), []
     for place, target in enumerate(targets.T):
         if place:
@@ -73,13 +74,18 @@ def predict_chain(features: Features, chain: list[np.ndarray]) -> list[np.ndarra
 
 
 def _fit(features: Features, target: np.ndarray, is_used: np.ndarray) -> np.ndarray:
-    """Logistic regression with an elastic net, by damped Newton steps in all weights at once."""
+    """Logistic regression with an elastic net, by damped Newton steps in all weights at once.
+
+    Positive examples that are outnumbered count for more, up to `_MAX_BOOST` times.
+    """
+    boost = np.clip(np.sum(is_used & (target == 0)) / max(target[is_used].sum(), 1), 1, _MAX_BOOST)
+    counts = is_used * np.where(target, boost, 1)
     weights = ahead = np.zeros(features.shape[1])
     # Spreading each example's curvature over its features keeps the joint step from overshooting.
-    spread = features.row_sums(np.ones_like(weights)) * is_used
+    spread = features.row_sums(np.ones_like(weights)) * counts
     for _ in range(_ITERATIONS):
         predicted = features.probabilities(ahead)
-        slope = features.column_sums((predicted - target) * is_used) + _L2 * ahead
+        slope = features.column_sums((predicted - target) * counts) + _L2 * ahead
         curvature = features.column_sums(predicted * (1 - predicted) * spread) + _L1
         moved = ahead - slope / curvature
         shrunk = np.sign(moved) * np.maximum(np.abs(moved) - _L1 / curvature, 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from regvault.llm.arrays import from_texts, lists, structs
 from regvault.llm.classifier_chain import Features, fit_chain, predict_chain
 from regvault.llm.frames import bounded_sample
-from regvault.llm.words import counted, hashed_words
+from regvault.llm.words import counted, hashed_stems
 from regvault.runtime.frames import grouped
 from regvault.runtime.scratch import materialize
 
@@ -32,6 +32,8 @@ SEEDED_CATEGORIES = {
 
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# Stems count as words, so that a rare form of a word profits from the others.
+_STEM_SIZES = (4, 5)
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ def train_toxicity_model(
     labels: DataFrame,
     categories: Mapping[str, str] = SEEDED_CATEGORIES,
     max_examples: int = 30_000,
-    max_words: int = 2_000,
+    max_words: int = 4_000,
     n_folds: int = 3,
 ) -> ToxicityModel:
     """Fit the chain on at most `max_examples` labelled documents.
@@ -124,15 +126,14 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _features(texts: pa.Array, vocabulary: pa.Array) -> Features:
-    words = hashed_words(texts.to_pylist())
-    places = pc.index_in(words.hashes.view(np.int64), vocabulary).fill_null(-1).to_numpy()
-    rows, columns, counts = counted(words.owner()[places >= 0], places[places >= 0])
+    owner, words = hashed_stems(texts.to_pylist(), _STEM_SIZES)
+    places = pc.index_in(words.view(np.int64), vocabulary).fill_null(-1).to_numpy()
+    rows, columns, counts = counted(owner[places >= 0], places[places >= 0])
     return Features(rows, columns, np.log2(1 + counts), (len(texts), len(vocabulary)))
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    words = hashed_words(texts.to_pylist())
-    bags = counted(words.owner(), words.hashes)
+    bags = counted(*hashed_stems(texts.to_pylist(), _STEM_SIZES))
     return lists(bags.owner, bags.elements.view(np.int64), len(texts))
 
 

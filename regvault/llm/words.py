@@ -4,11 +4,12 @@ A word is a run of letters, digits and combining marks, and case does not count.
 """
 
 import unicodedata
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from regvault.llm.arrays import bounds_of, mix
+from regvault.llm.arrays import bounds_of, mix, unrolled
 
 _BASE = 0xD6E8FEB86659FD93
 
@@ -35,20 +36,19 @@ class Bags(NamedTuple):
 
 def hashed_words(texts: list[str]) -> Words:
     """Find and hash the words of all `texts` at once."""
-    texts = [text.replace("ß", "ss") for text in texts]
-    joined = " ".join(["", *texts, ""])
-    codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
-    folded = np.bincount(codes).astype(np.uint32)
-    for code in np.flatnonzero(folded).tolist():
-        in_word = unicodedata.category(chr(code))[0] in "LMN"
-        folded[code] = ord(chr(code).casefold()[0]) if in_word else 0
-    letters = folded[codes]
-    edges = np.flatnonzero(np.diff(letters != 0)) + 1
-    starts, ends = edges[::2], edges[1::2]
-    bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
+    letters, starts, ends, bounds = _found_words(texts)
     return Words(span_hashes(letters, starts, ends), ends - starts, bounds)
 
 
+def hashed_stems(texts: list[str], sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and hash of every word, and of its stems: its first letters, in each size."""
+    letters, starts, ends, bounds = _found_words(texts)
+    stops = np.stack([*(starts + size for size in sizes), ends], axis=1)
+    word, kind = np.nonzero((stops < ends[:, None]) | (np.arange(len(sizes) + 1) == len(sizes)))
+    owner, _ = unrolled(np.diff(bounds))
+    return owner[word], span_hashes(letters, starts[word], stops[word, kind])
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each `values[start:end]`, from the running sums of one polynomial."""
     n = len(values)
@@ -67,3 +67,18 @@ def counted(owner: np.ndarray, hashes: np.ndarray) -> Bags:
     is_first[1:] |= hashes[1:] != hashes[:-1]
     firsts = np.flatnonzero(is_first)
     return Bags(owner[firsts], hashes[firsts], np.diff(firsts, append=len(hashes)))
+
+
+def _found_words(texts: list[str]) -> tuple[np.ndarray, ...]:
+    texts = [text.replace("ß", "ss") for text in texts]
+    joined = " ".join(["", *texts, ""])
+    codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
+    folded = np.bincount(codes).astype(np.uint32)
+    for code in np.flatnonzero(folded).tolist():
+        in_word = unicodedata.category(chr(code))[0] in "LMN"
+        folded[code] = ord(chr(code).casefold()[0]) if in_word else 0
+    letters = folded[codes]
+    edges = np.flatnonzero(np.diff(letters != 0)) + 1
+    starts, ends = edges[::2], edges[1::2]
+    bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
+    return letters, starts, ends, bounds

@@ -53,6 +53,13 @@ def test_held_out_documents_get_their_verdict_and_category(corpus, model):
     assert set(ids_of(drop_toxic(corpus, model))) == {i for i in range(1200) if not kind_of(i)}
 
 
+def test_unseen_forms_of_abusive_words_are_caught_by_their_stem(spark):
+    texts = {i: " ".join(prose(i, 30) + [f"blarg{i}"] * 2 * (i % 5 == 0)) for i in range(400)}
+    labels = frame(spark, LABELS, [(i, int(i % 5 == 0)) for i in range(300)])
+    model = train_toxicity_model(documents(spark, texts), labels)
+    assert set(ids_of(drop_toxic(documents(spark, texts), model))) == {i for i in texts if i % 5}
+
+
 def test_out_of_fold_predictions_know_nothing_of_their_own_label():
     rows, target = np.arange(200), np.arange(200) % 2
     own_feature = Features(rows, rows, np.full(200, 20.0), (200, 200))
