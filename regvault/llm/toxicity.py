@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ SEEDED_CATEGORIES = {
     for kind, words in _SEED_WORDS.items()
 } | {"toxic": "boolean(toxic)"}
 
+MAX_CELLS = 1_000_000
+
+_MIN_ODDS_RATIO = 3
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 # Stems count as words, so that a rare form of a word profits from the others.
@@ -67,7 +71,7 @@ def train_toxicity_model(
 
     `categories` are in chain order, and the last one decides. Each is an SQL condition on `text`
     and the columns of `labels`. Spark picks the `max_words` words that most clearly go with any
-    category, and only the examples' counts of those are collected for fitting.
+    category, and only the examples' counts of those, at most `MAX_CELLS`, are collected to fit on.
 
     Labels without a document, and examples for which the last condition is null, are left out.
     Equal texts are one example, which is in a category if any of them is. Without examples all
@@ -138,19 +142,17 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 
 
 def _telling_words(examples: DataFrame, targets: list[str], max_words: int) -> pa.Array:
-    """The words whose examples are significantly more often in some category than the rest are."""
-    rates = examples.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in targets)).first()
+    """The words that significantly raise the odds of being in any category, by a large factor."""
+    in_any = f"greatest(0, {', '.join(targets)})"
+    rate = examples.selectExpr(f"coalesce(avg({in_any}), 0D)").first()[0]
     words = examples.select(
         *targets, F.explode(from_texts(_distinct_words, "array<long>")).alias("word")
     )
-    counts = grouped(words, ["word"], "count(*) AS n", *(f"sum({t}) AS {t}" for t in targets))
-
-    def g_statistic(hits: str, rate: float) -> str:
-        misses = f"(n - {hits})"
-        return f"""IF({hits} > n * {rate}D, 2 * {hits} * ln({hits} / (n * {rate}D))
-            + 2 * {misses} * ln(greatest({misses}, 1) / (n * {1 - rate}D)), 0)"""
-
-    evidence = f"greatest(0, {', '.join(map(g_statistic, targets, rates))})"
-    telling = counts.selectExpr("word", f"{evidence} AS g").where(f"g >= {_SIGNIFICANT}")
+    counts = grouped(words, ["word"], "count(*) AS n", f"sum({in_any}) AS hits")
+    is_strong = f"hits * {1 - rate}D > (n - hits) * {_MIN_ODDS_RATIO * rate}D"
+    evidence = f"""IF({is_strong}, 2 * hits * ln(hits / (n * {rate}D))
+        + 2 * (n - hits) * ln(greatest(n - hits, 1) / (n * {1 - rate}D)), 0)"""
+    telling = counts.selectExpr("word", "n", f"{evidence} AS g").where(f"g >= {_SIGNIFICANT}")
     best = telling.orderBy(F.desc("g"), "word").limit(max_words).collect()
-    return pa.array([row.word for row in best], pa.int64())
+    n_cells = accumulate(row.n for row in best)
+    return pa.array([row.word for row, n in zip(best, n_cells) if n <= MAX_CELLS], pa.int64())
