@@ -36,16 +36,16 @@ def values_on_day(datasets: DataFrame, observations: DataFrame, day: int) -> Dat
 def label_counts(datasets: DataFrame, observations: DataFrame) -> DataFrame:
     """Rows and units by value, under the label that the value had at the time.
 
-    `datasets` has the `periods` of each measure. Only their bounds travel to the rows; the code
-    lists are joined to the counts.
+    `datasets` has the `periods` of each measure. The period is looked up once for each file and
+    day, and the code lists are joined to the counts.
     """
     key = [*DATASET_KEY, "period_no", "value"]
     dated = observations.where("value IS NOT NULL").selectExpr(
         "*", f"coalesce(start_epoch_days, stop_epoch_days, {_NO_DAY}) AS day"
     )
-    calendar = materialize(_calendar(datasets))
+    days = rows_of(materialize(_calendar(datasets)), dated.select(*FILE_KEY, "day").distinct())
     counts = grouped(
-        rows_of(calendar, dated).where("day BETWEEN first_day AND last_day"),
+        join_lookup(dated, days.where("day BETWEEN first_day AND last_day"), [*FILE_KEY, "day"]),
         key,
         "count(*) AS n_rows",
         "count(DISTINCT unit_id) AS n_units",
@@ -75,7 +75,7 @@ def follow_links(datasets: DataFrame, observations: DataFrame) -> DataFrame:
     target_rows = rows_of(
         targets.join(links, POPULATION_KEY, "left_semi"), observations
     ).selectExpr(*POPULATION_KEY, "target_name", "unit_id AS linked_id", "value AS target_value")
-    return link_rows.join(target_rows, [*POPULATION_KEY, "linked_id"]).selectExpr(
+    return join_lookup(link_rows, target_rows, [*POPULATION_KEY, "linked_id"]).selectExpr(
         "store",
         "link_name",
         "target_name",

@@ -13,6 +13,7 @@ BLOCK = "order_block"
 ROWS_PER_WINDOW = 1_000_000
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+_ANY_NUMBER_OF_TASKS = 10_000_000
 _WITH_CARRY = {"sum": "{own} + coalesce({carry}, 0)", "max": "greatest({own}, {carry})"}
 
 
@@ -24,11 +25,32 @@ def join_lookup(
     Spark broadcasts `lookup` while it is below the broadcast threshold, and shuffles beyond it.
     It splits a skewed partition of that shuffle only if no neighbouring step relies on the
     partitioning. A join on delivery followed by a grouping on delivery and unit would rely on
-    it, and so push a whole delivery through one task. Restating the keys prevents that.
+    it, and so push a whole delivery through one task. A `coalesce` that merges nothing makes Spark
+    forget the partitioning, and still lets a filter on the keys through to the scan of `rows`.
     """
+    return rows.join(_restated(lookup, keys), list(keys), how).coalesce(_ANY_NUMBER_OF_TASKS)
+
+
+def join_derived(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_lookup` for computed keys, on which no scan can filter. It stays in generated code."""
     return _restated(rows.join(_restated(lookup, keys), list(keys), how), keys)
 
 
+def among(keys: DataFrame, column: str, max_listed: int = 10_000) -> str:
+    """A condition for a scan that holds for every whole number in a column of `keys`.
+
+    It lists the numbers if they are few, and otherwise gives their range.
+    """
+    distinct = keys.select(column).where(f"{column} IS NOT NULL").distinct()
+    listed = sorted(row[0] for row in distinct.limit(max_listed + 1).collect())
+    if len(listed) > max_listed:
+        least, greatest = keys.selectExpr(f"min({column})", f"max({column})").first()
+        return f"{column} BETWEEN {least} AND {greatest}"
+    return f"{column} IN ({', '.join(map(str, listed))})" if listed else "false"
+
+
 def _restated(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.selectExpr(
         *(f"coalesce({key}, {key}) AS {key}" for key in keys), f"* EXCEPT ({', '.join(keys)})"
