@@ -33,7 +33,7 @@ from regvault.operators.graphs import connected_groups, least_connected
 from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.rows import map_rows
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import join_lookup
+from regvault.runtime.skew import join_derived
 
 # Tells documents apart even if ids are null or repeated, and sorts those with an id first.
 _IDENTITY = """named_struct('lacks_id', doc_id IS NULL, 'doc_id', doc_id,
@@ -71,10 +71,10 @@ def near_duplicate_classes(
     like any other, but names it only if it has no other member. Other columns are ignored.
     """
     rows, nodes = _grouped_nodes(documents, settings)
-    classes = join_lookup(nodes, _first_of_groups(nodes), ["group_id"]).selectExpr(
+    classes = join_derived(nodes, _first_of_groups(nodes), ["group_id"]).selectExpr(
         "identity.digest", "keeper.doc_id AS class_id"
     )
-    return join_lookup(rows.select("identity.*"), classes, ["digest"]).select("doc_id", "class_id")
+    return join_derived(rows.select("identity.*"), classes, ["digest"]).select("doc_id", "class_id")
 
 
 def drop_near_duplicates(
@@ -131,8 +131,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of all buckets that have several, each with the bucket's first as `pivot`."""
     members = nodes.selectExpr("node", "explode(buckets) AS bucket")
     buckets = grouped(members, ["bucket"], "min(node) AS pivot", "count(*) AS n").where("n > 1")
-    shared = join_lookup(members, buckets.drop("n"), ["bucket"])
-    return join_lookup(shared, nodes.select("node", "weight"), ["node"])
+    shared = join_derived(members, buckets.drop("n"), ["bucket"])
+    return join_derived(shared, nodes.select("node", "weight"), ["node"])
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def _around_pivots(members: DataFrame) -> DataFrame:
 
 def _with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     groups = connected_groups(links, [], _LINKS_PER_TASK).selectExpr("unit_id AS node", "group_id")
-    placed = join_lookup(nodes, materialize(groups), ["node"], "left")
+    placed = join_derived(nodes, materialize(groups), ["node"], "left")
     return placed.withColumn("group_id", F.coalesce("group_id", "node"))
 
 
@@ -159,7 +159,7 @@ def _unsettled(members: DataFrame, settings: DuplicateSettings) -> DataFrame:
         "min(w) AS least_weight",
         "count(*) AS n_groups",
     )
-    unsettled = join_lookup(members, buckets.where("n_groups > 1"), ["bucket"])
+    unsettled = join_derived(members, buckets.where("n_groups > 1"), ["bucket"])
     return unsettled.selectExpr(
         "* EXCEPT (pivot, largest, n_groups)", "group_id != largest AS is_probe"
     )
@@ -183,12 +183,12 @@ def _without_strangers(
         crowd.select("node", "group_id", from_texts(features_of, "array<long>").alias("features"))
     ).selectExpr("node", "group_id", "explode(features) AS feature")
     holders = grouped(held, ["feature"], "min(group_id) = max(group_id) AS is_own")
-    unshared = join_lookup(held, holders.where("is_own"), ["feature"])
+    unshared = join_derived(held, holders.where("is_own"), ["feature"])
     own = grouped(unshared, ["node"], "count(*) AS n")
     t = settings.threshold
     needed = f"floor((weight + greatest(least_weight, {t} * weight)) * {t / (1 + t)}D)"
     return (
-        join_lookup(members, materialize(own), ["node"], "left")
+        join_derived(members, materialize(own), ["node"], "left")
         .where(f"NOT is_crowded OR weight - coalesce(n, 0) >= {needed}")
         .drop("n", "is_crowded", "least_weight")
     )
@@ -202,13 +202,13 @@ def _links(members: DataFrame, texts: DataFrame, settings: DuplicateSettings) ->
         f"ceil(sum(IF(is_probe, {_COST}, 0)) / {settings.tile_shingles}) AS n_rows",
         f"ceil(sum({_COST}) / {settings.tile_shingles}) AS n_columns",
     )
-    placed = join_lookup(members, shapes.where("n_rows > 0"), ["bucket"]).selectExpr(
+    placed = join_derived(members, shapes.where("n_rows > 0"), ["bucket"]).selectExpr(
         "*", "pmod(xxhash64(node), n_rows) AS own_i", "pmod(xxhash64(node), n_columns) AS own_j"
     )
     own_column = "transform(sequence(0, n_rows - 1), i -> struct(i AS i, own_j AS j))"
     own_row = "transform(sequence(0, n_columns - 1), j -> struct(own_i AS i, j AS j))"
     rest_of_row = f"IF(is_probe, filter({own_row}, tile -> tile.j != own_j), array())"
-    tiled = join_lookup(placed, texts, ["node"]).selectExpr(
+    tiled = join_derived(placed, texts, ["node"]).selectExpr(
         "*", f"inline({own_column} || {rest_of_row})"
     )
     tiles = tiled.selectExpr(

@@ -30,7 +30,7 @@ from regvault.runtime.folders import Location, open_in_task
 from regvault.runtime.frames import empty_table, grouped, stacked, total_of
 from regvault.runtime.rows import map_rows
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import join_lookup
+from regvault.runtime.skew import join_derived
 
 MANIFEST = "shard int, file string, n_records long, n_bytes long, sha256 string"
 MAX_SHARDS = 20_000
@@ -139,7 +139,7 @@ def _revisits(listed: DataFrame, min_bytes: int) -> DataFrame:
     originals = grouped(
         eligible, ["digest"], "max(struct(record_id, key, uri)) AS original", "count(*) AS n"
     )
-    copies = join_lookup(eligible.select("digest", "key"), originals.where("n > 1"), ["digest"])
+    copies = join_derived(eligible.select("digest", "key"), originals.where("n > 1"), ["digest"])
     return copies.where("key != original.key").select("key", "original")
 
 
