@@ -7,7 +7,8 @@ a unit has, the window over its periods sees at most 65,536 rows.
 from pyspark.sql import DataFrame
 
 from regvault.functions.parsing import LAST_DAY
-from regvault.operators.lines import sound_lines
+from regvault.operators.lines import IS_SOUND, sound_lines
+from regvault.operators.profile import TALLIED, TALLIED_CODE, TALLIED_DAY
 from regvault.runtime.frames import grouped
 from regvault.runtime.scratch import materialize
 from regvault.runtime.skew import join_lookup
@@ -49,13 +50,44 @@ def overlapping_lines(inspected: DataFrame) -> DataFrame:
     )
 
 
-def conflict_counts(inspected: DataFrame) -> DataFrame:
-    """How many rows (`n`) `duplicate_keys` and `overlapping_lines` give, from a single pass."""
-    starts = _starts(sound_lines(inspected).where(f"{HAS_UNIQUE_KEYS} OR {HAS_PERIODS}"))
+def tally_with_conflicts(inspected: DataFrame) -> DataFrame:
+    """`tally_lines`, and rows with null `faults` for `conflict_counts`, from one pass.
+
+    Each line is counted twice in the same aggregation: under its code and status day, and under
+    its unit and start day.
+    """
+    entries = inspected.selectExpr(
+        "*",
+        f"""stack(2, faults, {TALLIED_CODE}, {TALLIED_DAY}, NULL, unit_id, start_day)
+            AS (tallied, item, day)""",
+    ).where(f"tallied IS NOT NULL OR {IS_SOUND} AND ({HAS_UNIQUE_KEYS} OR {HAS_PERIODS})")
+    keys = ["delivery_id", "tallied", "item", "day", f"{HAS_PERIODS} AS has_periods"]
+    counts = (
+        grouped(entries, keys, *TALLIED, f"max({_END}) AS end_day")
+        .where("tallied IS NOT NULL OR has_periods OR n_lines > 1")
+        .selectExpr("*", f"{_is_reached('tallied, item', 'day')} AS is_reached")
+    )
     return grouped(
-        _clashes(starts.where("has_periods OR n_lines > 1")),
-        ["delivery_id", "IF(has_periods, 'overlap', 'duplicate') AS rule"],
-        "sum(IF(has_periods, n_lines - IF(is_reached, 0, 1), 1)) AS n",
+        counts,
+        [
+            "delivery_id",
+            "has_periods",
+            "tallied AS faults",
+            "IF(tallied IS NULL, NULL, item) AS code",
+            "IF(tallied IS NULL, NULL, day) AS status_day",
+        ],
+        "sum(n_lines) AS n_lines",
+        "min(first_line_no) AS first_line_no",
+        "min(first_day) AS first_day",
+        "max(last_day) AS last_day",
+        "sum(IF(has_periods, n_lines - IF(is_reached, 0, 1), 1)) AS n_conflicts",
+    )
+
+
+def conflict_counts(tallied: DataFrame) -> DataFrame:
+    """How many rows (`n`) `duplicate_keys` and `overlapping_lines` would give."""
+    return tallied.where("faults IS NULL AND n_conflicts > 0").selectExpr(
+        "delivery_id", "IF(has_periods, 'overlap', 'duplicate') AS rule", "n_conflicts AS n"
     )
 
 
@@ -65,8 +97,11 @@ def _starts(lines: DataFrame, *aggregates: str) -> DataFrame:
 
 
 def _clashes(starts: DataFrame) -> DataFrame:
-    earlier = """PARTITION BY delivery_id, unit_id ORDER BY start_day
+    judged = starts.selectExpr("*", f"{_is_reached('unit_id', 'start_day')} AS is_reached")
+    return judged.where("is_reached OR n_lines > 1")
+
+
+def _is_reached(unit: str, day: str) -> str:
+    earlier = f"""PARTITION BY delivery_id, {unit} ORDER BY {day}
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    return starts.selectExpr(
-        "*", f"coalesce(start_day <= max(end_day) OVER ({earlier}), false) AS is_reached"
-    ).where("is_reached OR n_lines > 1")
+    return f"coalesce({day} <= max(end_day) OVER ({earlier}), false)"

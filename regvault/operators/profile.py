@@ -15,22 +15,20 @@ from regvault.runtime.skew import join_lookup
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 QUANTILE_ACCURACY = 1000
 
+TALLIED_CODE = f"IF({IS_SOUND} AND coded, value, NULL)"
+TALLIED_DAY = f"IF({IS_SOUND} AND temporality = 'STATUS', start_day, NULL)"
+TALLIED = [
+    "count(*) AS n_lines",
+    "min(line_no) AS first_line_no",
+    "min(least(start_day, stop_day)) AS first_day",
+    "max(greatest(start_day, stop_day)) AS last_day",
+]
+
 
 def tally_lines(inspected: DataFrame) -> DataFrame:
     """Count lines by delivery and faults and, where they apply, by code and status date."""
-    return grouped(
-        inspected,
-        [
-            "delivery_id",
-            "faults",
-            f"IF({IS_SOUND} AND coded, value, NULL) AS code",
-            f"IF({IS_SOUND} AND temporality = 'STATUS', start_day, NULL) AS status_day",
-        ],
-        "count(*) AS n_lines",
-        "min(line_no) AS first_line_no",
-        "min(least(start_day, stop_day)) AS first_day",
-        "max(greatest(start_day, stop_day)) AS last_day",
-    )
+    keys = ["delivery_id", "faults", f"{TALLIED_CODE} AS code", f"{TALLIED_DAY} AS status_day"]
+    return grouped(inspected, keys, *TALLIED)
 
 
 def fault_counts(tally: DataFrame) -> DataFrame:

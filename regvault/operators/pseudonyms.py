@@ -4,6 +4,7 @@ Lines come from `inspect_lines` with `ID_TYPES` carried along. A mapping has `id
 `identifier` and `pseudonym`, and may repeat its rows.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator, Mapping
 from itertools import groupby
 
@@ -70,12 +71,8 @@ def pseudonymize_ids(lines: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def pseudonymize_values(lines: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add `value_pseudonym`. Lines whose values are no identifiers bypass the join."""
-    links = lines.where("value_id_type IS NOT NULL")
-    return stacked(
-        pseudonymize(links, mapping, "value", "value_id_type"),
-        lines.where("value_id_type IS NULL"),
-    )
+    """Add `value_pseudonym`."""
+    return pseudonymize(lines, mapping, "value", "value_id_type")
 
 
 def shared_pseudonyms(mapping: DataFrame) -> DataFrame:
@@ -157,6 +154,16 @@ def _judge_draws(draws: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def digest_provider(id_type: str, identifiers: list[str]) -> dict[str, int]:
+    """A stand-in for a pseudonym service, for trial runs. It has no secret and protects no one."""
+
+    def number(identifier: str) -> int:
+        digest = hashlib.sha256(f"{id_type}:{identifier}".encode()).digest()
+        return int.from_bytes(digest[:6], "big")
+
+    return {identifier: number(identifier) for identifier in identifiers}
+
+
 def ask_provider(identifiers: DataFrame, provider: Provider, batch_size: int = 5000) -> DataFrame:
     """Add the `pseudonym` that `provider(id_type, identifiers)` gives each distinct identifier.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.metadata import DEFAULT_LANGUAGE
 from regvault.functions.sql import one_of
-from regvault.operators.conflicts import conflict_counts
+from regvault.operators.conflicts import conflict_counts, tally_with_conflicts
 from regvault.operators.descriptor_checks import descriptor_findings, with_broken_rules
 from regvault.operators.lines import inspect_lines
 from regvault.operators.profile import fault_counts, tally_lines, unknown_codes
@@ -15,7 +15,6 @@ from regvault.operators.pseudonyms import ID_TYPES
 from regvault.operators.unit_types import with_unit_types
 from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import materialize
-from regvault.runtime.session import together
 from regvault.sources.deliveries import parse_descriptors
 from regvault.sources.sealed import check_seals, chunk_lines, decrypt_chunks
 from regvault.sources.tables import Tables
@@ -81,7 +80,7 @@ def plain_lines_with_id_types(tables: Tables, *carried: str) -> DataFrame:
 
 
 def validate(tables: Tables, scope: Scope) -> Validation:
-    """Check the deliveries in scope. Two passes over their lines serve all checks."""
+    """Check the deliveries in scope. One pass over their lines serves all checks."""
     kinds = scope.kinds
     descriptors = materialize(scope.select(checked_descriptors(tables, kinds, scope.language)))
     found = [descriptor_findings(descriptors).selectExpr("*", "'descriptor' AS subject")]
@@ -100,12 +99,8 @@ def validate(tables: Tables, scope: Scope) -> Validation:
         found.append(check_seals(decrypted, sealed).selectExpr("*", "'seal' AS subject"))
 
     lines = stacked(*delivered)
-    inspected = inspect_lines(lines, descriptors)
-    tally, conflicts = together(
-        tables.spark,
-        lambda: materialize(tally_lines(inspected)),
-        lambda: materialize(conflict_counts(inspected)),
-    )
+    tallied = materialize(tally_with_conflicts(inspect_lines(lines, descriptors)))
+    tally, conflicts = tallied.where("faults IS NOT NULL"), conflict_counts(tallied)
     empty = descriptors.where("kind = 'plain'").join(tally, "delivery_id", "left_anti")
     found += [
         empty.selectExpr("delivery_id", "'delivery' AS subject", "'no_lines' AS rule"),

@@ -1,12 +1,10 @@
 """Planning, obtaining and applying pseudonyms."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.operators import pseudonyms, unit_types
 from regvault.operators.lines import inspect_lines, sound_lines
-from regvault.operators.pseudonyms import ID_TYPES, IDENTIFIER_KEY, Provider
+from regvault.operators.pseudonyms import ID_TYPES, IDENTIFIER_KEY, Provider, digest_provider
 from regvault.plans.validation import DATA_KINDS, plain_lines_with_id_types, typed_descriptors
 from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import materialize
@@ -24,16 +22,6 @@ def pseudonym_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("delivery_id", *ID_TYPES, "action")
 
 
-def digest_provider(id_type: str, identifiers: list[str]) -> dict[str, int]:
-    """A stand-in for a pseudonym service, for trial runs. It has no secret and protects no one."""
-
-    def number(identifier: str) -> int:
-        digest = hashlib.sha256(f"{id_type}:{identifier}".encode()).digest()
-        return int.from_bytes(digest[:6], "big")
-
-    return {identifier: number(identifier) for identifier in identifiers}
-
-
 def lookup_pseudonyms(
     spark: SparkSession,
     data_dir: str,
@@ -103,7 +91,7 @@ def pseudonymize_links(
     """
     tables = Tables(spark, data_dir)
     lines = _fully_mapped_lines(tables, "action IN ('both', 'value')", Output.at(spark, output_dir))
-    linked = pseudonyms.pseudonymize(lines, tables.pseudonyms, "value", "value_id_type")
+    linked = pseudonyms.pseudonymize_values(lines, tables.pseudonyms)
     return pseudonyms.pseudonymize_ids(linked, tables.pseudonyms).selectExpr(
         "delivery_id",
         "line_no",

@@ -1,5 +1,6 @@
 """The paths that only large or lopsided data takes, forced by small limits."""
 
+import re
 from itertools import accumulate, combinations
 from random import Random
 
@@ -7,12 +8,13 @@ import pytest
 
 from regvault.functions.sql import states_after
 from regvault.operators import profile, research
-from regvault.operators.conflicts import conflict_counts
+from regvault.operators.conflicts import conflict_counts, tally_with_conflicts
 from regvault.operators.graphs import connected_groups, successor_chains
 from regvault.operators.ledger import assign_versions
 from regvault.operators.overlap import population_overlap
 from regvault.operators.pseudonyms import pseudonymize_ids
 from regvault.plans.validation import plain_lines, plain_lines_with_id_types
+from regvault.runtime.scratch import materialize
 from regvault.runtime.skew import BLOCK, in_blocks, running
 from regvault.schemas import TABLES
 from regvault.sources.tables import Tables
@@ -58,7 +60,7 @@ def assert_split(result, n_joins: int = 1) -> list:
 
 def test_a_hot_delivery_is_split_over_tasks(lopsided):
     (tally,) = assert_split(profile.tally_lines(plain_lines(lopsided)))
-    (overlaps,) = assert_split(conflict_counts(plain_lines(lopsided)))
+    (overlaps,) = assert_split(conflict_counts(tally_with_conflicts(plain_lines(lopsided))))
     assert (tally.n_lines, overlaps.n) == (30_000, 29_999)
 
 
@@ -74,6 +76,22 @@ def test_a_hot_file_is_split_over_tasks(spark, lopsided):
     assert row.value == "9999"
 
 
+def test_a_unit_that_most_links_point_to_is_split_over_tasks(spark, lopsided):
+    links = spark.range(30_000, numPartitions=8).selectExpr(
+        "'L' AS path", "id AS unit_id", "string(if(id > 99, 1, id)) AS value"
+    )
+    targets = spark.range(100).selectExpr("'T' AS path", "id AS unit_id", "'x' AS value")
+    rows = links.union(targets).selectExpr(
+        "*", "'s' AS store", "0S AS start_epoch_days", "0S AS stop_epoch_days"
+    )
+    columns = ["store", "name", "path", "temporality", "unit_type", "linked_type"]
+    listed = [("s", "L", "L", "EVENT", "P", "P"), ("s", "T", "T", "FIXED", "P", None)]
+    datasets = frame(spark, ", ".join(f"{name} string" for name in columns), listed)
+    followed = research.follow_links(datasets, materialize(rows))
+    assert len(assert_split(followed)) == 30_000
+    assert re.search(r"skew=true\) \[[^]]*linked_id", plan_of(followed))
+
+
 def test_running_totals_carry_over_blocks(spark):
     random = Random(3)
     values = {key: [random.randint(-9, 99) for _ in range(n)] for key, n in [("a", 500), ("b", 3)]}
