@@ -1,5 +1,7 @@
 """The few file operations that Spark has no DataFrame call for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 import pyarrow.fs
@@ -28,6 +30,17 @@ class Location:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[None]:
+        """Make this new folder, and remove it again when the block ends."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._files.mkdirs(self._path)
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

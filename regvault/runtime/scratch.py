@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +13,13 @@ from regvault.runtime.folders import Location
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir` that lasts until the application ends."""
+    if folder := _block_folder.get():
+        return f"{folder}/{label}-{uuid4().hex}"
     with _run_folders_lock:
         shared = _shared_folder(spark)
         if shared not in _run_folders:
@@ -23,6 +29,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch space that is taken within the block, and no other, when it ends."""
+    folder = Location(spark, scratch_folder(spark, "block"))
+    with folder.as_temporary_folder():
+        outer = _block_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `frame` once and return it as a written table.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,5 +31,5 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.scratch import short_lived_scratch
 from regvault.sources.output import Attempt, Output
 
 MAX_PARTS = 16
@@ -21,13 +22,15 @@ def start_stream(
     """Let `handle` write each batch, and commit what it wrote together with the batch's number.
 
     A batch that Spark replays after a failure is recognized by that number and skipped. Without
-    an `interval` such as '5 seconds', the query stops when it has caught up with its input.
+    an `interval` such as '5 seconds', the query stops when it has caught up with its input. The
+    scratch tables of a batch last only as long as the batch.
     """
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         if not output.has_batch(batch_id):
             attempt = output.begin()
-            handle(batch, attempt)
+            with short_lived_scratch(output.spark):
+                handle(batch, attempt)
             attempt.commit(batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

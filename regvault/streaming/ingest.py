@@ -7,6 +7,7 @@ from regvault.plans.build import prepare_build, read_outcomes, read_rows, write_
 from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope
 from regvault.runtime.frames import grouped
+from regvault.runtime.skew import among
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
 from regvault.streaming.batches import start_stream
@@ -27,11 +28,20 @@ def start(
     """
 
     def build(batch: DataFrame, attempt: Attempt) -> None:
-        write_build(prepare_build(tables.having(deliveries=batch), scope, issuer), attempt)
+        write_build(prepare_build(tables_of_batch(tables, batch), scope, issuer), attempt)
 
     return start_stream(deliveries, output, build, interval)
 
 
+def tables_of_batch(tables: Tables, deliveries: DataFrame) -> Tables:
+    """The tables as they are now, with scans that skip the data of all other deliveries."""
+    now, is_wanted = tables.having(deliveries=deliveries), among(deliveries, "delivery_id")
+    return now.having(
+        delivery_lines=now.delivery_lines.where(is_wanted),
+        sealed_chunks=now.sealed_chunks.where(is_wanted),
+    )
+
+
 def results(output: Output) -> DataFrame:
     """The outcome of each delivery so far, with the rows found in its written data."""
     written = grouped(read_rows(output), ["delivery_id", "path"], "count(*) AS n_rows")

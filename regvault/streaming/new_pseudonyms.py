@@ -25,6 +25,12 @@ USES = KeyedTable(
     keys=IDENTIFIER_KEY,
     merge=["sum(n_uses) AS n_uses"],
 )
+ASSIGNED = KeyedTable(
+    name="pseudonyms",
+    schema=TABLES["pseudonyms"],
+    keys=IDENTIFIER_KEY,
+    merge=["max(pseudonym) AS pseudonym"],
+)
 
 
 def start(
@@ -44,11 +50,11 @@ def start(
         now = tables.having(delivery_lines=batch)
         used = materialize(distinct_identifiers(plain_lines_with_id_types(now)))
         unknown = materialize(not_in_mapping(used, now.pseudonyms))
-        unseen = not_in_mapping(unknown, assigned(output))
-        taken = stacked(now.pseudonyms, assigned(output))
+        earlier = assigned(output)
+        unseen, taken = not_in_mapping(unknown, earlier), stacked(now.pseudonyms, earlier)
         together(
             tables.spark,
-            lambda: attempt.append("pseudonyms", new_pseudonyms(unseen, taken, secrets, bits)),
+            lambda: ASSIGNED.upsert(new_pseudonyms(unseen, taken, secrets, bits), output, attempt),
             lambda: USES.upsert(unknown, output, attempt),
         )
 
@@ -57,7 +63,7 @@ def start(
 
 def assigned(output: Output) -> DataFrame:
     """The pairs that the stream has added, shaped like `pseudonyms`."""
-    return output.read("pseudonyms", TABLES["pseudonyms"])
+    return output.read(ASSIGNED.name, ASSIGNED.schema)
 
 
 def results(output: Output) -> DataFrame:

@@ -4,12 +4,14 @@ from collections.abc import Callable, Iterator
 from dataclasses import replace
 from pathlib import Path
 from random import Random
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from regvault.queries import streams
+from regvault.runtime.scratch import materialize
 from regvault.schemas import TABLES
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
@@ -120,6 +122,25 @@ def test_new_pseudonyms_avoid_those_of_earlier_batches(spark, make_tables, tmp_p
     assert set(numbers) <= set(range(16, 256))
 
 
+def test_batches_leave_no_scratch_and_few_parts(spark, make_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(new_pseudonyms, "ASSIGNED", replace(new_pseudonyms.ASSIGNED, max_parts=2))
+    source = make_tables(
+        unit_types=samples.UNIT_TYPES, deliveries=[samples.delivery(1, samples.descriptor())]
+    )
+    for n in range(4):
+        make_tables(delivery_lines=[(1, n, f"{n};x;;2020-01-01;")])
+    of_another_job = materialize(spark.range(3))
+    scratch = Path(urlsplit(of_another_job.inputFiles()[0]).path).parents[1]
+    before = set(scratch.iterdir())
+    tables, output = Tables(spark, source), Output(spark, tmp_path / "out")
+    lines = tables.stream("delivery_lines", files_per_batch=1)
+    new_pseudonyms.start(lines, tables, secrets_for(spark, source), output).awaitTermination()
+
+    assert set(scratch.iterdir()) == before and of_another_job.count() == 3
+    assert output.has_batch(4) and len(output.folders("pseudonyms")) == 1
+    assert new_pseudonyms.assigned(output).count() == 4
+
+
 def test_ingest(spark, awkward_dir, with_restarts):
     (final,) = with_restarts(
         lambda *folders: streams.ingest_stream(spark, *folders), "deliveries", n_parts=2
