@@ -16,11 +16,12 @@ from regvault.plans.validation import ALL_KINDS, Scope
 from regvault.queries import standalone_queries
 from regvault.runtime.session import create_session
 from regvault.sources.archives import unpack_archives
-from regvault.sources.deliveries import read_delivery_folder
+from regvault.sources.key_wrap import unwrap_with_openssl
 from regvault.sources.output import Output
 from regvault.sources.store_documents import unreadable_documents
 from regvault.sources.store_folders import read_stores
 from regvault.sources.tables import Tables
+from regvault.sources.uploads import read_delivery_folder
 from regvault.streaming import ingest
 
 
@@ -89,7 +90,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         kinds = ("plain", "metadata")
     elif options.archives:
         folder, keys = options.archives
-        unpacked = unpack_archives(spark, folder, spark.read.parquet(keys))
+        unpacked = unpack_archives(spark, folder, spark.read.parquet(keys), unwrap_with_openssl)
         tables = tables.having(deliveries=unpacked.deliveries, sealed_chunks=unpacked.sealed_chunks)
         kinds = ("sealed", "metadata")
     scope = Scope(kinds, language=options.language)

@@ -38,11 +38,14 @@ def is_json_object(text: str) -> str:
 
     Spark's parser stops after the first value, whatever follows it. The text is therefore
     parsed as the first item of a list, in which a marker must turn up as the second and last.
+    The marker is the text's own digest, which the text cannot contain.
     """
-    listed = f"""concat('[', {text}, ',{{"end_of_text":true}}]')"""
-    items = f"from_json({listed}, 'array<struct<end_of_text boolean>>', {_STRICT_JSON})"
+    marker = f"sha2({text}, 256)"
+    listed = f"""concat('[', {text}, ',{{"end_of_text":"', {marker}, '"}}]')"""
+    items = f"from_json({listed}, 'array<struct<end_of_text string>>', {_STRICT_JSON})"
     opens_object = rf"{text} RLIKE r'\A[ \t\r\n]*[{{]'"
-    return f"coalesce({opens_object} AND slice({items}.end_of_text, 2, 2) = array(true), false)"
+    ends_in_marker = f"slice({items}.end_of_text, 2, 2) = array({marker})"
+    return f"coalesce({opens_object} AND {ends_in_marker}, false)"
 
 
 def from_document(text: str, shape: str) -> str:

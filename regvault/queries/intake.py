@@ -7,15 +7,12 @@ from regvault.operators.descriptor_checks import CODES
 from regvault.plans.validation import plain_lines
 from regvault.runtime.frames import stacked
 from regvault.runtime.skew import join_lookup
-from regvault.sources.archives import unpack_archives
-from regvault.sources.deliveries import (
-    parse_descriptors,
-    read_descriptor_files,
-    read_line_files,
-    split_lines,
-)
+from regvault.sources.archives import unpack_archive_table, unpack_archives
+from regvault.sources.deliveries import parse_descriptors, split_lines
+from regvault.sources.key_wrap import Unwrap, unwrap_with_openssl
 from regvault.sources.sealed import chunk_report, decrypt_chunks, decrypted_lines
 from regvault.sources.tables import Tables
+from regvault.sources.uploads import read_descriptor_files, read_line_files
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, upload_dir: str | None = None) -> DataFrame:
@@ -65,14 +62,23 @@ def to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.to_observations(plain_lines(Tables(spark, data_dir)))
 
 
-def archive_contents(spark: SparkSession, archive_dir: str, private_keys: DataFrame) -> DataFrame:
-    """One row per descriptor and per data chunk of the tar packages in a folder.
+def unpack_delivery_archives(
+    spark: SparkSession,
+    data_dir: str,
+    unwrap: Unwrap = unwrap_with_openssl,
+    upload_dir: str | None = None,
+) -> DataFrame:
+    """One row per descriptor and data chunk of the packages in the table, or in `upload_dir`.
 
-    A descriptor comes with its package's `problem`, if any. A chunk comes with its size and
-    digest; `n_lines` shows that the unwrapped package key opens it, and is null if it does not.
-    To build from packages, take the tables of `unpack_archives` itself.
+    A descriptor comes with its package's `problem`, if any. A chunk's `payload` is still sealed;
+    `n_lines` shows that the unwrapped package key opens it, and is null if it does not. To build
+    from packages, take the tables of `sources.archives`, which hold the keys as well.
     """
-    unpacked = unpack_archives(spark, archive_dir, private_keys)
+    tables = Tables(spark, data_dir)
+    if upload_dir:
+        unpacked = unpack_archives(spark, upload_dir, tables.store_keys, unwrap)
+    else:
+        unpacked = unpack_archive_table(tables.delivery_archives, tables.store_keys, unwrap)
     chunks = unpacked.sealed_chunks.selectExpr("*", "'chunk' AS member")
     descriptors = unpacked.package_ids.selectExpr("delivery_id", "'descriptor' AS member")
     members = join_lookup(stacked(descriptors, chunks), unpacked.deliveries, ["delivery_id"])
@@ -85,7 +91,6 @@ def archive_contents(spark: SparkSession, archive_dir: str, private_keys: DataFr
         "IF(member = 'descriptor', descriptor, NULL) AS descriptor",
         "IF(member = 'descriptor', problem, NULL) AS problem",
         "chunk_no",
-        "length(payload) AS n_bytes",
-        "sha2(payload, 256) AS sha256",
+        "payload",
         f"array_size({decrypted_lines('payload', 'package_key')}) AS n_lines",
     )

@@ -57,6 +57,10 @@ VERSION_DOCUMENT = f"""struct<
 LEDGER_DOCUMENT = f"struct<versions array<{VERSION_DOCUMENT}>>"
 CATALOG_DOCUMENT = f"struct<data_structures array<{ENTRY}>>"
 POINTER_DOCUMENT = "map<string, string>"
+STORE_TEXTS = """struct<
+    name string, label string, description string,
+    data_store struct<name string, label string, description string, language_code string>,
+    languages array<struct<code string, label string>>>"""
 
 TABLES = {
     "deliveries": """
@@ -86,6 +90,9 @@ TABLES = {
         store string, path string, unit_id bigint, value string, start_epoch_days smallint,
         stop_epoch_days smallint, start_year string""",
     "store_files": "store string, file_name string, body string",
+    "store_keys": "store string, private_key string",
+    "delivery_archives": """
+        archive_id bigint, store string, dataset string, received_at timestamp, body binary""",
 }
 
 

@@ -1,37 +1,38 @@
 """Uploaded tar packages, unpacked in bulk.
 
-A package is `STORE/DELIVERY_ID/DATASET.tar` and holds:
+A package is a row of `delivery_archives`, or a file `STORE/DELIVERY_ID/DATASET.tar`. It holds:
 
     DATASET.json      the descriptor
     DATASET.key       the package key, wrapped for the store (see `sources.key_wrap`)
-    chunks/N.sealed   the data chunks, numbered from 1 (see `sources.sealed`)
+    chunks/N.enc      the data chunks, numbered from 1 (see `sources.sealed`)
 
-A metadata delivery has only the descriptor. Packages are first indexed from their tar headers,
-and the chunks then read by offset all over the cluster, so no package has to fit in one task.
-Nothing is ever extracted to disk under a name that a package chose.
+A metadata delivery has only the descriptor, and of two members with one name the later counts.
+Files are first indexed from their tar headers, and the chunks then read by offset all over the
+cluster, so no file has to fit in one task. Nothing is ever extracted to disk.
 """
 
 import re
 import tarfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from regvault.functions.paths import FILE_PATH, from_folder_name
+from regvault.functions.paths import from_folder_name
 from regvault.runtime.folders import open_in_task
 from regvault.runtime.frames import total_of
 from regvault.runtime.rows import map_rows
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import tasks_for
-from regvault.sources.key_wrap import load_private_key, unwrap_key
+from regvault.runtime.skew import join_lookup, tasks_for
+from regvault.sources.key_wrap import Unwrap
+from regvault.sources.uploads import BYTES_PER_READ, list_files
 
-BYTES_PER_READ = 64 * 2**20
-
-_CHUNK_NAME = r"chunks/([0-9]{1,18})\.sealed"
+_CHUNK_NAME = r"chunks/([1-9][0-9]{0,17})\.enc"
+_KEY_BYTES = 32
 _PACKAGE_SCHEMA = """
     delivery_id bigint, store string, dataset string, kind string, received_at timestamp,
     package_key binary, descriptor string, problem string"""
@@ -41,7 +42,7 @@ _CHUNK_SCHEMA = "delivery_id bigint, chunk_no bigint, payload binary"
 
 @dataclass(frozen=True)
 class Unpacked:
-    """The tables `deliveries` and `sealed_chunks` of a folder of packages.
+    """The tables `deliveries` and `sealed_chunks` of some packages.
 
     `deliveries` also names each package's `problem`, if any. Such a package is still a
     delivery, which lacks its key or descriptor and so will be recorded as failed by a build.
@@ -53,18 +54,25 @@ class Unpacked:
     sealed_chunks: DataFrame
 
 
-def unpack_archives(spark: SparkSession, folder: str, private_keys: DataFrame) -> Unpacked:
-    """Unpack every package under `folder`. `private_keys` has `store` and a PEM `private_key`.
+def unpack_archive_table(archives: DataFrame, private_keys: DataFrame, unwrap: Unwrap) -> Unpacked:
+    """Unpack `delivery_archives`, given `store_keys`. A package's id becomes its delivery's."""
+    packages = archives.withColumnRenamed("archive_id", "delivery_id")
+    outlines = map_rows(packages, _outline_bodies, _PACKAGE_SCHEMA)
+    return Unpacked(
+        package_ids=packages.selectExpr("delivery_id"),
+        deliveries=_with_package_keys(outlines, private_keys, unwrap),
+        sealed_chunks=map_rows(packages, _cut_bodies, _CHUNK_SCHEMA),
+    )
+
+
+def unpack_archives(
+    spark: SparkSession, folder: str, private_keys: DataFrame, unwrap: Unwrap
+) -> Unpacked:
+    """Unpack every package under `folder`. `private_keys` has `store` and `private_key`.
 
     The written index holds package keys still wrapped; they are unwrapped anew in each use.
     """
-    cores = spark.sparkContext.defaultParallelism
     index = materialize(map_rows(_list_archives(spark, folder), _index_archives, _INDEX_SCHEMA))
-    packages = (
-        index.where("chunk_no IS NULL")
-        .join(private_keys.selectExpr("store", "private_key"), "store", "left")
-        .repartition(cores, "delivery_id")
-    )
     n_readers = tasks_for(spark, total_of(index, "size"), BYTES_PER_READ)
     chunks = (
         index.where("chunk_no IS NOT NULL")
@@ -75,17 +83,16 @@ def unpack_archives(spark: SparkSession, folder: str, private_keys: DataFrame) -
     )
     return Unpacked(
         package_ids=index.where("chunk_no IS NULL").selectExpr("delivery_id"),
-        deliveries=map_rows(packages, _unwrap_keys, _PACKAGE_SCHEMA),
+        deliveries=_with_package_keys(index.where("chunk_no IS NULL"), private_keys, unwrap),
         sealed_chunks=map_rows(chunks, _read_chunks, _CHUNK_SCHEMA),
     )
 
 
 def _list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.load(
-        str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.tar"
-    )
+    files = list_files(spark, folder).where("endswith(file, '.tar')")
     return (
-        files.selectExpr(f"{FILE_PATH} AS archive", "modificationTime AS received_at")
+        files.repartition(spark.sparkContext.defaultParallelism, "file")
+        .selectExpr("file AS archive", "received_at")
         .selectExpr("*", "reverse(split(archive, '/')) AS names")
         .selectExpr(
             "* EXCEPT (names)",
@@ -101,30 +108,49 @@ def _index_archives(packages: Iterator[dict]) -> Iterator[dict]:
     """For each package, a row per chunk that says where it lies, and then a row of its own."""
     for package in packages:
         files, path = open_in_task(package["archive"])
-        found = {"kind": "metadata"}
         with files.open_input_file(path) as file:
-            try:
-                for name, position, size in _members(file):
-                    if chunk := re.fullmatch(_CHUNK_NAME, name):
-                        found["kind"] = "sealed"
-                        place = {"chunk_no": int(chunk[1]), "position": position, "size": size}
-                        yield package | place
-                    elif name == f"{package['dataset']}.key":
-                        found.update(kind="sealed", package_key=file.read_at(size, position))
-                    elif name == f"{package['dataset']}.json":
-                        found["descriptor"] = file.read_at(size, position).decode()
-                if "descriptor" not in found:
-                    found["problem"] = "no_descriptor"
-            except (tarfile.TarError, UnicodeDecodeError):
-                found = {"kind": "sealed", "problem": "unreadable_archive"}
-        yield package | found
+            outline, chunks = _contents(file, package["dataset"])
+        yield from (package | found for found in [*chunks, outline])
+
+
+def _outline_bodies(packages: Iterator[dict]) -> Iterator[dict]:
+    for package in packages:
+        outline, _ = _contents(pa.BufferReader(package.pop("body") or b""), package["dataset"])
+        yield package | outline
+
+
+def _cut_bodies(packages: Iterator[dict]) -> Iterator[dict]:
+    for package in packages:
+        file = pa.BufferReader(package.pop("body") or b"")
+        for chunk in _contents(file, package["dataset"])[1]:
+            yield package | chunk | {"payload": file.read_at(chunk["size"], chunk["position"])}
+
+
+def _contents(file: pa.NativeFile, dataset: str) -> tuple[dict, list[dict]]:
+    """What a package says of its delivery, and where its chunks lie. A damaged one has none."""
+    try:
+        members = {name: (size, position) for name, position, size in _members(file)}
+        descriptor, key = (members.get(f"{dataset}.{kind}") for kind in ("json", "key"))
+        outline = {
+            "descriptor": descriptor and file.read_at(*descriptor).decode(),
+            "package_key": key and file.read_at(*key),
+            "problem": None if descriptor else "no_descriptor",
+        }
+    except (tarfile.TarError, UnicodeDecodeError):
+        return {"kind": "sealed", "problem": "unreadable_archive"}, []
+    chunks = [
+        {"chunk_no": int(number[1]), "position": position, "size": size}
+        for name, (size, position) in members.items()
+        if (number := re.fullmatch(_CHUNK_NAME, name))
+    ]
+    return outline | {"kind": "sealed" if key or chunks else "metadata"}, chunks
 
 
 def _members(file: pa.NativeFile) -> Iterator[tuple[str, int, int]]:
     """The name, position and size of each regular file. A cut-off upload raises `TarError`."""
-    archive = tarfile.open(fileobj=file, mode="r:")
+    archive = tarfile.open(fileobj=file, mode="r:", encoding="utf-8")
     for member in archive:
-        if member.offset_data + member.size > file.size():
+        if max(archive.offset, member.offset_data + member.size) > file.size():
             raise tarfile.ReadError("member is cut short")
         if member.isfile():
             yield member.name.removeprefix("./"), member.offset_data, member.size
@@ -132,12 +158,22 @@ def _members(file: pa.NativeFile) -> Iterator[tuple[str, int, int]]:
         raise tarfile.ReadError("no end-of-archive marker")
 
 
-def _unwrap_keys(packages: Iterator[dict]) -> Iterator[dict]:
+def _with_package_keys(packages: DataFrame, private_keys: DataFrame, unwrap: Unwrap) -> DataFrame:
+    keyed = join_lookup(packages, private_keys.select("store", "private_key"), ["store"], "left")
+    dealt = keyed.repartition(packages.sparkSession.sparkContext.defaultParallelism, "delivery_id")
+    return map_rows(dealt, partial(_unwrap_keys, unwrap), _PACKAGE_SCHEMA)
+
+
+def _unwrap_keys(unwrap: Unwrap, packages: Iterator[dict]) -> Iterator[dict]:
     for package in packages:
-        wrapped, pem = package["package_key"], package.pop("private_key")
-        key = unwrap_key(wrapped, load_private_key(pem)) if wrapped and pem else None
-        if package["kind"] == "sealed" and key is None and package["problem"] is None:
-            package["problem"] = "bad_package_key" if pem else "no_private_key"
+        wrapped, private_key = package["package_key"], package.pop("private_key")
+        problem = "bad_package_key" if private_key else "no_private_key"
+        try:
+            key = unwrap(private_key, wrapped) if wrapped and private_key else None
+        except ValueError:
+            key, problem = None, "bad_private_key"
+        if package["kind"] == "sealed" and len(key or b"") != _KEY_BYTES:
+            key, package["problem"] = None, package["problem"] or problem
         yield package | {"package_key": key}
 
 

@@ -1,93 +1,41 @@
-"""RSA-OAEP with SHA-256 (RFC 8017), by which a package key travels to its store.
+"""Unwrapping package keys, which travel to their store encrypted by RSA-OAEP with SHA-256.
 
-Spark has no RSA function, so this runs in Python, once per package.
+The library has no RSA of its own. Callers pass an `Unwrap`, such as a call to their key service.
 """
 
 import base64
-import hashlib
-import hmac
-import secrets
-from typing import NamedTuple
-
-_HASH_BYTES = 32
-_EMPTY_LABEL_HASH = hashlib.sha256(b"").digest()
-
-
-class PrivateKey(NamedTuple):
-    """The numbers of an RSA key, in the order of its PKCS #1 encoding."""
-
-    modulus: int
-    public_exponent: int
-    private_exponent: int
-    p: int
-    q: int
-    exponent_p: int
-    exponent_q: int
-    q_inverse: int
-
-
-def load_private_key(pem: str) -> PrivateKey:
-    """Read an unencrypted PEM key in PKCS #1 or PKCS #8 form."""
-    body = "".join(line for line in pem.splitlines() if not line.startswith("-----"))
-    fields = _der_values(_der_values(base64.b64decode(body))[0])
-    if "BEGIN PRIVATE KEY" in pem:
-        fields = _der_values(_der_values(fields[2])[0])
-    return PrivateKey(*(int.from_bytes(field, "big") for field in fields[1:9]))
-
-
-def wrap_key(package_key: bytes, modulus: int, public_exponent: int) -> bytes:
-    """Encrypt a package key for the holder of the private key, as a producer does."""
-    size = _byte_length(modulus)
-    block = _EMPTY_LABEL_HASH + (b"\x01" + package_key).rjust(size - 2 * _HASH_BYTES - 1, b"\x00")
-    seed = secrets.token_bytes(_HASH_BYTES)
-    block = _masked(block, seed)
-    message = int.from_bytes(_masked(seed, block) + block, "big")
-    return pow(message, public_exponent, modulus).to_bytes(size, "big")
-
-
-def unwrap_key(wrapped: bytes, key: PrivateKey) -> bytes | None:
-    """The package key, or None for any failure: the reason would help an attacker."""
-    size = _byte_length(key.modulus)
-    number = int.from_bytes(wrapped, "big")
-    if len(wrapped) != size or number >= key.modulus:
-        return None
-    message = _private_power(number, key).to_bytes(size, "big")
-    masked_seed, masked_block = message[1 : 1 + _HASH_BYTES], message[1 + _HASH_BYTES :]
-    block = _masked(masked_block, _masked(masked_seed, masked_block))
-    content = block[_HASH_BYTES:].lstrip(b"\x00")
-    framing = message[:1] + block[:_HASH_BYTES] + content[:1]
-    is_sound = hmac.compare_digest(framing, b"\x00" + _EMPTY_LABEL_HASH + b"\x01")
-    return content[1:] if is_sound else None
-
-
-def _private_power(number: int, key: PrivateKey) -> int:
-    """Apply the private exponent to a blinded value, so timing does not follow the input."""
-    blind = secrets.randbelow(key.modulus - 2) + 2
-    blinded = number * pow(blind, key.public_exponent, key.modulus)
-    by_p, by_q = pow(blinded, key.exponent_p, key.p), pow(blinded, key.exponent_q, key.q)
-    power = by_q + key.q * (key.q_inverse * (by_p - by_q) % key.p)
-    return power * pow(blind, -1, key.modulus) % key.modulus
-
-
-def _masked(data: bytes, seed: bytes) -> bytes:
-    """`data` XORed with the MGF1 stream of `seed`."""
-    counters = range(len(data) // _HASH_BYTES + 1)
-    stream = b"".join(hashlib.sha256(seed + n.to_bytes(4, "big")).digest() for n in counters)
-    return bytes(byte ^ mask for byte, mask in zip(data, stream))
-
-
-def _byte_length(number: int) -> int:
-    return (number.bit_length() + 7) // 8
-
-
-def _der_values(data: bytes) -> list[bytes]:
-    """The contents of consecutive DER values."""
-    values = []
-    while data:
-        start, length = 2, data[1]
-        if length & 0x80:
-            start += length & 0x7F
-            length = int.from_bytes(data[2:start], "big")
-        values.append(data[start : start + length])
-        data = data[start + length :]
-    return values
+import os
+import re
+import subprocess
+from collections.abc import Callable
+
+# From a store's private key, or its name in a key service, and a wrapped key, to the package key.
+# It gives None if the key cannot be unwrapped, and raises `ValueError` for an unusable private key.
+Unwrap = Callable[[str, bytes], bytes | None]
+
+_PEM = re.compile(r"-----BEGIN ((?:RSA )?PRIVATE KEY)-----([^-]{1,16000})-----END \1-----")
+_OAEP = "-pkeyopt rsa_padding_mode:oaep -pkeyopt rsa_oaep_md:sha256 -pkeyopt rsa_mgf1_md:sha256"
+
+
+def unwrap_with_openssl(private_key: str, wrapped: bytes) -> bytes | None:
+    """An `Unwrap` for unencrypted PEM keys, by the `openssl` command, which executors must have.
+
+    Keys pass through pipes, and so appear neither on disk nor in the list of processes.
+    """
+    if not (pem := _PEM.search(private_key)):
+        raise ValueError("no private key")
+    key = base64.b64decode("".join(pem[2].split()), validate=True)
+    unwrapped = _openssl(f"pkeyutl -decrypt {_OAEP} -keyform DER -inkey", key, wrapped)
+    if unwrapped is None and _openssl("pkey -noout -inform DER -in", key, b"") is None:
+        raise ValueError("damaged private key")
+    return unwrapped
+
+
+def _openssl(arguments: str, key: bytes, content: bytes) -> bytes | None:
+    reading, writing = os.pipe()
+    with open(writing, "wb") as pipe:
+        pipe.write(key)
+    with open(reading, "rb"):
+        command = ["openssl", *arguments.split(), f"/dev/fd/{reading}"]
+        done = subprocess.run(command, input=content, capture_output=True, pass_fds=[reading])
+    return None if done.returncode else done.stdout

@@ -12,9 +12,9 @@ from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope
 from regvault.queries import builds, intake, validation
 from regvault.schemas import TABLES
-from regvault.sources.deliveries import read_line_files
 from regvault.sources.output import Output
 from regvault.sources.tables import Tables
+from regvault.sources.uploads import read_line_files
 from tests.support import samples
 from tests.support.ciphers import as_plain_tables, opened_chunks, seal
 from tests.support.samples import delivery, described_measure, descriptor, keyed_measure, lines
@@ -24,7 +24,6 @@ from tests.support.tables import (
     frame,
     secrets_for,
     select,
-    settings,
     write_tables,
 )
 
@@ -213,10 +212,11 @@ def test_uploaded_files_are_built_from_the_command_line(spark, source, tmp_path)
 
 def test_a_file_read_in_splits_keeps_its_lines_and_their_order(spark, tmp_path):
     content = [["", "a;b\r", f"{number};x;;;"][number % 3] for number in range(900)]
+    content[5] = "longer than a stretch" * 30
     (tmp_path / "D.csv").write_bytes("\n".join(content).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        found = bag(read_line_files(spark, tmp_path), "line_no", "line")
-    assert_same(found, enumerate(content, 1))
+    for n_bytes in (131, 1000):
+        found = bag(read_line_files(spark, tmp_path, n_bytes), "line_no", "line")
+        assert_same(found, enumerate(content, 1))
 
 
 def test_an_issuer_covers_new_identifiers_once_and_for_all(spark, source, tmp_path):
