@@ -3,6 +3,8 @@
 # The path of the file that a row was read from. Spark reports it percent-encoded.
 FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
+_LONGEST_NAME = 240
+
 
 def to_folder_name(name: str) -> str:
     """A percent-encoded name that is never empty, hidden or a way out of its parent folder."""
@@ -17,3 +19,23 @@ def from_folder_name(name: str) -> str:
     """The inverse of `to_folder_name`. A name that it cannot have made is left as it is."""
     return f"""CASE WHEN NOT contains({name}, '%') THEN {name} WHEN {name} = '%' THEN ''
         ELSE coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) END"""
+
+
+def to_partition_name(name: str) -> str:
+    """A name for a `KEY=NAME` folder, escaped with '~' because Spark would escape '%' once more.
+
+    One that is too long for a file system is cut and given a hash, and cannot be decoded.
+    """
+    encoded = f"replace({to_folder_name(name)}, '%', '~')"
+    shortened = f"concat(left({encoded}, 100), '~~', sha2({name}, 256))"
+    return f"IF(length({encoded}) > {_LONGEST_NAME}, {shortened}, {encoded})"
+
+
+def is_shortened(partition_name: str) -> str:
+    """Whether `to_partition_name` had to cut the name."""
+    return f"contains({partition_name}, '~~')"
+
+
+def from_partition_name(partition_name: str) -> str:
+    """The inverse of `to_partition_name`, for a name that is not shortened."""
+    return from_folder_name(f"replace({partition_name}, '~', '%')")

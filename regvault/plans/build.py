@@ -6,6 +6,7 @@ A build adds these tables to an output folder:
     build_findings   every rule that a delivery broke, and how often
     built_entries    the catalog entry of each built delivery, as JSON lines
     data/SHAPE       the datasets, in `delivery_id=N/path=NAME__DRAFT[/start_year=YYYY]` folders
+    long_names       the paths, if any, that are too long to be spelled out by their folders
 
 Every data file has the columns `unit_id`, `value`, `start_epoch_days` and `stop_epoch_days`.
 The types of the first two depend on the delivery, so datasets are grouped by their shape.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.metadata import ENTRY_STRUCT
 from regvault.functions.parsing import year_of
-from regvault.functions.paths import from_folder_name, to_folder_name
+from regvault.functions.paths import to_partition_name
 from regvault.functions.versions import draft_path
 from regvault.operators.descriptor_checks import valid_descriptors
 from regvault.operators.entries import catalog_entries
@@ -37,7 +38,12 @@ from regvault.runtime.frames import empty_table, grouped, stacked
 from regvault.runtime.scratch import materialize
 from regvault.runtime.session import together
 from regvault.schemas import ENTRY, camel_case
-from regvault.sources.data_files import DAY_COLUMNS, write_datasets
+from regvault.sources.data_files import (
+    DAY_COLUMNS,
+    record_long_names,
+    with_true_names,
+    write_datasets,
+)
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
 
@@ -137,6 +143,7 @@ def write_build(build: Build, attempt: Attempt) -> None:
         # There are at most twelve shapes: two types of id, three of value, and two layouts.
         shapes = build.built.where("n_rows > 0").selectExpr("shape").distinct().collect()
         writes += [partial(_write_shape, build, attempt, name) for (name,) in shapes]
+        writes.append(partial(record_long_names, build.built, ["path"], attempt))
     together(attempt.spark, *writes)
 
 
@@ -163,14 +170,14 @@ def read_rows(output: Output) -> DataFrame:
         schema = f"""unit_id {shape.unit_type}, value {shape.value_type}, {DAY_COLUMNS},
             delivery_id bigint, path string, start_year string"""
         return output.read_partitioned(table, schema).selectExpr(
-            "* EXCEPT (unit_id, value, path)",
+            "* EXCEPT (unit_id, value)",
             "CAST(unit_id AS string) AS unit_id",
             f"value AS {_VALUE_COLUMNS[shape.value_type]}",
-            f"{from_folder_name('path')} AS path",
         )
 
     reads = [partial(read, table) for table in output.table_names if table.startswith(_DATA)]
-    return stacked(empty_table(output.spark, ROWS_SCHEMA), *together(output.spark, *reads))
+    rows = stacked(empty_table(output.spark, ROWS_SCHEMA), *together(output.spark, *reads))
+    return with_true_names(rows, ["path"], output).select(*rows.columns)
 
 
 def _pseudonymized(lines: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -230,6 +237,6 @@ def _write_shape(build: Build, attempt: Attempt, name: str) -> None:
         build.built.where(f"shape = '{name}'"),
         ["delivery_id"],
         attempt.claim(_DATA + name),
-        folder_names={"delivery_id": "delivery_id", "path": to_folder_name("path")},
+        folder_names={"delivery_id": "delivery_id", "path": to_partition_name("path")},
         by_year=shape.layout == "by_year",
     )

@@ -5,14 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import unit_type_of
-from regvault.functions.sql import matches
 from regvault.functions.versions import DATASET_KEY, FILE_KEY
 from regvault.operators.catalog import current_pointers, rows_of
 from regvault.operators.releases import draft_summary
+from regvault.plans import store_import
 from regvault.runtime.frames import grouped
-from regvault.runtime.scratch import scratch_folder
-from regvault.runtime.skew import join_lookup
-from regvault.schemas import TABLES
 from regvault.sources import data_files, store_export
 from regvault.sources import store_documents as documents
 from regvault.sources.output import Output
@@ -85,12 +82,50 @@ def read_pointer_files(
     )
 
 
+def read_store_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load each ledger's and catalog's store texts into `store_info`; give a row per language."""
+    files, output = Tables(spark, data_dir).store_files, Output.at(spark, output_dir)
+    info = documents.load_store_info(files)
+    has_texts = f"file_name = '{documents.LEDGER_FILE}' OR {documents.IS_CATALOG_FILE}"
+    unreadable = documents.unreadable_documents(files, has_texts)
+    output.replace(store_info=info, unreadable_store_info=unreadable)
+    return (
+        output.read("store_info", info.schema)
+        .selectExpr("*", "posexplode_outer(languages) AS (place, listed)")
+        .selectExpr(
+            "store",
+            "file_name",
+            "coalesce(place + 1, 0) AS language_pos",
+            "name",
+            "label",
+            "description",
+            "language_code",
+            "listed.code AS listed_code",
+            "listed.label AS listed_label",
+        )
+    )
+
+
+def import_file_stores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move whole file-based stores into tables, and report what became of each store."""
+    output = Output.at(spark, output_dir)
+    store_import.import_stores(Tables(spark, data_dir).store_files, output)
+    return store_import.import_report(output)
+
+
 def export_store_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, draft_time: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    draft_time: int = 0,
+    store_info: DataFrame | None = None,
 ) -> DataFrame:
     """Write every store's ledger, draft, catalogs and pointers as JSON files; read them back.
 
     The tables do not say when a draft last changed, so all drafts are stamped with `draft_time`.
+    The stores' texts come from `store_info`, by default as `store_files` has them.
     """
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
     pieces = store_export.document_pieces(
@@ -99,6 +134,7 @@ def export_store_documents(
         tables.draft_changes,
         tables.catalog_entries,
         tables.data_pointers,
+        documents.load_store_info(tables.store_files) if store_info is None else store_info,
         draft_time,
     )
     store_export.write_documents(pieces, output)
@@ -125,21 +161,20 @@ def scan_years(
     spark: SparkSession,
     data_dir: str,
     years: Sequence[str] = ("2017", "2018"),
-    by_year_dir: str | None = None,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Some years of every released by-year dataset, read without opening the other years.
 
-    `by_year_dir` holds the observations in `start_year` folders. Without it, the released ones
-    are first laid out so in scratch space.
+    `files_dir` is an output folder of `write_data_files`. Without it, the rows of those years, and
+    no others, are first put in year folders in scratch space.
     """
-    tables = Tables(spark, data_dir)
+    tables, files = Tables(spark, data_dir), Output.at(spark, files_dir)
+    if files_dir is None:
+        data_files.stage_years(tables.observations, years, files)
+    elif not files.folders("by_year"):
+        raise ValueError(f"{files_dir} holds no committed data files")
     pointers = current_pointers(tables.releases, tables.data_pointers)
-    if by_year_dir is None:
-        by_year_dir = scratch_folder(spark, "years")
-        dated = tables.observations.where(matches("start_year", "[0-9]{4}"))
-        released = join_lookup(dated, pointers, FILE_KEY, "left_semi")
-        data_files.write_year_folders(released, by_year_dir)
-    chosen = data_files.read_year_folders(spark, by_year_dir, TABLES["observations"], years)
+    chosen = data_files.read_data_files(files, years)
     return rows_of(pointers, chosen).selectExpr(
         *DATASET_KEY, "unit_id", "value", "start_epoch_days", "start_year"
     )

@@ -3,17 +3,22 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regvault.functions.paths import from_folder_name, to_folder_name
+from regvault.functions.paths import (
+    from_partition_name,
+    is_shortened,
+    to_folder_name,
+    to_partition_name,
+)
 from regvault.functions.sql import matches
 from regvault.functions.versions import FILE_KEY, is_flat
 from regvault.runtime.frames import grouped, stacked, total_of
 from regvault.runtime.scratch import materialize
 from regvault.runtime.session import together
 from regvault.runtime.skew import join_lookup, tasks_for
-from regvault.sources.output import Output
+from regvault.sources.output import Attempt, Output
 
 MAX_ROWS_PER_TASK = 16_000_000
 SPLIT_ABOVE_ROWS = 100_000
@@ -100,7 +105,7 @@ def write_data_files(observations: DataFrame, output: Output) -> None:
             files.where(f"by_year = {by_year} AND NOT {is_refused}"),
             FILE_KEY,
             attempt.claim(name),
-            folder_names={key: to_folder_name(key) for key in FILE_KEY},
+            folder_names={key: to_partition_name(key) for key in FILE_KEY},
             by_year=by_year,
         )
 
@@ -108,6 +113,7 @@ def write_data_files(observations: DataFrame, output: Output) -> None:
         output.spark,
         *(partial(write_layout, name, by_year) for name, by_year in _LAYOUTS.items()),
         partial(attempt.write, {"refused": files.where(is_refused).drop("by_year")}),
+        partial(record_long_names, files, FILE_KEY, attempt),
     )
     attempt.commit()
 
@@ -121,26 +127,36 @@ def read_data_files(output: Output, years: Sequence[str] | None = None) -> DataF
     layouts = list(_LAYOUTS) if years is None else ["by_year"]
     read = partial(output.read_partitioned, schema=f"{schema}, start_year string")
     rows = stacked(*together(output.spark, *(partial(read, name) for name in layouts)))
-    return _of_years(rows, years).selectExpr(
-        *(f"{from_folder_name(key)} AS {key}" for key in FILE_KEY),
-        "* EXCEPT (store, path, attempt)",
-    )
-
-
-def write_year_folders(rows: DataFrame, folder: str) -> None:
-    """Write rows of any number of datasets with `start_year` as the only level of folders."""
-    rows.hint("rebalance", "start_year").write.parquet(folder, partitionBy="start_year")
-
-
-def read_year_folders(
-    spark: SparkSession, folder: str, schema: str, years: Sequence[str] | None = None
-) -> DataFrame:
-    """Read a folder of `start_year=YYYY` folders, skipping all but `years` if they are given.
-
-    Stating the schema keeps the year as text; Spark would otherwise take it for a number.
-    """
-    return _of_years(spark.read.schema(schema).parquet(folder), years)
+    if years is not None:
+        rows = rows.where(F.col("start_year").isin(list(years)))
+    named = with_true_names(rows, FILE_KEY, output)
+    return named.selectExpr(*FILE_KEY, "* EXCEPT (store, path, attempt)")
+
+
+def stage_years(observations: DataFrame, years: Sequence[str], output: Output) -> None:
+    """Write just the rows of some `years` for `read_data_files`, all datasets in shared files."""
+    rows = observations.where(F.col("start_year").isin(list(years)))
+    attempt = output.begin_afresh("stage_years")
+    encoded = rows.withColumns({key: F.expr(to_folder_name(key)) for key in FILE_KEY})
+    encoded.write.parquet(attempt.claim("by_year"), partitionBy="start_year")
+    attempt.commit()
 
 
-def _of_years(rows: DataFrame, years: Sequence[str] | None) -> DataFrame:
-    return rows if years is None else rows.where(F.col("start_year").isin(list(years)))
+def record_long_names(datasets: DataFrame, columns: Sequence[str], attempt: Attempt) -> None:
+    """Add to the table `long_names` those names that their folders cannot spell out, if any."""
+    names = datasets.selectExpr(f"explode(array({', '.join(columns)})) AS true_name")
+    names = names.selectExpr("*", f"{to_partition_name('true_name')} AS folder")
+    if not (shortened := names.where(is_shortened("folder"))).isEmpty():
+        attempt.append("long_names", shortened.distinct())
+
+
+def with_true_names(rows: DataFrame, columns: Sequence[str], output: Output) -> DataFrame:
+    """Turn columns that were read from folder names back into the names that they stand for."""
+    for column in columns:
+        name = from_partition_name(column)
+        if output.folders("long_names"):
+            known = output.read("long_names", "true_name string, folder string").distinct()
+            rows = join_lookup(rows, known.withColumnRenamed("folder", column), [column], "left")
+            name = f"coalesce(true_name, {name})"
+        rows = rows.withColumn(column, F.expr(name)).drop("true_name")
+    return rows

@@ -9,10 +9,17 @@ from regvault.functions.parsing import from_document, is_json_object
 from regvault.functions.sql import computed_once, matches
 from regvault.runtime.frames import grouped
 from regvault.runtime.skew import spread
-from regvault.schemas import CATALOG_DOCUMENT, LEDGER_DOCUMENT, POINTER_DOCUMENT, VERSION_DOCUMENT
+from regvault.schemas import (
+    CATALOG_DOCUMENT,
+    LEDGER_DOCUMENT,
+    POINTER_DOCUMENT,
+    STORE_TEXTS,
+    VERSION_DOCUMENT,
+)
 
 LEDGER_FILE = "datastore_versions.json"
 DRAFT_FILE = "draft_version.json"
+DRAFT_CATALOG_FILE = "metadata_all__DRAFT.json"
 
 IS_VERSIONS_FILE = f"file_name IN ('{LEDGER_FILE}', '{DRAFT_FILE}')"
 IS_CATALOG_FILE = matches("file_name", "metadata_all__(?:[0-9]+_[0-9]+_[0-9]+|DRAFT)[.]json")
@@ -40,6 +47,24 @@ def load_catalogs(store_files: DataFrame) -> DataFrame:
     )
 
 
+def load_store_info(store_files: DataFrame) -> DataFrame:
+    """What each readable ledger and catalog says of its store: its texts and its `languages`."""
+    is_ledger = f"file_name = '{LEDGER_FILE}'"
+    parsed = store_files.where(f"{is_ledger} OR {IS_CATALOG_FILE}").selectExpr(
+        "store", "file_name", computed_once(document=from_document("body", STORE_TEXTS))
+    )
+    return parsed.where("document IS NOT NULL").selectExpr(
+        "store",
+        "file_name",
+        *(
+            f"IF({is_ledger}, document.{text}, document.data_store.{text}) AS {text}"
+            for text in ("name", "label", "description")
+        ),
+        f"IF({is_ledger}, NULL, document.data_store.language_code) AS language_code",
+        f"IF({is_ledger}, NULL, document.languages) AS languages",
+    )
+
+
 def load_pointers(store_files: DataFrame) -> DataFrame:
     """`data_pointers`, with each pointer's `file_name`. Of a repeated key, the last counts."""
     pairs = store_files.where(IS_POINTER_FILE).selectExpr(

@@ -20,9 +20,15 @@ from regvault.functions.versions import IS_DRAFT_VERSION, version_text
 from regvault.runtime.folders import open_in_task
 from regvault.runtime.frames import stacked
 from regvault.runtime.rows import map_rows
+from regvault.runtime.skew import join_lookup
 from regvault.schemas import ENTRY, VERSION_DOCUMENT
 from regvault.sources.output import Output
-from regvault.sources.store_documents import DRAFT_FILE, IS_POINTER_FILE, LEDGER_FILE
+from regvault.sources.store_documents import (
+    DRAFT_CATALOG_FILE,
+    DRAFT_FILE,
+    IS_POINTER_FILE,
+    LEDGER_FILE,
+)
 from regvault.sources.store_folders import read_store_files
 
 _OUTLINE = """struct<
@@ -36,6 +42,7 @@ def document_pieces(
     draft_changes: DataFrame,
     catalog_entries: DataFrame,
     data_pointers: DataFrame,
+    store_info: DataFrame,
     draft_time: int,
     language: str = DEFAULT_LANGUAGE,
 ) -> DataFrame:
@@ -43,12 +50,18 @@ def document_pieces(
 
     Each has a JSON `item`, and the first also the `opening` and `closing` of its document. Each
     of `stores`, which has the draft's `update_type`, gets a ledger and a draft even if empty.
+
+    Documents carry the texts that `store_info` has for them. A newer snapshot takes those of the
+    draft catalog, and a store without any goes by its key.
     """
     code = literal(language)
+    texts = store_info.selectExpr(
+        "store", "file_name", "struct(name, label, description, language_code, languages) AS texts"
+    )
     return stacked(
-        _ledger_pieces(stores, releases, code),
+        _ledger_pieces(stores, releases, texts, code),
         _draft_pieces(stores, draft_changes, int(draft_time), code),
-        _catalog_pieces(catalog_entries, code),
+        _catalog_pieces(catalog_entries, texts, code),
         _pointer_pieces(data_pointers),
     )
 
@@ -108,22 +121,32 @@ def read_documents(output: Output) -> DataFrame:
     )
 
 
-def _list_in(key: str, **header: str) -> list[str]:
+def _list_in(key: str, keep_nulls: bool = True, **header: str) -> list[str]:
     """What surrounds the items of a document that has `header` fields and then the list `key`."""
-    fields = f"to_json({record(**header)}, map('ignoreNullFields', 'false'))"
+    fields = f"to_json({record(**header)}, map('ignoreNullFields', '{not keep_nulls}'))"
     return [
         f"""regexp_replace({fields}, '[}}]$', ',"{key}":[') AS opening""",
         "']}' AS closing",
     ]
 
 
-def _ledger_pieces(stores: DataFrame, releases: DataFrame, language: str) -> DataFrame:
+def _text(name: str, default: str) -> str:
+    return f"IF(texts IS NULL, {default}, texts.{name})"
+
+
+def _store_texts() -> dict[str, str]:
+    defaults = {"name": "store", "label": "store", "description": "''"}
+    return {name: _text(name, default) for name, default in defaults.items()}
+
+
+def _ledger_pieces(
+    stores: DataFrame, releases: DataFrame, texts: DataFrame, language: str
+) -> DataFrame:
+    stores = stores.join(texts.where(f"file_name = '{LEDGER_FILE}'"), "store", "left")
     version = f"""struct(
         {version_text()}, description, release_time, {language}, update_type, updates)"""
     return stacked(
-        stores.selectExpr(
-            "store", *_list_in("versions", name="store", label="store", description="''")
-        ),
+        stores.selectExpr("store", *_list_in("versions", **_store_texts())),
         releases.selectExpr(
             "store",
             "array(-major, -minor, -patch) AS numbers",
@@ -152,19 +175,29 @@ def _draft_pieces(stores: DataFrame, changes: DataFrame, time: int, language: st
     ).selectExpr("*", f"'{DRAFT_FILE}' AS file_name")
 
 
-def _catalog_pieces(entries: DataFrame, language: str) -> DataFrame:
+def _catalog_pieces(entries: DataFrame, texts: DataFrame, language: str) -> DataFrame:
     version = f"IF({IS_DRAFT_VERSION}, 'DRAFT', concat_ws('_', major, minor, patch))"
-    header = {
-        "dataStore": record(name="store", label="store", description="''", languageCode=language),
-        "languages": f"array({record(code=language, label=language)})",
-    }
-    return entries.selectExpr(
+    items = entries.selectExpr(
         "store",
         f"concat('metadata_all__', {version}, '.json') AS file_name",
         "name",
         f"{to_document(ENTRY_STRUCT, ENTRY)} AS item",
-        *_list_in("dataStructures", **header),
     )
+    of_draft = texts.where(f"file_name = '{DRAFT_CATALOG_FILE}'")
+    files = (
+        items.select("store", "file_name")
+        .distinct()
+        .join(texts, ["store", "file_name"], "left")
+        .join(of_draft.selectExpr("store", "texts AS draft_texts"), "store", "left")
+        .selectExpr("store", "file_name", "coalesce(texts, draft_texts) AS texts")
+    )
+    languages = _text("languages", f"array({record(code=language, label=language)})")
+    header = {
+        "dataStore": record(**_store_texts(), languageCode=_text("language_code", language)),
+        "languages": f"coalesce({languages}, array())",
+    }
+    frames = _list_in("dataStructures", keep_nulls=False, **header)
+    return stacked(files.selectExpr("store", "file_name", *frames), items)
 
 
 def _pointer_pieces(pointers: DataFrame) -> DataFrame:
