@@ -166,15 +166,24 @@ def lacking_files(changes: DataFrame, draft_files: DataFrame) -> DataFrame:
     return needy.join(draft_files, DATASET_KEY, "left_anti")
 
 
+def at_each_release(spans: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each row with the version of every planned release from `since` until `replaced_in`.
+
+    A span without an end lasts through its store's `n_releases`.
+    """
+    first, last = "greatest(since, 1)", "least(replaced_in - 1, n_releases)"
+    numbered = spans.selectExpr(
+        "*", f"explode(IF({first} <= {last}, sequence({first}, {last}), array())) AS release_no"
+    )
+    return join_lookup(numbered, plan.selectExpr(*RELEASE_KEY, "release_no"), PLAN_KEY)
+
+
 def _carry_forward(plan: DataFrame, kept: DataFrame, changes: DataFrame, value: str) -> DataFrame:
     """Each dataset's `value` at each planned release. It holds until the next change of it."""
     spans = stacked(
         kept.selectExpr(*DATASET_KEY, "0 AS since", value),
         changes.selectExpr(*DATASET_KEY, "release_no AS since", value),
     ).selectExpr("*", "lead(since) OVER (PARTITION BY store, name ORDER BY since) AS replaced_in")
-    return (
-        join_lookup(spans, plan.selectExpr(*RELEASE_KEY, "release_no"), ["store"])
-        .where(f"{value} IS NOT NULL AND release_no >= since")
-        .where("replaced_in IS NULL OR release_no < replaced_in")
-        .selectExpr("*", "release_no = since AS is_new")
-    )
+    totals = grouped(plan, ["store"], "max(release_no) AS n_releases")
+    spans = join_lookup(spans.where(f"{value} IS NOT NULL"), totals, ["store"])
+    return at_each_release(spans, plan).selectExpr("*", "release_no = since AS is_new")

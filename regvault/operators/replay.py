@@ -6,13 +6,15 @@ manifest lists. So each request is split into one claim per listed dataset, afte
 dataset can go through its own events alone, provided it is known which requests succeed.
 
 That is found by iteration. Assume at first that all succeed, replay, and judge each request from
-the totals of its store. If a verdict contradicts the assumption, replay with the refused
-requests held back. The earliest contradiction in a store is judged on correct history, so each
-pass settles at least one more, and a queue without any is done in a single pass.
+the totals of its store. If a verdict contradicts the assumption, replay that store with the refused
+requests held back, except those that failed only because a refused one took their changes. The
+earliest contradiction in a store is judged on correct history, so each pass settles at least that
+one. Usually it settles them all, and a queue without any is done in a single pass.
 """
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -40,10 +42,15 @@ from regvault.runtime.skew import join_lookup, running
 IS_CLAIM = "NOT event.is_job"
 IS_RELEASED_CLAIM = f"{IS_CLAIM} AND outcome = 'completed' AND NOT event.is_held"
 
+# The release requests up to and with an event.
+REQUESTS_SO_FAR = "{0}.epoch + int({0}.n_listed IS NOT NULL)"
+
 # Events sort by their first two fields: a request's claims come just before the request itself.
 _EVENT = """struct(turn, is_job, epoch, job_id, created_at, operation, refusal, change, entry,
     file, n_listed, coalesce(is_held, false) AS is_held)"""
 
+_SHORTFALL = ["job_id", "n_short"]
+
 _log = logging.getLogger(__name__)
 
 
@@ -164,6 +171,7 @@ def replay(facts: DataFrame, events: DataFrame, held: DataFrame | None = None) -
         before="get(history, i - 1)",
         after="standing",
         next_turn="get(events, i).turn",
+        next_epoch=REQUESTS_SO_FAR.format("get(events, i)"),
     )
     return (
         datasets.selectExpr(*DATASET_KEY, "events", computed_once(history=history))
@@ -178,6 +186,7 @@ def judge_requests(steps: DataFrame) -> DataFrame:
     `is_settled` says whether the replay treated the request as this verdict says it should.
     `hold_next` is the assumption for the next pass. A request that was wrongly held leaves changes
     pending that spoil all later verdicts, so those are not taken as reasons for new holds.
+    `n_short` counts the listed changes that were not pending, if no unlisted one was.
     """
     gauges = {"pending": is_pending, "incomplete": is_incomplete}
     rises = {name: f"int({test('after')}) - int({test('before')})" for name, test in gauges.items()}
@@ -202,7 +211,13 @@ def judge_requests(steps: DataFrame) -> DataFrame:
         WHEN incomplete - incomplete_claimed > 0 THEN 'incomplete'
         ELSE 'completed' END"""
     verdicts = levels.where("request IS NOT NULL").selectExpr(
-        "store", "epoch", "request.*", "update_type", "was_applied", f"{outcome} AS outcome"
+        "store",
+        "epoch",
+        "request.*",
+        "update_type",
+        "was_applied",
+        f"{outcome} AS outcome",
+        "IF(n_approved = pending - pending_claimed, request.n_listed - n_approved, 0) AS n_short",
     )
     wrongly_held = "int(is_held AND outcome = 'completed')"
     return running(verdicts, ["store"], ["epoch"], "sum", n_wrongly_held=wrongly_held).selectExpr(
@@ -212,16 +227,34 @@ def judge_requests(steps: DataFrame) -> DataFrame:
     )
 
 
-def settle(facts: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def settle(all_facts: DataFrame, all_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The steps of a queue with release requests, and the verdict on each request."""
-    held = None
+    facts, events, held, settled = all_facts, all_events, None, []
     while True:
         steps = materialize(replay(facts, events, held))
         verdicts = materialize(judge_requests(steps))
-        if verdicts.where("NOT is_settled").isEmpty():
-            return steps, verdicts
-        _log.info("some release requests are not settled; replaying")
-        held = verdicts.where("hold_next")
+        unsettled = verdicts.where("NOT is_settled").select("store")
+        if unsettled.isEmpty():
+            break
+        _log.info("some release requests are not settled; replaying their stores")
+        of_stores = partial(join_lookup, lookup=unsettled, keys=["store"])
+        settled.append([of_stores(each, how="left_anti") for each in (steps, verdicts)])
+        facts, events = (of_stores(each, how="left_semi") for each in (all_facts, all_events))
+        held = verdicts.where("hold_next").join(_robbed(steps, verdicts), _SHORTFALL, "left_anti")
+    if not settled:
+        return steps, verdicts
+    steps, verdicts = (stacked(*parts) for parts in zip((steps, verdicts), *settled))
+    return materialize(steps), verdicts
+
+
+def _robbed(steps: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """How many changes (`n_short`) each request missed because a refused one had taken them."""
+    taker = f"""last(IF({IS_RELEASED_CLAIM}, event.job_id, NULL), true)
+        OVER (PARTITION BY store, name ORDER BY event.turn)"""
+    claims = steps.where(IS_CLAIM).selectExpr("event.job_id", "outcome", f"{taker} AS taker")
+    refused = verdicts.where("outcome != 'completed'").selectExpr("job_id AS taker")
+    missed = claims.where("outcome != 'completed'").join(refused, "taker", "left_semi")
+    return grouped(missed, ["job_id"], "count(*) AS n_short")
 
 
 def resolve_entries(

@@ -2,7 +2,8 @@
 
 The rules are SQL expressions over two structs:
 
-`standing`  the dataset's released status, staged change, entries and draft file
+`standing`  the dataset's released status, staged change, entries and draft file, and the turn of
+            the job that last set its draft entry
 `event`     a job aimed at the dataset, or a release request's claim on its pending change
 
 Entries are not carried around whole. An entry key says where one is to be found (`source` is
@@ -23,6 +24,7 @@ STANDING_FIELDS = {
     "current_entry": ENTRY_KEY,
     "draft_entry": ENTRY_KEY,
     "draft_file": DRAFT_FILE,
+    "drafted_at": "bigint",
 }
 STANDING = f"struct<{', '.join(f'{name} {kind}' for name, kind in STANDING_FIELDS.items())}>"
 
@@ -132,6 +134,8 @@ def standing_after(standing: str, event: str) -> str:
 
     def updated(fields: dict[str, str]) -> str:
         values = {name: fields.get(name, f"{standing}.{name}") for name in STANDING_FIELDS}
+        if "draft_entry" in fields:
+            values["drafted_at"] = f"{event}.turn"
         return f"CAST({record(**values)} AS {STANDING})"
 
     cases = _cases(event, {names: updated(fields) for names, fields in effects.items()})

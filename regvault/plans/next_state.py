@@ -15,9 +15,10 @@ from regvault.functions.versions import (
     released_path,
 )
 from regvault.operators import releases
-from regvault.operators.replay import IS_RELEASED_CLAIM, resolve_entries
+from regvault.operators.releases import PLAN_KEY
+from regvault.operators.replay import IS_RELEASED_CLAIM, REQUESTS_SO_FAR, resolve_entries
 from regvault.plans.stores import Stores
-from regvault.runtime.frames import stacked
+from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.skew import join_lookup
 
 
@@ -39,13 +40,13 @@ class NextState:
         return self._final.where("change IS NOT NULL").selectExpr(*DATASET_KEY, "change.*")
 
     def draft_catalog(self) -> DataFrame:
-        """A store that has published also has its draft catalog rebuilt from the new release."""
+        """A release rebuilds its store's draft catalog, and only later jobs alter that again."""
         final, key = self._final, "draft_entry"
         if self.plan is not None:
             rebuilt = releases.rebuilt_entry("change.operation", "current_entry", "draft_entry")
-            stores = self.plan.where("release_no = 1").selectExpr("store", "true AS has_published")
-            final = final.join(stores, "store", "left")
-            key = f"IF(has_published, {rebuilt}, draft_entry)"
+            last_releases = grouped(self.plan, ["store"], "max(turn) AS released_at")
+            final = join_lookup(final, last_releases, ["store"], "left")
+            key = f"IF(released_at > coalesce(drafted_at, 0), {rebuilt}, draft_entry)"
         keys = final.selectExpr(*DATASET_KEY, f"{key} AS key").where("key IS NOT NULL")
         return self._with_entries(keys).selectExpr(*releases.AS_DRAFT_ENTRY)
 
@@ -92,12 +93,23 @@ class NextState:
 
     def archived_drafts(self) -> DataFrame:
         """The draft as each new release found it."""
-        staged = self.steps.where("after.change IS NOT NULL")
-        return (
-            join_lookup(staged, self.plan.selectExpr(*RELEASE_KEY, "turn"), ["store"])
-            .where("coalesce(event.turn, 0) < turn AND turn <= coalesce(next_turn, turn)")
-            .selectExpr(*RELEASE_KEY, "name", "after.change.*")
+        of_store = "OVER (PARTITION BY store ORDER BY release_no)"
+        upcoming = self.plan.selectExpr(
+            "*",
+            f"lag(epoch + 1, 1, 0) {of_store} AS first_epoch",
+            "count(*) OVER (PARTITION BY store) AS n_releases",
+        ).selectExpr(*PLAN_KEY, "n_releases", "explode(sequence(first_epoch, epoch)) AS epoch")
+        ends = upcoming.selectExpr("store", "epoch AS next_epoch", "release_no AS replaced_in")
+        staged = self.steps.where("after.change IS NOT NULL").selectExpr(
+            *DATASET_KEY,
+            "after.change",
+            f"coalesce({REQUESTS_SO_FAR.format('event')}, 0) AS epoch",
+            "next_epoch",
         )
+        spans = join_lookup(staged, upcoming, ["store", "epoch"])
+        spans = join_lookup(spans, ends, ["store", "next_epoch"], "left")
+        found = releases.at_each_release(spans.withColumnRenamed("release_no", "since"), self.plan)
+        return found.selectExpr(*RELEASE_KEY, "name", "change.*")
 
     @cached_property
     def _final(self) -> DataFrame:
