@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from regvault.functions.parsing import to_double, to_long
 from regvault.functions.sketches import distinct_sketch, merged_estimate
 from regvault.functions.sql import zero_if_null
 from regvault.functions.versions import (
@@ -18,7 +19,7 @@ from regvault.functions.versions import (
     is_flat,
     version_text,
 )
-from regvault.runtime.frames import grouped
+from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.skew import join_lookup
 
 
@@ -90,6 +91,47 @@ def resolve_versions(
     )
 
 
+def resolve_requests(requests: DataFrame, catalog: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Each request (`store`, `name`, `version`) with its entry's `data_type` and its `path`.
+
+    Both are null if that release has no such entry, and the path also if there is no pointer.
+    """
+    entries = catalog.where(f"NOT {IS_DRAFT_VERSION}").selectExpr(
+        *POINTER_SET_KEY, "name", f"{version_text()} AS version", "measure_variable.data_type"
+    )
+    return (
+        requests.select(*DATASET_KEY, "version")
+        .join(entries, [*DATASET_KEY, "version"], "left")
+        .join(pointers, [*POINTER_SET_KEY, "name"], "left")
+        .select(*DATASET_KEY, "version", "data_type", "path")
+    )
+
+
+def typed_rows(resolved: DataFrame, observations: DataFrame) -> DataFrame:
+    """The rows of each resolved request in their declared type, or one row that says why not."""
+    typed = rows_of(resolved, observations).selectExpr(
+        "*",
+        f"IF(data_type IN ('Long', 'Instant'), {to_long('value')}, NULL) AS value_long",
+        f"IF(data_type = 'Double', {to_double('value')}, NULL) AS value_double",
+    )
+    served = typed.selectExpr(
+        *DATASET_KEY,
+        "version",
+        "'ok' AS status",
+        "data_type",
+        "unit_id",
+        "IF(value_long IS NULL AND value_double IS NULL, value, NULL) AS value_text",
+        "value_long",
+        "value_double",
+        "start_epoch_days",
+        "stop_epoch_days",
+    )
+    unserved = resolved.join(file_sizes(observations), FILE_KEY, "left_anti").selectExpr(
+        *DATASET_KEY, "version", "IF(data_type IS NULL, 'no_entry', 'no_file') AS status"
+    )
+    return stacked(served, unserved)
+
+
 def pointers_as_of(releases: DataFrame, pointers: DataFrame, epoch_second: int) -> DataFrame:
     """The pointers, with their `version`, that each store had published at a moment."""
     published = latest_releases(releases.where(f"release_time <= {int(epoch_second)}"))

@@ -38,9 +38,13 @@ class Issuer:
         """Ask a pseudonym service; see `ask_provider`."""
         return cls(output, lambda wanted, known: ask_provider(wanted, provider))
 
+    def issued(self) -> DataFrame:
+        """The pairs that have been issued so far."""
+        return self.output.read("pseudonyms", TABLES["pseudonyms"])
+
     def mapping(self, stored: DataFrame) -> DataFrame:
         """The `stored` pairs together with all that have been issued."""
-        return stacked(stored, self.output.read("pseudonyms", TABLES["pseudonyms"]))
+        return stacked(stored, self.issued())
 
     def mapping_for(self, identifiers: DataFrame, stored: DataFrame) -> DataFrame:
         """The mapping, after extending it to the distinct `identifiers`.

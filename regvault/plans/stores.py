@@ -14,7 +14,7 @@ from regvault.functions.versions import FILE_KEY, IS_DRAFT_VERSION
 from regvault.operators.catalog import current_entries, current_pointers, draft_entries
 from regvault.plans.build import read_rows
 from regvault.runtime.frames import empty_table, stacked
-from regvault.runtime.skew import join_lookup
+from regvault.runtime.skew import among, join_lookup
 from regvault.schemas import TABLES
 from regvault.sources.output import Output
 from regvault.sources.tables import Tables
@@ -95,30 +95,32 @@ class Stores:
 
     @cached_property
     def observations(self) -> DataFrame:
-        """The rows of all data files, under the paths that they have now."""
-        stored = self.tables.observations
-        if not self.output.folders("file_links"):
-            return stored
-        renamed = join_lookup(
-            stored.withColumnRenamed("path", "stored_path"),
-            self.file_links.selectExpr(*FILE_KEY, "stored_path"),
-            ["store", "stored_path"],
-        )
-        in_place = join_lookup(stored, self.file_links, FILE_KEY, "left_anti")
-        return stacked(in_place, renamed.drop("stored_path"), self.built_observations)
+        """The rows of all data files, under the paths that they have now.
+
+        This table has numeric ids. A plain id that is not a number in its shortest form, such as
+        '0301' or 'K-1', shows as a negative hash, so that distinct units stay distinct.
+        `rows_under` gives such ids as they are.
+        """
+        number = "try_cast(unit_id AS bigint)"
+        unit = f"IF(string({number}) = unit_id, {number}, xxhash64(unit_id) | {-(2**63)}L)"
+        built = self.built_observations.selectExpr("* EXCEPT (unit_id)", f"{unit} AS unit_id")
+        return stacked(self._stored_observations, built)
 
     @cached_property
     def built_observations(self) -> DataFrame:
-        """The part of `observations` that comes from deliveries built into this output."""
-        rows = read_rows(self.output).drop("path")
-        return join_lookup(rows, self.file_links, ["attempt", "delivery_id"]).selectExpr(
-            *FILE_KEY,
-            "try_cast(unit_id AS bigint) AS unit_id",
-            "coalesce(value_text, string(value_long), string(value_double)) AS value",
-            "start_epoch_days",
-            "stop_epoch_days",
-            "start_year",
-        )
+        """The rows of the deliveries that were built into this output, with their ids as text."""
+        return self._built_rows("true")
+
+    def rows_under(self, files: DataFrame | None = None) -> DataFrame:
+        """`observations` with ids as text. Of built datasets, only any listed `files` are opened.
+
+        Beyond 10,000 such datasets, those whose delivery ids lie between theirs are opened too.
+        """
+        is_wanted = "true"
+        if files is not None and self.output.folders("file_links"):
+            is_wanted = among(self.file_links.join(files, FILE_KEY, "left_semi"), "delivery_id")
+        as_text = ["* EXCEPT (unit_id)", "string(unit_id) AS unit_id"]
+        return stacked(self._stored_observations.selectExpr(*as_text), self._built_rows(is_wanted))
 
     def as_tables(self) -> Tables:
         """This state in place of the input tables, for any query to run on."""
@@ -143,5 +145,29 @@ class Stores:
         )
         return stacked(self.file_links.join(changes, FILE_KEY, "left_anti"), new_links)
 
+    @cached_property
+    def _stored_observations(self) -> DataFrame:
+        stored = self.tables.observations
+        if not self.output.folders("file_links"):
+            return stored
+        renamed = join_lookup(
+            stored.withColumnRenamed("path", "stored_path"),
+            self.file_links.selectExpr(*FILE_KEY, "stored_path"),
+            ["store", "stored_path"],
+        )
+        in_place = join_lookup(stored, self.file_links, FILE_KEY, "left_anti")
+        return stacked(in_place, renamed.drop("stored_path"))
+
+    def _built_rows(self, is_wanted: str) -> DataFrame:
+        rows = read_rows(self.output).where(is_wanted).drop("path")
+        return join_lookup(rows, self.file_links, ["attempt", "delivery_id"]).selectExpr(
+            *FILE_KEY,
+            "unit_id",
+            "coalesce(value_text, string(value_long), string(value_double)) AS value",
+            "start_epoch_days",
+            "stop_epoch_days",
+            "start_year",
+        )
+
     def _table(self, name: str) -> DataFrame:
         return self.output.read_over(name, TABLES[name], getattr(self.tables, name))

@@ -14,6 +14,7 @@ from regvault.functions.versions import (
 from regvault.operators.catalog import draft_files, file_sizes
 from regvault.operators.jobs import parameter_findings
 from regvault.plans import job_queue, recovery
+from regvault.plans.state_listing import state_listing
 from regvault.plans.stores import Stores
 from regvault.runtime.frames import grouped, stacked
 from regvault.sources.output import Output
@@ -49,6 +50,15 @@ def run_job_queue(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def run_job_queue_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recover, run all waiting jobs in order, and list the state that they leave."""
+    target = Output.at(spark, output_dir).root
+    job_queue.run_job_queue(spark, data_dir, target)
+    return state_listing(Stores(Tables(spark, data_dir), Output(spark, target)))
+
+
 def add_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the waiting ADD jobs: build each delivery and stage it under a name that is free."""
     log, _, stores = _run(spark, data_dir, output_dir, "ADD")

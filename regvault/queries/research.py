@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import has_code_list, unit_type_of
+from regvault.functions.versions import version_text
 from regvault.operators import catalog, graphs, overlap, research
+from regvault.plans.stores import Stores
 from regvault.runtime.scratch import materialize
+from regvault.sources.output import Output
 from regvault.sources.tables import Tables
 
 START_OF_2024_IN_SECONDS = 1_704_067_200
@@ -26,6 +29,26 @@ def read_store_as_of(
     )
 
 
+def read_dataset_version(
+    spark: SparkSession,
+    data_dir: str,
+    requests: DataFrame | None = None,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Datasets as they were published at requested versions, with typed values and ids as text.
+
+    `requests` has `store`, `name` and `version`; by default each dataset is read at every release
+    that changed it. `state_dir` is an output folder of the job queue, whose releases then count.
+    """
+    stores = Stores(Tables(spark, data_dir), Output.at(spark, state_dir))
+    if requests is None:
+        requests = stores.releases.selectExpr(
+            "store", f"{version_text()} AS version", "explode(updates.name) AS name"
+        )
+    found = materialize(catalog.resolve_requests(requests, stores.snapshots, stores.data_pointers))
+    return catalog.typed_rows(found, stores.rows_under(found))
+
+
 def values_on_date(
     spark: SparkSession, data_dir: str, day: int = START_OF_2018_IN_DAYS
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
 from tests.support import samples
 from tests.support.ciphers import as_plain_tables
-from tests.support.one_by_one import Queue
+from tests.support.one_by_one import DRAFT, Queue, version_text
 from tests.support.samples import CHANGE_FIELDS, change, job
 from tests.support.tables import assert_same, bag, dicts
 
@@ -117,6 +117,22 @@ def test_releases_carry_their_job_and_archive_the_draft(spark, data_dir, run):
     )
 
 
+def test_the_listed_state_is_what_one_by_one_leaves(spark, data_dir, run):
+    expected = []
+    for key, store in run.model.stores.items():
+        for version, listed in [*store.ledger.items(), (DRAFT, store.draft.values())]:
+            changes = {each["name"]: each["operation"] for each in listed}
+            paths, entries = store.pointers.get(version[:2], {}), store.catalogs.get(version, {})
+            if version == DRAFT:
+                paths = {n: store.file_of(n) for n in changes if changes[n] in ("ADD", "CHANGE")}
+            for name in {*changes, *entries, *paths}:
+                label, path = entries[name].label if name in entries else None, paths.get(name)
+                row = (key, version_text(version), name, changes.get(name), label, path)
+                expected.append((*row, store.files[path]))
+    columns = ["store", "version", "name", "operation", "measure_label", "path", "n_rows"]
+    assert_same(bag(jobs.run_job_queue_state(spark, data_dir, run.target), *columns), expected)
+
+
 def test_exactly_the_illegal_patches_name_broken_rules(run):
     for row in run.log:
         assert bool(row["broken_rules"]) == (row["outcome"] == "illegal_change")
@@ -174,26 +190,51 @@ def test_a_crowded_target_is_worked_off_in_slices(spark, make_tables, tmp_path):
 
 
 def test_many_releases_in_one_store_take_few_passes(spark, make_tables, tmp_path, monkeypatch):
-    names, queue = [f"D{number}" for number in range(60)], []
-    for first, second in zip(names[::2], names[1::2]):
+    names, queue = [f"D{number}" for number in range(100)], []
+    for pair, (first, second) in enumerate(zip(names[::2], names[1::2])):
         approved = [change(name, "PATCH_METADATA", "PENDING_RELEASE") for name in (first, second)]
         for name in (first, second):
             queue.append(job(len(queue), "SET_STATUS", name, release_status="PENDING_RELEASE"))
-        if first == "D2":
-            queue.append(job(len(queue), "BUMP", manifest=approved[:1]))
-        queue.append(job(len(queue), "BUMP", manifest=approved))
+        stray = change("STRAY", "ADD", "PENDING_RELEASE")
+        wrong = [approved[:1], [*approved, stray], [approved[0], stray]][pair % 3]
+        for manifest in (wrong, approved):
+            queue.append(job(len(queue), "BUMP", manifest=manifest))
     source = make_tables(
         draft_changes=[("s", name, 1, "why", "PATCH_METADATA", "DRAFT") for name in names],
         catalog_entries=[samples.entry(name, (0, 0, 0)) for name in names],
-        jobs=queue,
+        jobs=[*queue, job(999, "BUMP", manifest=[], store="settled at once")],
     )
     monkeypatch.setattr(replay, "replay", Mock(wraps=replay.replay))
     options = QueueOptions(["SET_STATUS", "BUMP"])
     log = run_jobs(Tables(spark, source), Output(spark, tmp_path / "state"), options)
 
     versions = bag(log.where("operation = 'BUMP'"), "version")
-    assert_same(versions, [(None,), *((f"1.0.{number}.0",) for number in range(30))])
-    assert replay.replay.call_count == 3
+    assert_same(versions, [(None,)] * 51 + [(f"1.0.{number}.0",) for number in range(50)])
+    assert replay.replay.call_count == 2
+    assert set(bag(replay.replay.call_args.args[1], "store")) == {("s",)}
+
+
+@pytest.mark.parametrize("jobs_per_target", [1, 10_000])
+def test_the_draft_catalog_is_rebuilt_at_the_release_however_the_queue_is_sliced(
+    spark, make_tables, tmp_path, jobs_per_target
+):
+    source = make_tables(
+        releases=[samples.release((1, 0, 0), {"B": "ADD", "C": "ADD"})],
+        draft_changes=[
+            ("s", "A", 1, "why", "ADD", "DRAFT"),
+            ("s", "B", 2, "why", "PATCH_METADATA", "PENDING_RELEASE"),
+        ],
+        catalog_entries=[*map(samples.entry, "ABC"), *(samples.entry(n, (0, 0, 0)) for n in "AB")],
+        jobs=[
+            job(1, "SET_STATUS", "A", release_status="DRAFT"),
+            job(2, "BUMP", manifest=[change("B", "PATCH_METADATA", "PENDING_RELEASE")]),
+            job(3, "DELETE_DRAFT", "A"),
+        ],
+    )
+    tables, output = Tables(spark, source), Output(spark, tmp_path / "state")
+    options = QueueOptions(["SET_STATUS", "BUMP", "DELETE_DRAFT"], jobs_per_target=jobs_per_target)
+    run_jobs(tables, output, options)
+    assert_same(bag(Stores(tables, output).draft_catalog, "name"), [("B",), ("C",)])
 
 
 def test_a_run_that_dies_before_its_commit_changes_nothing(
