@@ -10,7 +10,7 @@ from regvault.functions.sql import one_of
 from regvault.operators.conflicts import conflict_counts, tally_with_conflicts
 from regvault.operators.descriptor_checks import descriptor_findings, with_broken_rules
 from regvault.operators.lines import inspect_lines
-from regvault.operators.profile import fault_counts, tally_lines, unknown_codes
+from regvault.operators.profile import fault_counts, unknown_codes
 from regvault.operators.pseudonyms import ID_TYPES
 from regvault.operators.unit_types import with_unit_types
 from regvault.runtime.frames import grouped, stacked

@@ -61,7 +61,7 @@ def run_job_queue_state(
 
 def add_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the waiting ADD jobs: build each delivery and stage it under a name that is free."""
-    log, _, stores = _run(spark, data_dir, output_dir, "ADD")
+    log, _, stores = _run(spark, data_dir, output_dir, "ADD", strict=True)
     return _staged_data(log, stores)
 
 
@@ -192,10 +192,13 @@ def recover_interrupted_jobs(
     return recovery.reset_interrupted_jobs(Tables(spark, data_dir), Output.at(spark, output_dir))
 
 
-def _run(spark: SparkSession, data_dir: str, output_dir: str | None, *operations: str) -> _Run:
+def _run(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *operations: str, strict=False
+) -> _Run:
+    """Unless `strict`, a bad release status fails only the jobs that could act on it."""
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
     before = Stores(tables, output)
-    options = job_queue.QueueOptions(operations, ignore_unused_status=True)
+    options = job_queue.QueueOptions(operations, ignore_unused_status=not strict)
     log = job_queue.run_jobs(tables, output, options)
     changed = "IF(outcome = 'completed', target, NULL) AS name"
     return _Run(log.selectExpr("*", changed), before, Stores(tables, output))

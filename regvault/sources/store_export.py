@@ -20,7 +20,6 @@ from regvault.functions.versions import IS_DRAFT_VERSION, version_text
 from regvault.runtime.folders import open_in_task
 from regvault.runtime.frames import stacked
 from regvault.runtime.rows import map_rows
-from regvault.runtime.skew import join_lookup
 from regvault.schemas import ENTRY, VERSION_DOCUMENT
 from regvault.sources.output import Output
 from regvault.sources.store_documents import (

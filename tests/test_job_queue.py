@@ -152,7 +152,7 @@ def test_imports_alone_stage_their_data(spark, awkward_dir, tmp_path, operation)
     model, expected = Queue(awkward_dir, as_plain_tables(spark, awkward_dir)), []
     for waiting in model.waiting():
         if waiting["operation"] == operation:
-            row = model.run(waiting | {"release_status": None})
+            row = model.run(waiting | ({} if operation == "ADD" else {"release_status": None}))
             store, name = model.stores[row["store"]], row["target"]
             staged = dict.fromkeys(["release_status", "description", "path", "n_rows"])
             if row["outcome"] == "completed":
