@@ -40,7 +40,7 @@ from regvault.runtime.scratch import materialize
 from regvault.runtime.skew import join_lookup, running
 
 IS_CLAIM = "NOT event.is_job"
-IS_RELEASED_CLAIM = f"{IS_CLAIM} AND outcome = 'completed' AND NOT event.is_held"
+IS_RELEASED_CLAIM = f"{IS_CLAIM} AND outcome = 'completed' AND after.change IS NULL"
 
 # The release requests up to and with an event.
 REQUESTS_SO_FAR = "{0}.epoch + int({0}.n_listed IS NOT NULL)"
@@ -186,7 +186,7 @@ def judge_requests(steps: DataFrame) -> DataFrame:
     `is_settled` says whether the replay treated the request as this verdict says it should.
     `hold_next` is the assumption for the next pass. A request that was wrongly held leaves changes
     pending that spoil all later verdicts, so those are not taken as reasons for new holds.
-    `n_short` counts the listed changes that were not pending, if no unlisted one was.
+    `n_short` counts the listed changes that were not pending, if nothing else stood in the way.
     """
     gauges = {"pending": is_pending, "incomplete": is_incomplete}
     rises = {name: f"int({test('after')}) - int({test('before')})" for name, test in gauges.items()}
@@ -205,10 +205,11 @@ def judge_requests(steps: DataFrame) -> DataFrame:
         *(f"sum(IF({IS_CLAIM}, {rise}, 0)) AS {name}_claimed" for name, rise in rises.items()),
     )
     levels = running(epochs, ["store"], ["epoch"], "sum", **{g: f"{g}_rise" for g in gauges})
-    outcome = """CASE WHEN request.n_listed != n_approved
-            OR request.n_listed != pending - pending_claimed THEN 'manifest_mismatch'
+    n_pending, is_blocked = "pending - pending_claimed", "incomplete - incomplete_claimed > 0"
+    outcome = f"""CASE WHEN request.n_listed != n_approved
+            OR request.n_listed != {n_pending} THEN 'manifest_mismatch'
         WHEN request.n_listed = 0 THEN 'nothing_pending'
-        WHEN incomplete - incomplete_claimed > 0 THEN 'incomplete'
+        WHEN {is_blocked} THEN 'incomplete'
         ELSE 'completed' END"""
     verdicts = levels.where("request IS NOT NULL").selectExpr(
         "store",
@@ -217,7 +218,8 @@ def judge_requests(steps: DataFrame) -> DataFrame:
         "update_type",
         "was_applied",
         f"{outcome} AS outcome",
-        "IF(n_approved = pending - pending_claimed, request.n_listed - n_approved, 0) AS n_short",
+        f"""IF(n_approved != {n_pending} OR {is_blocked}, 0, request.n_listed - n_approved)
+            AS n_short""",
     )
     wrongly_held = "int(is_held AND outcome = 'completed')"
     return running(verdicts, ["store"], ["epoch"], "sum", n_wrongly_held=wrongly_held).selectExpr(
@@ -269,8 +271,10 @@ def resolve_entries(
     found = keys.selectExpr("*", "key.source", "key.patch_id").join(pool, place, "left")
     if patches is None:
         return found
-    by_id = patches.selectExpr(*DATASET_KEY, "delivery_id AS patch_id", f"{ENTRY_STRUCT} AS patch")
+    by_id = patches.selectExpr(
+        *DATASET_KEY, "delivery_id AS patch_id", f"{ENTRY_STRUCT} AS wording"
+    )
     return found.join(by_id, [*DATASET_KEY, "patch_id"], "left").selectExpr(
-        "* EXCEPT (entry, patch)",
-        computed_once(entry=f"IF(patch_id IS NULL, entry, {merged_entry('entry', 'patch')})"),
+        "* EXCEPT (entry, wording)",
+        computed_once(entry=f"IF(patch_id IS NULL, entry, {merged_entry('entry', 'wording')})"),
     )

@@ -100,7 +100,10 @@ def outcome_of(standing: str, event: str) -> str:
 
 
 def standing_after(standing: str, event: str) -> str:
-    """Where the dataset stands after the event. One that is refused or held changes nothing."""
+    """Where the dataset stands after the event. One that is refused or held changes nothing.
+
+    Nor does a claim on an incomplete change, since its request is bound to be refused.
+    """
     change, current = f"{standing}.change", f"{standing}.current_entry"
     remaining_file = f"IF({brings_data(f'{change}.operation')}, NULL, {standing}.draft_file)"
     effects = {
@@ -139,7 +142,8 @@ def standing_after(standing: str, event: str) -> str:
         return f"CAST({record(**values)} AS {STANDING})"
 
     cases = _cases(event, {names: updated(fields) for names, fields in effects.items()})
-    has_no_effect = f"{event}.is_held OR NOT {succeeded(outcome_of(standing, event))}"
+    has_no_effect = f"""{event}.is_held OR NOT {succeeded(outcome_of(standing, event))}
+        OR {event}.operation = '{CLAIM}' AND {is_incomplete(standing)}"""
     return f"CASE WHEN {has_no_effect} THEN {standing} {cases} ELSE {standing} END"
 
 

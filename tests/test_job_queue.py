@@ -214,6 +214,28 @@ def test_many_releases_in_one_store_take_few_passes(spark, make_tables, tmp_path
     assert set(bag(replay.replay.call_args.args[1], "store")) == {("s",)}
 
 
+def test_retries_of_a_blocked_release_take_no_pass_each(spark, make_tables, tmp_path, monkeypatch):
+    names = ["WHOLE", "LOST"]
+    approved = [change(name, "PATCH_METADATA", "PENDING_RELEASE") for name in names]
+    source = make_tables(
+        releases=[samples.release((1, 0, 0), dict.fromkeys(names, "ADD"))],
+        draft_changes=[("s", n, 1, "why", "PATCH_METADATA", "PENDING_RELEASE") for n in names],
+        catalog_entries=[*map(samples.entry, names), samples.entry("WHOLE", (0, 0, 0))],
+        jobs=[
+            *(job(number, "BUMP", manifest=approved) for number in range(50)),
+            job(50, "DELETE_DRAFT", "LOST"),
+            job(51, "BUMP", manifest=approved[:1]),
+        ],
+    )
+    monkeypatch.setattr(replay, "replay", Mock(wraps=replay.replay))
+    options = QueueOptions(["DELETE_DRAFT", "BUMP"])
+    log = run_jobs(Tables(spark, source), Output(spark, tmp_path / "state"), options)
+
+    verdicts = bag(log.where("operation = 'BUMP'"), "outcome", "version")
+    assert_same(verdicts, [("incomplete", None)] * 50 + [("completed", "1.0.1.0")])
+    assert replay.replay.call_count == 2
+
+
 @pytest.mark.parametrize("jobs_per_target", [1, 10_000])
 def test_the_draft_catalog_is_rebuilt_at_the_release_however_the_queue_is_sliced(
     spark, make_tables, tmp_path, jobs_per_target
