@@ -108,7 +108,7 @@ def next_snapshots(plan: DataFrame, changes: DataFrame, current_entries: DataFra
     """
     kept = current_entries.selectExpr(*DATASET_KEY, f"{ENTRY_STRUCT} AS entry")
     new = changes.selectExpr(*PLAN_KEY, "name", "IF(operation = 'REMOVE', NULL, entry) AS entry")
-    return _carry_forward(plan, kept, new, "entry").selectExpr(
+    return carry_forward(plan, kept, new, "entry").selectExpr(
         *RELEASE_KEY, "entry.*", "IF(is_new, 'draft', 'release') AS origin"
     )
 
@@ -125,7 +125,7 @@ def next_pointers(plan: DataFrame, changes: DataFrame, current_pointers: DataFra
         .join(plan.selectExpr(*RELEASE_KEY, "release_no"), PLAN_KEY)
         .selectExpr(*PLAN_KEY, "name", f"IF({brings_data('operation')}, {path}, NULL) AS path")
     )
-    return _carry_forward(
+    return carry_forward(
         plan.where("update_type != 'PATCH'"), current_pointers, repointed, "path"
     ).selectExpr("store", "major", "minor", "name", "path", "is_new")
 
@@ -178,7 +178,7 @@ def at_each_release(spans: DataFrame, plan: DataFrame) -> DataFrame:
     return join_lookup(numbered, plan.selectExpr(*RELEASE_KEY, "release_no"), PLAN_KEY)
 
 
-def _carry_forward(plan: DataFrame, kept: DataFrame, changes: DataFrame, value: str) -> DataFrame:
+def carry_forward(plan: DataFrame, kept: DataFrame, changes: DataFrame, value: str) -> DataFrame:
     """Each dataset's `value` at each planned release. It holds until the next change of it."""
     spans = stacked(
         kept.selectExpr(*DATASET_KEY, "0 AS since", value),

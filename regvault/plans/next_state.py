@@ -83,9 +83,12 @@ class NextState:
         return releases.ledger_rows(self.plan, self._released, release_time)
 
     def new_snapshots(self) -> DataFrame:
-        changes = self._with_entries(self._released)
-        rows = releases.next_snapshots(self.plan, changes, self.stores.current_entries)
-        return rows.drop("origin")
+        """Only keys are carried from release to release; the wide entries are joined in last."""
+        kept = self.steps.where("event IS NULL").selectExpr(
+            *DATASET_KEY, "after.current_entry AS key"
+        )
+        keys = releases.carry_forward(self.plan, kept, self._released, "key")
+        return self._with_entries(keys).selectExpr(*RELEASE_KEY, "entry.*")
 
     def new_pointers(self) -> DataFrame:
         rows = releases.next_pointers(self.plan, self._released, self.stores.current_pointers)
