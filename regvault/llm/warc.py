@@ -17,7 +17,7 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
 
@@ -67,9 +67,10 @@ def write_archives(
     revisit it. That is settled on digests, so payloads are shuffled just once.
 
     A null payload is empty, and a null or empty URI is 'about:blank'; characters that a URI may
-    not hold are percent-encoded. A record without id is always a response. A row that is repeated
-    in full is written once. A record larger than a file gets a file to itself. No rows give a
-    committed folder without files. Other columns are ignored.
+    not hold are percent-encoded. Every row gives a record with a WARC id of its own, repeats
+    included. Records that tie for the greatest id are all responses, as is any without id. A record
+    larger than a file gets a file to itself. No rows give a committed folder without files. Other
+    columns are ignored.
     """
     spark = records.sparkSession
     folder = str(Location(spark, folder))
@@ -139,8 +140,8 @@ def _revisits(listed: DataFrame, min_bytes: int) -> DataFrame:
     originals = grouped(
         eligible, ["digest"], "max(struct(record_id, key, uri)) AS original", "count(*) AS n"
     )
-    copies = join_derived(eligible.select("digest", "key"), originals.where("n > 1"), ["digest"])
-    return copies.where("key != original.key").select("key", "original")
+    copies = join_derived(eligible, originals.where("n > 1"), ["digest"])
+    return copies.where("record_id < original.record_id").select("key", "original")
 
 
 def _write_shards(folder: str, settings: ArchiveSettings, rows: Iterator[dict]) -> Iterator[dict]:
@@ -158,10 +159,12 @@ def _write_shards(folder: str, settings: ArchiveSettings, rows: Iterator[dict])
 
 def _members(rows: Iterator[dict], settings: ArchiveSettings) -> Iterator[bytes]:
     for _, same in groupby(rows, itemgetter("key")):
-        row = next(same)
-        if original := row["original"]:
-            row = next(same)
-        yield compressed_record(row, original, settings.date, settings.content_type)
+        first = next(same)
+        records = (row for row in chain([first], same) if not row["original"])
+        for repeat, row in enumerate(records):
+            yield compressed_record(
+                row, repeat, first["original"], settings.date, settings.content_type
+            )
 
 
 def _rolled(members: Iterator[bytes], file_bytes: int) -> Iterator[tuple[int, bytes]]:

@@ -16,17 +16,20 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _GZIP = 16 + zlib.MAX_WBITS
 
 
-def compressed_record(row: dict, original: dict | None, date: str, content_type: str) -> bytes:
+def compressed_record(
+    row: dict, repeat: int, original: dict | None, date: str, content_type: str
+) -> bytes:
     """One gzip member: the response for `row`, or its revisit of `original`.
 
     Every header is derived from the arguments, so the same row always gives the same bytes.
+    `repeat` counts the equal rows before this one, and keeps their WARC ids apart.
     """
     payload = row["payload"]
     http = {"Content-Type": content_type, "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if original else payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _urn(row),
+        "WARC-Record-ID": _urn(row["key"], repeat),
         "WARC-Date": date,
         "WARC-Target-URI": _target(row),
         "WARC-Payload-Digest": _digest(payload),
@@ -38,7 +41,7 @@ def compressed_record(row: dict, original: dict | None, date: str, content_type:
     if original:
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _urn(original),
+            "WARC-Refers-To": _urn(original["key"], 0),
             "WARC-Refers-To-Target-URI": _target(original),
             "WARC-Refers-To-Date": date,
             "Refers-To-Source-ID": original["record_id"],
@@ -75,8 +78,8 @@ def _fields(lines: Iterator[bytes] | list[bytes]) -> dict[str, str]:
     return dict(line.decode().split(": ", 1) for line in lines)
 
 
-def _urn(row: dict) -> str:
-    return f"<{uuid5(NAMESPACE_URL, row['key']).urn}>"
+def _urn(key: str, repeat: int) -> str:
+    return f"<{uuid5(NAMESPACE_URL, f'{key} {repeat}').urn}>"
 
 
 def _target(row: dict) -> str:

@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -99,13 +100,25 @@ def test_odd_rows(spark, tmp_path):
     assert_same(
         bag(records, "record_id", "refers_to", "payload"),
         [(1, None, b""), (2, None, b""), (3, 4, None), (4, None, imitation)]
-        + [(None, None, imitation), (5, None, LONG_TEXT.encode())],
+        + [(4, None, imitation), (None, None, imitation), (5, None, LONG_TEXT.encode())],
     )
     uris = {record_id: row.uri for record_id, row in by_id(records, "record_id").items()}
     assert (uris[1], uris[3]) == ("about:blank", "a%20%C3%A9%0D%0AWARC-Type:%20x")
     assert uris[5] == "u" * 100_000
 
 
+def test_repeated_rows_and_ids_each_give_a_record_of_their_own(spark, tmp_path):
+    rows = [(1, "a", b"x")] * 3 + [(2, "b", b"x"), (2, "b", b"x"), (2, "c", b"x"), (2, "c", b"y")]
+    write_archives(frame(spark, RECORDS, rows), str(tmp_path))
+    records = read_archives(spark, str(tmp_path))
+    assert_same(bag(records, "record_id", *COLUMNS), expected_records(rows))
+
+    archive = gzip.decompress((tmp_path / "archives" / "00000-00000.warc.gz").read_bytes())
+    kinds = {urn: kind for kind, urn in re.findall(rb"(\w+)\r\nWARC-Record-ID: (\S+)", archive)}
+    assert len(kinds) == len(rows)
+    assert {kinds[urn] for urn in re.findall(rb"WARC-Refers-To: (\S+)", archive)} == {b"response"}
+
+
 def test_no_records_give_an_empty_archive(spark, tmp_path):
     write_archives(frame(spark, RECORDS, []), str(tmp_path))
     assert read_archives(spark, str(tmp_path)).collect() == []
