@@ -31,8 +31,6 @@ SEEDED_CATEGORIES = {
     for kind, words in _SEED_WORDS.items()
 } | {"toxic": "boolean(toxic)"}
 
-MAX_CELLS = 1_000_000
-
 _MIN_ODDS_RATIO = 3
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -65,17 +63,19 @@ def train_toxicity_model(
     categories: Mapping[str, str] = SEEDED_CATEGORIES,
     max_examples: int = 30_000,
     max_words: int = 4_000,
+    max_cells: int = 1_000_000,
     n_folds: int = 3,
 ) -> ToxicityModel:
     """Fit the chain on at most `max_examples` labelled documents.
 
     `categories` are in chain order, and the last one decides. Each is an SQL condition on `text`
     and the columns of `labels`. Spark picks the `max_words` words that most clearly go with any
-    category, and only the examples' counts of those, at most `MAX_CELLS`, are collected to fit on.
+    category, and only the examples' counts of those, at most `max_cells`, are collected to fit on.
 
     Labels without a document, and examples for which the last condition is null, are left out.
-    Equal texts are one example, which is in a category if any of them is. Without examples all
-    probabilities are one half, so nothing is rejected.
+    Equal texts are one example, which is in a category if any of them is. Texts that share an id
+    share its labels, and each counts towards the bound. Without examples all probabilities are one
+    half, so nothing is rejected.
     """
     sample = bounded_sample(labels.drop("text"), "doc_id", max_examples)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -88,7 +88,9 @@ def train_toxicity_model(
             *(f"max(IF({test}, 1, 0)) AS {name}" for name, test in zip(targets, conditions)),
         )
     )
-    vocabulary = _telling_words(examples, targets, max_words)
+    if examples.count() > max_examples:
+        examples = materialize(bounded_sample(examples, "text", max_examples))
+    vocabulary = _telling_words(examples, targets, max_words, max_cells)
 
     def sparse_rows(texts: pa.Array) -> pa.Array:
         rows, columns, values, _ = _features(texts, vocabulary)
@@ -141,7 +143,9 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return lists(bags.owner, bags.elements.view(np.int64), len(texts))
 
 
-def _telling_words(examples: DataFrame, targets: list[str], max_words: int) -> pa.Array:
+def _telling_words(
+    examples: DataFrame, targets: list[str], max_words: int, max_cells: int
+) -> pa.Array:
     """The words that significantly raise the odds of being in any category, by a large factor."""
     in_any = f"greatest(0, {', '.join(targets)})"
     rate = examples.selectExpr(f"coalesce(avg({in_any}), 0D)").first()[0]
@@ -155,4 +159,4 @@ def _telling_words(examples: DataFrame, targets: list[str], max_words: int) -> p
     telling = counts.selectExpr("word", "n", f"{evidence} AS g").where(f"g >= {_SIGNIFICANT}")
     best = telling.orderBy(F.desc("g"), "word").limit(max_words).collect()
     n_cells = accumulate(row.n for row in best)
-    return pa.array([row.word for row, n in zip(best, n_cells) if n <= MAX_CELLS], pa.int64())
+    return pa.array([row.word for row, n in zip(best, n_cells) if n <= max_cells], pa.int64())

@@ -1,10 +1,12 @@
 """All abusive texts in this file are made up for the tests."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from regvault.llm import toxicity
 from regvault.llm.classifier_chain import Features, fit_chain, out_of_fold, predict_chain
 from regvault.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.support import (
@@ -60,6 +62,14 @@ def test_unseen_forms_of_abusive_words_are_caught_by_their_stem(spark):
     assert set(ids_of(drop_toxic(documents(spark, texts), model))) == {i for i in texts if i % 5}
 
 
+def test_the_examples_stay_bounded_when_many_texts_share_a_labelled_id(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_chain", Mock(wraps=fit_chain))
+    corpus = documents(spark, [(i % 2, abusive_or_not(i)) for i in range(400)])
+    train_toxicity_model(corpus, frame(spark, LABELS, [(0, 1), (1, 0)]), max_examples=50)
+    _, targets, _ = toxicity.fit_chain.call_args.args
+    assert 40 <= len(targets) <= 50
+
+
 def test_out_of_fold_predictions_know_nothing_of_their_own_label():
     rows, target = np.arange(200), np.arange(200) % 2
     own_feature = Features(rows, rows, np.full(200, 20.0), (200, 200))
