@@ -16,6 +16,7 @@ from regvault.schemas import TABLES
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
 from regvault.streaming import new_pseudonyms, release_status, row_checks
+from regvault.streaming.batches import MAX_PARTS
 from tests.support import samples
 from tests.support.ciphers import as_plain_tables
 from tests.support.tables import (
@@ -122,12 +123,11 @@ def test_new_pseudonyms_avoid_those_of_earlier_batches(spark, make_tables, tmp_p
     assert set(numbers) <= set(range(16, 256))
 
 
-def test_batches_leave_no_scratch_and_few_parts(spark, make_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(new_pseudonyms, "ASSIGNED", replace(new_pseudonyms.ASSIGNED, max_parts=2))
+def test_batches_leave_no_scratch_and_few_parts(spark, make_tables, tmp_path):
     source = make_tables(
         unit_types=samples.UNIT_TYPES, deliveries=[samples.delivery(1, samples.descriptor())]
     )
-    for n in range(4):
+    for n in range(19):
         make_tables(delivery_lines=[(1, n, f"{n};x;;2020-01-01;")])
     of_another_job = materialize(spark.range(3))
     scratch = Path(urlsplit(of_another_job.inputFiles()[0]).path).parents[1]
@@ -137,8 +137,8 @@ def test_batches_leave_no_scratch_and_few_parts(spark, make_tables, tmp_path, mo
     new_pseudonyms.start(lines, tables, secrets_for(spark, source), output).awaitTermination()
 
     assert set(scratch.iterdir()) == before and of_another_job.count() == 3
-    assert output.has_batch(4) and len(output.folders("pseudonyms")) == 1
-    assert new_pseudonyms.assigned(output).count() == 4
+    assert output.has_batch(19) and len(output.folders("pseudonyms")) == 20 - MAX_PARTS
+    assert new_pseudonyms.assigned(output).count() == 19
 
 
 def test_ingest(spark, awkward_dir, with_restarts):
