@@ -50,6 +50,7 @@ from regvault.sources.tables import Tables
 OUTCOMES_SCHEMA = """
     delivery_id bigint, store string, dataset string, kind string, revision string, shape string,
     status string, failed_step string, reasons array<string>, path string, n_rows bigint"""
+ENTRIES_SCHEMA = f"deliveryId bigint, store string, entry {camel_case(ENTRY)}"
 ROWS_SCHEMA = f"""
     attempt string, delivery_id bigint, path string, unit_id string, value_text string,
     value_long bigint, value_double double, {DAY_COLUMNS}, start_year string"""
@@ -147,6 +148,13 @@ def write_build(build: Build, attempt: Attempt) -> None:
     together(attempt.spark, *writes)
 
 
+def compact_reports(attempt: Attempt) -> None:
+    """Merge what a series of builds has reported. Their datasets stay where they were written."""
+    for name in ("build_outcomes", "build_findings", "long_names"):
+        attempt.compact(name)
+    attempt.compact("built_entries", ENTRIES_SCHEMA, "json")
+
+
 def read_outcomes(output: Output) -> DataFrame:
     """What became of each delivery."""
     return output.read("build_outcomes", OUTCOMES_SCHEMA)
@@ -154,9 +162,8 @@ def read_outcomes(output: Output) -> DataFrame:
 
 def read_entries(output: Output) -> DataFrame:
     """The written catalog entries, with their `delivery_id` and `store`."""
-    schema = f"deliveryId bigint, store string, entry {camel_case(ENTRY)}"
     return (
-        output.read("built_entries", schema, "json")
+        output.read("built_entries", ENTRIES_SCHEMA, "json")
         .selectExpr("deliveryId AS delivery_id", "store", f"CAST(entry AS {ENTRY}) AS entry")
         .selectExpr("delivery_id", "store", "entry.*")
     )

@@ -55,5 +55,6 @@ class Issuer:
         known, attempt = self.mapping(stored), self.output.begin()
         wanted = not_in_mapping(materialize(identifiers.selectExpr(*IDENTIFIER_KEY)), known)
         attempt.append("pseudonyms", self.issue(wanted, known))
+        attempt.compact("pseudonyms", TABLES["pseudonyms"])
         attempt.commit()
         return self.mapping(stored)

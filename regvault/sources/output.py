@@ -21,6 +21,8 @@ from regvault.runtime.frames import empty_table
 from regvault.runtime.scratch import scratch_folder
 from regvault.runtime.session import together
 
+PARTS_PER_MERGE = 16
+
 _NO_COMMIT = {"tables": {}, "replaced": [], "batch_id": None, "whole_job": None}
 
 _log = logging.getLogger(__name__)
@@ -84,7 +86,7 @@ class Output:
 
     def begin(self) -> "Attempt":
         """Start writing on top of the present commit."""
-        return Attempt(self, self._head | {"whole_job": None})
+        return Attempt(self, self._head | {"whole_job": None}, self._n_commits + 1)
 
     def begin_afresh(self, job: str) -> "Attempt":
         """Start a job whose commit replaces all that its last run wrote.
@@ -93,7 +95,7 @@ class Output:
         """
         if self._n_commits and self._head["whole_job"] != job:
             raise ValueError(f"{self.root} holds the output of another job than {job}")
-        return Attempt(self, _NO_COMMIT | {"whole_job": job})
+        return Attempt(self, _NO_COMMIT | {"whole_job": job}, self._n_commits + 1)
 
     def replace(self, **tables: DataFrame) -> None:
         """Write new contents for some tables and commit them together."""
@@ -126,13 +128,14 @@ class Output:
 class Attempt:
     """Tables in the making, invisible until `commit`."""
 
-    def __init__(self, output: Output, head: dict):
+    def __init__(self, output: Output, head: dict, number: int):
         self.id = uuid4().hex
         self.spark = output.spark
         self._output = output
         self._head = head
         self._tables = dict(head["tables"])
         self._replaced = set(head["replaced"])
+        self._number = number
 
     def claim(self, name: str, replace: bool = False) -> str:
         """The folder to write to in order to add to a table, or to replace it."""
@@ -161,9 +164,26 @@ class Attempt:
             *(partial(self.append, name, rows) for name, rows in (append or {}).items()),
         )
 
+    def compact(self, name: str, schema: str | None = None, file_format: str = "parquet") -> None:
+        """Keep the folders few of an unpartitioned table that commit after commit adds to.
+
+        The newest folders are merged as the digits of the commit's number carry over. Both their
+        count and the times that a row is rewritten thus grow with the logarithm of that number.
+        """
+        parts, n_kept = self._tables.get(name, []), _digit_sum(self._number, PARTS_PER_MERGE) - 1
+        if len(newest := [self._output.folder(name, part) for part in parts[n_kept:]]) > 1:
+            merged = uuid4().hex
+            rows = self.spark.read.load(newest, file_format, schema).hint("rebalance")
+            rows.write.save(self._output.folder(name, merged), file_format)
+            self._tables[name] = [*parts[:n_kept], merged]
+
     def commit(self, batch_id: int | None = None) -> None:
         """Make everything written visible. A stream passes the batch that this completes."""
         head = self._head | {"tables": self._tables, "replaced": sorted(self._replaced)}
         if batch_id is not None:
             head["batch_id"] = batch_id
         self._output.publish(head, self.id)
+
+
+def _digit_sum(number: int, base: int) -> int:
+    return number % base + _digit_sum(number // base, base) if number else 0

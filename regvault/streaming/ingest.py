@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from regvault.plans.build import prepare_build, read_outcomes, read_rows, write_build
+from regvault.plans.build import (
+    compact_reports,
+    prepare_build,
+    read_outcomes,
+    read_rows,
+    write_build,
+)
 from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope
 from regvault.runtime.frames import grouped
@@ -29,6 +35,7 @@ def start(
 
     def build(batch: DataFrame, attempt: Attempt) -> None:
         write_build(prepare_build(tables_of_batch(tables, batch), scope, issuer), attempt)
+        compact_reports(attempt)
 
     return start_stream(deliveries, output, build, interval)
 

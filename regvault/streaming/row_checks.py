@@ -42,6 +42,7 @@ def start(
             lambda: attempt.append("quarantine", bad_lines(inspected)),
             lambda: TALLY.upsert(counts, output, attempt),
         )
+        attempt.compact("quarantine", QUARANTINE_SCHEMA)
 
     return start_stream(lines, output, check, interval)
 

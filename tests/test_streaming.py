@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from regvault.plans.build import read_entries
 from regvault.queries import streams
 from regvault.runtime.scratch import materialize
 from regvault.schemas import TABLES
@@ -42,6 +43,7 @@ def arrivals(origin: str, folder: Path, table: str, n_parts: int) -> Iterator[st
 @pytest.fixture
 def with_restarts(awkward_dir, tmp_path, monkeypatch):
     """Run a query after each arrival. The first run dies between its commit and its checkpoint."""
+    monkeypatch.setattr("regvault.sources.output.PARTS_PER_MERGE", 2)
     commit = Attempt.commit
 
     def commit_and_die(attempt: Attempt, batch_id: int | None = None) -> None:
@@ -80,12 +82,32 @@ def test_parts_are_merged_on_disk_as_batches_go_by(spark, awkward_dir, tmp_path,
     assert_same(bag(release_status.results(output)), bag(expected))
 
 
+def test_appended_rows_end_up_in_few_folders_and_are_seldom_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("regvault.sources.output.PARTS_PER_MERGE", 3)
+    output, n_folders = Output(spark, tmp_path), []
+    for n in range(10):
+        attempt = output.begin()
+        attempt.append("log", spark.range(n, numPartitions=1))
+        attempt.compact("log")
+        before = output.snapshot()
+        attempt.commit()
+        n_folders.append(len(output.folders("log")))
+        if n == 8:
+            assert before.read("log", "id long").count() == sum(range(8))
+
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same(bag(output.read("log", "id long")), [(i,) for n in range(10) for i in range(n)])
+    assert spark.read.parquet(f"{tmp_path}/log").count() <= 3 * sum(range(10))
+
+
 def test_row_checks(spark, awkward_dir, with_restarts, tmp_path):
     *_, final = with_restarts(
         lambda *folders: streams.stream_row_checks(spark, *folders), "delivery_lines"
     )
     assert_same(bag(final), bag(select(awkward_dir, "SELECT * FROM stream_row_checks")))
-    set_aside = row_checks.quarantine(Output(spark, tmp_path / "out"))
+    output = Output(spark, tmp_path / "out")
+    set_aside = row_checks.quarantine(output)
+    assert output.has_batch(2) and len(output.folders("quarantine")) == 2
     assert_same(
         bag(set_aside.selectExpr("delivery_id", "line_no", "explode(rules)")),
         bag(select(awkward_dir, "SELECT * FROM check_rows")),
@@ -141,7 +163,7 @@ def test_batches_leave_no_scratch_and_few_parts(spark, make_tables, tmp_path):
     assert new_pseudonyms.assigned(output).count() == 19
 
 
-def test_ingest(spark, awkward_dir, with_restarts):
+def test_ingest(spark, awkward_dir, with_restarts, tmp_path):
     (final,) = with_restarts(
         lambda *folders: streams.ingest_stream(spark, *folders), "deliveries", n_parts=2
     )
@@ -166,3 +188,8 @@ def test_ingest(spark, awkward_dir, with_restarts):
         expected.append((row["delivery_id"], kind, status, step, row["path"], row["n_rows"]))
     assert {row[3] for row in expected} == {None, "decrypting", "validating", "pseudonymizing"}
     assert_same(bag(final), expected)
+
+    output, reports = Output(spark, tmp_path / "out"), "build_outcomes build_findings built_entries"
+    assert output.has_batch(1) and {len(output.folders(name)) for name in reports.split()} == {1}
+    built = [row[:1] for row in expected if row[2] == "built"]
+    assert_same(bag(read_entries(output), "delivery_id"), built)
