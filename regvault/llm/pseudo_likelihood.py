@@ -3,6 +3,9 @@
 The model is learned from the whole corpus: one pass counts every word, and in each further pass
 every task trains a copy of the network on its own texts, after which Spark averages the copies
 (McDonald, Hall and Mann, "Distributed training strategies for the structured perceptron", 2010).
+
+The network has a fixed size and predicts the commonest words itself. The counts of all the others
+form a table that grows with the corpus, and that scoring joins.
 """
 
 import copy
@@ -17,37 +20,47 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from regvault.llm.arrays import from_texts, slices, structs
+from regvault.llm.arrays import from_texts, lists, slices, structs
 from regvault.llm.window_network import N_TOKENS, WindowNetwork
-from regvault.llm.words import hashed_words
+from regvault.llm.words import Words, counted, hashed_words
 from regvault.runtime.frames import grouped
 from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import join_derived
 
 RARE = 0
 
+_SCORE = "struct<n_words long, log_likelihood double, rare array<struct<word long, uses long>>>"
 _SLICES_PER_COUNT = 64
 _TOKENS_PER_PREDICTION = 2048
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A network over word ids, which follow the order of `vocabulary` from 1.
-
-    All other words are the token `RARE`, whose probability is shared by `n_rare` words.
-    """
+class TokenModel:
+    """A network over word ids, which follow `vocabulary` from 1. All other words are `RARE`."""
 
     vocabulary: pa.Array
-    n_rare: int
     network: WindowNetwork
 
-    def examples(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every word of `texts`: the text that it is in, its context and its token."""
-        words = hashed_words(texts.to_pylist())
+    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every word: the text that it is in, its context and its token."""
         places = pc.index_in(words.hashes.view(np.int64), self.vocabulary)
         owner, tokens = words.owner(), places.fill_null(-1).to_numpy().astype(np.intp) + 1
         return owner, self.network.contexts(tokens, owner), tokens
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """A model of `tokens`, and how the probability of `RARE` is divided among its words.
+
+    Each gets `n` of `n_rare` parts: its count in `rare_words` (`word`, `n`), or one if the corpus
+    had it once or never.
+    """
+
+    tokens: TokenModel
+    rare_words: DataFrame
+    n_rare: int
+
+
 def train_masked_model(
     documents: DataFrame,
     radius: int = 2,
@@ -55,23 +68,24 @@ def train_masked_model(
     n_inputs: int = 4096,
     passes: int = 1,
     batch_tokens: int = 8192,
+    n_outputs: int = N_TOKENS,
 ) -> MaskedModel:
     """Learn from every word of every text, in `passes` passes.
 
     The network sees `radius` words to each side, tells the `n_inputs` commonest apart there, and
-    has `width` hidden units. It predicts up to 65,535 words that occur at least twice. Repeated
-    rows count each time; a corpus without words gives a model to which all words are alike. The
-    weights, but not the vocabulary, vary slightly with how the corpus is partitioned.
+    has `width` hidden units. It predicts up to `n_outputs` tokens, 65,536 at most. Repeated rows
+    count each time; a corpus without words gives a model to which all words are alike. The weights,
+    but not the counts, vary slightly with how the corpus is partitioned.
     """
     texts = documents.select("text")
-    vocabulary, counts, n_rare = _vocabulary(texts)
-    model = MaskedModel(vocabulary, n_rare, WindowNetwork(counts, radius, width, n_inputs))
+    vocabulary, counts, rare_words = _vocabulary(texts, min(n_outputs, N_TOKENS))
+    model = TokenModel(vocabulary, WindowNetwork(counts, radius, width, n_inputs))
     for _ in range(passes):
         changes = texts.mapInArrow(partial(_train, model, batch_tokens), "place int, change float")
         total = grouped(changes, ["place"], "sum(change) AS change").toArrow()
         mean = total["change"].to_numpy() / counts.sum()
         model.network.parameters.reshape(-1)[total["place"].to_numpy()] += mean
-    return model
+    return MaskedModel(model, rare_words, int(counts[RARE]))
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -82,28 +96,40 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     are scored whole. Every row gives one row, repeats and null ids included; other columns are
     ignored.
     """
-
-    def score(texts: pa.Array) -> pa.Array:
-        owner, contexts, tokens = model.examples(texts)
-        scores = np.where(tokens == RARE, -math.log(model.n_rare), 0.0)
-        for first in range(0, len(tokens), _TOKENS_PER_PREDICTION):
-            some = slice(first, first + _TOKENS_PER_PREDICTION)
-            scores[some] += model.network.log_probabilities(contexts[:, some], tokens[some])
-        return structs(
-            n_words=np.bincount(owner, minlength=len(texts)),
-            log_likelihood=np.bincount(owner, scores, len(texts)).astype(np.float64),
+    scores = from_texts(partial(_score, model.tokens, model.n_rare), _SCORE)
+    # Row numbers mean nothing, and are fixed by being written before they are used.
+    scored = materialize(
+        documents.select("doc_id", scores.alias("score")).selectExpr(
+            "doc_id", "score.*", "monotonically_increasing_id() AS row"
         )
-
-    scores = from_texts(score, "struct<n_words long, log_likelihood double>")
-    return documents.select("doc_id", scores.alias("score")).selectExpr(
-        "doc_id",
-        "score.*",
-        "exp(-try_divide(score.log_likelihood, score.n_words)) AS pseudo_perplexity",
+    )
+    rare = join_derived(scored.selectExpr("row", "inline(rare)"), model.rare_words, ["word"])
+    gains = grouped(rare, ["row"], "sum(uses * ln(n)) AS gain")
+    totals = scored.join(gains, "row", "left").selectExpr(
+        "doc_id", "n_words", "log_likelihood + coalesce(gain, 0) AS log_likelihood"
+    )
+    return totals.selectExpr("*", "exp(-try_divide(log_likelihood, n_words)) AS pseudo_perplexity")
+
+
+def _score(model: TokenModel, n_rare: int, texts: pa.Array) -> pa.Array:
+    """Each text's rare words, and its likelihood if each of them had one of `n_rare` parts."""
+    words = hashed_words(texts.to_pylist())
+    owner, contexts, tokens = model.examples(words)
+    is_rare = tokens == RARE
+    scores = np.where(is_rare, -math.log(n_rare), 0.0)
+    for first in range(0, len(tokens), _TOKENS_PER_PREDICTION):
+        some = slice(first, first + _TOKENS_PER_PREDICTION)
+        scores[some] += model.network.log_probabilities(contexts[:, some], tokens[some])
+    rare = counted(owner[is_rare], words.hashes[is_rare].view(np.int64))
+    return structs(
+        n_words=np.bincount(owner, minlength=len(texts)),
+        log_likelihood=np.bincount(owner, scores, len(texts)).astype(np.float64),
+        rare=lists(rare.owner, structs(word=rare.elements, uses=rare.weights), len(texts)),
     )
 
 
-def _vocabulary(texts: DataFrame) -> tuple[pa.Array, np.ndarray, int]:
-    """The commonest words, each token's count, and the number of other words, plus one unseen."""
+def _vocabulary(texts: DataFrame, n_tokens: int) -> tuple[pa.Array, np.ndarray, DataFrame]:
+    """The commonest words, each token's count, and the other words that occur more than once."""
     partial_counts = texts.mapInArrow(_count_words, "word long, n long")
     counts = materialize(grouped(partial_counts, ["word"], "sum(n) AS n"))
     # A histogram of at most 1,024 bands tells where to cut, so the words need not be sorted.
@@ -112,14 +138,14 @@ def _vocabulary(texts: DataFrame) -> tuple[pa.Array, np.ndarray, int]:
     n_words, left_out = 0, []
     for band in sorted(bands, reverse=True):
         n_words += band.n_words
-        if n_words >= N_TOKENS or band.band == 0:
+        if n_words >= n_tokens or band.band == 0:
             left_out.append(band)
-    kept = banded.where(f"band > {left_out[0].band if left_out else 0}").toArrow()
-    kept = kept.sort_by([("n", "descending"), ("word", "ascending")])
+    is_common = f"band > {left_out[0].band if left_out else 0}"
+    kept = banded.where(is_common).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     return (
         kept["word"].combine_chunks(),
         np.array([1 + sum(band.n for band in left_out), *kept["n"].to_pylist()]),
-        1 + sum(band.n_words for band in left_out),
+        banded.where(f"n > 1 AND NOT {is_common}").drop("band"),
     )
 
 
@@ -131,13 +157,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(
-    model: MaskedModel, batch_tokens: int, batches: Iterator[pa.RecordBatch]
+    model: TokenModel, batch_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """How training on one partition changes the parameters, times its number of tokens."""
     network, n_tokens = copy.deepcopy(model.network), 0
     squares = np.zeros(len(network.parameters), np.float32)
     for texts in slices(batch["text"] for batch in batches):
-        _, contexts, tokens = model.examples(texts)
+        _, contexts, tokens = model.examples(hashed_words(texts.to_pylist()))
         n_steps, n_tokens = math.ceil(len(tokens) / batch_tokens), n_tokens + len(tokens)
         # Striding gives every step its share of each text.
         for step in range(n_steps):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from regvault.llm.pseudo_likelihood import score_documents, train_masked_model
-from regvault.llm.window_network import WindowNetwork
+from regvault.llm.window_network import N_TOKENS, WindowNetwork
 from tests.llm.support import ODD_ROWS, by_id, documents, ids_of, odd_documents, text_of, words_of
 
 
@@ -46,11 +46,14 @@ def test_the_gradient_equals_finite_differences(network):
         assert (losses[0] - losses[1]) / 0.02 == pytest.approx(gradient[place], abs=0.005)
 
 
-def test_before_training_the_scores_are_those_of_the_corpus_counts(spark):
+@pytest.mark.parametrize("n_outputs", [N_TOKENS, 30, 1])
+def test_before_training_the_scores_are_those_of_the_corpus_counts(spark, n_outputs):
     texts = {i: text_of(i, 60) for i in range(40)}
     corpus = documents(spark, texts).repartition(3)
     counts = Counter(word for text in texts.values() for word in words_of(text))
-    scores = by_id(score_documents(corpus, train_masked_model(corpus, passes=0)))
+    model = train_masked_model(corpus, passes=0, n_outputs=n_outputs)
+    scores = by_id(score_documents(corpus, model))
+    assert len(model.tokens.vocabulary) < n_outputs
     for i, text in texts.items():
         expected = sum(math.log(counts[word] / (counts.total() + 1)) for word in words_of(text))
         assert scores[i].log_likelihood == pytest.approx(expected, rel=1e-5)
@@ -71,9 +74,13 @@ def test_held_out_texts_in_the_learned_order_score_far_better_than_shuffled_ones
     assert min(scores[i].pseudo_perplexity for i in range(1, 20, 2)) > 40
 
 
-@pytest.mark.parametrize("training_rows", [ODD_ROWS, []], ids=["odd corpus", "empty corpus"])
-def test_odd_rows(spark, training_rows):
-    model = train_masked_model(documents(spark, training_rows))
+@pytest.mark.parametrize(
+    ("training_rows", "n_outputs"),
+    [(ODD_ROWS, N_TOKENS), (ODD_ROWS, 30), ([], N_TOKENS)],
+    ids=["odd corpus", "mostly rare words", "empty corpus"],
+)
+def test_odd_rows(spark, training_rows, n_outputs):
+    model = train_masked_model(documents(spark, training_rows), n_outputs=n_outputs)
     scored = score_documents(odd_documents(spark), model)
     assert ids_of(scored) == ids_of(ODD_ROWS)
     scores = by_id(scored)
