@@ -1,6 +1,7 @@
 """Judging pages by their URLs alone, before any of their content is fetched or parsed."""
 
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -9,7 +10,6 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from regvault.functions.sql import literal, record
 from regvault.llm.arrays import from_texts
 from regvault.runtime.rows import arrow_schema
 
@@ -42,6 +42,9 @@ VOCABULARY = (
     *(Term(text, 0.5) for text in "click track tracker promo popup farm".split()),
 )
 
+MAX_RULES = 500_000
+
+_RULE = "rule string, verdict string"
 _HITS = "n_strict int, n_soft int, soft_weight double, terms array<string>"
 _PARTS = r"://([^/?#]*)([^?#]*)"
 
@@ -55,7 +58,8 @@ def judge_urls(
 ) -> DataFrame:
     """A `verdict`, 'allow' or 'block', for each row of `pages` (`page_id`, `url`).
 
-    The longest rule that fits decides, and of equally long ones the first. Without one, an
+    The longest rule that fits decides, and of equally long ones the first. Every task holds all
+    rules, so more than `MAX_RULES` are an error. Where none fits, the words in the URL decide: an
     Aho-Corasick automaton finds the vocabulary in the whole URL, percent-decoded and in lower case.
     One strict term blocks; so do `min_soft_terms` distinct soft terms of `min_soft_weight` in all.
     Also returned are the URL's `host` and `path`, the `rule`, and the distinct `terms` found.
@@ -63,6 +67,8 @@ def judge_urls(
     A null URL, or one without '://', has an empty host and path. URLs of any length are searched
     whole. Every row gives one row, repeats and null ids included; other columns are ignored.
     """
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"there may be at most {MAX_RULES} rules")
     upper, lower = string.ascii_uppercase, string.ascii_lowercase
     parts = pages.selectExpr(
         "page_id",
@@ -70,10 +76,9 @@ def judge_urls(
         f"""translate(regexp_extract(coalesce(url, ''), '{_PARTS}', 1), '{upper}', '{lower}')
             AS host""",
         f"regexp_extract(coalesce(url, ''), '{_PARTS}', 2) AS path",
-    )
-    judged = parts.withColumn("hits", _term_hits(vocabulary)).selectExpr(
-        "page_id", "host", "path", f"{_longest_rule(rules)} AS fitting", "hits.*"
-    )
+    ).selectExpr("*", "host || path AS address")
+    found = parts.withColumns({"fitting": _longest_rule(rules), "hits": _term_hits(vocabulary)})
+    judged = found.select("page_id", "host", "path", "fitting", "hits.*")
     suspect = f"n_strict > 0 OR n_soft >= {min_soft_terms} AND soft_weight >= {min_soft_weight}"
     return judged.selectExpr(
         "page_id",
@@ -85,15 +90,28 @@ def judge_urls(
     )
 
 
-def _longest_rule(rules: Sequence[Rule]) -> str:
-    choices = [
-        f"""IF(endswith('.' || host, {literal("." + rule.host.lower())})
-                AND startswith(path, {literal(rule.path)}),
-            {record(rule=literal(rule.host + rule.path), verdict=literal(rule.verdict))}, NULL)"""
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
-    no_rule = "CAST(NULL AS struct<rule string, verdict string>)"
-    return f"coalesce({', '.join([*choices, no_rule])})"
+def _longest_rule(rules: Sequence[Rule]) -> Column:
+    """The rule for `address`, a host and its path. Only those of the host's domains are tried."""
+    rule_type, by_domain = pa.struct(arrow_schema(_RULE)), defaultdict(list)
+    for rank, rule in enumerate(sorted(rules, key=lambda rule: -len(rule.host + rule.path))):
+        by_domain[rule.host.lower()].append((rank, rule.path, rule.host + rule.path, rule.verdict))
+    depth = max((domain.count(".") + 1 for domain in by_domain), default=0)
+
+    def rule_for(address: str) -> tuple | None:
+        host = address.partition("/")[0]
+        labels = host.rsplit(".", depth)
+        fitting = [
+            (rank, name, verdict)
+            for first in range(len(labels))
+            for rank, path, name, verdict in by_domain.get(".".join(labels[first:]), ())
+            if address.startswith(path, len(host))
+        ]
+        return min(fitting)[1:] if fitting else None
+
+    def look_up(addresses: pa.Array) -> pa.Array:
+        return pa.array(list(map(rule_for, addresses.to_pylist())), rule_type)
+
+    return from_texts(look_up, f"struct<{_RULE}>", "address")
 
 
 def _term_hits(vocabulary: Sequence[Term]) -> Column:

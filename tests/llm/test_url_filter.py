@@ -6,7 +6,7 @@ from urllib.parse import unquote
 import pytest
 
 from regvault.llm import queries
-from regvault.llm.url_filter import VOCABULARY, Rule, Term, judge_urls
+from regvault.llm.url_filter import MAX_RULES, VOCABULARY, Rule, Term, judge_urls
 from tests.llm.support import by_id, with_clashes
 from tests.support.tables import assert_same, bag, frame, read_table
 
@@ -75,5 +75,21 @@ def test_a_rule_overrides_the_vocabulary_and_the_first_wins_a_tie(spark, vocabul
     assert (judged.rule, judged.verdict, judged.n_strict) == ("a.test/", "allow", len(vocabulary))
 
 
+def test_a_long_list_of_rules(spark):
+    rules = [Rule("block", f"site{n}.test", "/") for n in range(100_000)]
+    rules.append(Rule("allow", "a.site7.test", ""))
+    fitting = {
+        "x://www.site99999.test/a": "site99999.test/",
+        "x://b.a.site7.test/a": "a.site7.test",
+        "x://" + "a." * 100_000 + "site8.test/": "site8.test/",
+        "x://mysite7.test/": None,
+        "x://site7.test": None,
+    }
+    pages = frame(spark, PAGES, list(enumerate(fitting)))
+    assert_same(bag(judge_urls(pages, rules), "page_id", "rule"), list(enumerate(fitting.values())))
+    with pytest.raises(ValueError, match="at most"):
+        judge_urls(pages, rules[:1] * (MAX_RULES + 1))
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert judge_urls(frame(spark, PAGES, [])).collect() == []
