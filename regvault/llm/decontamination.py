@@ -1,46 +1,43 @@
 """Finding the documents that quote benchmark items, so that tests do not leak into training.
 
-Every window of a document that is as long as an item is fingerprinted by SimHash and looked up
-among the items' fingerprints. A window within the Hamming radius is then compared with the item
-exactly. Documents stay where they are read; the items travel, in blocks of a measured size.
+Every shingle of a document is looked up among the items' shingles. Where enough of an item turns
+up, it is compared exactly with every window that is as long as it and shares a shingle with it, so
+no window that is similar enough is missed. Documents stay where they are read; the items travel, in
+blocks of a measured size.
 
-To keep the window sizes few, an item's length is rounded down by at most a fifth, and the item is
-listed under its first, middle and last window of that size.
+The SimHash distance of a match is reported but decides nothing: a few edits can move a fingerprint
+as far as that of an unrelated text.
 """
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regvault.llm.arrays import from_texts
-from regvault.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
-from regvault.llm.words import Words, hashed_words
+from regvault.llm.arrays import bounds_of, from_texts, unrolled
+from regvault.llm.simhash import MAX_WEIGHT, window_fingerprints
+from regvault.llm.words import Words, hashed_words, span_hashes
 from regvault.runtime.frames import stacked, total_of
 from regvault.runtime.rows import arrow_schema
 from regvault.runtime.scratch import materialize
 
 _MATCH = "item_id long, first_word long, n_words long, distance int, similarity double"
-_WINDOWS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
 class MatchSettings:
     """What counts as quoting an item.
 
-    A window must be within `radius` of 64 bits, and reach `min_similarity`: the Jaccard similarity
-    of its and the item's shingles of `shingle_words` words, each weighted by its letters. Items of
-    fewer than `min_words` words prove no copying and are not looked for. One pass over the corpus
-    looks for about `block_bytes` of items.
+    A window is as long as the item, less what would lie beyond either end of the text. It must
+    reach `min_similarity`: the Jaccard similarity of its and the item's shingles of `shingle_words`
+    words, each weighted by its letters. Items of fewer than `min_words` words prove no copying and
+    are not looked for. One pass over the corpus looks for about `block_bytes` of items.
     """
 
-    radius: int = 7
     min_similarity: float = 0.6
     shingle_words: int = 3
     min_words: int = 5
@@ -54,7 +51,7 @@ def find_contamination(
 
     The row describes the most similar window, and of equals the first: its `first_word` from 0,
     `n_words`, Hamming `distance` and `similarity`. Case, punctuation and spacing do not count, and
-    a word-for-word quotation is always found, wherever it lies in a text of any length.
+    a quotation that is similar enough is always found, wherever it lies in a text of any length.
 
     Null and empty texts match nothing, and either table may be empty. Null ids are reported as
     they are. A repeated document gives its rows again, while a repeated item counts once. Other
@@ -85,74 +82,118 @@ def _matches(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Column]:
         yield from_texts(_ItemBlock(own.toArrow(), settings).matches, f"array<struct<{_MATCH}>>")
 
 
+class _Shingles:
+    """Every run of `size` words within a text: its `owner`, hash and weight."""
+
+    def __init__(self, words: Words, size: int):
+        counts = np.maximum(np.diff(words.bounds) - size + 1, 0)
+        self.bounds = bounds_of(counts)
+        self.owner, first = unrolled(counts)
+        starts, letters = words.bounds[self.owner] + first, bounds_of(words.lengths)
+        self.hashes = span_hashes(words.hashes, starts, starts + size)
+        self.weights = letters[starts + size] - letters[starts]
+        self.weight_before = bounds_of(self.weights)
+
+
+class _ShingleIndex:
+    """The shingles of the chosen items, both by item and in order of their hashes."""
+
+    def __init__(self, items: _Shingles, is_chosen: np.ndarray, min_similarity: float):
+        self.min_similarity, self.hashes, self.bounds = min_similarity, items.hashes, items.bounds
+        self.totals = np.diff(items.weight_before[items.bounds])
+        chosen = np.flatnonzero(is_chosen[items.owner])
+        order = chosen[np.argsort(items.hashes[chosen])]
+        self.keys, self.owner = items.hashes[order], items.owner[order]
+        self.weights = items.weights[order]
+
+    def search(self, texts: _Shingles) -> Iterator[tuple[int, int, int, float]]:
+        """Each item and text that quotes it, with the start and similarity of the best window."""
+        entries = np.searchsorted(self.keys, texts.hashes)
+        hits = np.flatnonzero(self.keys.take(entries, mode="clip") == texts.hashes)
+        hashes = texts.hashes[hits]
+        for item in self._candidates(np.unique(entries[hits])).tolist():
+            wanted = np.sort(self.hashes[self.bounds[item] : self.bounds[item + 1]])
+            own = hits[wanted.take(np.searchsorted(wanted, hashes), mode="clip") == hashes]
+            shares = np.bincount(texts.owner[own], texts.weights[own]) / self.totals[item]
+            own = own[shares[texts.owner[own]] >= self.min_similarity]
+            quoting, firsts = np.unique(texts.owner[own], return_index=True)
+            for text, shared in zip(quoting.tolist(), np.split(own, firsts[1:])):
+                start, similarity = _best_window(texts, shared, wanted, self.totals[item])
+                if similarity >= self.min_similarity:
+                    yield item, text, start, similarity
+
+    def _candidates(self, firsts: np.ndarray) -> np.ndarray:
+        """The items that may be quoted, given the first entry of each shingle that turned up.
+
+        No window is more similar to an item than the share of the item that turned up at all.
+        """
+        key, step = unrolled(np.searchsorted(self.keys, self.keys[firsts], "right") - firsts)
+        entries = firsts[key] + step
+        seen = np.bincount(self.owner[entries], self.weights[entries])
+        items = np.flatnonzero(seen)
+        return items[seen[items] / self.totals[items] >= self.min_similarity]
+
+
 class _ItemBlock:
-    """Some items, with one Hamming index for each size of window."""
+    """Some items, with an index for each size of shingle. An item shorter than a shingle is one."""
 
     def __init__(self, items: pa.Table, settings: MatchSettings):
-        self.settings = settings
         self.result_type = pa.list_(pa.struct(arrow_schema(_MATCH)))
         self.item_ids = items["item_id"].to_pylist()
         self.words = hashed_words(items["text"].to_pylist())
-        fingerprints, self.places = defaultdict(list), defaultdict(list)
-        for item, (first, end) in enumerate(pairwise(self.words.bounds.tolist())):
-            if end - first >= max(settings.min_words, 1):
-                size = _window_size(end - first)
-                (windows,) = _fingerprints(self.words, first, end, [size])
-                for offset in {0, len(windows) // 2, len(windows) - 1}:
-                    fingerprints[size].append(windows[offset])
-                    self.places[size].append((item, offset))
+        n_words = np.diff(self.words.bounds)
+        sizes = np.minimum(n_words, settings.shingle_words) * (n_words >= settings.min_words)
         self.indexes = {
-            size: HammingIndex(np.array(listed), settings.radius)
-            for size, listed in fingerprints.items()
+            size: _ShingleIndex(_Shingles(self.words, size), sizes == size, settings.min_similarity)
+            for size in np.unique(sizes[sizes > 0]).tolist()
         }
 
     def matches(self, texts: pa.Array) -> pa.Array:
         words = hashed_words(texts.to_pylist())
-        best = [{} for _ in range(len(texts))]
-        for text, item, start, distance in sorted(set(self._candidates(words))):
-            so_far = best[text][item][-1] if item in best[text] else 0.0
-            if so_far == 1:
-                continue
-            item_first, item_end = self.words.bounds[item : item + 2].tolist()
-            text_first, text_end = words.bounds[text : text + 2].tolist()
-            first, end = max(start, text_first), min(start + item_end - item_first, text_end)
-            window = self._shingles(words, first, end)
-            wanted = self._shingles(self.words, item_first, item_end)
-            similarity = (window & wanted).total() / (window | wanted).total()
-            if similarity >= self.settings.min_similarity and similarity > so_far:
+        found = [[] for _ in range(len(texts))]
+        for size, index in self.indexes.items():
+            for item, text, start, similarity in index.search(_Shingles(words, size)):
+                item_first, item_end = self.words.bounds[item : item + 2].tolist()
+                text_first, text_end = words.bounds[text : text + 2].tolist()
+                first = text_first + max(start, 0)
+                end = min(text_first + start + item_end - item_first, text_end)
+                wanted = _fingerprint(self.words, item_first, item_end)
+                distance = (_fingerprint(words, first, end) ^ wanted).bit_count()
                 place = first - text_first, end - first
-                best[text][item] = (self.item_ids[item], *place, distance, similarity)
-        return pa.array([list(found.values()) for found in best], self.result_type)
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """For each near window: its text, the item, where that would start, and the distance."""
-        sizes = list(self.indexes)
-        for first in range(0, len(words.hashes) if sizes else 0, _WINDOWS_AT_ONCE):
-            end = first + _WINDOWS_AT_ONCE + max(sizes)
-            for size, windows in zip(sizes, _fingerprints(words, first, end, sizes)):
-                near = self.indexes[size].search(windows[:_WINDOWS_AT_ONCE])
-                for window, entry, distance in zip(*(column.tolist() for column in near)):
-                    text = int(words.bounds.searchsorted(first + window, "right")) - 1
-                    if first + window + size <= words.bounds[text + 1]:
-                        item, offset = self.places[size][entry]
-                        yield text, item, first + window - offset, distance
-
-    def _shingles(self, words: Words, first: int, end: int) -> Counter:
-        hashes, lengths = words.hashes[first:end].tolist(), words.lengths[first:end].tolist()
-        size, weights = self.settings.shingle_words, Counter()
-        for i in range(max(len(hashes) - size, 0) + 1):
-            weights[tuple(hashes[i : i + size])] += sum(lengths[i : i + size])
-        return weights
-
-
-def _fingerprints(words: Words, first: int, end: int, sizes: list[int]) -> Iterator[np.ndarray]:
-    # In every language the common words are the short ones, so they get less of a vote.
-    weights = np.clip(words.lengths[first:end] - 1, 1, MAX_WEIGHT)
-    return window_fingerprints(words.hashes[first:end], weights, sizes)
+                found[text].append((self.item_ids[item], *place, distance, similarity))
+        return pa.array(found, self.result_type)
 
 
-def _window_size(n_words: int) -> int:
-    size = 1
-    while (larger := max(size + 1, size * 5 // 4)) <= n_words:
-        size = larger
-    return size
+def _best_window(
+    texts: _Shingles, shared: np.ndarray, wanted: np.ndarray, total: int
+) -> tuple[int, float]:
+    """The start and similarity of a text's first best window, which may start before the text.
+
+    `wanted` are the item's sorted shingles, of weight `total`, and `shared` says which of one
+    text's shingles are among them. Each counts for the windows that hold it, except for those that
+    already hold it as often as the item does.
+    """
+    text_first, text_end = texts.bounds[texts.owner[shared[0]] :][:2]
+    shared = shared[np.argsort(texts.hashes[shared], kind="stable")]
+    hashes, weights = texts.hashes[shared], texts.weights[shared]
+    allowed = np.searchsorted(wanted, hashes, "right") - np.searchsorted(wanted, hashes)
+    earlier = np.arange(len(shared)) - allowed
+    is_surplus = earlier >= np.searchsorted(hashes, hashes)
+    since = shared - len(wanted) + 1
+    since[is_surplus] = np.maximum(since[is_surplus], shared[earlier[is_surplus]] + 1)
+
+    starts = np.arange(since.min(), shared.max() + 1)
+    gained = np.bincount(since - starts[0], weights, len(starts) + 1)
+    common = np.cumsum(gained - np.bincount(shared + 1 - starts[0], weights))[:-1]
+    edges = np.clip([starts, starts + len(wanted)], text_first, text_end)
+    before, after = texts.weight_before[edges]
+    similarities = common / (after - before + total - common)
+    best = similarities.argmax()
+    return int(starts[best] - text_first), float(similarities[best])
+
+
+def _fingerprint(words: Words, first: int, end: int) -> int:
+    # In every language the common words are the short ones, so they get less of a vote.
+    weights = np.clip(words.lengths[first:end] - 1, 1, MAX_WEIGHT)
+    (windows,) = window_fingerprints(words.hashes[first:end], weights, [end - first])
+    return int(windows[0])

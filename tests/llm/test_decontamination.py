@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -9,6 +12,7 @@ from tests.llm.support import (
     documents,
     edited,
     ids_of,
+    jaccard,
     odd_documents,
     prose,
     text_of,
@@ -77,6 +81,56 @@ def test_lightly_edited_quotations_are_found_but_reordered_and_split_ones_are_no
     assert len(found) >= 48
 
 
+def scanned(texts: dict, items: dict, settings: MatchSettings) -> list[tuple]:
+    """The first best window of each text for each item, from a comparison of all windows."""
+
+    def shingles(words: list[str]) -> Counter:
+        weights, size = Counter(), settings.shingle_words
+        for i in range(max(len(words) - size, 0) + 1):
+            weights[tuple(words[i : i + size])] += sum(map(len, words[i : i + size]))
+        return weights
+
+    rows = []
+    for item_id, item in items.items():
+        wanted = shingles(item)
+        for doc_id, words in texts.items():
+            scores = []
+            for start in range(1 - len(item), len(words)):
+                window = words[max(start, 0) : start + len(item)]
+                scores.append((max(start, 0), len(window), jaccard(shingles(window), wanted)))
+            rows.append((doc_id, item_id, *max(scores, key=lambda score: score[-1])))
+    return [row for row in rows if row[-1] >= settings.min_similarity]
+
+
+def assert_equal_to_a_scan(spark, texts: dict, items: dict, settings: MatchSettings) -> None:
+    corpus = documents(spark, {i: " ".join(words) for i, words in texts.items()})
+    benchmark = frame(spark, BENCHMARK, [(i, " ".join(item)) for i, item in items.items()])
+    found = find_contamination(corpus, benchmark, settings).drop("distance").collect()
+    expected = scanned(texts, items, settings)
+    assert sorted(map(tuple, found)) == sorted(expected) and len(expected) > 30
+
+
+def test_every_edited_or_partial_quotation_that_is_similar_enough_is_found(spark):
+    items, texts = {i: prose(i, 20 + 6 * i) for i in range(6)}, []
+    for i, item in items.items():
+        # Damaged quotations, made up for the test.
+        part = len(item) * 4 // 5
+        quotes = [edited(item, n_edits, i) for n_edits in range(1, 5)]
+        quotes += [item[:part], item[-part:], item[:9] + item[11:], [*item[:9], "so", *item[9:]]]
+        texts += [prose(100 + i, 12) + quote + prose(200 + i, 12) for quote in quotes]
+        texts += [item[:part], item[-part:], item[3:-3]]
+    assert_equal_to_a_scan(spark, dict(enumerate(texts)), items, MatchSettings())
+
+
+@pytest.mark.parametrize("similarity, size", [(0.6, 3), (0.2, 4), (0.9, 1)])
+def test_repetitive_and_short_texts_match_as_in_a_scan(spark, similarity, size):
+    draw, words = random.Random(1), ["a", "a", "bb", "cccc"]
+    items = {n: draw.choices(words, k=n) for n in range(1, 14)}
+    texts = {n: draw.choices(words, k=n) for n in range(1, 40)}
+    settings = MatchSettings(min_similarity=similarity, shingle_words=size, min_words=1)
+    assert_equal_to_a_scan(spark, texts, items, settings)
+
+
 def test_odd_rows(spark):
     ending = " ".join(LONG_TEXT.split()[-30:])
     items = [(1, None), (2, ""), (3, "one"), (4, ending), (4, ending), (5, ending)]
