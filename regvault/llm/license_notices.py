@@ -41,6 +41,9 @@ _PHRASES = [
     "Distributed under the terms of the {}.",
 ]
 
+# Formulas that also head open licences, and so give way to any licence stated with them.
+RESERVATIONS = ["All rights reserved.", "Copyright 2020. All rights reserved."]
+
 # Passages of the licences themselves, and notices with a wording of their own.
 _PASSAGES = {
     "apache": [
@@ -75,8 +78,7 @@ _PASSAGES = {
         "This work has been dedicated to the public domain.",
     ],
     "proprietary": [
-        "All rights reserved.",
-        "Copyright 2020. All rights reserved.",
+        *RESERVATIONS,
         "Proprietary and confidential. Unauthorized copying of this file is strictly prohibited.",
         "No part of this publication may be reproduced without prior written permission.",
     ],

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from regvault.functions.sql import let, literal, record
 from regvault.llm.frames import numbers, strings, unit_hash
-from regvault.llm.license_notices import UNKNOWN, standard_notices
+from regvault.llm.license_notices import RESERVATIONS, UNKNOWN, standard_notices
 from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import materialize
 
@@ -106,25 +106,32 @@ def classify_paragraphs(
     greatest share of n-grams, its `coverage`. It `is_confirmed` if both reach their minimum. Ties
     go to the first family, and to the longest template.
 
+    A text is cut into lines at `separator`, and each is judged. As they may be hard-wrapped, they
+    are also judged joined: from one blank line to the next, and within that up to each line that
+    ends a sentence. A line without letters counts as blank. Such a paragraph has the number of the
+    first of its `n_lines`. It covers a template's words only where it has them in the template's
+    pairs, so that words strewn over unrelated lines confirm nothing.
+
     Null and empty texts give no rows, and all paragraphs of a long one are read. A row that is
     repeated counts once, null ids are reported as they are, and other columns are ignored.
     """
-    paragraphs = documents.selectExpr(
-        "doc_id", f"posexplode(split(text, {literal(separator)})) AS (paragraph, content)"
-    )
-    # A paragraph without any word of the model has no features, and so is unknown.
-    known = ", ".join(map(literal, model.words))
-    relevant = f"filter(array({_words('content')}), own -> exists(own, word -> word IN ({known})))"
-    featured = paragraphs.selectExpr("*", f"explode({relevant}) AS words").selectExpr(
-        "doc_id", "paragraph", "xxhash64(content) AS hash", f"{_grams(_telling('words'))} AS grams"
-    )
+    texts = documents.select("doc_id", "text")
+    paragraphs = texts.selectExpr("doc_id", f"inline({_paragraphs(separator, model.words)})")
+    featured = paragraphs.selectExpr("* EXCEPT (words)", f"{_grams('words')} AS grams")
     predicted = _logits(featured, model).selectExpr(
         "*",
         "int(array_position(logits, array_max(logits))) - 1 AS label",
         f"array_max({_softmax('logits', str(model.temperature))}) AS probability",
     )
+    in_pairs = let(
+        "array_union(pairs, flatten(transform(pairs, pair -> split(pair, ' '))))",
+        pairs="filter(held, gram -> contains(gram, ' '))",
+    )
     fit = record(
-        coverage="size(array_intersect(template.grams, grams)) / size(template.grams)",
+        coverage=let(
+            f"size(IF(n_lines = 1, held, {in_pairs})) / size(template.grams)",
+            held="array_intersect(template.grams, grams)",
+        ),
         n_grams="size(template.grams)",
         template="template.text",
     )
@@ -134,6 +141,7 @@ def classify_paragraphs(
     return compared.selectExpr(
         "doc_id",
         "paragraph",
+        "n_lines",
         f"{strings(model.families)}[label] AS family",
         "probability",
         "best.template",
@@ -146,12 +154,22 @@ def document_licenses(documents: DataFrame, model: LicenseModel, **options) -> D
     """For each `doc_id`, the `families` confirmed by `classify_paragraphs`, given `options`.
 
     `family`, `probability`, `paragraph` and `coverage` are those of the surest paragraph, and of
-    equals the first. Without any, the family is 'unknown' and the rest null. Rows that share an id,
-    null included, are reported together.
+    equals the first. Joined lines speak for a family only if they cover more than its surest line.
+    A mere 'All rights reserved' comes last. Without any paragraph, the family is 'unknown' and the
+    rest null. Rows that share an id, null included, are reported together.
     """
     confirmed = classify_paragraphs(documents, model, **options).where("is_confirmed")
-    findings = confirmed.selectExpr(
-        "doc_id", "struct(-probability AS doubt, paragraph, family, coverage) AS finding"
+    gives_way = f"array_contains({strings(RESERVATIONS)}, template) AS gives_way"
+    finding = f"struct({gives_way}, -probability AS doubt, paragraph, family, coverage)"
+    ranked = f"struct(-coverage AS lack, n_lines, {finding} AS finding)"
+    findings = grouped(
+        confirmed,
+        ["doc_id", "family"],
+        f"min({finding}) FILTER (WHERE n_lines = 1) AS line",
+        f"min({ranked}) FILTER (WHERE n_lines > 1) AS joined",
+    ).selectExpr(
+        "doc_id",
+        "IF(joined.finding.coverage > nvl(line.coverage, -1), joined.finding, line) AS finding",
     )
     return grouped(
         stacked(findings, documents.select("doc_id")),
@@ -174,6 +192,52 @@ def _table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     )
 
 
+def _paragraphs(separator: str, known: list[str]) -> str:
+    """The lines of `text`, single and joined, with their telling `words`.
+
+    A paragraph without any `known` word has no features, so it is unknown and left out. Such a line
+    shrinks to one empty word, which keeps the words around it from forming a pair.
+    """
+    line_words = let(
+        f"""CASE WHEN exists(own, word -> word IN ({", ".join(map(literal, known))}))
+            THEN {_telling("own")}
+            WHEN forall(own, word -> array_contains({strings(_STOP_WORDS)}, word)) THEN array()
+            ELSE array('') END""",
+        own=_words("line"),
+    )
+    runs_on = r"""get(breaks, i) IN ('\n', '\r\n')
+        AND lines[i] RLIKE r'\p{L}' AND get(lines, i + 1) RLIKE r'\p{L}'"""
+    ends_sentence = r"right(btrim(lines[i], ' \t\r'), 1) IN ('.', '!', '?')"
+
+    def spans(is_last: str) -> str:
+        span = record(head="coalesce(get(ends, k - 1) + 1, 0)", tail="tail")
+        ends = f"filter(sequence(0, size(lines) - 1), i -> {is_last})"
+        return let(f"transform(ends, (tail, k) -> {span})", ends=ends)
+
+    def within(values: str) -> str:
+        return f"slice({values}, span.head + 1, span.tail - span.head + 1)"
+
+    joined = f"{spans('NOT runs_on[i]')} || {spans(f'NOT runs_on[i] OR {ends_sentence}')}"
+    every = f"{spans('true')} || filter({joined}, span -> span.tail > span.head)"
+    # Sorting brings repeats together; `array_distinct` would compare all pairs of structs.
+    distinct = let(
+        "filter(every, (span, k) -> k = 0 OR span != every[k - 1])", every=f"sort_array({every})"
+    )
+    paragraph = record(
+        paragraph="span.head",
+        n_lines="span.tail - span.head + 1",
+        hash=f"xxhash64({within('lines')})",
+        words=f"flatten({within('line_words')})",
+    )
+    return let(
+        f"filter(transform({distinct}, span -> {paragraph}), p -> exists(p.words, w -> w != ''))",
+        lines=f"split(coalesce(text, ''), {literal(separator)})",
+        breaks=f"regexp_extract_all(text, {literal(separator)}, 0)",
+        runs_on=f"transform(lines, (line, i) -> coalesce({runs_on}, false))",
+        line_words=f"transform(lines, line -> {line_words})",
+    )
+
+
 def _words(text: str) -> str:
     spelled = f"replace(lower({text}), 'licenc', 'licens')"
     return rf"regexp_extract_all({spelled}, r'\p{{L}}+\d*', 0)"

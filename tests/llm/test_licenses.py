@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 import pytest
 
@@ -31,6 +32,25 @@ HELD_OUT = {
     "An Apache helicopter flew over the gnu herd.": "unknown",
 }
 
+# The openings of two licences, with a copyright holder made up for the tests.
+FULL_TEXTS = {
+    "mit": [
+        "Copyright (c) 2011 Example Ltd.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        'software and associated documentation files (the "Software"), to deal in the Software '
+        "without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ],
+    "bsd": [
+        "Copyright (c) 2011 Example Ltd. All rights reserved.",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met: 1. Redistributions of source "
+        "code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer.",
+    ],
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -44,6 +64,30 @@ def test_held_out_notices_get_their_family_and_other_sentences_none(spark, model
     assert {row.paragraph for row in found.values()} == {1, None}
 
 
+def test_hard_wrapped_licences_get_their_family(spark, model):
+    layouts = [("\n", "\n\n"), ("\r\n", "\r\n\r\n"), ("\n * ", "\n *\n * "), ("\n", "\n")]
+    cases = [
+        (family, gap.join(newline.join(textwrap.wrap(part, width)) for part in parts))
+        for family, parts in FULL_TEXTS.items()
+        for width in (40, 70, 80)
+        for newline, gap in layouts
+    ]
+    cases += [(family, textwrap.fill(line, 25)) for line, family in HELD_OUT.items()]
+    texts = {i: text for i, (_, text) in enumerate(cases)}
+    found = by_id(document_licenses(documents(spark, texts), model))
+    assert [(found[i].family, text) for i, text in texts.items()] == cases
+    assert found[0].paragraph == 1
+
+
+def test_joining_lines_neither_invents_a_licence_nor_moves_one(spark, model):
+    texts = {
+        1: "The plug-in is licensed under the Frobnicator License.\nEr kommt mit dem Rad.",
+        2: f"{text_of(1, 30)}\nReleased under the MIT License.\n{text_of(2, 30)}",
+    }
+    found = document_licenses(documents(spark, texts), model)
+    assert_same(bag(found, "doc_id", "family", "paragraph"), [(1, "unknown", None), (2, "mit", 1)])
+
+
 def test_a_prediction_stands_only_if_a_template_confirms_it(spark, model):
     texts = {1: "Reserved rights, all.", 2: "All rights reserved."}
     found = by_id(classify_paragraphs(documents(spark, texts), model))
