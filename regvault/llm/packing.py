@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regvault.llm.arrays import bounds_of, from_texts, lists, structs
+from regvault.llm.arrays import bounds_of, from_texts, lists, structs, unrolled
 from regvault.llm.frames import strings, unit_hash
 from regvault.llm.round_robin import DeficitRoundRobin
 from regvault.llm.tokenization import TextEncoder, as_binary
-from regvault.runtime.frames import grouped
+from regvault.runtime.frames import grouped, total_of
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import BLOCK, ROWS_PER_WINDOW, running
+from regvault.runtime.skew import BLOCK, ROWS_PER_WINDOW, join_derived, running
 
 PIECES = """doc_id long, source string, doc_tokens long, start long, length long, sequence_id long,
     offset long, ids binary"""
@@ -30,6 +30,7 @@ PIECES = """doc_id long, source string, doc_tokens long, start long, length long
 _PLAN = "row long, pieces array<struct<start long, length long, sequence_id long, offset long>>"
 _TEXT_BYTES_AT_ONCE = 8 * 2**20
 _ROWS_AT_ONCE = 1000
+_STRETCHES_PER_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,10 @@ class PackingSettings:
     """How sequences of `window` tokens are filled.
 
     `weights` gives each source's target proportion, with None for all sources not named. Without
-    them, the targets are the corpus's own proportions, so that all sources last to the end; the
-    `max_queues` largest sources then have a queue each and the rest share one. `seed` shuffles the
-    documents within their queues. `rounds_per_task` has no effect on the result.
+    them, the targets are the corpus's own proportions, so that all sources last to the end, and
+    every source has a queue and a deficit. Up to `max_queues` sources share a schedule that is sent
+    to all tasks; with more, each deficit travels with its documents and no source is collected.
+    `seed` shuffles documents within their queues. `rounds_per_task` has no effect on the result.
     """
 
     window: int = 2048
@@ -77,9 +79,8 @@ def pack_documents(
             "*", f"length(ids) DIV {width} AS doc_tokens", "monotonically_increasing_id() AS row"
         )
     )
-    queued, schedule = _queued(tokens.drop("ids"), settings)
     n_ids = "aggregate(pieces.length, 0L, (total, length) -> total + length)"
-    planned = _plan(queued, schedule, settings.rounds_per_task).join(tokens, "row")
+    planned = _plan(tokens.drop("ids"), settings).join(tokens, "row")
     return planned.selectExpr(
         "doc_id",
         "source",
@@ -105,14 +106,22 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     return joined.withColumn("ids", F.expr(f"IF(bit_count(n_tokens) = 1, ids, {padded})"))
 
 
-def _queued(lengths: DataFrame, settings: PackingSettings) -> tuple[DataFrame, DeficitRoundRobin]:
-    """Each row's `queue` and the `position` of its first token there, and the queues' turns."""
+def _plan(lengths: DataFrame, settings: PackingSettings) -> DataFrame:
+    """For each row and stretch of rounds that takes tokens from it, those pieces."""
     if settings.weights is None:
-        sizes = grouped(lengths.where("source IS NOT NULL"), ["source"], "sum(doc_tokens) AS n")
-        largest = sizes.orderBy(F.desc("n"), "source").limit(settings.max_queues).collect()
-        named = sorted(row.source for row in largest)
+        sources = lengths.where("source IS NOT NULL").select("source").distinct()
+        named = sorted(row.source for row in sources.limit(settings.max_queues + 1).collect())
+        if len(named) > settings.max_queues:
+            return _plan_by_deficits(lengths, settings)
     else:
         named = sorted(settings.weights.keys() - {None})
+    return _plan_by_schedule(*_queued(lengths, named, settings), settings.rounds_per_task)
+
+
+def _queued(
+    lengths: DataFrame, named: list[str], settings: PackingSettings
+) -> tuple[DataFrame, DeficitRoundRobin]:
+    """Each row's `queue` and the `position` of its first token there, and the queues' turns."""
     queue = f"coalesce(array_position({strings(named)}, source), 0)"
     lengths = lengths.selectExpr("*", f"{queue} AS queue")
 
@@ -124,16 +133,91 @@ def _queued(lengths: DataFrame, settings: PackingSettings) -> tuple[DataFrame, D
         if any(total and weight <= 0 for total, weight in zip(totals, weights)):
             raise ValueError("every source needs a positive weight, of its own or under None")
 
+    queued = _positions(lengths, sum(row.n_rows for row in found))
+    return queued, DeficitRoundRobin(totals, weights, settings.window)
+
+
+def _positions(lengths: DataFrame, n_rows: int) -> DataFrame:
     n_tasks = int(lengths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(n_tasks, sum(row.n_rows for row in found) // ROWS_PER_WINDOW)
+    n_blocks = max(n_tasks, n_rows // ROWS_PER_WINDOW)
     blocks = lengths.selectExpr("*", f"floor(place * {n_blocks}) AS {BLOCK}")
     ends = running(blocks, ["queue"], ["place", "source", "row"], "sum", stop="doc_tokens")
-    queued = ends.selectExpr("row", "queue", "doc_tokens", "stop - doc_tokens AS position")
-    return queued, DeficitRoundRobin(totals, weights, settings.window)
+    return ends.selectExpr("row", "queue", "doc_tokens", "stop - doc_tokens AS position")
+
+
+def _plan_by_deficits(lengths: DataFrame, settings: PackingSettings) -> DataFrame:
+    """The plan for any number of sources in their own proportions.
+
+    Each round credits a queue with its `total`, and a token costs as much as there are rounds, so
+    all queues last to the end. They begin with a hashed `deficit` of less than a token, or the
+    small ones would all send in the same rounds.
+    """
+    cost = -(-total_of(lengths, "doc_tokens") // settings.window)
+    n_rounds = settings.rounds_per_task
+    lengths = lengths.selectExpr("*", "coalesce('+' || source, '') AS queue")
+    queues = grouped(lengths, ["queue"], "sum(doc_tokens) AS total")
+    queued = join_derived(_positions(lengths, lengths.count()), queues, ["queue"]).selectExpr(
+        "*", "position + doc_tokens AS stop", f"pmod(xxhash64(queue), {cost}) AS deficit"
+    )
+
+    # Rounds times tokens can exceed 64 bits.
+    def needed(position: str) -> str:
+        return f"(CAST({position} + 1 AS decimal(19)) * {cost} - deficit - 1)"
+
+    def credited(stretch: str) -> str:
+        return f"CAST({stretch} * {n_rounds} AS decimal(19)) * total"
+
+    def stretch_of(position: str) -> str:
+        return f"{needed(position)} DIV total DIV {n_rounds}"
+
+    stretches = f"""IF(total * {n_rounds} >= {cost},
+        sequence({stretch_of("position")}, {stretch_of("stop - 1")}),
+        transform(sequence(position, stop - 1), token -> {stretch_of("token")}))"""
+    parts = queued.selectExpr("*", f"explode({stretches}) AS stretch").selectExpr(
+        "*",
+        f"greatest(({credited('stretch')} + deficit) DIV {cost}, position) AS head",
+        f"least(({credited('(stretch + 1)')} + deficit) DIV {cost}, stop) AS tail",
+    )
+    parts = materialize(
+        parts.selectExpr(
+            *("row", "queue", "position", "total", "stretch"),
+            "head - position AS start",
+            "tail - head AS length",
+            f"bigint({needed('head')} - {credited('stretch')}) AS owed",
+        )
+    )
+    sizes = grouped(parts, ["stretch"], "sum(length) AS n").selectExpr(
+        "*", "0 AS stream", f"stretch DIV {_STRETCHES_PER_BLOCK} AS {BLOCK}"
+    )
+    ends = running(sizes, ["stream"], ["stretch"], "sum", stop="n")
+    placed = join_derived(parts, ends.selectExpr("stretch", "stop - n AS origin"), ["stretch"])
+
+    def play(rows: pa.Table) -> pa.Table:
+        in_order = rows.sort_by([("queue", "ascending"), ("position", "ascending")])
+        return _pieces_by_deficits(in_order, cost, settings.window)
+
+    return placed.groupBy("stretch").applyInArrow(play, _PLAN)
+
+
+def _pieces_by_deficits(rows: pa.Table, cost: int, window: int) -> pa.Table:
+    """Merge one stretch's tokens by round, and cut wherever a turn, sequence or document ends."""
+    doc, step = unrolled(rows["length"].to_numpy())
+    rounds = (rows["owed"].to_numpy()[doc] + step * cost) // rows["total"].to_numpy()[doc]
+    places = np.empty_like(rounds)
+    places[np.argsort(rounds, kind="stable")] = rows["origin"][0].as_py() + np.arange(len(rounds))
+    cuts = np.flatnonzero((step == 0) | (np.diff(rounds, prepend=0) != 0) | (places % window == 0))
+    sequence_id, offset = np.divmod(places[cuts], window)
+    pieces = structs(
+        start=rows["start"].to_numpy()[doc[cuts]] + step[cuts],
+        length=np.diff(cuts, append=len(places)),
+        sequence_id=sequence_id,
+        offset=offset,
+    )
+    return pa.table({"row": rows["row"], "pieces": lists(doc[cuts], pieces, len(rows))})
 
 
-def _plan(queued: DataFrame, schedule: DeficitRoundRobin, n_rounds: int) -> DataFrame:
-    """For each row and stretch of `n_rounds` rounds that takes tokens from it, those pieces."""
+def _plan_by_schedule(queued: DataFrame, schedule: DeficitRoundRobin, n_rounds: int) -> DataFrame:
+    """The plan for the queues of `schedule`, in stretches of `n_rounds` rounds."""
 
     @F.arrow_udf("long")
     def stretch_of(queues: pa.Array, positions: pa.Array) -> pa.Array:

@@ -120,6 +120,30 @@ def test_every_window_meets_the_weights_however_the_work_is_divided(spark):
     assert all(abs(mixture["b"] - 60.6) < 2 for mixture in mixtures[last_a + 2 : last_b - 1])
 
 
+def test_each_of_many_sources_keeps_its_proportion(spark, ids_of_text):
+    rows = [(i, text_of(i, 1 + i % 90), f"s{i % 90}" if i % 7 else None) for i in range(360)]
+    packed = []
+    for n_partitions, rounds in ((1, 10_000), (5, 3)):
+        settings = PackingSettings(window=512, rounds_per_task=rounds)
+        corpus = documents(spark, rows).repartition(n_partitions)
+        packed.append(dicts(pack_documents(corpus, queries.tokenizer_file(), settings)))
+    assert_same(bag(packed[0]), bag(packed[1]))
+
+    pieces, ids = packed[0], {i: ids_of_text(text) for i, text, _ in rows}
+    assert assert_gapless(pieces, "doc_id", "start") == {i: len(own) for i, own in ids.items()}
+    assert all(p["ids"] == as_bytes(ids[p["doc_id"]][p["start"] :][: p["length"]]) for p in pieces)
+    lengths = assert_gapless(pieces, "sequence_id", "offset")
+    assert {lengths[number] for number in range(len(lengths) - 1)} == {512}
+    mixtures = tokens_by_source(pieces)
+    overall, so_far = sum(mixtures, Counter()), Counter()
+    for mixture in mixtures:
+        so_far += mixture
+        for source, n in overall.items():
+            # No source is ever further from its target than one turn and a deficit.
+            share = n / overall.total()
+            assert abs(so_far[source] - share * so_far.total()) < share * 512 + 2
+
+
 def test_odd_rows(spark, ids_of_text):
     settings = PackingSettings(max_queues=1, rounds_per_task=16)
     packed = pack_documents(odd_documents(spark), queries.tokenizer_file(), settings)
