@@ -17,14 +17,15 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
+from os.path import commonprefix
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regvault.llm.arrays import from_texts
 from regvault.llm.warc_records import RECORD, compressed_record, parsed_records
 from regvault.runtime.folders import Location, open_in_task
 from regvault.runtime.frames import empty_table, grouped, stacked, total_of
@@ -37,8 +38,10 @@ MAX_SHARDS = 20_000
 
 _SAMPLES_PER_SHARD = 16
 _HEADER_BYTES = 500
-# Of bounded length, and different for any two rows that differ. Flipping the sign sorts the ids.
-_SORT_KEY = f"""concat_ws(' ', left(coalesce(uri, ''), 200),
+_PREFIX_CHARS = 200
+# Names a record, and orders those of one URI. It is of bounded length, and different for any two
+# rows that differ. Flipping the sign sorts the ids.
+_RECORD_KEY = f"""concat_ws(' ', left(coalesce(uri, ''), {_PREFIX_CHARS}),
     lpad(hex(record_id ^ {-(2**63)}L), 16, '0'), digest, hex(xxhash64(uri)))"""
 
 
@@ -80,20 +83,23 @@ def write_archives(
     keyed = (
         records.selectExpr("bigint(record_id)", "uri", "coalesce(payload, X'') AS payload")
         .selectExpr("*", "sha2(payload, 256) AS digest", "length(payload) AS n_bytes")
-        .selectExpr("*", f"{_SORT_KEY} AS key")
+        .selectExpr("*", f"{_RECORD_KEY} AS key")
+        .withColumn("uri", F.expr("coalesce(uri, '')"))
     )
     listed = materialize(keyed.drop("payload"))
     starts = _shard_starts(listed, settings.shard_bytes)
 
-    def shards_of(keys: pa.Array) -> pa.Array:
-        return pa.array([bisect_right(starts, key) for key in keys.to_pylist()], pa.int32())
+    @F.arrow_udf("int")
+    def shards_of(uris: pa.Array, keys: pa.Array) -> pa.Array:
+        places = zip(uris.to_pylist(), keys.to_pylist())
+        return pa.array([bisect_right(starts, place) for place in places], pa.int32())
 
     # The note that a record is a revisit sorts just ahead of the record itself.
     in_order = (
         stacked(keyed.drop("digest", "n_bytes"), _revisits(listed, settings.min_revisit_bytes))
-        .withColumn("shard", from_texts(shards_of, "int", "key"))
+        .withColumn("shard", shards_of("uri", "key"))
         .repartitionById(len(starts) + 1, "shard")
-        .sortWithinPartitions("shard", "key", "original", ascending=[True, True, False])
+        .sortWithinPartitions("shard", "uri", "key", F.desc("original"))
     )
     n_files = map_rows(in_order, partial(_write_shards, folder, settings), MANIFEST).count()
     Location(spark, f"{folder}/commit.json").publish_text(
@@ -126,13 +132,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return map_rows(read_manifest(spark, folder), read, f"{RECORD}, file string")
 
 
-def _shard_starts(listed: DataFrame, shard_bytes: int) -> list[str]:
-    """The keys at which shards begin, from a sample that is drawn by hash and weighted by size."""
+def _shard_starts(listed: DataFrame, shard_bytes: int) -> list[tuple[str, str]]:
+    """The URIs and keys at which shards begin, from a sample drawn by hash and weighted by size.
+
+    Of a long URI, only as much is kept as tells it from the sampled one before it.
+    """
     size = f"n_bytes + {_HEADER_BYTES}L"
     shard_bytes = max(shard_bytes, total_of(listed, size) // MAX_SHARDS)
     step = max(shard_bytes // _SAMPLES_PER_SHARD, 1)
-    sample = listed.where(f"pmod(xxhash64(key), {step}) < {size}").select("key").distinct()
-    return sorted(row.key for row in sample.collect())[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]
+    sample = listed.where(f"pmod(xxhash64(key), {step}) < {size}").select("uri", "key").distinct()
+    neighbours = pairwise(sample.orderBy("uri", "key").toLocalIterator())
+    return [
+        (row.uri[: max(len(commonprefix([before.uri, row.uri])) + 1, _PREFIX_CHARS)], row.key)
+        for before, row in islice(neighbours, _SAMPLES_PER_SHARD - 1, None, _SAMPLES_PER_SHARD)
+    ]
 
 
 def _revisits(listed: DataFrame, min_bytes: int) -> DataFrame:
@@ -141,7 +154,7 @@ def _revisits(listed: DataFrame, min_bytes: int) -> DataFrame:
         eligible, ["digest"], "max(struct(record_id, key, uri)) AS original", "count(*) AS n"
     )
     copies = join_derived(eligible, originals.where("n > 1"), ["digest"])
-    return copies.where("record_id < original.record_id").select("key", "original")
+    return copies.where("record_id < original.record_id").select("uri", "key", "original")
 
 
 def _write_shards(folder: str, settings: ArchiveSettings, rows: Iterator[dict]) -> Iterator[dict]:

@@ -66,6 +66,15 @@ def test_records_come_back_sorted_from_files_of_bounded_size(spark, written):
         assert gzip.decompress(content).count(b"WARC/1.1\r\nWARC-Type: ") == file.n_records
 
 
+def test_uris_with_a_long_common_prefix_are_sorted_within_and_across_shards(spark, tmp_path):
+    rows = [(i, f"http://h.test/{'p' * 300}/{i * 37 % 101}/page", body) for i, _, body in ROWS]
+    write_archives(frame(spark, RECORDS, rows), str(tmp_path), SMALL)
+    records = sorted(dicts(read_archives(spark, str(tmp_path))), key=lambda record: record["file"])
+    assert [(r["uri"], r["record_id"]) for r in records] == sorted((u, i) for i, u, _ in rows)
+    assert_same(bag(records, "record_id", *COLUMNS), expected_records(rows))
+    assert len({file.shard for file in read_manifest(spark, str(tmp_path)).collect()}) > 2
+
+
 def test_the_bytes_do_not_depend_on_order_or_partitions(spark, written, tmp_path):
     shuffled = frame(spark, RECORDS, random.Random(1).sample(ROWS, len(ROWS))).repartition(5)
     write_archives(shuffled, str(tmp_path / "second"), SMALL)
