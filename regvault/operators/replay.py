@@ -4,23 +4,17 @@ Jobs take effect in order within their store, but most touch a single dataset. O
 request concerns the whole store, and if it succeeds it publishes exactly the changes that its
 manifest lists. So each request is split into one claim per listed dataset, after which every
 dataset can go through its own events alone, provided it is known which requests succeed.
-
-That is found by iteration. Assume at first that all succeed, replay, and judge each request from
-the totals of its store. If a verdict contradicts the assumption, replay that store with the refused
-requests held back, except those that failed only because a refused one took their changes. The
-earliest contradiction in a store is judged on correct history, so each pass settles at least that
-one. Usually it settles them all, and a queue without any is done in a single pass.
+`operators.admission` decides that beforehand, so the queue is replayed exactly once.
 """
 
-import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from regvault.functions.metadata import ENTRY_STRUCT, unit_type_of
 from regvault.functions.sql import computed_once, one_of, record, states_after
-from regvault.functions.versions import DATASET_KEY, severity, update_type
+from regvault.functions.versions import DATASET_KEY
+from regvault.operators.admission import judge_requests
 from regvault.operators.jobs import IMPORTS, IS_INVALID, IS_RELEASE_REQUEST
 from regvault.operators.ledger import released_changes
 from regvault.operators.patches import meaning_of, merged_entry
@@ -30,17 +24,14 @@ from regvault.operators.standing import (
     ENTRY_KEY,
     STANDING,
     STANDING_FIELDS,
-    is_incomplete,
-    is_pending,
     outcome_of,
     standing_after,
 )
 from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import join_lookup, running
+from regvault.runtime.skew import join_lookup
 
-IS_CLAIM = "NOT event.is_job"
-IS_RELEASED_CLAIM = f"{IS_CLAIM} AND outcome = 'completed' AND after.change IS NULL"
+IS_RELEASED_CLAIM = "NOT event.is_job AND outcome = 'completed' AND after.change IS NULL"
 
 # The release requests up to and with an event.
 REQUESTS_SO_FAR = "{0}.epoch + int({0}.n_listed IS NOT NULL)"
@@ -49,10 +40,6 @@ REQUESTS_SO_FAR = "{0}.epoch + int({0}.n_listed IS NOT NULL)"
 _EVENT = """struct(turn, is_job, epoch, job_id, created_at, operation, refusal, change, entry,
     file, n_listed, coalesce(is_held, false) AS is_held)"""
 
-_SHORTFALL = ["job_id", "n_short"]
-
-_log = logging.getLogger(__name__)
-
 
 def ledger_facts(releases: DataFrame) -> DataFrame:
     """What the ledger contributes to each dataset's standing."""
@@ -145,26 +132,35 @@ def _prepared_jobs(queue: DataFrame, draft_changes: DataFrame, builds: DataFrame
     )
 
 
-def replay(facts: DataFrame, events: DataFrame, held: DataFrame | None = None) -> DataFrame:
-    """One step per dataset and `event`, with its `outcome` and the standing `before` and `after`.
+def dataset_histories(
+    facts: DataFrame, events: DataFrame, held: DataFrame | None = None
+) -> DataFrame:
+    """Each dataset's `initial` standing and its `events` in order, marking those of `held` jobs.
 
-    Each dataset also has a first step without an event, whose `after` is where it started.
-    `next_turn` is null in its last step. Claims of the `held` jobs are judged but not applied.
-    The lists folded here are bounded by the jobs per target that a slice of the queue may have.
+    The lists are bounded by the jobs per target that a slice of the queue may have.
     """
     if held is None:
         events = events.selectExpr("*", "false AS is_held")
     else:
-        events = events.join(held.selectExpr("job_id", "true AS is_held"), "job_id", "left")
+        marks = held.selectExpr("job_id", "true AS is_held")
+        events = join_lookup(events, marks, ["job_id"], "left")
     known = {name: f"max({name})" if name in facts.columns else "NULL" for name in STANDING_FIELDS}
     if "released" in facts.columns:
         known["released_status"] = "max(released).release_status"
-    datasets = grouped(
+    return grouped(
         stacked(facts, events.selectExpr(*DATASET_KEY, f"{_EVENT} AS event")),
         DATASET_KEY,
         f"CAST({record(**known)} AS {STANDING}) AS initial",
         "sort_array(collect_list(event)) AS events",
     )
+
+
+def replay(facts: DataFrame, events: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """One step per dataset and `event`, with its `outcome` and the standing `before` and `after`.
+
+    Each dataset also has a first step without an event, whose `after` is where it started.
+    `next_turn` is null in its last step. Claims of the `held` jobs are judged but not applied.
+    """
     history = states_after("events", "initial", standing_after)
     step = record(
         event="get(events, i - 1)",
@@ -174,89 +170,17 @@ def replay(facts: DataFrame, events: DataFrame, held: DataFrame | None = None) -
         next_epoch=REQUESTS_SO_FAR.format("get(events, i)"),
     )
     return (
-        datasets.selectExpr(*DATASET_KEY, "events", computed_once(history=history))
+        dataset_histories(facts, events, held)
+        .selectExpr(*DATASET_KEY, "events", computed_once(history=history))
         .selectExpr(*DATASET_KEY, f"inline(transform(history, (standing, i) -> {step}))")
         .selectExpr("*", f"{outcome_of('before', 'event')} AS outcome")
     )
 
 
-def judge_requests(steps: DataFrame) -> DataFrame:
-    """The `outcome` and `update_type` of each valid release request, given replayed steps.
-
-    `is_settled` says whether the replay treated the request as this verdict says it should.
-    `hold_next` is the assumption for the next pass. A request that was wrongly held leaves changes
-    pending that spoil all later verdicts, so those are not taken as reasons for new holds.
-    `n_short` counts the listed changes that were not pending, if nothing else stood in the way.
-    """
-    gauges = {"pending": is_pending, "incomplete": is_incomplete}
-    rises = {name: f"int({test('after')}) - int({test('before')})" for name, test in gauges.items()}
-    is_request = "event.is_job AND event.n_listed IS NOT NULL"
-    request = """struct(
-        event.job_id, event.turn, event.n_listed, event.is_held, event.change.description)"""
-    greatest = f"max(IF({IS_CLAIM}, {severity('event.change.operation')}, NULL))"
-    epochs = grouped(
-        steps,
-        ["store", "coalesce(event.epoch, 0) AS epoch"],
-        f"max(IF({is_request}, {request}, NULL)) AS request",
-        f"{update_type(greatest)} AS update_type",
-        f"count_if({IS_CLAIM} AND outcome = 'completed') AS n_approved",
-        f"count_if({IS_RELEASED_CLAIM}) > 0 AS was_applied",
-        *(f"sum({rise}) AS {name}_rise" for name, rise in rises.items()),
-        *(f"sum(IF({IS_CLAIM}, {rise}, 0)) AS {name}_claimed" for name, rise in rises.items()),
-    )
-    levels = running(epochs, ["store"], ["epoch"], "sum", **{g: f"{g}_rise" for g in gauges})
-    n_pending, is_blocked = "pending - pending_claimed", "incomplete - incomplete_claimed > 0"
-    outcome = f"""CASE WHEN request.n_listed != n_approved
-            OR request.n_listed != {n_pending} THEN 'manifest_mismatch'
-        WHEN request.n_listed = 0 THEN 'nothing_pending'
-        WHEN {is_blocked} THEN 'incomplete'
-        ELSE 'completed' END"""
-    verdicts = levels.where("request IS NOT NULL").selectExpr(
-        "store",
-        "epoch",
-        "request.*",
-        "update_type",
-        "was_applied",
-        f"{outcome} AS outcome",
-        f"""IF(n_approved != {n_pending} OR {is_blocked}, 0, request.n_listed - n_approved)
-            AS n_short""",
-    )
-    wrongly_held = "int(is_held AND outcome = 'completed')"
-    return running(verdicts, ["store"], ["epoch"], "sum", n_wrongly_held=wrongly_held).selectExpr(
-        "* EXCEPT (was_applied, is_held, n_wrongly_held)",
-        "was_applied = (outcome = 'completed') AS is_settled",
-        "outcome != 'completed' AND (is_held OR n_wrongly_held = 0) AS hold_next",
-    )
-
-
-def settle(all_facts: DataFrame, all_events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The steps of a queue with release requests, and the verdict on each request."""
-    facts, events, held, settled = all_facts, all_events, None, []
-    while True:
-        steps = materialize(replay(facts, events, held))
-        verdicts = materialize(judge_requests(steps))
-        unsettled = verdicts.where("NOT is_settled").select("store")
-        if unsettled.isEmpty():
-            break
-        _log.info("some release requests are not settled; replaying their stores")
-        of_stores = partial(join_lookup, lookup=unsettled, keys=["store"])
-        settled.append([of_stores(each, how="left_anti") for each in (steps, verdicts)])
-        facts, events = (of_stores(each, how="left_semi") for each in (all_facts, all_events))
-        held = verdicts.where("hold_next").join(_robbed(steps, verdicts), _SHORTFALL, "left_anti")
-    if not settled:
-        return steps, verdicts
-    steps, verdicts = (stacked(*parts) for parts in zip((steps, verdicts), *settled))
-    return materialize(steps), verdicts
-
-
-def _robbed(steps: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """How many changes (`n_short`) each request missed because a refused one had taken them."""
-    taker = f"""last(IF({IS_RELEASED_CLAIM}, event.job_id, NULL), true)
-        OVER (PARTITION BY store, name ORDER BY event.turn)"""
-    claims = steps.where(IS_CLAIM).selectExpr("event.job_id", "outcome", f"{taker} AS taker")
-    refused = verdicts.where("outcome != 'completed'").selectExpr("job_id AS taker")
-    missed = claims.where("outcome != 'completed'").join(refused, "taker", "left_semi")
-    return grouped(missed, ["job_id"], "count(*) AS n_short")
+def settle(facts: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The steps of a queue with release requests, and the written verdict on each request."""
+    verdicts = materialize(judge_requests(dataset_histories(facts, events)))
+    return replay(facts, events, verdicts.where("outcome != 'completed'")), verdicts
 
 
 def resolve_entries(

@@ -49,6 +49,15 @@ def is_incomplete(standing: str) -> str:
         false)"""
 
 
+def is_as_approved(standing: str, claim: str) -> str:
+    """Whether the staged change is the very one that a release request has approved."""
+    equal = " AND ".join(
+        f"{standing}.change.{field} = {claim}.change.{field}"
+        for field in ("description", "operation", "release_status")
+    )
+    return f"coalesce({equal}, false)"
+
+
 def status_fits(operation: str, status: str) -> str:
     """Whether a change may have a draft status: PENDING_DELETE goes with REMOVE, and only it."""
     return f"(({operation} = 'REMOVE') = ({status} = 'PENDING_DELETE'))"
@@ -83,12 +92,7 @@ def outcome_of(standing: str, event: str) -> str:
             "wrong_operation": f"{is_removal} != ({event}.operation = 'ROLLBACK_REMOVE')",
             "no_released_entry": f"{change}.operation != 'ADD' AND {current} IS NULL",
         },
-        (CLAIM,): {
-            "not_as_approved": " OR ".join(
-                f"NOT coalesce({change}.{field} = {wanted}.{field}, false)"
-                for field in ("description", "operation", "release_status")
-            )
-        },
+        (CLAIM,): {"not_as_approved": f"NOT {is_as_approved(standing, event)}"},
     }
 
     def first_that_applies(tests: dict[str, str]) -> str:

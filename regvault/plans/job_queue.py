@@ -170,7 +170,11 @@ class _Slice:
     def _replay_and_write(self, build: Build | None, events: DataFrame, facts: DataFrame) -> None:
         if self.has_releases:
             steps, verdicts = replay.settle(facts, events)
-            plan = materialize(self._plan_releases(verdicts))
+            steps, plan = together(
+                self.spark,
+                partial(materialize, steps),
+                lambda: materialize(self._plan_releases(verdicts)),
+            )
             granted = plan.selectExpr("job_id", "n_listed AS n_released", f"{VERSION} AS release")
             requests = verdicts.selectExpr("job_id", "outcome AS verdict").join(
                 granted, "job_id", "left"

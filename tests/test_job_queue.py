@@ -189,7 +189,7 @@ def test_a_crowded_target_is_worked_off_in_slices(spark, make_tables, tmp_path):
     assert_state_is(Stores(Tables(spark, source), output), model)
 
 
-def test_many_releases_in_one_store_take_few_passes(spark, make_tables, tmp_path, monkeypatch):
+def test_many_releases_in_one_store_take_one_pass(spark, make_tables, tmp_path, monkeypatch):
     names, queue = [f"D{number}" for number in range(100)], []
     for pair, (first, second) in enumerate(zip(names[::2], names[1::2])):
         approved = [change(name, "PATCH_METADATA", "PENDING_RELEASE") for name in (first, second)]
@@ -210,8 +210,7 @@ def test_many_releases_in_one_store_take_few_passes(spark, make_tables, tmp_path
 
     versions = bag(log.where("operation = 'BUMP'"), "version")
     assert_same(versions, [(None,)] * 51 + [(f"1.0.{number}.0",) for number in range(50)])
-    assert replay.replay.call_count == 2
-    assert set(bag(replay.replay.call_args.args[1], "store")) == {("s",)}
+    assert replay.replay.call_count == 1
 
 
 def test_retries_of_a_blocked_release_take_no_pass_each(spark, make_tables, tmp_path, monkeypatch):
@@ -233,7 +232,7 @@ def test_retries_of_a_blocked_release_take_no_pass_each(spark, make_tables, tmp_
 
     verdicts = bag(log.where("operation = 'BUMP'"), "outcome", "version")
     assert_same(verdicts, [("incomplete", None)] * 50 + [("completed", "1.0.1.0")])
-    assert replay.replay.call_count == 2
+    assert replay.replay.call_count == 1
 
 
 @pytest.mark.parametrize("jobs_per_target", [1, 10_000])
