@@ -53,6 +53,17 @@ def slices(batches: Iterable[pa.Array], n_bytes: int = SLICE_BYTES) -> Iterator[
             yield texts[first:end]
 
 
+def runs_of(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Sorted batches, cut wherever their numeric `keys` change; each piece with those keys."""
+    for batch in batches:
+        values = np.stack([batch[key].to_numpy(zero_copy_only=False) for key in keys])
+        cuts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
+        for first, end in pairwise([0, *cuts, len(batch)] if len(batch) else []):
+            yield tuple(values[:, first].tolist()), batch[first:end]
+
+
 def from_texts(
     function: Callable[[pa.Array], pa.Array],
     result_type: str,

@@ -1,7 +1,8 @@
 """The corpus operators applied to a folder of tables. Each query takes `(spark, data_dir)`.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic),
-`benchmark` (item_id, text) and `pages` (page_id, url, html), each as `NAME.parquet`.
+`benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding), each
+as `NAME.parquet`.
 """
 
 import os
@@ -9,13 +10,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.llm import (
+    clustering,
     decontamination,
     licenses,
+    main_text,
     near_duplicates,
     packing,
     pseudo_likelihood,
     secret_model,
     secret_scan,
+    spelling_variants,
     toxicity,
     url_filter,
     warc,
@@ -136,3 +140,21 @@ def packed_pieces(
         "offset",
         "source",
     )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the commoner spelling that it is a variant of, if any."""
+    words = spelling_variants.words_of(read_documents(spark, data_dir))
+    return spelling_variants.group_spellings(spelling_variants.vocabulary_of(words))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16 after three rounds of k-means, and how tight they are."""
+    embeddings = spread(read_table(spark, data_dir, "embeddings"), "vec_id")
+    vectors = clustering.quantize(embeddings, dimensions=64, steps_per_unit=64)
+    return clustering.cluster_vectors(vectors, n_clusters=16, n_rounds=3).report()
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, without anything that surrounds it."""
+    return main_text.extract_main_text(spread(read_table(spark, data_dir, "pages"), "page_id"))
