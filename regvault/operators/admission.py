@@ -57,21 +57,21 @@ def judge_requests(histories: DataFrame) -> DataFrame:
 
 def request_summaries(histories: DataFrame) -> DataFrame:
     """What the ordered scan reads: a summary per `epoch`, and the `moves` of each `cohort`."""
-    is_open = "size(step.moves) > 1 OR i < size(steps) - 1 AND step.moves[0].if_refused > 0"
+    # A request moves nothing, not even a dataset named like its target, which awaits the verdict.
+    is_open = """step.request IS NULL
+        AND (size(step.moves) > 1 OR i < size(steps) - 1 AND step.moves[0].if_refused > 0)"""
     certain = {name: f"IF({is_open}, 0, step.moves[0].{name})" for name in _COUNTS}
     share = record(epoch="step.epoch", request="step.request", reach="step.reach", **certain)
     script = f"""transform(filter(steps, (step, i) -> {is_open}),
         step -> struct(step.epoch, step.moves))"""
+    script_then_shares = "arrays_zip(array(NULL) || shares, array(script))"
     shares = (
         _possible_steps(histories)
         .selectExpr(
             *DATASET_KEY,
             computed_once(shares=f"transform(steps, (step, i) -> {share})", script=script),
         )
-        .selectExpr(
-            *DATASET_KEY,
-            """inline(arrays_zip(array(NULL) || shares, array(script))) AS (share, script)""",
-        )
+        .selectExpr(*DATASET_KEY, f"inline({script_then_shares}) AS (share, script)")
         .where("share IS NOT NULL OR size(script) > 0")
     )
     totals = grouped(

@@ -105,8 +105,8 @@ def test_possible_standings_stay_few_over_many_releases_of_one_dataset(make_tabl
 
 def test_random_interlocking_queues_end_as_one_by_one(make_tables, run_once):
     """Deliveries share their descriptions and differ in meaning, so it matters which was staged."""
-    draw, stores, names = random.Random(3), [f"store {number}" for number in range(12)], "ABC"
-    deliveries, lines = [], []
+    draw, stores = random.Random(3), [f"store {number}" for number in range(12)]
+    names, deliveries, lines = ["A", "DATASTORE", "C"], [], []
     for store, name in ((store, name) for store in stores for name in names):
         for kind, data_type in ((k, t) for k in ("plain", "metadata") for t in ("STRING", "LONG")):
             content = samples.descriptor(
