@@ -1,14 +1,12 @@
 """Replacing identifiers by pseudonyms, and obtaining pseudonyms for new identifiers.
 
-Lines come from `inspect_lines` with `ID_TYPES` carried along. A mapping has `id_type`,
-`identifier` and `pseudonym`, and may repeat its rows.
+Lines come from `inspect_lines` with `ID_TYPES` carried along. A mapping has `id_type`, `identifier`
+and `pseudonym`, and may repeat its rows. That of a vault repeats none, is bucketed, and also says
+which pairs are new.
 """
 
-import hashlib
-from collections.abc import Callable, Iterator, Mapping
-from itertools import groupby
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from regvault.functions.keyed_hash import INNER_PAD, OUTER_PAD, hmac_hex, leading_bits, padded_key
@@ -17,13 +15,12 @@ from regvault.operators.lines import sound_lines
 from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import materialize
 from regvault.runtime.skew import join_lookup
-
-Provider = Callable[[str, list[str]], Mapping[str, int]]
+from regvault.schemas import IDENTIFIER_KEY
 
 ID_TYPES = ["unit_id_type", "value_id_type"]
-IDENTIFIER_KEY = ["id_type", "identifier"]
 PSEUDONYM_BITS = 48
 MAX_DRAWS = 64
+MIN_HOT_USES = 1000
 
 _NUMBER_KEY = ["id_type", "pseudonym"]
 
@@ -57,22 +54,62 @@ def unmapped_ids(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     return used.join(mapping, IDENTIFIER_KEY, "left_anti").selectExpr(*used.columns)
 
 
-def pseudonymize(lines: DataFrame, mapping: DataFrame, column: str, id_type: str) -> DataFrame:
-    """Add `COLUMN_pseudonym`, which is null where `id_type` is null or the mapping has none."""
-    pairs = mapping.selectExpr(
-        f"id_type AS {id_type}", f"identifier AS {column}", f"pseudonym AS {column}_pseudonym"
+def hot_pairs(uses: DataFrame, mapping: DataFrame, n_buckets: int) -> DataFrame:
+    """The most used of some `distinct_identifiers`, with whatever a vault's mapping has for them.
+
+    They are at most four for each bucket, so no other has over a quarter of a bucket's share.
+    """
+    common = uses.where(f"n_uses >= {MIN_HOT_USES}").orderBy("n_uses", ascending=False)
+    hot = materialize(common.limit(4 * n_buckets).select(*IDENTIFIER_KEY))
+    if hot.isEmpty():
+        return mapping.limit(0)
+    found = mapping.join(hot, IDENTIFIER_KEY, "left_semi")
+    return materialize(hot.join(found, IDENTIFIER_KEY, "left"))
+
+
+def pseudonymize(
+    lines: DataFrame, mapping: DataFrame, column: str, id_type: str, hot: DataFrame | None = None
+) -> DataFrame:
+    """Add `COLUMN_pseudonym`, which is null where `id_type` is null or the mapping has none.
+
+    With its `hot_pairs`, a vault's mapping is joined where it lies, and `COLUMN_is_new` is added
+    too. Adaptive execution cannot split a bucket, so the lines of hot identifiers are served first.
+    They are then salted over all buckets, as are the lines that need no pseudonym.
+    """
+    if hot is None:
+        pairs = mapping.selectExpr(
+            f"id_type AS {id_type}", f"identifier AS {column}", f"pseudonym AS {column}_pseudonym"
+        )
+        return join_lookup(lines, pairs.distinct(), [id_type, column], "left")
+
+    served = hot.selectExpr(
+        f"id_type AS {id_type}", f"identifier AS {column}", "struct(pseudonym, is_new) AS hot"
+    )
+    is_cold = f"hot IS NULL AND {id_type} IS NOT NULL"
+    dealt = join_lookup(lines, served, [id_type, column], "left").selectExpr(
+        "*",
+        f"IF({is_cold}, {id_type}, NULL) AS id_type",
+        f"IF({is_cold}, {column}, string(hash(delivery_id, line_no))) AS identifier",
+    )
+    return dealt.join(mapping, IDENTIFIER_KEY, "left").selectExpr(
+        *lines.columns,
+        f"coalesce(hot.pseudonym, pseudonym) AS {column}_pseudonym",
+        f"coalesce(hot.is_new, is_new, false) AS {column}_is_new",
     )
-    return join_lookup(lines, pairs.distinct(), [id_type, column], "left")
 
 
-def pseudonymize_ids(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+def pseudonymize_ids(
+    lines: DataFrame, mapping: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
     """Add `unit_id_pseudonym`."""
-    return pseudonymize(lines, mapping, "unit_id", "unit_id_type")
+    return pseudonymize(lines, mapping, "unit_id", "unit_id_type", hot)
 
 
-def pseudonymize_values(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+def pseudonymize_values(
+    lines: DataFrame, mapping: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
     """Add `value_pseudonym`."""
-    return pseudonymize(lines, mapping, "value", "value_id_type")
+    return pseudonymize(lines, mapping, "value", "value_id_type", hot)
 
 
 def shared_pseudonyms(mapping: DataFrame) -> DataFrame:
@@ -103,15 +140,6 @@ def estimate_demand(lines: DataFrame) -> DataFrame:
     )
 
 
-def not_in_mapping(identifiers: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Those of the distinct `identifiers` that the mapping lacks.
-
-    Pass them materialized: if they are few, the mapping is then only scanned and not shuffled.
-    """
-    known = mapping.join(identifiers, IDENTIFIER_KEY, "left_semi")
-    return identifiers.join(known, IDENTIFIER_KEY, "left_anti")
-
-
 def new_pseudonyms(
     identifiers: DataFrame, mapping: DataFrame, secrets: DataFrame, bits: int = PSEUDONYM_BITS
 ) -> DataFrame:
@@ -122,6 +150,16 @@ def new_pseudonyms(
     billions of identifiers such numbers do collide: a taken number stays with its owner, a
     free one goes to the least identifier that drew it, and the others draw again.
     """
+    return draw_pseudonyms(identifiers, lambda draws: mapping, secrets, bits)
+
+
+def draw_pseudonyms(
+    identifiers: DataFrame,
+    possible_holders: Callable[[DataFrame], DataFrame],
+    secrets: DataFrame,
+    bits: int = PSEUDONYM_BITS,
+) -> DataFrame:
+    """`new_pseudonyms` for a mapping that can be narrowed to the pairs which some draws may hit."""
     keys = secrets.where("length(secret) > 0").selectExpr(
         "id_type",
         f"{padded_key('secret', INNER_PAD)} AS inner_key",
@@ -130,7 +168,7 @@ def new_pseudonyms(
     waiting, granted = identifiers, []
     for draw_no in range(MAX_DRAWS):
         draws = materialize(_draw(waiting, keys, draw_no, bits))
-        judged = materialize(_judge_draws(draws, stacked(mapping, *granted)))
+        judged = materialize(_judge_draws(draws, stacked(possible_holders(draws), *granted)))
         granted.append(judged.where("is_granted").drop("is_granted"))
         waiting = judged.where("NOT is_granted")
         if waiting.isEmpty():
@@ -152,46 +190,3 @@ def _judge_draws(draws: DataFrame, mapping: DataFrame) -> DataFrame:
     return draws.join(taken, _NUMBER_KEY, "left").selectExpr(
         *draws.columns, f"is_taken IS NULL AND {is_first} AS is_granted"
     )
-
-
-def digest_provider(id_type: str, identifiers: list[str]) -> dict[str, int]:
-    """A stand-in for a pseudonym service, for trial runs. It has no secret and protects no one."""
-
-    def number(identifier: str) -> int:
-        digest = hashlib.sha256(f"{id_type}:{identifier}".encode()).digest()
-        return int.from_bytes(digest[:6], "big")
-
-    return {identifier: number(identifier) for identifier in identifiers}
-
-
-def ask_provider(identifiers: DataFrame, provider: Provider, batch_size: int = 5000) -> DataFrame:
-    """Add the `pseudonym` that `provider(id_type, identifiers)` gives each distinct identifier.
-
-    The provider is called in the tasks, with at most `batch_size` identifiers of one id type.
-    Write the result before using it, or every use will ask again. An error or a missing answer
-    fails the job, with a message that names no identifier.
-    """
-
-    def answers(id_type: str, asked: list[str]) -> list[int]:
-        try:
-            answer = provider(id_type, asked)
-        except Exception as error:
-            kind = type(error).__name__
-            raise RuntimeError(f"pseudonym provider raised {kind} for {id_type}") from None
-        numbers = [answer.get(identifier) for identifier in asked]
-        if n_missing := numbers.count(None):
-            raise RuntimeError(f"pseudonym provider left {n_missing} of {id_type} unanswered")
-        return numbers
-
-    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset in range(0, batch.num_rows, batch_size):
-                rows = batch.slice(offset, batch_size)
-                pairs = zip(rows["id_type"].to_pylist(), rows["identifier"].to_pylist())
-                numbers = []
-                for id_type, run in groupby(pairs, key=lambda pair: pair[0]):
-                    numbers += answers(id_type, [identifier for _, identifier in run])
-                yield rows.append_column("pseudonym", pa.array(numbers, pa.int64()))
-
-    schema = identifiers.selectExpr("*", "CAST(NULL AS bigint) AS pseudonym").schema
-    return identifiers.sortWithinPartitions("id_type").mapInArrow(answer_batches, schema)

@@ -6,6 +6,7 @@ A build adds these tables to an output folder:
     build_findings   every rule that a delivery broke, and how often
     built_entries    the catalog entry of each built delivery, as JSON lines
     data/SHAPE       the datasets, in `delivery_id=N/path=NAME__DRAFT[/start_year=YYYY]` folders
+    issued_rows      with an issuer, the rows that took new pseudonyms, and how many (`n_new`)
     long_names       the paths, if any, that are too long to be spelled out by their folders
 
 Every data file has the columns `unit_id`, `value`, `start_epoch_days` and `stop_epoch_days`.
@@ -37,6 +38,7 @@ from regvault.plans.validation import Scope, validate
 from regvault.runtime.frames import empty_table, grouped, stacked
 from regvault.runtime.scratch import materialize
 from regvault.runtime.session import together
+from regvault.runtime.skew import join_lookup, listed
 from regvault.schemas import ENTRY, camel_case
 from regvault.sources.data_files import (
     DAY_COLUMNS,
@@ -44,7 +46,7 @@ from regvault.sources.data_files import (
     with_true_names,
     write_datasets,
 )
-from regvault.sources.output import Attempt, Output
+from regvault.sources.output import Attempt, Output, paths_below
 from regvault.sources.tables import Tables
 
 OUTCOMES_SCHEMA = """
@@ -117,10 +119,7 @@ def prepare_build(tables: Tables, scope: Scope = Scope(), issuer: Issuer | None
     findings = materialize(findings)
     valid = descriptors.join(findings, "delivery_id", "left_anti")
     valid_lines = inspect_lines(validation.lines, valid, *ID_TYPES)
-    mapping = tables.pseudonyms
-    if issuer:
-        mapping = issuer.mapping_for(distinct_identifiers(valid_lines), mapping)
-    rows = materialize(_pseudonymized(valid_lines, mapping), partition_by="shape")
+    rows = materialize(_pseudonymized(valid_lines, tables, issuer), partition_by="shape")
     unmapped = grouped(rows.where("is_unmapped"), ["delivery_id"], "count(*) AS n")
     findings = stacked(
         findings, unmapped.selectExpr("*", "'pseudonym' AS subject", "'unmapped_id' AS rule")
@@ -145,12 +144,14 @@ def write_build(build: Build, attempt: Attempt) -> None:
         shapes = build.built.where("n_rows > 0").selectExpr("shape").distinct().collect()
         writes += [partial(_write_shape, build, attempt, name) for (name,) in shapes]
         writes.append(partial(record_long_names, build.built, ["path"], attempt))
+        if "n_new" in build.rows.columns:
+            writes.append(partial(_write_issued_rows, build, attempt))
     together(attempt.spark, *writes)
 
 
 def compact_reports(attempt: Attempt) -> None:
     """Merge what a series of builds has reported. Their datasets stay where they were written."""
-    for name in ("build_outcomes", "build_findings", "long_names"):
+    for name in ("build_outcomes", "build_findings", "issued_rows", "long_names"):
         attempt.compact(name)
     attempt.compact("built_entries", ENTRIES_SCHEMA, "json")
 
@@ -169,14 +170,23 @@ def read_entries(output: Output) -> DataFrame:
     )
 
 
-def read_rows(output: Output) -> DataFrame:
-    """The rows of all written datasets, with ids as text and each value under its type."""
+def read_rows(output: Output, datasets: DataFrame | None = None) -> DataFrame:
+    """The rows of all written datasets, with ids as text and each value under its type.
+
+    Given the `attempt` and `delivery_id` of some `datasets`, only their folders are listed and
+    read. Beyond 10,000 of them, all are.
+    """
+    folders = None
+    if datasets is not None:
+        folder = f"concat('{_DATA}', shape, '/attempt=', attempt, '/delivery_id=', delivery_id)"
+        shapes = read_outcomes(output).where("n_rows > 0").select("delivery_id", "shape")
+        folders = listed(datasets.join(shapes, "delivery_id"), folder)
 
     def read(table: str) -> DataFrame:
         shape = Shape.named(table.removeprefix(_DATA))
         schema = f"""unit_id {shape.unit_type}, value {shape.value_type}, {DAY_COLUMNS},
             delivery_id bigint, path string, start_year string"""
-        return output.read_partitioned(table, schema).selectExpr(
+        return output.read_partitioned(table, schema, paths_below(table, folders)).selectExpr(
             "* EXCEPT (unit_id, value)",
             "CAST(unit_id AS string) AS unit_id",
             f"value AS {_VALUE_COLUMNS[shape.value_type]}",
@@ -187,9 +197,37 @@ def read_rows(output: Output) -> DataFrame:
     return with_true_names(rows, ["path"], output).select(*rows.columns)
 
 
-def _pseudonymized(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+def with_new_counts(rows: DataFrame, output: Output) -> DataFrame:
+    """Add `n_new` to rows of `read_rows`: how many of their id and value took a new pseudonym.
+
+    Data files do not say, and the number does not tell, as a provider may hand out a stored one
+    again. So rows are paired off with equal ones of `issued_rows`, one for one.
+    """
+    content = [name for name in rows.columns if name not in ("path", "value_double", "start_year")]
+    issued = output.read("issued_rows", f"{ROWS_SCHEMA}, n_new int")
+    equals = grouped(
+        stacked(rows, issued),
+        [*content, "string(value_double) AS spelled"],
+        *(f"max({name}) AS {name}" for name in rows.columns if name not in content),
+        "count_if(n_new IS NULL) AS n_rows",
+        *(f"count_if(n_new >= {n}) AS n_with_{n}" for n in (1, 2)),
+    )
+    return (
+        equals.where("n_rows > 0")
+        .selectExpr("*", "explode(sequence(1, n_rows)) AS place")
+        .selectExpr(*rows.columns, "int(place <= n_with_1) + int(place <= n_with_2) AS n_new")
+    )
+
+
+def _pseudonymized(lines: DataFrame, tables: Tables, issuer: Issuer | None) -> DataFrame:
     """The lines with pseudonyms in, and every identifier that needs one out."""
-    return pseudonymize_ids(pseudonymize_values(lines, mapping), mapping).selectExpr(
+    if issuer:
+        lookup = issuer.lookup_for(distinct_identifiers(lines), tables)
+        counts = ["int(unit_id_is_new) + int(value_is_new) AS n_new"]
+    else:
+        lookup, counts = [tables.pseudonyms], []
+    return pseudonymize_ids(pseudonymize_values(lines, *lookup), *lookup).selectExpr(
+        *counts,
         "delivery_id",
         "unit_id_pseudonym",
         "IF(unit_id_type IS NULL, unit_id, NULL) AS plain_id",
@@ -228,6 +266,22 @@ def _outcomes(
     ).selectExpr("delivery_id", "delivery.*", "* EXCEPT (delivery_id, delivery)")
 
 
+def _write_issued_rows(build: Build, attempt: Attempt) -> None:
+    is_double = "split_part(shape, '-', 2) = 'double'"
+    rows = build.rows.where("n_new > 0").selectExpr(
+        f"'{attempt.id}' AS attempt",
+        "delivery_id",
+        "coalesce(string(unit_id_pseudonym), plain_id) AS unit_id",
+        f"IF({is_double}, NULL, value_text) AS value_text",
+        "value_long",
+        f"IF({is_double}, double(value_text), NULL) AS value_double",
+        "start_epoch_days",
+        "stop_epoch_days",
+        "n_new",
+    )
+    attempt.append("issued_rows", join_lookup(rows, build.built, ["delivery_id"], "left_semi"))
+
+
 def _write_shape(build: Build, attempt: Attempt, name: str) -> None:
     shape = Shape.named(name)
     value = "value_long" if shape.value_type == "bigint" else "value_text"

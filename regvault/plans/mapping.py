@@ -1,60 +1,102 @@
 """A pseudonym mapping that grows as builds meet identifiers that it lacks."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from regvault.operators.pseudonyms import (
-    IDENTIFIER_KEY,
-    Provider,
-    ask_provider,
-    new_pseudonyms,
-    not_in_mapping,
-)
-from regvault.runtime.frames import stacked
+from regvault.operators.provider import REPLIES_SCHEMA, Limits, Provider, ask_provider
+from regvault.operators.pseudonyms import PSEUDONYM_BITS, draw_pseudonyms, hot_pairs
 from regvault.runtime.scratch import materialize
-from regvault.schemas import TABLES
+from regvault.schemas import IDENTIFIER_KEY
 from regvault.sources.output import Output
+from regvault.sources.tables import Tables
+from regvault.sources.vault import Vault
+
+_REPLIES = "provider_replies"
+
+
+class ProviderError(RuntimeError):
+    """A pseudonym provider kept raising errors, or left identifiers unanswered."""
 
 
 @dataclass(frozen=True)
 class Issuer:
-    """A source of new pseudonyms, and the output folder that remembers all that it has issued.
+    """A vault, and the source of the pairs that it lacks. Without a source it is only looked in."""
 
-    That folder holds identifiers. Keep it apart from published data, and protect it.
-    """
-
-    output: Output
-    issue: Callable[[DataFrame, DataFrame], DataFrame]
+    vault: Vault
+    issue: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
-    def from_secrets(cls, output: Output, secrets: DataFrame) -> "Issuer":
+    def from_secrets(
+        cls, output: Output, secrets: DataFrame, bits: int = PSEUDONYM_BITS
+    ) -> "Issuer":
         """Draw pseudonyms by keyed hash; see `new_pseudonyms`."""
-        return cls(output, lambda wanted, known: new_pseudonyms(wanted, known, secrets))
+        vault = Vault(output)
+        return cls(
+            vault, lambda wanted: draw_pseudonyms(wanted, vault.possible_holders, secrets, bits)
+        )
 
     @classmethod
-    def from_provider(cls, output: Output, provider: Provider) -> "Issuer":
-        """Ask a pseudonym service; see `ask_provider`."""
-        return cls(output, lambda wanted, known: ask_provider(wanted, provider))
+    def from_provider(
+        cls, output: Output, provider: Provider, limits: Limits = Limits()
+    ) -> "Issuer":
+        """Ask a pseudonym service; see `gather_answers`."""
+        return cls(Vault(output), lambda wanted: gather_answers(wanted, provider, output, limits))
 
-    def issued(self) -> DataFrame:
-        """The pairs that have been issued so far."""
-        return self.output.read("pseudonyms", TABLES["pseudonyms"])
+    def mapping_for(self, identifiers: DataFrame, tables: Tables) -> DataFrame:
+        """The vault's pairs, after taking over those of `tables` and covering `identifiers`.
 
-    def mapping(self, stored: DataFrame) -> DataFrame:
-        """The `stored` pairs together with all that have been issued."""
-        return stacked(stored, self.issued())
+        New pairs are committed all together and before anything uses them, so a build that dies and
+        is run again finds the same pseudonyms.
+        """
+        self.vault.take_over(tables)
+        known = self.vault.pairs()
+        if not self.issue:
+            return known
+        wanted = materialize(identifiers.join(known, IDENTIFIER_KEY, "left_anti"))
+        if wanted.isEmpty():
+            return known
+        issued, attempt = self.issue(wanted), self.vault.output.begin()
+        self.vault.add(issued, attempt)
+        attempt.take_parts(_REPLIES, REPLIES_SCHEMA, n_kept=0)
+        attempt.commit()
+        return self.vault.pairs()
 
-    def mapping_for(self, identifiers: DataFrame, stored: DataFrame) -> DataFrame:
-        """The mapping, after extending it to the distinct `identifiers`.
+    def lookup_for(self, uses: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
+        """The mapping and the hot pairs for `pseudonymize`, given `distinct_identifiers`."""
+        uses = materialize(uses)
+        mapping = self.mapping_for(uses, tables)
+        return mapping, hot_pairs(uses, mapping, self.vault.n_buckets)
 
-        New pairs are committed before anything uses them, so a build that dies and is run again
-        finds the same pseudonyms.
-        """
-        known, attempt = self.mapping(stored), self.output.begin()
-        wanted = not_in_mapping(materialize(identifiers.selectExpr(*IDENTIFIER_KEY)), known)
-        attempt.append("pseudonyms", self.issue(wanted, known))
-        attempt.compact("pseudonyms", TABLES["pseudonyms"])
+
+def gather_answers(
+    identifiers: DataFrame, provider: Provider, output: Output, limits: Limits = Limits()
+) -> DataFrame:
+    """Add the provider's `pseudonym` to a written table of distinct identifiers.
+
+    They are asked for in waves, and each wave's replies are committed to a table of `output` that
+    nothing else reads. After a `ProviderError` or a crash, the next call thus asks only for what is
+    still unanswered. Only a task that is lost in mid-wave asks for its share of that wave again.
+    """
+
+    def answers() -> DataFrame:
+        return output.read(_REPLIES, REPLIES_SCHEMA).where("failure IS NULL").drop("failure")
+
+    unanswered = identifiers
+    if output.folders(_REPLIES):
+        unanswered = materialize(identifiers.join(answers(), IDENTIFIER_KEY, "left_anti"))
+    n_waves = math.ceil(unanswered.count() / limits.answers_per_commit)
+    waves = unanswered.selectExpr(*IDENTIFIER_KEY, f"pmod(xxhash64(identifier), {n_waves}) AS wave")
+    if n_waves > 1:
+        waves = materialize(waves.repartition("wave"), partition_by="wave")
+    for wave in range(n_waves):
+        attempt = output.begin()
+        replies = materialize(ask_provider(waves.where(f"wave = {wave}"), provider, limits))
+        attempt.append(_REPLIES, replies)
+        attempt.compact(_REPLIES, REPLIES_SCHEMA)
         attempt.commit()
-        return self.mapping(stored)
+        if failed := replies.where("failure IS NOT NULL").select("failure").first():
+            raise ProviderError(f"pseudonym provider {failed.failure}")
+    return identifiers.join(answers(), IDENTIFIER_KEY)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from regvault.functions.versions import FILE_KEY
 from regvault.operators.catalog import current_pointers
 from regvault.operators.diffs import DIFF_COUNTS, compare_rows
-from regvault.operators.pseudonyms import ID_TYPES, Provider, digest_provider
+from regvault.operators.provider import Provider, digest_provider
 from regvault.plans import build
 from regvault.plans.mapping import Issuer
-from regvault.plans.validation import DATA_KINDS, Scope, typed_descriptors
+from regvault.plans.validation import DATA_KINDS, Scope
 from regvault.runtime.frames import grouped
 from regvault.runtime.scratch import materialize
 from regvault.runtime.skew import join_lookup
@@ -37,25 +37,13 @@ def build_with_new_pseudonyms(
 ) -> DataFrame:
     """Build every valid data delivery, asking `provider` for the pseudonyms that are missing.
 
-    The answers extend the mapping in `mapping_dir`, which must be kept apart from published data.
+    The answers extend the vault in `mapping_dir`, which must be kept apart from published data.
     Gives the written rows, with `n_new`: how many of the row's id and value are such answers.
     """
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
     issuer = Issuer.from_provider(Output.at(spark, mapping_dir), provider)
     build.build_deliveries(tables, output, Scope(DATA_KINDS), issuer)
-
-    written = build.read_rows(output).drop("attempt")
-    id_types = typed_descriptors(tables, DATA_KINDS).select("delivery_id", *ID_TYPES)
-    rows = join_lookup(written, id_types, ["delivery_id"])
-    for id_type, column in zip(ID_TYPES, ["unit_id", "value_long"]):
-        answers = issuer.issued().selectExpr(
-            f"id_type AS {id_type}",
-            f"CAST(pseudonym AS {dict(written.dtypes)[column]}) AS {column}",
-            f"1 AS new_{column}",
-        )
-        rows = join_lookup(rows, answers.distinct(), [id_type, column], "left")
-    n_new = "coalesce(new_unit_id, 0) + coalesce(new_value_long, 0)"
-    return rows.selectExpr(*written.columns, f"{n_new} AS n_new")
+    return build.with_new_counts(build.read_rows(output), output).drop("attempt")
 
 
 def build_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,16 +1,23 @@
-"""Planning, obtaining and applying pseudonyms."""
+"""Planning, obtaining and applying pseudonyms.
+
+Given a `vault_dir`, a query takes the table `pseudonyms` over into that vault, unless that has been
+done, and uses the vault. The result is the same, but a large mapping is then not shuffled again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.operators import pseudonyms, unit_types
 from regvault.operators.lines import inspect_lines, sound_lines
-from regvault.operators.pseudonyms import ID_TYPES, IDENTIFIER_KEY, Provider, digest_provider
+from regvault.operators.provider import Limits, Provider, digest_provider
+from regvault.operators.pseudonyms import ID_TYPES
+from regvault.plans.mapping import Issuer, gather_answers
 from regvault.plans.validation import DATA_KINDS, plain_lines_with_id_types, typed_descriptors
 from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import materialize
-from regvault.schemas import TABLES
+from regvault.schemas import IDENTIFIER_KEY, TABLES
 from regvault.sources.output import Output
 from regvault.sources.tables import Tables
+from regvault.sources.vault import Vault
 
 ANSWERS_SCHEMA = "id_type string, identifier string, n_uses bigint, pseudonym bigint"
 REFUSED_SCHEMA = "delivery_id bigint, n_unmapped bigint"
@@ -27,52 +34,68 @@ def lookup_pseudonyms(
     data_dir: str,
     provider: Provider = digest_provider,
     output_dir: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
-    """Ask a provider once for each delivered identifier, and keep its answers in `answers`."""
-    output = Output.at(spark, output_dir)
-    used = pseudonyms.distinct_identifiers(plain_lines_with_id_types(Tables(spark, data_dir)))
-    output.replace(answers=pseudonyms.ask_provider(used, provider))
+    """Ask a provider once for each delivered identifier, and keep its answers in `answers`.
+
+    That table appears only when it is whole. Run again with the same `output_dir`, after a failure
+    or with more deliveries, this asks only for what has not been answered.
+    """
+    tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
+    used = materialize(pseudonyms.distinct_identifiers(plain_lines_with_id_types(tables)))
+    output.replace(answers=gather_answers(used, provider, output, limits))
     return output.read("answers", ANSWERS_SCHEMA)
 
 
-def unmapped_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_ids(spark: SparkSession, data_dir: str, vault_dir: str | None = None) -> DataFrame:
     """The delivered identifiers that have no pseudonym, and so would fail their delivery."""
     tables = Tables(spark, data_dir)
-    return pseudonyms.unmapped_ids(plain_lines_with_id_types(tables), tables.pseudonyms)
+    mapping = _vault(tables, vault_dir).pairs() if vault_dir else tables.pseudonyms
+    return pseudonyms.unmapped_ids(plain_lines_with_id_types(tables), mapping)
 
 
 def extend_pseudonyms(
-    spark: SparkSession, data_dir: str, secrets: DataFrame, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    secrets: DataFrame,
+    output_dir: str | None = None,
+    vault_dir: str | None = None,
 ) -> DataFrame:
     """Write the table `pseudonyms`: all stored pairs, and a new one for each unmapped identifier.
 
-    `secrets` has a binary `secret` per `id_type`. Keep `output_dir` apart from published data.
+    `secrets` has a binary `secret` per `id_type`. The table is written whole to `output_dir`, or
+    else the vault is added to, which rewrites no old pair. Keep either apart from published data.
     """
-    tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
+    tables = Tables(spark, data_dir)
     used = pseudonyms.distinct_identifiers(plain_lines_with_id_types(tables))
-    unmapped = used.join(tables.pseudonyms, IDENTIFIER_KEY, "left_anti")
-    added = pseudonyms.new_pseudonyms(unmapped, tables.pseudonyms, secrets)
-    output.replace(
-        pseudonyms=stacked(
-            tables.pseudonyms.distinct().selectExpr("*", "false AS is_new"),
-            added.selectExpr("*", "true AS is_new"),
+    if vault_dir:
+        extended = Issuer.from_secrets(Output(spark, vault_dir), secrets).mapping_for(used, tables)
+    else:
+        unmapped = used.join(tables.pseudonyms, IDENTIFIER_KEY, "left_anti")
+        added = pseudonyms.new_pseudonyms(unmapped, tables.pseudonyms, secrets)
+        output = Output.at(spark, output_dir)
+        output.replace(
+            pseudonyms=stacked(
+                tables.pseudonyms.distinct().selectExpr("*", "false AS is_new"),
+                added.selectExpr("*", "true AS is_new"),
+            )
         )
-    )
-    return output.read("pseudonyms", f"{TABLES['pseudonyms']}, is_new boolean").selectExpr(
+        extended = output.read("pseudonyms", f"{TABLES['pseudonyms']}, is_new boolean")
+    return extended.selectExpr(
         *IDENTIFIER_KEY, "is_new", "IF(is_new, NULL, pseudonym) AS old_pseudonym", "pseudonym"
     )
 
 
 def pseudonymize_ids(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, vault_dir: str | None = None
 ) -> DataFrame:
     """Each sound line with its unit's pseudonym, or with its plain id if it needs none.
 
     Deliveries with an unmapped identifier are left out and listed in the table `refused`.
     """
-    tables = Tables(spark, data_dir)
-    lines = _fully_mapped_lines(tables, "action != 'unregistered'", Output.at(spark, output_dir))
-    return pseudonyms.pseudonymize_ids(lines, tables.pseudonyms).selectExpr(
+    tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
+    lines, *lookup = _fully_mapped_lines(tables, "action != 'unregistered'", output, vault_dir)
+    return pseudonyms.pseudonymize_ids(lines, *lookup).selectExpr(
         "delivery_id",
         "line_no",
         "unit_id_pseudonym AS pseudonym",
@@ -83,16 +106,16 @@ def pseudonymize_ids(
 
 
 def pseudonymize_links(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, vault_dir: str | None = None
 ) -> DataFrame:
     """Each sound line whose value is an identifier, with pseudonyms at both ends of the link.
 
     Deliveries with an unmapped identifier are left out and listed in the table `refused`.
     """
-    tables = Tables(spark, data_dir)
-    lines = _fully_mapped_lines(tables, "action IN ('both', 'value')", Output.at(spark, output_dir))
-    linked = pseudonyms.pseudonymize_values(lines, tables.pseudonyms)
-    return pseudonyms.pseudonymize_ids(linked, tables.pseudonyms).selectExpr(
+    tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
+    lines, *lookup = _fully_mapped_lines(tables, "action IN ('both', 'value')", output, vault_dir)
+    linked = pseudonyms.pseudonymize_values(lines, *lookup)
+    return pseudonyms.pseudonymize_ids(linked, *lookup).selectExpr(
         "delivery_id",
         "line_no",
         "IF(unit_id_type IS NULL, unit_id, string(unit_id_pseudonym)) AS unit_id",
@@ -101,18 +124,54 @@ def pseudonymize_links(
     )
 
 
+def pseudonymize_from_vault(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, vault_dir: str | None = None
+) -> DataFrame:
+    """Each sound line with its id and value as they may be published, looked up in a vault.
+
+    Without `vault_dir`, the vault is made in scratch space. Deliveries with an unmapped identifier
+    are left out and listed in the table `refused`.
+    """
+    tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
+    vault_dir = Output.at(spark, vault_dir).root
+    lines, *lookup = _fully_mapped_lines(tables, "action != 'unregistered'", output, vault_dir)
+    linked = pseudonyms.pseudonymize_values(lines, *lookup)
+    return pseudonyms.pseudonymize_ids(linked, *lookup).selectExpr(
+        "delivery_id",
+        "line_no",
+        "IF(unit_id_type IS NULL, unit_id, string(unit_id_pseudonym)) AS unit_id",
+        "IF(value_id_type IS NULL, value, string(value_pseudonym)) AS value",
+        "smallint(start_day) AS start_epoch_days",
+        "smallint(stop_day) AS stop_epoch_days",
+    )
+
+
 def approx_pseudonym_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct identifiers the delivered data has, per store and overall."""
     return pseudonyms.estimate_demand(plain_lines_with_id_types(Tables(spark, data_dir), "store"))
 
 
-def _fully_mapped_lines(tables: Tables, is_wanted: str, output: Output) -> DataFrame:
+def _vault(tables: Tables, vault_dir: str) -> Vault:
+    vault = Vault(Output(tables.spark, vault_dir))
+    vault.take_over(tables)
+    return vault
+
+
+def _fully_mapped_lines(
+    tables: Tables, is_wanted: str, output: Output, vault_dir: str | None
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The lines, followed by the mapping and the hot pairs to pseudonymize them with."""
     plan = unit_types.pseudonym_plan(typed_descriptors(tables, ["plain"])).where(is_wanted)
     plan = materialize(
         plan.selectExpr("delivery_id", "temporality", "coded", "value_type", *ID_TYPES)
     )
     lines = inspect_lines(tables.delivery_lines, plan, *ID_TYPES)
-    unmapped = pseudonyms.unmapped_ids(lines, tables.pseudonyms)
+    mapping, hot = tables.pseudonyms, None
+    if vault_dir:
+        vault = _vault(tables, vault_dir)
+        mapping = vault.pairs()
+        hot = pseudonyms.hot_pairs(pseudonyms.distinct_identifiers(lines), mapping, vault.n_buckets)
+    unmapped = pseudonyms.unmapped_ids(lines, mapping)
     output.replace(refused=grouped(unmapped, ["delivery_id"], "count(*) AS n_unmapped"))
     mapped = plan.join(output.read("refused", REFUSED_SCHEMA), "delivery_id", "left_anti")
-    return sound_lines(inspect_lines(tables.delivery_lines, mapped, *ID_TYPES))
+    return sound_lines(inspect_lines(tables.delivery_lines, mapped, *ID_TYPES)), mapping, hot

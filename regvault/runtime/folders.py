@@ -23,6 +23,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def modified_at(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def create_temporary_folder(self) -> None:
         """Make this new folder and have it removed when the application ends."""
         if self.exists():
@@ -67,3 +70,10 @@ def open_in_task(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme = "s3" if scheme == "s3a" else scheme
     files, root = pyarrow.fs.FileSystem.from_uri(f"{scheme}://{authority}/")
     return files, root.rstrip("/") + path
+
+
+def read_range(qualified_path: str, start: int, stop: int) -> bytes:
+    """The bytes of a file from `start` up to `stop`, or to its end if that comes first."""
+    files, path = open_in_task(qualified_path)
+    with files.open_input_file(path) as file:
+        return file.read_at(stop - start, start)

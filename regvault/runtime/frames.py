@@ -23,6 +23,11 @@ def total_of(frame: DataFrame, column: str) -> int:
     return frame.selectExpr(f"coalesce(sum({column}), 0)").first()[0]
 
 
+def size_in_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a table's size. For plain files it is their length."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows, which Catalyst removes from any plan that uses it."""
     row = f"struct<{schema}>" if isinstance(schema, str) else schema.simpleString()

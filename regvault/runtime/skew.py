@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regvault.runtime.frames import grouped
+from regvault.runtime.frames import grouped, size_in_bytes
 from regvault.runtime.scratch import materialize
 
 BLOCK = "order_block"
+MAX_LISTED = 10_000
 ROWS_PER_WINDOW = 1_000_000
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -38,17 +39,22 @@ def join_derived(
     return _restated(rows.join(_restated(lookup, keys), list(keys), how), keys)
 
 
-def among(keys: DataFrame, column: str, max_listed: int = 10_000) -> str:
+def listed(keys: DataFrame, value: str, max_listed: int = MAX_LISTED) -> list | None:
+    """The distinct non-null values of an expression, in order; None if there are too many."""
+    distinct = keys.selectExpr(f"{value} AS value").where("value IS NOT NULL").distinct()
+    values = sorted(row.value for row in distinct.limit(max_listed + 1).collect())
+    return values if len(values) <= max_listed else None
+
+
+def among(keys: DataFrame, column: str, max_listed: int = MAX_LISTED) -> str:
     """A condition for a scan that holds for every whole number in a column of `keys`.
 
     It lists the numbers if they are few, and otherwise gives their range.
     """
-    distinct = keys.select(column).where(f"{column} IS NOT NULL").distinct()
-    listed = sorted(row[0] for row in distinct.limit(max_listed + 1).collect())
-    if len(listed) > max_listed:
+    if (numbers := listed(keys, column, max_listed)) is None:
         least, greatest = keys.selectExpr(f"min({column})", f"max({column})").first()
         return f"{column} BETWEEN {least} AND {greatest}"
-    return f"{column} IN ({', '.join(map(str, listed))})" if listed else "false"
+    return f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false"
 
 
 def _restated(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,8 +69,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     This is worth a shuffle before costly parsing. Larger inputs are left as they are.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if n_bytes >= cores * SMALLEST_SPLIT_BYTES // 2:
+    if size_in_bytes(frame) >= cores * SMALLEST_SPLIT_BYTES // 2:
         return frame
     return frame.repartition(cores, *map(F.expr, keys))
 

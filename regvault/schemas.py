@@ -62,6 +62,8 @@ STORE_TEXTS = """struct<
     data_store struct<name string, label string, description string, language_code string>,
     languages array<struct<code string, label string>>>"""
 
+IDENTIFIER_KEY = ["id_type", "identifier"]
+
 TABLES = {
     "deliveries": """
         delivery_id bigint, store string, dataset string, kind string, received_at timestamp,
@@ -89,7 +91,8 @@ TABLES = {
     "observations": """
         store string, path string, unit_id bigint, value string, start_epoch_days smallint,
         stop_epoch_days smallint, start_year string""",
-    "store_files": "store string, file_name string, body string",
+    # `n_before` may be left out. It is there for a document that takes several rows.
+    "store_files": "store string, file_name string, body string, n_before int",
     "store_keys": "store string, private_key string",
     "delivery_archives": """
         archive_id bigint, store string, dataset string, received_at timestamp, body binary""",

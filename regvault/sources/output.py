@@ -9,8 +9,9 @@ An output folder has one writer at a time.
 import copy
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,10 @@ class Output:
         """Whether this batch of a stream is committed already."""
         return self._head["batch_id"] is not None and batch_id <= self._head["batch_id"]
 
+    def note(self, key: str) -> Any:
+        """What the last attempt to note anything under this key has noted; otherwise None."""
+        return self._head.get("notes", {}).get(key)
+
     def folders(self, name: str) -> list[str]:
         """The committed folders of a table, oldest first."""
         return [self.folder(name, attempt) for attempt in self._head["tables"].get(name, [])]
@@ -70,10 +75,17 @@ class Output:
         reader = self.spark.read.format(file_format).schema(schema)
         return reader.load(folders)
 
-    def read_partitioned(self, name: str, schema: str) -> DataFrame:
-        """A Parquet table with partition folders, and the `attempt` that wrote each row."""
-        schema = f"{schema}, attempt string"
-        if not (folders := self.folders(name)):
+    def read_partitioned(
+        self, name: str, schema: str, within: Sequence[str] | None = None
+    ) -> DataFrame:
+        """A Parquet table with partition folders, and the `attempt` that wrote each row.
+
+        `within` are paths below the table's folder. If they are given, nothing else is listed.
+        """
+        schema, folders = f"{schema}, attempt string", self.folders(name)
+        if within is not None:
+            folders = [f"{self.root}/{name}/{path}" for path in within]
+        if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*folders)
@@ -137,6 +149,27 @@ class Attempt:
         self._replaced = set(head["replaced"])
         self._number = number
 
+    @property
+    def n_settled_parts(self) -> int:
+        """How many of a table's oldest parts this commit leaves alone if it merges the others.
+
+        The newest parts are merged as the digits of the commit's number carry over. Both their
+        count and the times that a row is rewritten thus grow with the logarithm of that number.
+        """
+        return _digit_sum(self._number, PARTS_PER_MERGE) - 1
+
+    def note(self, **facts: Any) -> None:
+        """Commit a few small facts about the tables along with them."""
+        self._head = self._head | {"notes": self._head.get("notes", {}) | facts}
+
+    def take_parts(self, name: str, schema: str, n_kept: int) -> DataFrame:
+        """Leave all but the oldest `n_kept` parts out of a table, and give their rows."""
+        parts = self._tables.get(name, [])
+        self._tables[name] = parts[:n_kept]
+        if not (taken := [self._output.folder(name, part) for part in parts[n_kept:]]):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*taken)
+
     def claim(self, name: str, replace: bool = False) -> str:
         """The folder to write to in order to add to a table, or to replace it."""
         if replace:
@@ -165,12 +198,8 @@ class Attempt:
         )
 
     def compact(self, name: str, schema: str | None = None, file_format: str = "parquet") -> None:
-        """Keep the folders few of an unpartitioned table that commit after commit adds to.
-
-        The newest folders are merged as the digits of the commit's number carry over. Both their
-        count and the times that a row is rewritten thus grow with the logarithm of that number.
-        """
-        parts, n_kept = self._tables.get(name, []), _digit_sum(self._number, PARTS_PER_MERGE) - 1
+        """Keep the folders few of an unpartitioned table that commit after commit adds to."""
+        parts, n_kept = self._tables.get(name, []), self.n_settled_parts
         if len(newest := [self._output.folder(name, part) for part in parts[n_kept:]]) > 1:
             merged = uuid4().hex
             rows = self.spark.read.load(newest, file_format, schema).hint("rebalance")
@@ -185,5 +214,10 @@ class Attempt:
         self._output.publish(head, self.id)
 
 
+def paths_below(name: str, paths: Sequence[str] | None) -> list[str] | None:
+    """Those of some paths in an output that lie in a table's folder, as seen from that folder."""
+    return paths and [path[len(name) + 1 :] for path in paths if path.startswith(f"{name}/")]
+
+
 def _digit_sum(number: int, base: int) -> int:
     return number % base + _digit_sum(number // base, base) if number else 0

@@ -1,7 +1,11 @@
 """The input tables, each opened on first use with its stated schema."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from regvault.runtime.folders import Location
+from regvault.runtime.frames import size_in_bytes
 from regvault.schemas import TABLES
 
 
@@ -35,6 +39,17 @@ class Tables:
         """The same folder, with some tables replaced and the others to be listed afresh."""
         return Tables(self.spark, self, **supplied)
 
+    def edition(self, name: str) -> str | None:
+        """A digest that changes with a table's files, taken from their listing alone.
+
+        It tells whether what was derived from the table is still good. A supplied table has none.
+        """
+        if name in self._supplied:
+            return None
+        table, place = getattr(self, name), Location(self.spark, f"{self.folder}/{name}.parquet")
+        listing = sorted(table.inputFiles()), size_in_bytes(table), place.modified_at()
+        return hashlib.sha256(repr(listing).encode()).hexdigest()
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and gets."""
         reader = self.spark.readStream.schema(TABLES[name])

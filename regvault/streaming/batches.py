@@ -10,8 +10,6 @@ from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import short_lived_scratch
 from regvault.sources.output import Attempt, Output
 
-MAX_PARTS = 16
-
 
 def start_stream(
     stream: DataFrame,
@@ -48,24 +46,20 @@ class KeyedTable:
 
     `merge` has an aggregate for each other column, such as a sum or a maximum, that does not
     care how rows are ordered or batched. A batch appends only the keys that it touches, and
-    readers merge the parts. Once there are `max_parts`, they are merged into one on disk.
+    readers merge the parts. On disk they are merged in tiers, so a key is seldom rewritten.
     """
 
     name: str
     schema: str
     keys: Sequence[str]
     merge: Sequence[str]
-    max_parts: int = MAX_PARTS
 
     def read(self, output: Output) -> DataFrame:
         return self._merged(output.read(self.name, self.schema))
 
-    def upsert(self, rows: DataFrame, output: Output, attempt: Attempt) -> None:
-        if len(output.folders(self.name)) < self.max_parts:
-            attempt.append(self.name, self._merged(rows))
-        else:
-            everything = stacked(output.read(self.name, self.schema), rows)
-            attempt.replace(self.name, self._merged(everything))
+    def upsert(self, rows: DataFrame, attempt: Attempt) -> None:
+        due = attempt.take_parts(self.name, self.schema, attempt.n_settled_parts)
+        attempt.append(self.name, self._merged(stacked(due, rows)))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return grouped(rows, self.keys, *self.merge)

@@ -34,7 +34,7 @@ def start(
         fitting = batch.join(changes, DATASET_KEY).where(
             status_fits("staged.operation", "request.release_status")
         )
-        DRAFT.upsert(fitting, output, attempt)
+        DRAFT.upsert(fitting, attempt)
 
     requests = jobs.where(
         f"operation = 'SET_STATUS' AND {IS_WAITING} AND {one_of('release_status', DRAFT_STATUSES)}"

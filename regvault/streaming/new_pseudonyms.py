@@ -3,20 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from regvault.operators.pseudonyms import (
-    IDENTIFIER_KEY,
-    PSEUDONYM_BITS,
-    distinct_identifiers,
-    new_pseudonyms,
-    not_in_mapping,
-)
+from regvault.operators.pseudonyms import PSEUDONYM_BITS, distinct_identifiers
+from regvault.plans.mapping import Issuer
 from regvault.plans.validation import plain_lines_with_id_types
-from regvault.runtime.frames import stacked
 from regvault.runtime.scratch import materialize
-from regvault.runtime.session import together
-from regvault.schemas import TABLES
+from regvault.schemas import IDENTIFIER_KEY
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
+from regvault.sources.vault import Vault
 from regvault.streaming.batches import KeyedTable, start_stream
 
 USES = KeyedTable(
@@ -25,12 +19,6 @@ USES = KeyedTable(
     keys=IDENTIFIER_KEY,
     merge=["sum(n_uses) AS n_uses"],
 )
-ASSIGNED = KeyedTable(
-    name="pseudonyms",
-    schema=TABLES["pseudonyms"],
-    keys=IDENTIFIER_KEY,
-    merge=["max(pseudonym) AS pseudonym"],
-)
 
 
 def start(
@@ -41,29 +29,30 @@ def start(
     interval: str | None = None,
     bits: int = PSEUDONYM_BITS,
 ) -> StreamingQuery:
-    """Append a pseudonym for each identifier that is neither stored nor from an earlier batch.
+    """Add a pseudonym to the stream's vault for each identifier that is not yet there or stored.
 
-    The output folder holds identifiers, and needs the same protection as the stored mapping.
+    A batch neither shuffles the mapping nor scans it for taken numbers, and one that is replayed
+    finds its pairs in place. The output folder needs the same protection as the stored mapping.
     """
+    issuer = Issuer.from_secrets(vault_of(output).output, secrets, bits)
 
     def assign(batch: DataFrame, attempt: Attempt) -> None:
         now = tables.having(delivery_lines=batch)
         used = materialize(distinct_identifiers(plain_lines_with_id_types(now)))
-        unknown = materialize(not_in_mapping(used, now.pseudonyms))
-        earlier = assigned(output)
-        unseen, taken = not_in_mapping(unknown, earlier), stacked(now.pseudonyms, earlier)
-        together(
-            tables.spark,
-            lambda: ASSIGNED.upsert(new_pseudonyms(unseen, taken, secrets, bits), output, attempt),
-            lambda: USES.upsert(unknown, output, attempt),
-        )
+        issued = issuer.mapping_for(used, now).where("is_new")
+        USES.upsert(used.join(issued, IDENTIFIER_KEY, "left_semi"), attempt)
 
     return start_stream(lines, output, assign, interval)
 
 
+def vault_of(output: Output) -> Vault:
+    """The whole mapping of a stream, which lies in the folder `vault` of its output."""
+    return Vault(Output(output.spark, f"{output.root}/vault"))
+
+
 def assigned(output: Output) -> DataFrame:
     """The pairs that the stream has added, shaped like `pseudonyms`."""
-    return output.read(ASSIGNED.name, ASSIGNED.schema)
+    return vault_of(output).pairs().where("is_new").drop("is_new")
 
 
 def results(output: Output) -> DataFrame:

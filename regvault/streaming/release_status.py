@@ -26,7 +26,7 @@ def start(releases: DataFrame, output: Output, interval: str | None = None) -> S
     """Upsert the changes of each release. Versions decide what is newest, not arrival."""
 
     def apply(batch: DataFrame, attempt: Attempt) -> None:
-        STATUS.upsert(batch, output, attempt)
+        STATUS.upsert(batch, attempt)
 
     changes = released_changes(releases).selectExpr(
         *DATASET_KEY,

@@ -40,7 +40,7 @@ def start(
         together(
             tables.spark,
             lambda: attempt.append("quarantine", bad_lines(inspected)),
-            lambda: TALLY.upsert(counts, output, attempt),
+            lambda: TALLY.upsert(counts, attempt),
         )
         attempt.compact("quarantine", QUARANTINE_SCHEMA)
 

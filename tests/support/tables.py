@@ -44,12 +44,17 @@ def frame(spark: SparkSession, ddl: str, rows: list) -> DataFrame:
 
 def select(folder: str, statement: str, **replaced: list) -> list[dict]:
     """Run SQL, which may name the library's statements, in DuckDB over a folder of tables."""
+    return select_completed(folder, sql.completed(statement), **replaced)
+
+
+def select_completed(folder: str, statement: str, **replaced: list) -> list[dict]:
+    """The same for SQL that defines all that it uses."""
     with duckdb.connect() as database:
         for name, ddl in TABLES.items():
             given = replaced.get(name)
             path = f"{folder}/{name}.parquet"
             database.register(name, _arrow_table(given, ddl) if given else pq.read_table(path))
-        return database.sql(sql.completed(statement)).to_arrow_table().to_pylist()
+        return database.sql(statement).to_arrow_table().to_pylist()
 
 
 def dicts(result: DataFrame) -> list[dict]:
@@ -95,3 +100,13 @@ def secrets_for(spark: SparkSession, folder: str) -> DataFrame:
     """A secret, made up for the tests, for each id type in a folder of tables."""
     id_types = {row["id_type"] for row in read_table(folder, "unit_types")} - {None}
     return frame(spark, "id_type string, secret binary", [(name, b"made up") for name in id_types])
+
+
+def with_stand_in_pseudonyms(folder: str, replaced: dict[str, list]) -> dict[str, list]:
+    """Replacements for `select` in which every unmapped identifier has the stand-in's answer."""
+    extended = """
+        SELECT identifier, id_type, pseudonym FROM pseudonyms
+        UNION ALL
+        SELECT identifier, id_type, pseudonym
+        FROM lookup_pseudonyms ANTI JOIN pseudonyms USING (id_type, identifier)"""
+    return replaced | {"pseudonyms": select(folder, extended, **replaced)}

@@ -1,16 +1,14 @@
 """Making and obtaining pseudonyms. Identifiers and secrets are made up for the tests."""
 
 import hmac
-import json
 from unittest.mock import Mock
-from uuid import uuid4
 
 import pytest
-from pyspark.errors import PythonException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 
 from regvault.functions.keyed_hash import INNER_PAD, OUTER_PAD
 from regvault.operators import pseudonyms
-from regvault.operators.pseudonyms import ask_provider, new_pseudonyms, not_in_mapping
+from regvault.operators.pseudonyms import new_pseudonyms
 from regvault.queries.pseudonyms import extend_pseudonyms
 from regvault.schemas import TABLES
 from regvault.sources.tables import Tables
@@ -51,12 +49,6 @@ def test_no_plan_shows_the_secret(spark, monkeypatch):
         assert bytes(byte ^ pad for byte in secret).hex() not in plans.lower()
 
 
-def test_only_identifiers_that_the_mapping_lacks_are_wanted(spark):
-    mapping = frame(spark, TABLES["pseudonyms"], [("01", "T", 1)] * 2)
-    used = frame(spark, IDENTIFIERS, [("T", "01"), ("T", "1"), ("U", "01")])
-    assert_same(bag(not_in_mapping(used, mapping)), [("T", "1"), ("U", "01")])
-
-
 def test_collisions_are_resolved_the_same_way_in_any_order(spark):
     stored = [(f"old{number}", "T", number) for number in range(0, 512, 8)]
     wanted = [("T", f"new{number}") for number in range(80)]
@@ -103,29 +95,3 @@ def test_the_extended_mapping_keeps_the_old_and_covers_the_new(spark, data_dir):
     tables = Tables(spark, data_dir, pseudonyms=extended.select(*PAIR, "pseudonym"))
     again = dicts(extend_pseudonyms(spark, tables, secrets))
     assert_same(bag(again, *PAIR, "old_pseudonym"), bag(rows, *PAIR, "pseudonym"))
-
-
-def test_a_provider_is_asked_once_per_identifier_in_bounded_batches(spark, tmp_path):
-    def provider(id_type: str, identifiers: list[str]) -> dict[str, int]:
-        (tmp_path / uuid4().hex).write_text(json.dumps([id_type, identifiers]))
-        return {identifier: int(identifier) + len(id_type) for identifier in identifiers}
-
-    wanted = [(id_type, f"{number:03}") for number in range(40) for id_type in ("A", "BB")]
-    answered = bag(ask_provider(frame(spark, IDENTIFIERS, wanted), provider, batch_size=7))
-    calls = [json.loads(file.read_text()) for file in tmp_path.iterdir()]
-    assert_same(answered, [(kind, text, int(text) + len(kind)) for kind, text in wanted])
-    assert sorted((kind, text) for kind, asked in calls for text in asked) == sorted(wanted)
-    assert max(len(asked) for _, asked in calls) == 7
-
-
-@pytest.mark.parametrize(
-    ("provider", "message"),
-    [
-        (lambda id_type, identifiers: {}, "left 1 of T unanswered"),
-        (lambda id_type, identifiers: {}[identifiers[0]], "raised KeyError"),
-    ],
-)
-def test_a_failing_provider_fails_the_job_without_naming_anyone(spark, provider, message):
-    with pytest.raises(PythonException, match=message) as failure:
-        ask_provider(frame(spark, IDENTIFIERS, [("T", "01017012345")]), provider).collect()
-    assert "01017012345" not in str(failure.value)

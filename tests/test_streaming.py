@@ -1,7 +1,6 @@
 """Streams give the batch result whatever the order of arrival, the batching and the restarts."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import replace
 from pathlib import Path
 from random import Random
 from urllib.parse import urlsplit
@@ -17,7 +16,7 @@ from regvault.schemas import TABLES
 from regvault.sources.output import Attempt, Output
 from regvault.sources.tables import Tables
 from regvault.streaming import new_pseudonyms, release_status, row_checks
-from regvault.streaming.batches import MAX_PARTS
+from regvault.streaming.batches import KeyedTable
 from tests.support import samples
 from tests.support.ciphers import as_plain_tables
 from tests.support.tables import (
@@ -71,7 +70,7 @@ def test_upserts(spark, awkward_dir, with_restarts, name, table):
 
 
 def test_parts_are_merged_on_disk_as_batches_go_by(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(release_status, "STATUS", replace(release_status.STATUS, max_parts=2))
+    monkeypatch.setattr("regvault.sources.output.PARTS_PER_MERGE", 3)
     *_, source = arrivals(awkward_dir, tmp_path / "in", "releases", 4)
     output = Output(spark, tmp_path / "out")
     releases = Tables(spark, source).stream("releases", files_per_batch=1)
@@ -100,6 +99,19 @@ def test_appended_rows_end_up_in_few_folders_and_are_seldom_rewritten(spark, tmp
     assert spark.read.parquet(f"{tmp_path}/log").count() <= 3 * sum(range(10))
 
 
+def test_upserted_keys_are_rewritten_a_logarithmic_number_of_times(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("regvault.sources.output.PARTS_PER_MERGE", 2)
+    table = KeyedTable("t", "id long, n long", ["id"], ["sum(n) AS n"])
+    output = Output(spark, tmp_path)
+    for key in range(31):
+        attempt = output.begin()
+        table.upsert(spark.sql(f"SELECT {key}L AS id, 1L AS n"), attempt)
+        attempt.commit()
+
+    assert_same(bag(table.read(output)), [(key, 1) for key in range(31)])
+    assert len(output.folders("t")) == 5 and spark.read.parquet(f"{tmp_path}/t").count() == 16 * 5
+
+
 def test_row_checks(spark, awkward_dir, with_restarts, tmp_path):
     *_, final = with_restarts(
         lambda *folders: streams.stream_row_checks(spark, *folders), "delivery_lines"
@@ -159,7 +171,8 @@ def test_batches_leave_no_scratch_and_few_parts(spark, make_tables, tmp_path):
     new_pseudonyms.start(lines, tables, secrets_for(spark, source), output).awaitTermination()
 
     assert set(scratch.iterdir()) == before and of_another_job.count() == 3
-    assert output.has_batch(19) and len(output.folders("pseudonyms")) == 20 - MAX_PARTS
+    assert output.has_batch(19) and len(output.folders("identifier_uses")) == 5
+    assert len(new_pseudonyms.vault_of(output).output.folders("pseudonyms")) == 5
     assert new_pseudonyms.assigned(output).count() == 19
 
 

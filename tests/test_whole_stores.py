@@ -151,4 +151,5 @@ def test_a_build_asks_for_the_unknown_identifiers_of_valid_deliveries(spark, mak
     rows = builds.build_with_new_pseudonyms(spark, source, provider, mapping_dir=str(mapping))
     expected = [("11", 11, 0), ("102", 11, 1), ("103", 102, 2)]
     assert_same(bag(rows, "unit_id", "value_long", "n_new"), expected)
-    assert_same(bag(written(spark, mapping, "pseudonyms"), "identifier"), [("2",), ("3",)])
+    extended = bag(written(spark, mapping, "pseudonyms"), "identifier", "is_new")
+    assert_same(extended, [("1", False), ("2", True), ("3", True)])
