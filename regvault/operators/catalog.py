@@ -15,6 +15,7 @@ from regvault.functions.versions import (
     POINTER_SET_KEY,
     RELEASE_KEY,
     VERSION,
+    brings_data,
     draft_path,
     is_flat,
     version_text,
@@ -78,19 +79,37 @@ def draft_files(files: DataFrame) -> DataFrame:
 
 
 def resolve_versions(
-    releases: DataFrame, catalog: DataFrame, pointers: DataFrame, observations: DataFrame
+    releases: DataFrame, catalog: DataFrame, pointers: DataFrame, files: DataFrame
 ) -> DataFrame:
-    """The data file of each dataset at each release, and its size; 0 if it is lost."""
+    """The data file of each dataset at each release, and its size in `files`; 0 if it is lost."""
     version = f"{version_text()} AS version"
     return (
         catalog.selectExpr(*RELEASE_KEY, "name")
         .join(releases, RELEASE_KEY, "left_semi")
         .join(pointers, [*POINTER_SET_KEY, "name"], "left")
-        .join(file_sizes(observations), FILE_KEY, "left")
+        .join(files, FILE_KEY, "left")
         .selectExpr("store", version, "name", "path", *zero_if_null("n_rows"))
     )
 
 
+def changed_versions(releases: DataFrame) -> DataFrame:
+    """A request for each dataset at every release that changed it."""
+    return releases.selectExpr(
+        "store", f"{version_text()} AS version", "explode(updates.name) AS name"
+    )
+
+
+def files_in_use(files: DataFrame, pointers: DataFrame, draft_changes: DataFrame) -> DataFrame:
+    """Each path that a dataset points to or has staged, with its number of pointer sets.
+
+    `files` has the `store` and `path` of all that exist. A pointer counts even if its file is lost.
+    """
+    staged = draft_changes.where(brings_data("operation"))
+    drafted = draft_files(files).join(staged, DATASET_KEY, "left_semi")
+    uses = stacked(pointers.selectExpr(*DATASET_KEY, "path", "major"), drafted)
+    return grouped(uses, [*DATASET_KEY, "path"], "count(major) AS n_pointers")
+
+
 def resolve_requests(requests: DataFrame, catalog: DataFrame, pointers: DataFrame) -> DataFrame:
     """Each request (`store`, `name`, `version`) with its entry's `data_type` and its `path`.
 
@@ -107,7 +126,7 @@ def resolve_requests(requests: DataFrame, catalog: DataFrame, pointers: DataFram
     )
 
 
-def typed_rows(resolved: DataFrame, observations: DataFrame) -> DataFrame:
+def typed_rows(resolved: DataFrame, files: DataFrame, observations: DataFrame) -> DataFrame:
     """The rows of each resolved request in their declared type, or one row that says why not."""
     typed = rows_of(resolved, observations).selectExpr(
         "*",
@@ -126,7 +145,7 @@ def typed_rows(resolved: DataFrame, observations: DataFrame) -> DataFrame:
         "start_epoch_days",
         "stop_epoch_days",
     )
-    unserved = resolved.join(file_sizes(observations), FILE_KEY, "left_anti").selectExpr(
+    unserved = resolved.join(files, FILE_KEY, "left_anti").selectExpr(
         *DATASET_KEY, "version", "IF(data_type IS NULL, 'no_entry', 'no_file') AS status"
     )
     return stacked(served, unserved)

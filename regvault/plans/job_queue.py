@@ -31,7 +31,7 @@ from regvault.plans.job_log import JOB_LOG_SCHEMA, REQUESTS_SCHEMA, job_log, wit
 from regvault.plans.mapping import Issuer
 from regvault.plans.next_state import NextState
 from regvault.plans.recovery import reset_interrupted_jobs, undo_interrupted_releases
-from regvault.plans.stores import Stores
+from regvault.plans.stores import Stores, index_files
 from regvault.plans.validation import DATA_KINDS, Scope
 from regvault.runtime.frames import empty_table, grouped, stacked
 from regvault.runtime.scratch import materialize
@@ -71,6 +71,7 @@ def run_job_queue(
     that ran, with each store's progress.
     """
     tables, output = Tables(spark, source), Output.at(spark, target)
+    index_files(tables, output)
     undo_interrupted_releases(tables, output)
     reset_interrupted_jobs(tables, output)
     recovered = Stores(tables, output)
@@ -83,6 +84,8 @@ def run_jobs(tables: Tables, output: Output, options: QueueOptions | None = None
     options = options or QueueOptions()
     if _waiting(Stores(tables, output).jobs, options).isEmpty():
         return empty_table(tables.spark, JOB_LOG_SCHEMA)
+    if options.runs("BUMP"):
+        index_files(tables, output)
     logs, has_more = [], True
     while has_more:
         stores, attempt = Stores(tables, output), output.begin()

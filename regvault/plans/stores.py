@@ -1,9 +1,10 @@
 """The state of all stores: the input tables, overlaid with what has been committed since.
 
-Data files are never copied, moved or deleted. The table `file_links` says where the rows of a
-path are if not under that very path in the input: under another input path (`stored_path`), in
-a built delivery (`attempt` and `delivery_id`), or nowhere any more. Staging, releasing and
-discarding data only rewrite links.
+Data files are never copied, moved or deleted. The table `file_links` says where the rows of a path
+are if not under that very path in the input: under another input path (`stored_path`), in a built
+delivery (`attempt` and `delivery_id`), or nowhere any more. Staging, releasing and discarding data
+only rewrite links. The table `file_index` lists the input's own files with their sizes, so that
+once it is written, no release and no request scans observations to learn what exists.
 """
 
 from functools import cached_property
@@ -11,10 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from regvault.functions.versions import FILE_KEY, IS_DRAFT_VERSION
-from regvault.operators.catalog import current_entries, current_pointers, draft_entries
-from regvault.plans.build import read_rows
-from regvault.runtime.frames import empty_table, stacked
-from regvault.runtime.skew import among, join_lookup
+from regvault.operators.catalog import current_entries, current_pointers, draft_entries, file_sizes
+from regvault.plans.build import read_outcomes, read_rows
+from regvault.runtime.frames import empty_table, grouped, stacked
+from regvault.runtime.skew import join_lookup
 from regvault.schemas import TABLES
 from regvault.sources.output import Output
 from regvault.sources.tables import Tables
@@ -29,6 +30,17 @@ STATE_TABLES = [
 ]
 FILE_LINKS_SCHEMA = """
     store string, path string, stored_path string, attempt string, delivery_id bigint"""
+FILE_INDEX_SCHEMA = "store string, path string, n_rows bigint"
+
+
+def index_files(tables: Tables, output: Output) -> None:
+    """Commit the `file_index`, unless it is there and the input's files are still the same."""
+    edition = tables.edition("observations")
+    if edition not in (None, output.note("indexed")):
+        attempt = output.begin()
+        attempt.replace("file_index", file_sizes(tables.observations))
+        attempt.note(indexed=edition)
+        attempt.commit()
 
 
 class Stores:
@@ -88,10 +100,20 @@ class Stores:
     @cached_property
     def files(self) -> DataFrame:
         """The `store` and `path` of every data file, found without opening any built dataset."""
-        stored = self.tables.observations.selectExpr(*FILE_KEY).distinct()
         linked = self.file_links.where("stored_path IS NOT NULL OR delivery_id IS NOT NULL")
-        in_place = stored.join(self.file_links, FILE_KEY, "left_anti")
-        return stacked(in_place, linked.selectExpr(*FILE_KEY))
+        in_place = self._stored_files.join(self.file_links, FILE_KEY, "left_anti")
+        return stacked(in_place.selectExpr(*FILE_KEY), linked.selectExpr(*FILE_KEY))
+
+    @cached_property
+    def sized_files(self) -> DataFrame:
+        """The same with each file's `n_rows`, and the `delivery_id` of one that was built here."""
+        stored, links = self._stored_files, self.file_links
+        built = grouped(read_outcomes(self.output), ["delivery_id"], "max(n_rows) AS n_rows")
+        return stacked(
+            stored.join(links, FILE_KEY, "left_anti"),
+            links.join(stored.withColumnRenamed("path", "stored_path"), ["store", "stored_path"]),
+            links.join(built, "delivery_id"),
+        ).selectExpr(*FILE_KEY, "n_rows", "delivery_id")
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -109,18 +131,15 @@ class Stores:
     @cached_property
     def built_observations(self) -> DataFrame:
         """The rows of the deliveries that were built into this output, with their ids as text."""
-        return self._built_rows("true")
+        return self._built_rows()
 
     def rows_under(self, files: DataFrame | None = None) -> DataFrame:
-        """`observations` with ids as text. Of built datasets, only any listed `files` are opened.
-
-        Beyond 10,000 such datasets, those whose delivery ids lie between theirs are opened too.
-        """
-        is_wanted = "true"
+        """`observations` with ids as text. Of built datasets, only any given `files` are listed."""
+        links = None
         if files is not None and self.output.folders("file_links"):
-            is_wanted = among(self.file_links.join(files, FILE_KEY, "left_semi"), "delivery_id")
+            links = self.file_links.join(files, FILE_KEY, "left_semi")
         as_text = ["* EXCEPT (unit_id)", "string(unit_id) AS unit_id"]
-        return stacked(self._stored_observations.selectExpr(*as_text), self._built_rows(is_wanted))
+        return stacked(self._stored_observations.selectExpr(*as_text), self._built_rows(links))
 
     def as_tables(self) -> Tables:
         """This state in place of the input tables, for any query to run on."""
@@ -158,8 +177,15 @@ class Stores:
         in_place = join_lookup(stored, self.file_links, FILE_KEY, "left_anti")
         return stacked(in_place, renamed.drop("stored_path"))
 
-    def _built_rows(self, is_wanted: str) -> DataFrame:
-        rows = read_rows(self.output).where(is_wanted).drop("path")
+    @cached_property
+    def _stored_files(self) -> DataFrame:
+        indexed = self.output.note("indexed")
+        if indexed and indexed == self.tables.edition("observations"):
+            return self.output.read("file_index", FILE_INDEX_SCHEMA)
+        return file_sizes(self.tables.observations)
+
+    def _built_rows(self, links: DataFrame | None = None) -> DataFrame:
+        rows = read_rows(self.output, links).drop("path")
         return join_lookup(rows, self.file_links, ["attempt", "delivery_id"]).selectExpr(
             *FILE_KEY,
             "unit_id",

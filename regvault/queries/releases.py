@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import ENTRY_STRUCT
-from regvault.functions.versions import DATASET_KEY, version_text
+from regvault.functions.versions import DATASET_KEY, FILE_KEY, version_text
 from regvault.operators import catalog, diffs, ledger, releases
 from regvault.operators.jobs import IS_WAITING
+from regvault.plans.stores import Stores, index_files
+from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import materialize
 from regvault.sources.output import Output
 from regvault.sources.tables import Tables
@@ -22,12 +24,40 @@ def dataset_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.dataset_history(Tables(spark, data_dir).releases)
 
 
-def resolve_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data file of every dataset at every released version."""
-    tables = Tables(spark, data_dir)
+def resolve_versions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The data file of every dataset at every released version.
+
+    `state_dir` is an output folder of the job queue or of `index_data_files`. Its releases then
+    count, and its index of files spares the scan of the observations.
+    """
+    stores = Stores(Tables(spark, data_dir), Output.at(spark, state_dir))
     return catalog.resolve_versions(
-        tables.releases, tables.catalog_entries, tables.data_pointers, tables.observations
+        stores.releases, stores.snapshots, stores.data_pointers, stores.sized_files
+    )
+
+
+def index_data_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bring the index of files in `state_dir` up to date, and say from it what each file is for.
+
+    `use` is the first that applies: 'current' in the latest release, 'superseded' in an earlier
+    one, 'staged' or 'unused'. `n_pointers` counts the pointers that share the file.
+    """
+    tables, output = Tables(spark, data_dir), Output.at(spark, state_dir)
+    index_files(tables, output)
+    stores = Stores(tables, output)
+    facts = stacked(
+        stores.sized_files,
+        catalog.files_in_use(stores.files, stores.data_pointers, stores.draft_changes),
+        stores.current_pointers.selectExpr(*FILE_KEY, "true AS is_current"),
     )
+    return grouped(
+        facts,
+        FILE_KEY,
+        "max(n_rows) AS n_rows",
+        "coalesce(sum(n_pointers), 0) AS n_pointers",
+        """CASE WHEN bool_or(is_current) THEN 'current' WHEN sum(n_pointers) > 0 THEN 'superseded'
+            WHEN sum(n_pointers) = 0 THEN 'staged' ELSE 'unused' END AS use""",
+    ).where("n_rows IS NOT NULL")
 
 
 def approx_published_units(spark: SparkSession, data_dir: str) -> DataFrame:

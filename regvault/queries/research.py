@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import has_code_list, unit_type_of
-from regvault.functions.versions import version_text
-from regvault.operators import catalog, graphs, overlap, research
+from regvault.operators import catalog, episodes, graphs, overlap, research
 from regvault.plans.stores import Stores
 from regvault.runtime.scratch import materialize
 from regvault.sources.output import Output
@@ -42,11 +41,9 @@ def read_dataset_version(
     """
     stores = Stores(Tables(spark, data_dir), Output.at(spark, state_dir))
     if requests is None:
-        requests = stores.releases.selectExpr(
-            "store", f"{version_text()} AS version", "explode(updates.name) AS name"
-        )
+        requests = catalog.changed_versions(stores.releases)
     found = materialize(catalog.resolve_requests(requests, stores.snapshots, stores.data_pointers))
-    return catalog.typed_rows(found, stores.rows_under(found))
+    return catalog.typed_rows(found, stores.files, stores.rows_under(found))
 
 
 def values_on_date(
@@ -86,6 +83,18 @@ def status_by_spell(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.status_by_spell(datasets, tables.observations)
 
 
+def merge_event_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's released spells as one history of episodes, in which none of its values changes.
+
+    Gives a row for each episode and each dataset that has a value for the unit then.
+    """
+    tables = Tables(spark, data_dir)
+    datasets = _released(tables, "temporality", _UNIT_TYPE)
+    spell_files = materialize(datasets.where("temporality = 'EVENT' AND unit_type IS NOT NULL"))
+    spells = catalog.rows_of(spell_files, tables.observations)
+    return episodes.merge_histories(spells, ["store", "unit_type", "unit_id"])
+
+
 def population_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the released datasets of a store can be linked: the units that they share."""
     tables = Tables(spark, data_dir)
