@@ -13,7 +13,10 @@ from regvault.functions.versions import (
 )
 from regvault.operators.catalog import draft_files, file_sizes
 from regvault.operators.jobs import parameter_findings
+from regvault.operators.provider import Provider, digest_provider
 from regvault.plans import job_queue, recovery
+from regvault.plans.import_fates import imported_rows
+from regvault.plans.mapping import Issuer
 from regvault.plans.state_listing import state_listing
 from regvault.plans.stores import Stores
 from regvault.runtime.frames import grouped, stacked
@@ -59,6 +62,25 @@ def run_job_queue_state(
     return state_listing(Stores(Tables(spark, data_dir), Output(spark, target)))
 
 
+def import_and_release(
+    spark: SparkSession,
+    data_dir: str,
+    provider: Provider = digest_provider,
+    output_dir: str | None = None,
+    mapping_dir: str | None = None,
+) -> DataFrame:
+    """Run the whole queue, asking `provider` for missing pseudonyms, and follow every import.
+
+    The answers extend the vault in `mapping_dir`, which must be kept apart from published data.
+    Gives the rows of each delivery that is now staged or released, and one row for each that is
+    not.
+    """
+    target = Output.at(spark, output_dir).root
+    issuer = Issuer.from_provider(Output.at(spark, mapping_dir), provider)
+    job_queue.run_job_queue(spark, data_dir, target, job_queue.QueueOptions(issuer=issuer))
+    return imported_rows(Stores(Tables(spark, data_dir), Output(spark, target)))
+
+
 def add_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the waiting ADD jobs: build each delivery and stage it under a name that is free."""
     log, _, stores = _run(spark, data_dir, output_dir, "ADD", strict=True)
