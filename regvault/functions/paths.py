@@ -1,7 +1,6 @@
 """Turning names from the data into folder names, and back."""
 
-# The path of the file that a row was read from. Spark reports it percent-encoded.
-FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+from regvault.functions.versions import FLAT_SUFFIX
 
 _LONGEST_NAME = 240
 
@@ -21,14 +20,18 @@ def from_folder_name(name: str) -> str:
         ELSE coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) END"""
 
 
+def to_short_name(name: str) -> str:
+    """`to_folder_name`, except that one too long for a file system is cut and given a hash."""
+    extension = f"IF(endswith({name}, '{FLAT_SUFFIX}'), '{FLAT_SUFFIX}', '')"
+    return _shortened(to_folder_name(name), name, extension)
+
+
 def to_partition_name(name: str) -> str:
     """A name for a `KEY=NAME` folder, escaped with '~' because Spark would escape '%' once more.
 
     One that is too long for a file system is cut and given a hash, and cannot be decoded.
     """
-    encoded = f"replace({to_folder_name(name)}, '%', '~')"
-    shortened = f"concat(left({encoded}, 100), '~~', sha2({name}, 256))"
-    return f"IF(length({encoded}) > {_LONGEST_NAME}, {shortened}, {encoded})"
+    return _shortened(f"replace({to_folder_name(name)}, '%', '~')", name)
 
 
 def is_shortened(partition_name: str) -> str:
@@ -39,3 +42,8 @@ def is_shortened(partition_name: str) -> str:
 def from_partition_name(partition_name: str) -> str:
     """The inverse of `to_partition_name`, for a name that is not shortened."""
     return from_folder_name(f"replace({partition_name}, '~', '%')")
+
+
+def _shortened(encoded: str, name: str, ending: str = "''") -> str:
+    shortened = f"concat(left({encoded}, 100), '~~', sha2({name}, 256), {ending})"
+    return f"IF(length({encoded}) > {_LONGEST_NAME}, {shortened}, {encoded})"

@@ -77,9 +77,7 @@ def _checked_files(store_files: DataFrame) -> DataFrame:
     """Each needed file and each backup, with its `fault` if it has one."""
     ledgers = documents.load_versions(store_files.where(f"file_name = '{LEDGER_FILE}'"))
     released = ledgers.where(matches("version", "(?:[0-9]+[.]){3}0"))
-    of_version = """array(
-        'metadata_all__' || replace(substring_index(version, '.', 3), '.', '_') || '.json',
-        'data_versions__' || replace(substring_index(version, '.', 2), '.', '_') || '.json')"""
+    of_version = documents.documents_of("version")
     of_store = f"array('{LEDGER_FILE}', '{DRAFT_FILE}', '{DRAFT_CATALOG_FILE}')"
     needed = stacked(
         released.selectExpr("store", f"explode({of_version}) AS file_name"),

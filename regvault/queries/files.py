@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.metadata import unit_type_of
 from regvault.functions.versions import DATASET_KEY, FILE_KEY
-from regvault.operators.catalog import current_pointers, rows_of
-from regvault.operators.releases import draft_summary
-from regvault.plans import store_import
+from regvault.operators.catalog import changed_versions, current_pointers, rows_of
+from regvault.plans import store_import, whole_stores
 from regvault.runtime.frames import grouped
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import join_lookup
 from regvault.sources import data_files, store_export
 from regvault.sources import store_documents as documents
 from regvault.sources.output import Output
+from regvault.sources.store_folders import read_store_files
 from regvault.sources.tables import Tables
 
 
 def read_catalog_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stores_dir: str | None = None
 ) -> DataFrame:
-    """Load catalog documents into `catalog_entries`, and outline each loaded entry."""
-    files, output = Tables(spark, data_dir).store_files, Output.at(spark, output_dir)
+    """Load catalog documents into `catalog_entries`, and outline each loaded entry.
+
+    They are those of `store_files`, or of the folders in `stores_dir`, where they may be of any
+    size.
+    """
+    files, output = _documents(spark, data_dir, stores_dir), Output.at(spark, output_dir)
     entries = documents.load_catalogs(files)
     unreadable = documents.unreadable_documents(files, documents.IS_CATALOG_FILE)
     output.replace(catalog_entries=entries, unreadable_catalogs=unreadable)
@@ -45,10 +51,10 @@ def read_catalog_files(
 
 
 def read_ledger_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stores_dir: str | None = None
 ) -> DataFrame:
     """Load ledger and draft documents into `releases` and `draft_changes`; list their changes."""
-    files = Tables(spark, data_dir).store_files
+    files = _documents(spark, data_dir, stores_dir)
     versions = documents.load_versions(files)
     Output.at(spark, output_dir).replace(
         releases=documents.releases_of(versions),
@@ -128,19 +134,46 @@ def export_store_documents(
     The stores' texts come from `store_info`, by default as `store_files` has them.
     """
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
-    pieces = store_export.document_pieces(
-        draft_summary(tables.draft_changes, tables.releases),
-        tables.releases,
-        tables.draft_changes,
-        tables.catalog_entries,
-        tables.data_pointers,
-        documents.load_store_info(tables.store_files) if store_info is None else store_info,
-        draft_time,
-    )
+    pieces = whole_stores.document_pieces(tables, _texts(tables, store_info), draft_time)
     store_export.write_documents(pieces, output)
     return store_export.read_documents(output)
 
 
+def export_whole_stores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    draft_time: int = 0,
+    store_info: DataFrame | None = None,
+) -> DataFrame:
+    """Write each store as one folder, with its data beside its documents, and give the index.
+
+    The documents are those of `export_store_documents`.
+    """
+    tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
+    whole_stores.export_stores(tables, output, _texts(tables, store_info), draft_time)
+    return whole_stores.read_index(output)
+
+
+def read_exported_versions(
+    spark: SparkSession,
+    data_dir: str,
+    requests: DataFrame | None = None,
+    stores_dir: str | None = None,
+) -> DataFrame:
+    """`read_dataset_version` for readers who have only the store folders in `stores_dir`.
+
+    Without that, the stores are first exported to scratch space, which shows whether an export can
+    serve every version of every dataset.
+    """
+    tables = Tables(spark, data_dir)
+    if stores_dir is None:
+        whole_stores.export_stores(tables, output := Output.at(spark, None), _texts(tables, None))
+        stores_dir = whole_stores.exported_folder(output)
+    wanted = changed_versions(tables.releases) if requests is None else requests
+    return whole_stores.read_versions(wanted, stores_dir)
+
+
 def write_data_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -162,19 +195,32 @@ def scan_years(
     data_dir: str,
     years: Sequence[str] = ("2017", "2018"),
     files_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Some years of every released by-year dataset, read without opening the other years.
 
-    `files_dir` is an output folder of `write_data_files`. Without it, the rows of those years, and
-    no others, are first put in year folders in scratch space.
+    `files_dir` is where the data is laid out in year folders: an output folder of
+    `write_data_files` or of this query. Without it, all years of the current files are first laid
+    out in `output_dir`, which then serves any other choice of years.
     """
-    tables, files = Tables(spark, data_dir), Output.at(spark, files_dir)
+    tables, files = Tables(spark, data_dir), Output.at(spark, files_dir or output_dir)
+    pointers = materialize(current_pointers(tables.releases, tables.data_pointers))
     if files_dir is None:
-        data_files.stage_years(tables.observations, years, files)
+        current = join_lookup(tables.observations, pointers, FILE_KEY, "left_semi")
+        data_files.stage_years(current, files)
     elif not files.folders("by_year"):
         raise ValueError(f"{files_dir} holds no committed data files")
-    pointers = current_pointers(tables.releases, tables.data_pointers)
-    chosen = data_files.read_data_files(files, years)
+    chosen = data_files.read_data_files(files, years, pointers if files_dir else None)
     return rows_of(pointers, chosen).selectExpr(
         *DATASET_KEY, "unit_id", "value", "start_epoch_days", "start_year"
     )
+
+
+def _documents(spark: SparkSession, data_dir: str, stores_dir: str | None) -> DataFrame:
+    if stores_dir:
+        return read_store_files(spark, stores_dir)
+    return Tables(spark, data_dir).store_files
+
+
+def _texts(tables: Tables, store_info: DataFrame | None) -> DataFrame:
+    return documents.load_store_info(tables.store_files) if store_info is None else store_info

@@ -17,13 +17,16 @@ from regvault.functions.versions import FILE_KEY, is_flat
 from regvault.runtime.frames import grouped, stacked, total_of
 from regvault.runtime.scratch import materialize
 from regvault.runtime.session import together
-from regvault.runtime.skew import join_lookup, tasks_for
-from regvault.sources.output import Attempt, Output
+from regvault.runtime.skew import join_lookup, listed, tasks_for
+from regvault.sources.output import Attempt, Output, paths_below
 
 MAX_ROWS_PER_TASK = 16_000_000
 SPLIT_ABOVE_ROWS = 100_000
 DAY_COLUMNS = "start_epoch_days smallint, stop_epoch_days smallint"
 REFUSED_SCHEMA = "store string, path string, n_rows bigint, n_bad_years bigint"
+INDEX_SCHEMA = "store string, path string, start_year string, n_rows bigint, folder string"
+HAS_YEAR = matches("start_year", "[0-9]{4}")
+IS_REFUSED = "(by_year AND n_bad_years > 0)"
 
 _LAYOUTS = {"flat": False, "by_year": True}
 
@@ -51,23 +54,35 @@ def write_datasets(
     levels of folders. A small dataset becomes one file (per year), while a large one is salted
     into pieces of half a task's fair share. Days that do not fit 16 bits fail the write.
     """
+    named = datasets.selectExpr(
+        *keys, "n_rows", *(f"{value} AS folder_{name}" for name, value in folder_names.items())
+    )
+    writer = (
+        deal_pieces(rows, named, keys, split_above)
+        .selectExpr(*(f"folder_{n} AS {n}" for n in folder_names), *published_columns(by_year))
+        .write.options(**_WITHOUT_SIDE_FILES)
+    )
+    writer.parquet(folder, partitionBy=[*folder_names, *(["start_year"] if by_year else [])])
+
+
+def deal_pieces(
+    rows: DataFrame, datasets: DataFrame, keys: Sequence[str], split_above: int = SPLIT_ABOVE_ROWS
+) -> DataFrame:
+    """Join `rows` to their `datasets`, and send each `piece` of the `n_pieces` to one task."""
     total = total_of(datasets, "n_rows")
     n_tasks = tasks_for(rows.sparkSession, total, MAX_ROWS_PER_TASK)
     rows_per_piece = max(split_above, total // (2 * n_tasks))
     layout = datasets.selectExpr(
-        *keys,
-        *(f"{value} AS folder_{name}" for name, value in folder_names.items()),
+        "*",
         f"pmod(hash({', '.join(keys)}), {n_tasks}) AS first_task",
         f"least(ceil(n_rows / {rows_per_piece}), {n_tasks}) AS n_pieces",
     )
-    pieces = join_lookup(rows, layout, keys).selectExpr(
-        *(f"folder_{name} AS {name}" for name in folder_names),
-        *published_columns(by_year),
-        "int(first_task + pmod(xxhash64(unit_id, spark_partition_id()), n_pieces)) AS task",
+    return (
+        join_lookup(rows, layout, keys)
+        .selectExpr("*", "pmod(xxhash64(unit_id, spark_partition_id()), n_pieces) AS piece")
+        .selectExpr("*", "int(first_task + piece) AS task")
+        .repartitionById(n_tasks, "task")
     )
-    writer = pieces.repartitionById(n_tasks, "task").drop("task").write
-    levels = [*folder_names, *(["start_year"] if by_year else [])]
-    writer.options(**_WITHOUT_SIDE_FILES).parquet(folder, partitionBy=levels)
 
 
 def published_columns(by_year: bool) -> list[str]:
@@ -81,61 +96,86 @@ def published_columns(by_year: bool) -> list[str]:
     return ["unit_id", "value", *days, *year]
 
 
+def year_sizes(observations: DataFrame) -> DataFrame:
+    """The `n_rows` of each data file and `start_year`, which is null throughout a flat one."""
+    year = f"IF({is_flat('path')}, NULL, start_year) AS start_year"
+    return grouped(observations, [*FILE_KEY, year], "count(*) AS n_rows")
+
+
+def checked_files(years: DataFrame) -> DataFrame:
+    """From `year_sizes`, each file's `n_rows`, and what tells whether it `IS_REFUSED`."""
+    return grouped(
+        years,
+        [*FILE_KEY, f"NOT {is_flat('path')} AS by_year"],
+        "sum(n_rows) AS n_rows",
+        f"sum(IF({HAS_YEAR}, 0, n_rows)) AS n_bad_years",
+    )
+
+
 def write_data_files(observations: DataFrame, output: Output) -> None:
     """Lay out each store and path of `observations` as one dataset, replacing earlier output.
 
     A by-year dataset with a row that has no four-digit year is left out whole and listed in the
-    table `refused`.
+    table `refused`. The table `folder_index` lists the folders of all others, for readers to go by.
     """
-    years = grouped(observations, [*FILE_KEY, "start_year"], "count(*) AS n_rows")
-    files = materialize(
-        grouped(
-            years,
-            [*FILE_KEY, f"NOT {is_flat('path')} AS by_year"],
-            "sum(n_rows) AS n_rows",
-            f"sum(IF({matches('start_year', '[0-9]{4}')}, 0, n_rows)) AS n_bad_years",
-        )
-    )
-    is_refused = "(by_year AND n_bad_years > 0)"
+    years = materialize(year_sizes(observations))
+    files = materialize(checked_files(years))
     attempt = output.begin_afresh("write_data_files")
 
     def write_layout(name: str, by_year: bool) -> None:
         write_datasets(
             observations.where(f"{'NOT' if by_year else ''} {is_flat('path')}"),
-            files.where(f"by_year = {by_year} AND NOT {is_refused}"),
+            files.where(f"by_year = {by_year} AND NOT {IS_REFUSED}"),
             FILE_KEY,
             attempt.claim(name),
             folder_names={key: to_partition_name(key) for key in FILE_KEY},
             by_year=by_year,
         )
 
+    refused = files.where(IS_REFUSED).drop("by_year")
+    levels = ", ".join(f"'{key}=' || {to_partition_name(key)}" for key in FILE_KEY)
+    folder = f"""concat_ws('/', IF({is_flat("path")}, 'flat', 'by_year'), 'attempt={attempt.id}',
+        {levels}, 'start_year=' || start_year) AS folder"""
+    index = years.join(refused, FILE_KEY, "left_anti").selectExpr("*", folder)
     together(
         output.spark,
         *(partial(write_layout, name, by_year) for name, by_year in _LAYOUTS.items()),
-        partial(attempt.write, {"refused": files.where(is_refused).drop("by_year")}),
+        partial(attempt.write, {"refused": refused, "folder_index": index}),
         partial(record_long_names, files, FILE_KEY, attempt),
     )
     attempt.commit()
 
 
-def read_data_files(output: Output, years: Sequence[str] | None = None) -> DataFrame:
+def read_data_files(
+    output: Output, years: Sequence[str] | None = None, files: DataFrame | None = None
+) -> DataFrame:
     """What `write_data_files` wrote, shaped like `observations`.
 
-    With `years`, only the folders of those years are read.
+    With `years`, or the `store` and `path` of some `files`, only those are read. Their folders are
+    taken from the index, and no other is listed, unless they are more than 10,000.
     """
-    schema = f"unit_id bigint, value string, {DAY_COLUMNS}, store string, path string"
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        rows = rows if years is None else rows.where(F.col("start_year").isin(list(years)))
+        return rows if files is None else join_lookup(rows, files, FILE_KEY, "left_semi")
+
+    def read(layout: str) -> DataFrame:
+        return output.read_partitioned(layout, schema, paths_below(layout, folders))
+
+    schema = f"""unit_id bigint, value string, {DAY_COLUMNS},
+        store string, path string, start_year string"""
+    folders = None
+    if (years is not None or files is not None) and output.folders("folder_index"):
+        folders = listed(chosen(output.read("folder_index", INDEX_SCHEMA)), "folder")
     layouts = list(_LAYOUTS) if years is None else ["by_year"]
-    read = partial(output.read_partitioned, schema=f"{schema}, start_year string")
     rows = stacked(*together(output.spark, *(partial(read, name) for name in layouts)))
-    if years is not None:
-        rows = rows.where(F.col("start_year").isin(list(years)))
-    named = with_true_names(rows, FILE_KEY, output)
+    named = chosen(with_true_names(rows, FILE_KEY, output))
     return named.selectExpr(*FILE_KEY, "* EXCEPT (store, path, attempt)")
 
 
-def stage_years(observations: DataFrame, years: Sequence[str], output: Output) -> None:
-    """Write just the rows of some `years` for `read_data_files`, all datasets in shared files."""
-    rows = observations.where(F.col("start_year").isin(list(years)))
+def stage_years(observations: DataFrame, output: Output) -> None:
+    """Write a folder for every four-digit year, for `read_data_files`. Datasets share its files."""
+    rows = observations.where(HAS_YEAR)
     attempt = output.begin_afresh("stage_years")
     encoded = rows.withColumns({key: F.expr(to_folder_name(key)) for key in FILE_KEY})
     encoded.write.parquet(attempt.claim("by_year"), partitionBy="start_year")

@@ -1,6 +1,7 @@
 """Stores kept as JSON documents: a ledger, a draft, catalog snapshots and pointer sets.
 
-The readers take a table shaped like `store_files` and give tables shaped like the stored state.
+The readers take a table shaped like `store_files` and give tables shaped like the stored state. A
+catalog or ledger may take several rows, each a page that says how many items came before it.
 """
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,13 @@ IS_CATALOG_FILE = matches("file_name", "metadata_all__(?:[0-9]+_[0-9]+_[0-9]+|DR
 IS_POINTER_FILE = matches("file_name", "data_versions__[0-9]+_[0-9]+[.]json")
 
 
+def documents_of(version: str) -> str:
+    """The names of the catalog and the pointer set of a version, written major.minor.patch.0."""
+    return f"""array(
+        'metadata_all__' || replace(substring_index({version}, '.', 3), '.', '_') || '.json',
+        'data_versions__' || replace(substring_index({version}, '.', 2), '.', '_') || '.json')"""
+
+
 def unreadable_documents(store_files: DataFrame, is_wanted: str) -> DataFrame:
     """The store and name of each wanted file that is not one complete JSON object."""
     unreadable = store_files.where(f"({is_wanted}) AND NOT {is_json_object('body')}")
@@ -34,16 +42,16 @@ def unreadable_documents(store_files: DataFrame, is_wanted: str) -> DataFrame:
 
 def load_catalogs(store_files: DataFrame) -> DataFrame:
     """`catalog_entries`, with the `file_name` and `pos` that each entry came from."""
+    place = f"{_place_of('i', store_files)} AS pos"
     return (
         spread(store_files.where(IS_CATALOG_FILE), "store", "file_name")
         .selectExpr(
-            "store",
-            "file_name",
+            "* EXCEPT (body)",
             *_version_from("replace(file_name, 'DRAFT', '0_0_0')", "major", "minor", "patch"),
             computed_once(document=from_document("body", CATALOG_DOCUMENT)),
         )
         .selectExpr("* EXCEPT (document)", "posexplode(document.data_structures) AS (i, entry)")
-        .selectExpr("store", "major", "minor", "patch", "entry.*", "file_name", "i + 1 AS pos")
+        .selectExpr("store", "major", "minor", "patch", "entry.*", "file_name", place)
     )
 
 
@@ -53,15 +61,15 @@ def load_store_info(store_files: DataFrame) -> DataFrame:
     parsed = store_files.where(f"{is_ledger} OR {IS_CATALOG_FILE}").selectExpr(
         "store", "file_name", computed_once(document=from_document("body", STORE_TEXTS))
     )
-    return parsed.where("document IS NOT NULL").selectExpr(
-        "store",
-        "file_name",
+    return grouped(
+        parsed.where("document IS NOT NULL"),
+        ["store", "file_name"],
         *(
-            f"IF({is_ledger}, document.{text}, document.data_store.{text}) AS {text}"
+            f"max(IF({is_ledger}, document.{text}, document.data_store.{text})) AS {text}"
             for text in ("name", "label", "description")
         ),
-        f"IF({is_ledger}, NULL, document.data_store.language_code) AS language_code",
-        f"IF({is_ledger}, NULL, document.languages) AS languages",
+        f"max(IF({is_ledger}, NULL, document.data_store.language_code)) AS language_code",
+        f"max(IF({is_ledger}, NULL, document.languages)) AS languages",
     )
 
 
@@ -81,14 +89,14 @@ def load_versions(store_files: DataFrame) -> DataFrame:
     """One row per version in a ledger document, and one per draft document."""
     draft = f"array_compact(array({from_document('body', VERSION_DOCUMENT)}))"
     ledger = f"{from_document('body', LEDGER_DOCUMENT)}.versions"
+    place = f"{_place_of('i', store_files)} AS version_pos"
     return (
         store_files.where(IS_VERSIONS_FILE)
         .selectExpr(
-            "store",
-            "file_name",
+            "* EXCEPT (body)",
             f"posexplode(IF(file_name = '{DRAFT_FILE}', {draft}, {ledger})) AS (i, listed)",
         )
-        .selectExpr("store", "file_name", "i + 1 AS version_pos", "listed.*")
+        .selectExpr("store", "file_name", place, "listed.*")
     )
 
 
@@ -114,6 +122,11 @@ def draft_changes_of(versions: DataFrame) -> DataFrame:
     )
 
 
+def _place_of(index: str, store_files: DataFrame) -> str:
+    n_before = "coalesce(n_before, 0)" if "n_before" in store_files.columns else "0"
+    return f"{n_before} + {index} + 1"
+
+
 def _version_from(text: str, *parts: str) -> list[str]:
     numbers = f"regexp_extract_all({text}, '[0-9]+', 0)"
     return [f"try_cast(get({numbers}, {i}) AS int) AS {part}" for i, part in enumerate(parts)]

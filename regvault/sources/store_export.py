@@ -28,7 +28,7 @@ from regvault.sources.store_documents import (
     IS_POINTER_FILE,
     LEDGER_FILE,
 )
-from regvault.sources.store_folders import read_store_files
+from regvault.sources.store_folders import list_documents, read_whole_documents
 
 _OUTLINE = """struct<
     versions array<struct<version string>>, data_structure_updates array<struct<name string>>,
@@ -71,15 +71,23 @@ def write_documents(pieces: DataFrame, output: Output) -> None:
     folder = attempt.claim("documents", replace=True)
     files, path = open_in_task(folder)
     files.create_dir(path)
-    n_tasks = int(output.spark.conf.get("spark.sql.shuffle.partitions"))
+    written = stream_documents(pieces, folder, to_folder_name("store"))
+    attempt.write(replace={"document_index": written})
+    attempt.commit()
+
+
+def stream_documents(pieces: DataFrame, root: str, store_folder: str) -> DataFrame:
+    """The `store` and `file_name` of each document, which is written as this result is.
+
+    `store_folder` is an expression for the folder under `root` that a store's documents go to.
+    """
+    n_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = (
-        pieces.selectExpr("*", f"{to_folder_name('store')} AS store_folder")
+        pieces.selectExpr("*", f"{store_folder} AS store_folder")
         .repartition(n_tasks, "store", "file_name")
         .sortWithinPartitions("store", "file_name", "numbers", "name")
     )
-    written = map_rows(in_order, partial(write_pieces, folder), "store string, file_name string")
-    attempt.write(replace={"document_index": written})
-    attempt.commit()
+    return map_rows(in_order, partial(write_pieces, root), "store string, file_name string")
 
 
 def write_pieces(folder: str, pieces: Iterator[dict]) -> Iterator[dict]:
@@ -105,18 +113,20 @@ def write_pieces(folder: str, pieces: Iterator[dict]) -> Iterator[dict]:
 def read_documents(output: Output) -> DataFrame:
     """The written documents, each with the `n_items` and `first_item` found in its `body`."""
     (folder,) = output.folders("documents")
+    return with_items(read_whole_documents(list_documents(output.spark, folder)))
+
+
+def with_items(store_files: DataFrame) -> DataFrame:
+    """Each document, or page of one, with the `n_items` and `first_item` that it lists."""
     lists = "outline.versions.version, outline.data_structure_updates.name"
-    return (
-        read_store_files(output.spark, folder)
-        .selectExpr("*", computed_once(outline=from_document("body", _OUTLINE)))
-        .selectExpr(
-            "store",
-            "file_name",
-            f"""bigint(array_size(IF({IS_POINTER_FILE}, json_object_keys(body),
-                coalesce({lists}, outline.data_structures.name)))) AS n_items""",
-            f"get(coalesce({lists}), 0) AS first_item",
-            "body",
-        )
+    outlined = store_files.selectExpr("*", computed_once(outline=from_document("body", _OUTLINE)))
+    return outlined.selectExpr(
+        "store",
+        "file_name",
+        f"""bigint(array_size(IF({IS_POINTER_FILE}, json_object_keys(body),
+            coalesce({lists}, outline.data_structures.name)))) AS n_items""",
+        f"get(coalesce({lists}), 0) AS first_item",
+        "body",
     )
 
 

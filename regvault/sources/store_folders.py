@@ -11,82 +11,132 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from regvault.functions.paths import FILE_PATH, from_folder_name
-from regvault.runtime.folders import Location, open_in_task
-from regvault.runtime.frames import total_of
+from regvault.functions.paths import from_folder_name, is_shortened, to_short_name
+from regvault.functions.versions import draft_paths
+from regvault.runtime.folders import Location, open_in_task, read_range
+from regvault.runtime.frames import stacked, total_of
 from regvault.runtime.rows import arrow_schema, map_rows
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import tasks_for
+from regvault.runtime.skew import join_lookup, tasks_for
+from regvault.runtime.stretches import n_readers
 from regvault.schemas import TABLES
 from regvault.sources import store_documents as documents
-from regvault.sources.data_files import MAX_ROWS_PER_TASK
+from regvault.sources.data_files import DAY_COLUMNS, MAX_ROWS_PER_TASK
+from regvault.sources.json_pages import read_pages
 
-_ROW_GROUP_SCHEMA = """
-    file string, store string, path string, start_year string, row_group int, n_rows bigint"""
+BYTES_PER_PAGE = 8 * 2**20
+YEAR_OF_FILE = "nullif(regexp_extract(file, '/start_year=([^/]*)/[^/]*$'), '')"
 
 
 def read_stores(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The state of all stores under `folder`, as tables to pass to `Tables` or to write."""
     files = read_store_files(spark, folder)
     versions = documents.load_versions(files)
+    changes = documents.draft_changes_of(versions)
+    pointers = documents.load_pointers(files).drop("file_name")
+    drafted = changes.selectExpr(f"explode({draft_paths('name')}) AS path")
     return {
         "store_files": files,
         "releases": documents.releases_of(versions),
-        "draft_changes": documents.draft_changes_of(versions),
+        "draft_changes": changes,
         "catalog_entries": documents.load_catalogs(files).drop("file_name", "pos"),
-        "data_pointers": documents.load_pointers(files).drop("file_name"),
-        "observations": read_store_data(spark, folder),
+        "data_pointers": pointers,
+        "observations": read_store_data(spark, folder, stacked(pointers, drafted)),
     }
 
 
-def read_store_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON documents of all stores, as the table `store_files`."""
-    files = _files(spark, folder, "text", "*.json", wholetext=True)
-    return files.selectExpr(
-        "store", "regexp_replace(within_store, '^datastore/', '') AS file_name", "value AS body"
-    )
+def read_store_files(
+    spark: SparkSession, folder: str, bytes_per_page: int = BYTES_PER_PAGE
+) -> DataFrame:
+    """The JSON documents of all stores, as the table `store_files`; see `read_document_files`."""
+    return read_document_files(list_documents(spark, folder), bytes_per_page)
+
+
+def list_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A written table with the `store`, `file_name`, `file` and `size` of all stores' documents."""
+    name = "regexp_replace(within_store, '^datastore/', '') AS file_name"
+    return materialize(_files(spark, folder, "*.json").selectExpr("store", name, "file", "size"))
+
+
+def read_whole_documents(files: DataFrame) -> DataFrame:
+    """The `store`, `file_name` and whole `body` of each of `list_documents`."""
+    dealt = files.repartition(n_readers(files, BYTES_PER_PAGE), "file")
+    whole = map_rows(dealt, _read_whole, "store string, file_name string, body binary")
+    return whole.selectExpr("store", "file_name", "string(body) AS body")
 
 
-def read_store_data(spark: SparkSession, folder: str) -> DataFrame:
+def read_document_files(files: DataFrame, bytes_per_page: int = BYTES_PER_PAGE) -> DataFrame:
+    """The files of `list_documents` as `store_files`.
+
+    A long catalog or ledger comes as several rows, one for each of its `json_pages`, which the
+    loaders put together again. If any page is damaged, it is a single row with an unreadable body.
+    """
+    is_listing = f"(file_name = '{documents.LEDGER_FILE}' OR {documents.IS_CATALOG_FILE})"
+    is_long = f"{is_listing} AND size > {bytes_per_page}"
+    whole = read_whole_documents(files.where(f"NOT ({is_long})")).selectExpr("*", "0 AS n_before")
+    if (long := files.where(is_long)).isEmpty():
+        return whole
+    key = ["store", "file_name"]
+    pages = read_pages(long, bytes_per_page, n_readers(long, bytes_per_page)).select(*whole.columns)
+    damaged = materialize(documents.unreadable_documents(pages, "true").distinct())
+    sound = join_lookup(pages, damaged, key, "left_anti")
+    return stacked(whole, sound, damaged.selectExpr(*key, "'' AS body", "0 AS n_before"))
+
+
+def read_store_data(spark: SparkSession, folder: str, known_paths: DataFrame) -> DataFrame:
     """The rows of all data files, as the table `observations`.
 
+    A `path` that was too long for a file's name is recognized among the `known_paths`.
+    """
+    spellings = known_paths.selectExpr(f"{to_short_name('path')} AS spelled", "path")
+    found = _files(spark, folder, "*.parquet").selectExpr(
+        "*", "regexp_extract(within_store, '^data/[^/]+/([^/]+)') AS spelled"
+    )
+    shortened = spellings.where(is_shortened("spelled")).distinct()
+    files = join_lookup(found.where("spelled != ''"), shortened, ["spelled"], "left").selectExpr(
+        "file",
+        "store",
+        f"coalesce(path, {from_folder_name('spelled')}) AS path",
+        f"{YEAR_OF_FILE} AS start_year",
+    )
+    return read_parquet_files(files).select(*arrow_schema(TABLES["observations"]).names)
+
+
+def read_parquet_files(files: DataFrame, id_type: str = "bigint") -> DataFrame:
+    """The rows of each data `file`, each with the file's other columns, which must be text.
+
     The type of `value` differs from file to file, which one Spark scan cannot read. So Spark
     deals out the row groups, and Arrow reads and converts each.
     """
-    files = (
-        _files(spark, folder, "binaryFile", "*.parquet")
-        .selectExpr(
-            "file",
-            "store",
-            "regexp_extract(within_store, '^data/[^/]+/([^/]+)') AS path",
-            "nullif(regexp_extract(within_store, '/start_year=([^/]*)/'), '') AS start_year",
-        )
-        .where("path != ''")
-    )
-    row_groups = materialize(map_rows(files, _list_row_groups, _ROW_GROUP_SCHEMA))
-    n_tasks = tasks_for(spark, total_of(row_groups, "n_rows"), MAX_ROWS_PER_TASK)
-    schema = arrow_schema(TABLES["observations"])
+    labels = "".join(f"{name} string, " for name in files.columns if name != "file")
+    listing = f"{labels}file string, row_group int, n_rows bigint"
+    row_groups = materialize(map_rows(files, _list_row_groups, listing))
+    n_tasks = tasks_for(files.sparkSession, total_of(row_groups, "n_rows"), MAX_ROWS_PER_TASK)
+    columns = f"{labels}unit_id {id_type}, value string, {DAY_COLUMNS}"
+    schema = arrow_schema(columns)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row_group in batch.to_pylist():
                 yield from _read_row_group(row_group, schema)
 
-    dealt = row_groups.repartition(n_tasks, "file", "row_group")
-    return dealt.mapInArrow(read, TABLES["observations"])
+    return row_groups.repartition(n_tasks, "file", "row_group").mapInArrow(read, columns)
 
 
-def _files(spark: SparkSession, folder: str, file_format: str, glob: str, **options) -> DataFrame:
+def _files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     root = str(Location(spark, folder))
-    found = spark.read.load(
-        root, file_format, recursiveFileLookup=True, pathGlobFilter=glob, **options
-    )
-    names = f"split(substr({FILE_PATH}, {len(root) + 2}), '/', 2)"
-    return found.selectExpr("*", f"{FILE_PATH} AS file", f"{names} AS names").selectExpr(
+    found = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob)
+    names = f"split(substr(path, {len(root) + 2}), '/', 2)"
+    return found.selectExpr("path AS file", "length AS size", f"{names} AS names").selectExpr(
         "*", f"{from_folder_name('names[0]')} AS store", "get(names, 1) AS within_store"
     )
 
 
+def _read_whole(files: Iterator[dict]) -> Iterator[dict]:
+    for file in files:
+        yield file | {"body": read_range(file["file"], 0, file["size"])}
+
+
 def _list_row_groups(data_files: Iterator[dict]) -> Iterator[dict]:
     for data_file in data_files:
         files, path = open_in_task(data_file["file"])

@@ -7,17 +7,15 @@ stretches of files, and tasks list and read them.
 
 from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.paths import from_folder_name
 from regvault.runtime.folders import Location, open_in_task
-from regvault.runtime.frames import grouped, total_of
+from regvault.runtime.frames import grouped
 from regvault.runtime.rows import map_rows
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import BLOCK, running, tasks_for
+from regvault.sources.line_files import read_numbered_lines
 
 BYTES_PER_READ = 64 * 2**20
 
@@ -60,18 +58,11 @@ def read_line_files(
 ) -> DataFrame:
     """Headerless UTF-8 CSV files as `delivery_lines`, unchanged and numbered from 1 in file order.
 
-    A large file is read and numbered in stretches, so it never passes through one task.
+    A large file is read and numbered in splits, so it passes through no one task and no shuffle.
     """
-    files = list_files(spark, folder).where("endswith(file, '.csv') AND size > 0")
-    stretches = files.selectExpr(
-        _DELIVERY_ID, "*", f"explode(sequence(0, size - 1, {bytes_per_read}L)) AS start"
-    ).selectExpr("*", f"least(start + {bytes_per_read}, size) AS stop")
-    n_tasks = tasks_for(spark, total_of(files, "size"), bytes_per_read)
-    lines = stretches.repartition(n_tasks, "file", "start").mapInArrow(
-        _read_stretches, f"delivery_id bigint, {BLOCK} bigint, place bigint, line binary"
-    )
-    numbered = running(lines, ["delivery_id"], ["place"], "sum", line_no="1")
-    return numbered.selectExpr("delivery_id", "line_no", "string(line) AS line")
+    files = list_files(spark, folder).where("endswith(file, '.csv')").selectExpr(_DELIVERY_ID, "*")
+    lines = read_numbered_lines(files, bytes_per_read)
+    return lines.selectExpr("delivery_id", "line_no", "string(line) AS line")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,29 +90,3 @@ def _with_content(rows: Iterator[dict]) -> Iterator[dict]:
         files, path = open_in_task(row["file"])
         with files.open_input_file(path) as file:
             yield row | {"content": file.read()}
-
-
-def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for stretch in (row for batch in batches for row in batch.to_pylist()):
-        if content := _lines_starting_in(stretch["file"], stretch["start"], stretch["stop"]):
-            lines = pc.split_pattern(pa.array([content.removesuffix(b"\n")]), "\n").flatten()
-            yield pa.record_batch(
-                {
-                    "delivery_id": pa.repeat(stretch["delivery_id"], len(lines)),
-                    BLOCK: pa.repeat(stretch["start"], len(lines)),
-                    "place": pa.array(range(len(lines)), pa.int64()),
-                    "line": lines,
-                }
-            )
-
-
-def _lines_starting_in(qualified_path: str, start: int, stop: int) -> bytes:
-    files, path = open_in_task(qualified_path)
-    with files.open_input_file(path) as file:
-        file.seek(max(start - 1, 0))
-        parts = [file.read(stop - file.tell())]
-        if start:
-            parts[0] = parts[0].partition(b"\n")[2]
-        while parts[-1] and not parts[-1].endswith(b"\n"):
-            parts.append(b"".join(file.read(2**16).partition(b"\n")[:2]))
-    return b"".join(parts)

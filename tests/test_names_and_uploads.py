@@ -5,10 +5,10 @@ from pathlib import Path
 from regvault.queries import files, intake, streams
 from regvault.sources.data_files import read_data_files
 from regvault.sources.output import Output
-from regvault.sources.uploads import read_descriptor_files
+from regvault.sources.uploads import read_descriptor_files, read_line_files
 from tests.support import samples
 from tests.support.samples import delivery, descriptor, lines
-from tests.support.tables import assert_same, bag
+from tests.support.tables import assert_same, bag, dicts, plan_of
 
 NAMES = ["A", "LØNN", "a~41%41", "Ж" * 200, "Ж" * 201]
 
@@ -24,7 +24,7 @@ def test_long_names_are_built_streamed_and_read_back(spark, make_tables):
     assert_same(bag(built, "path", "n_rows"), [(f"{name}__DRAFT", 1) for name in NAMES])
 
 
-def test_scanning_years_opens_and_writes_no_other_year(spark, make_tables, tmp_path):
+def test_scanning_years_opens_no_other_year(spark, make_tables, tmp_path):
     store = "Ø" * 200
     rows = [(store, name, 1, "x", 0, 0, year) for name in NAMES for year in ("2001", "2017")]
     source = make_tables(
@@ -46,7 +46,7 @@ def test_scanning_years_opens_and_writes_no_other_year(spark, make_tables, tmp_p
     staged = files.scan_years(spark, source)
     assert_same(bag(staged), expected)
     folders = {Path(file).parent.name for file in staged.inputFiles() if "start_year" in file}
-    assert folders == {"start_year=2017"}
+    assert folders == {"start_year=2001", "start_year=2017"}
 
 
 def test_a_folder_gives_the_same_rows_as_a_table(spark, make_tables, tmp_path):
@@ -69,3 +69,28 @@ def test_a_folder_gives_the_same_rows_as_a_table(spark, make_tables, tmp_path):
         bag(read_descriptor_files(spark, folder.parent), "store", "dataset", "kind"),
         [("_store", name, "plain") for name in uploads],
     )
+
+
+def test_lines_are_numbered_by_several_tasks_without_a_shuffle(spark, tmp_path):
+    content = [f"{number};{'x' * (number % 40)}" * (number % 7 > 0) for number in range(3000)]
+    (tmp_path / "s").mkdir()
+    (tmp_path / "s/A.csv").write_text("\n".join(content))
+    read = read_line_files(spark, tmp_path, bytes_per_read=4000)
+    assert "Exchange" not in plan_of(read) and "delivery_lines" in plan_of(read)
+    rows = dicts(read.selectExpr("*", "spark_partition_id() AS task"))
+    assert_same(bag(rows, "line_no", "line"), enumerate(content, 1))
+    assert len(bag(rows, "task")) > 5
+
+
+def test_one_layout_serves_any_choice_of_years(spark, make_tables, tmp_path):
+    years = ["2001", "2017", "17", None]
+    source = make_tables(
+        releases=[samples.release((2, 0, 0), {})],
+        data_pointers=[("s", major, 0, "A", f"A__{major}_0") for major in (1, 2)],
+        observations=[("s", f"A__{n}_0", n, "x", 0, 0, year) for n in (1, 2) for year in years],
+    )
+    layout = str(tmp_path / "layout")
+    assert_same(bag(files.scan_years(spark, source, output_dir=layout), "start_year"), [("2017",)])
+    other = files.scan_years(spark, source, ["2001"], files_dir=layout)
+    assert_same(bag(other), [("s", "A", 2, "x", 0, "2001")])
+    assert read_data_files(Output(spark, layout)).count() == 2
