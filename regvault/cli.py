@@ -15,14 +15,14 @@ from regvault.plans.stores import Stores
 from regvault.plans.validation import ALL_KINDS, Scope
 from regvault.queries import standalone_queries
 from regvault.runtime.session import create_session
-from regvault.sources.archives import unpack_archives
-from regvault.sources.key_wrap import unwrap_with_openssl
+from regvault.sources.archives import list_packages, open_archive_files
 from regvault.sources.output import Output
 from regvault.sources.store_documents import unreadable_documents
 from regvault.sources.store_folders import read_stores
 from regvault.sources.tables import Tables
 from regvault.sources.uploads import read_delivery_folder
-from regvault.streaming import ingest
+from regvault.sources.vault import Vault
+from regvault.streaming import inbox, ingest
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,7 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     for builder in (queue, build, stream):
         builder.add_argument("target", help="output folder")
         builder.add_argument("--language", default=DEFAULT_LANGUAGE, help="of catalog entries")
-        builder.add_argument(
+        mapping = builder.add_mutually_exclusive_group()
+        mapping.add_argument("--vault", help="keep the pseudonyms here, ready for the next run")
+        mapping.add_argument(
             "--issue",
             nargs=2,
             metavar=("SECRETS", "FOLDER"),
@@ -63,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("FOLDER", "KEYS"),
         help="take deliveries from tar packages, given a Parquet table of the stores' private keys",
     )
+    stream.add_argument("--inbox", help="take deliveries from the tar packages that arrive here")
     stream.add_argument("--interval", help="keep running, with a batch every '5 seconds', say")
 
     take_over = add("import-stores", _import_stores, "folder with one folder per store")
@@ -85,16 +88,19 @@ def _run_queue(spark: SparkSession, options: argparse.Namespace) -> None:
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate, pseudonymize and write deliveries, without staging them."""
     tables, output, kinds = Tables(spark, options.source), Output(spark, options.target), ALL_KINDS
+    issuer = _issuer(spark, options)
+    if options.archives:
+        folder, keys = options.archives
+        tables = tables.having(store_keys=spark.read.parquet(keys))
+        attempt = output.begin_afresh("build")
+        intake = inbox.Intake(tables, output, issuer, language=options.language)
+        intake.build(open_archive_files(list_packages(spark, folder)), attempt)
+        attempt.commit()
+        return _show_counts(inbox.packages(output), "outcome")
     if options.files:
         tables = tables.having(**read_delivery_folder(spark, options.files))
         kinds = ("plain", "metadata")
-    elif options.archives:
-        folder, keys = options.archives
-        unpacked = unpack_archives(spark, folder, spark.read.parquet(keys), unwrap_with_openssl)
-        tables = tables.having(deliveries=unpacked.deliveries, sealed_chunks=unpacked.sealed_chunks)
-        kinds = ("sealed", "metadata")
-    scope = Scope(kinds, language=options.language)
-    build_deliveries(tables, output, scope, _issuer(spark, options))
+    build_deliveries(tables, output, Scope(kinds, language=options.language), issuer)
     _show_counts(read_outcomes(output), "kind", "status", "failed_step")
 
 
@@ -102,6 +108,10 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build deliveries as they arrive, resuming where the last run stopped."""
     tables, output = Tables(spark, options.source), Output(spark, options.target)
     scope, issuer = Scope(language=options.language), _issuer(spark, options)
+    if options.inbox:
+        intake = inbox.Intake(tables, output, issuer, language=options.language)
+        intake.watch_folder(options.inbox, options.interval).awaitTermination()
+        return _show_counts(inbox.packages(output), "outcome")
     deliveries = tables.stream("deliveries")
     ingest.start(deliveries, tables, output, options.interval, scope, issuer).awaitTermination()
     _show_counts(read_outcomes(output), "kind", "status", "failed_step")
@@ -118,11 +128,13 @@ def _import_stores(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
     tables, query = Tables(spark, options.source), standalone_queries()[options.name]
-    if options.output and "output_dir" not in inspect.signature(query).parameters:
+    accepted = inspect.signature(query).parameters
+    if options.output and "output_dir" not in accepted:
         raise SystemExit(f"{options.name} writes nothing; use --save to keep its result")
-    if options.state:
+    if options.state and "state_dir" not in accepted:
         tables = Stores(tables, Output(spark, options.state)).as_tables()
-    result = query(spark, tables, **({"output_dir": options.output} if options.output else {}))
+    folders = {"output_dir": options.output, "state_dir": options.state}
+    result = query(spark, tables, **{name: folders[name] for name in folders.keys() & accepted})
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -131,7 +143,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _issuer(spark: SparkSession, options: argparse.Namespace) -> Issuer | None:
     if not options.issue:
-        return None
+        return Issuer(Vault(Output(spark, options.vault))) if options.vault else None
     secrets, folder = options.issue
     return Issuer.from_secrets(Output(spark, folder), spark.read.parquet(secrets))
 

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from regvault.operators import lines
 from regvault.operators.descriptor_checks import CODES
 from regvault.plans.validation import plain_lines
-from regvault.runtime.frames import stacked
-from regvault.runtime.skew import join_lookup
-from regvault.sources.archives import unpack_archive_table, unpack_archives
+from regvault.runtime.scratch import materialize
+from regvault.sources import archives
 from regvault.sources.deliveries import parse_descriptors, split_lines
 from regvault.sources.key_wrap import Unwrap, unwrap_with_openssl
-from regvault.sources.sealed import chunk_report, decrypt_chunks, decrypted_lines
+from regvault.sources.sealed import chunk_report, content_digests, decrypt_chunks
 from regvault.sources.tables import Tables
 from regvault.sources.uploads import read_descriptor_files, read_line_files
 
@@ -68,29 +67,16 @@ def unpack_delivery_archives(
     unwrap: Unwrap = unwrap_with_openssl,
     upload_dir: str | None = None,
 ) -> DataFrame:
-    """One row per descriptor and data chunk of the packages in the table, or in `upload_dir`.
+    """Each package in the table, or in `upload_dir`, with its first problem or else its content.
 
-    A descriptor comes with its package's `problem`, if any. A chunk's `payload` is still sealed;
-    `n_lines` shows that the unwrapped package key opens it, and is null if it does not. To build
-    from packages, take the tables of `sources.archives`, which hold the keys as well.
+    The content is the `kind`, the `descriptor`, and the chunks, lines and digest of the data. To
+    build from packages, take the tables of `archives.unpacked`, which hold the keys as well.
     """
     tables = Tables(spark, data_dir)
     if upload_dir:
-        unpacked = unpack_archives(spark, upload_dir, tables.store_keys, unwrap)
+        opened = archives.open_archive_files(archives.list_packages(spark, upload_dir))
     else:
-        unpacked = unpack_archive_table(tables.delivery_archives, tables.store_keys, unwrap)
-    chunks = unpacked.sealed_chunks.selectExpr("*", "'chunk' AS member")
-    descriptors = unpacked.package_ids.selectExpr("delivery_id", "'descriptor' AS member")
-    members = join_lookup(stacked(descriptors, chunks), unpacked.deliveries, ["delivery_id"])
-    return members.selectExpr(
-        "delivery_id",
-        "store",
-        "dataset",
-        "kind",
-        "member",
-        "IF(member = 'descriptor', descriptor, NULL) AS descriptor",
-        "IF(member = 'descriptor', problem, NULL) AS problem",
-        "chunk_no",
-        "payload",
-        f"array_size({decrypted_lines('payload', 'package_key')}) AS n_lines",
-    )
+        opened = archives.open_archive_table(tables.delivery_archives)
+    with archives.unpacked(opened, tables.store_keys, unwrap) as (report, deliveries, chunks):
+        digests = materialize(content_digests(chunks, deliveries))
+    return report.join(digests, "delivery_id", "left").drop("delivery_id")

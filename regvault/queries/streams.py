@@ -5,9 +5,18 @@ Called again with the same `output_dir`, a job resumes from its checkpoint.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regvault.operators.provider import Provider, digest_provider
+from regvault.plans.mapping import Issuer
 from regvault.sources.output import Output
 from regvault.sources.tables import Tables
-from regvault.streaming import draft_statuses, ingest, new_pseudonyms, release_status, row_checks
+from regvault.streaming import (
+    draft_statuses,
+    inbox,
+    ingest,
+    new_pseudonyms,
+    release_status,
+    row_checks,
+)
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -17,6 +26,29 @@ def ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return ingest.results(output)
 
 
+def ingest_package_inbox(
+    spark: SparkSession,
+    data_dir: str,
+    provider: Provider = digest_provider,
+    output_dir: str | None = None,
+    mapping_dir: str | None = None,
+    inbox_dir: str | None = None,
+) -> DataFrame:
+    """Build tar packages as they arrive in `delivery_archives`, or as files in `inbox_dir`.
+
+    Missing pseudonyms are asked of `provider` and kept in the vault in `mapping_dir`. Gives the
+    written rows of each package that brought data, and the outcome of each of the others.
+    """
+    tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
+    issuer = Issuer.from_provider(Output.at(spark, mapping_dir), provider)
+    intake = inbox.Intake(tables, output, issuer)
+    if inbox_dir:
+        intake.watch_folder(inbox_dir).awaitTermination()
+    else:
+        intake.watch_table(tables.stream("delivery_archives")).awaitTermination()
+    return inbox.results(output)
+
+
 def stream_draft_statuses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

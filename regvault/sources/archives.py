@@ -1,6 +1,7 @@
 """Uploaded tar packages, unpacked in bulk.
 
-A package is a row of `delivery_archives`, or a file `STORE/DELIVERY_ID/DATASET.tar`. It holds:
+A package is a row of `delivery_archives`, or a file `STORE/DATASET.tar` or `STORE/ID/DATASET.tar`.
+It holds:
 
     DATASET.json      the descriptor
     DATASET.key       the package key, wrapped for the store (see `sources.key_wrap`)
@@ -8,142 +9,202 @@ A package is a row of `delivery_archives`, or a file `STORE/DELIVERY_ID/DATASET.
 
 A metadata delivery has only the descriptor, and of two members with one name the later counts.
 Files are first indexed from their tar headers, and the chunks then read by offset all over the
-cluster, so no file has to fit in one task. Nothing is ever extracted to disk.
+cluster, so no file has to fit in one task. Neither a package key nor a decrypted line is written.
 """
 
 import re
 import tarfile
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.paths import from_folder_name
-from regvault.runtime.folders import open_in_task
-from regvault.runtime.frames import total_of
+from regvault.runtime.folders import Location, open_in_task
+from regvault.runtime.frames import grouped, total_of
 from regvault.runtime.rows import map_rows
 from regvault.runtime.scratch import materialize
 from regvault.runtime.skew import join_lookup, tasks_for
 from regvault.sources.key_wrap import Unwrap
+from regvault.sources.sealed import decrypt_chunks
 from regvault.sources.uploads import BYTES_PER_READ, list_files
 
-_CHUNK_NAME = r"chunks/([1-9][0-9]{0,17})\.enc"
+_CHUNK_NAME = re.compile(r"chunks/[1-9][0-9]*\.enc")
 _KEY_BYTES = 32
-_PACKAGE_SCHEMA = """
-    delivery_id bigint, store string, dataset string, kind string, received_at timestamp,
-    package_key binary, descriptor string, problem string"""
-_INDEX_SCHEMA = f"{_PACKAGE_SCHEMA}, archive string, chunk_no bigint, position bigint, size bigint"
+_OUTLINE_SCHEMA = """
+    delivery_id bigint, archive_id bigint, store string, dataset string, kind string,
+    received_at timestamp, package_key binary, descriptor string, problem string, n_chunks bigint"""
+_INDEX_SCHEMA = f"{_OUTLINE_SCHEMA}, file string, chunk_no bigint, position bigint, size bigint"
 _CHUNK_SCHEMA = "delivery_id bigint, chunk_no bigint, payload binary"
 
 
-@dataclass(frozen=True)
-class Unpacked:
-    """The tables `deliveries` and `sealed_chunks` of some packages.
+class Opened(NamedTuple):
+    """Packages cut into `outlines`, in which the keys are still wrapped, and sealed `chunks`."""
 
-    `deliveries` also names each package's `problem`, if any. Such a package is still a
-    delivery, which lacks its key or descriptor and so will be recorded as failed by a build.
-    `package_ids` lists the packages without the cost of unwrapping their keys.
+    outlines: DataFrame
+    chunks: DataFrame
+
+
+class Unpacked(NamedTuple):
+    """A `report` on every package, and those without a problem as deliveries.
+
+    The report has each package's first `problem`: 'bad_archive', 'no_descriptor', 'no_store_key',
+    'bad_package_key', 'missing_chunk' or 'bad_chunk'. For the others it has the `kind`,
+    `descriptor`, `n_chunks` and `n_lines`. It is a written table, and holds no key.
     """
 
-    package_ids: DataFrame
+    report: DataFrame
     deliveries: DataFrame
     sealed_chunks: DataFrame
 
 
-def unpack_archive_table(archives: DataFrame, private_keys: DataFrame, unwrap: Unwrap) -> Unpacked:
-    """Unpack `delivery_archives`, given `store_keys`. A package's id becomes its delivery's."""
-    packages = archives.withColumnRenamed("archive_id", "delivery_id")
-    outlines = map_rows(packages, _outline_bodies, _PACKAGE_SCHEMA)
-    return Unpacked(
-        package_ids=packages.selectExpr("delivery_id"),
-        deliveries=_with_package_keys(outlines, private_keys, unwrap),
-        sealed_chunks=map_rows(packages, _cut_bodies, _CHUNK_SCHEMA),
-    )
-
+def open_archive_table(archives: DataFrame) -> Opened:
+    """Open `delivery_archives`, reading each body once. A package's id becomes its delivery's."""
+    packages = archives.selectExpr("*", "archive_id AS delivery_id")
+    schema = f"{_OUTLINE_SCHEMA}, chunk_no bigint, payload binary"
+    members = materialize(map_rows(packages, _cut_bodies, schema))
+    chunks = members.where("chunk_no IS NOT NULL").select("delivery_id", "chunk_no", "payload")
+    return Opened(members.where("chunk_no IS NULL").drop("payload"), chunks)
 
-def unpack_archives(
-    spark: SparkSession, folder: str, private_keys: DataFrame, unwrap: Unwrap
-) -> Unpacked:
-    """Unpack every package under `folder`. `private_keys` has `store` and `private_key`.
 
-    The written index holds package keys still wrapped; they are unwrapped anew in each use.
-    """
-    index = materialize(map_rows(_list_archives(spark, folder), _index_archives, _INDEX_SCHEMA))
-    n_readers = tasks_for(spark, total_of(index, "size"), BYTES_PER_READ)
+def open_archive_files(packages: DataFrame) -> Opened:
+    """Open the files of `as_packages`."""
+    spark = packages.sparkSession
+    dealt = packages.repartition(spark.sparkContext.defaultParallelism, "file")
+    index = materialize(map_rows(dealt, _index_files, _INDEX_SCHEMA))
     chunks = (
         index.where("chunk_no IS NOT NULL")
-        .selectExpr("delivery_id", "chunk_no", "archive", "position", "size")
+        .selectExpr("delivery_id", "chunk_no", "file", "position", "size")
         .selectExpr("*", f"position DIV {BYTES_PER_READ} AS stretch")
-        .repartition(n_readers, "archive", "stretch")
-        .sortWithinPartitions("archive", "position")
-    )
-    return Unpacked(
-        package_ids=index.where("chunk_no IS NULL").selectExpr("delivery_id"),
-        deliveries=_with_package_keys(index.where("chunk_no IS NULL"), private_keys, unwrap),
-        sealed_chunks=map_rows(chunks, _read_chunks, _CHUNK_SCHEMA),
+        .repartition(tasks_for(spark, total_of(index, "size"), BYTES_PER_READ), "file", "stretch")
+        .sortWithinPartitions("file", "position")
     )
+    return Opened(index.where("chunk_no IS NULL"), map_rows(chunks, _read_chunks, _CHUNK_SCHEMA))
+
+
+def list_packages(spark: SparkSession, folder: str) -> DataFrame:
+    """The packages that are under a folder at this moment."""
+    return as_packages(list_files(spark, folder), str(Location(spark, folder)))
 
 
-def _list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    files = list_files(spark, folder).where("endswith(file, '.tar')")
+def as_packages(files: DataFrame, root: str) -> DataFrame:
+    """Those `file`s under `root` that are named like packages, with `store`, `dataset` and ids.
+
+    `archive_id` is the number of the package's folder, or without one a hash of its place.
+    `delivery_id` is always that hash, so that packages stay apart even if a number is used twice.
+    A name that begins with '.' or '_' marks an upload in progress.
+    """
     return (
-        files.repartition(spark.sparkContext.defaultParallelism, "file")
-        .selectExpr("file AS archive", "received_at")
-        .selectExpr("*", "reverse(split(archive, '/')) AS names")
+        files.selectExpr("*", f"split(substr(file, {len(root) + 2}), '/') AS names")
+        .where("endswith(file, '.tar') AND size(names) IN (2, 3)")
+        .where("NOT exists(names, name -> left(name, 1) IN ('.', '_'))")
+        .selectExpr("*", "xxhash64(names) AS delivery_id", "element_at(names, -1) AS name")
         .selectExpr(
-            "* EXCEPT (names)",
-            "try_cast(get(names, 1) AS bigint) AS delivery_id",
-            f"{from_folder_name('get(names, 2)')} AS store",
-            f"{from_folder_name('left(names[0], length(names[0]) - 4)')} AS dataset",
+            "* EXCEPT (names, name)",
+            "coalesce(try_cast(names[1] AS bigint), delivery_id) AS archive_id",
+            f"{from_folder_name('names[0]')} AS store",
+            f"{from_folder_name('left(name, length(name) - 4)')} AS dataset",
         )
-        .where("delivery_id IS NOT NULL")
     )
 
 
-def _index_archives(packages: Iterator[dict]) -> Iterator[dict]:
-    """For each package, a row per chunk that says where it lies, and then a row of its own."""
-    for package in packages:
-        files, path = open_in_task(package["archive"])
-        with files.open_input_file(path) as file:
-            outline, chunks = _contents(file, package["dataset"])
-        yield from (package | found for found in [*chunks, outline])
+@contextmanager
+def unpacked(opened: Opened, private_keys: DataFrame, unwrap: Unwrap) -> Iterator[Unpacked]:
+    """Unwrap each package key, given `store_keys`, and authenticate every chunk.
+
+    The keys are held in the executors' memory until the block ends, and unwrapped again if lost.
+    """
+    keyed = _with_package_keys(opened.outlines, private_keys, unwrap)
+    keyed.persist(StorageLevel.MEMORY_ONLY)
+    try:
+        report = materialize(_report(keyed, opened.chunks))
+        sound = report.where("problem IS NULL").select("delivery_id")
+        yield Unpacked(
+            report,
+            keyed.join(sound, "delivery_id", "left_semi").drop("archive_id", "problem", "n_chunks"),
+            join_lookup(opened.chunks, sound, ["delivery_id"], "left_semi"),
+        )
+    finally:
+        keyed.unpersist()
+
+
+def _report(keyed: DataFrame, chunks: DataFrame) -> DataFrame:
+    seals = grouped(
+        decrypt_chunks(chunks, keyed),
+        ["delivery_id"],
+        "bool_or(lines IS NULL) AS has_bad_chunk",
+        "sum(array_size(lines)) AS n_lines",
+    )
+    problem = """coalesce(problem, CASE WHEN kind = 'sealed' AND n_chunks = 0 THEN 'missing_chunk'
+        WHEN has_bad_chunk THEN 'bad_chunk' END)"""
+    content = {name: name for name in ("kind", "descriptor", "n_chunks")}
+    content["n_lines"] = "coalesce(n_lines, 0)"
+    return keyed.join(seals, "delivery_id", "left").selectExpr(
+        "delivery_id",
+        "archive_id",
+        "store",
+        "dataset",
+        f"{problem} AS problem",
+        *(f"IF({problem} IS NULL, {value}, NULL) AS {name}" for name, value in content.items()),
+    )
 
 
-def _outline_bodies(packages: Iterator[dict]) -> Iterator[dict]:
+def _index_files(packages: Iterator[dict]) -> Iterator[dict]:
+    """For each package, a row per chunk that says where it lies, and then a row of its own."""
     for package in packages:
-        outline, _ = _contents(pa.BufferReader(package.pop("body") or b""), package["dataset"])
-        yield package | outline
+        files, path = open_in_task(package["file"])
+        try:
+            with files.open_input_file(path) as file:
+                outline, chunks = _contents(file, package["dataset"])
+        except FileNotFoundError:
+            outline, chunks = {"problem": "bad_archive"}, []
+        yield from (package | found for found in [*chunks, outline])
 
 
 def _cut_bodies(packages: Iterator[dict]) -> Iterator[dict]:
     for package in packages:
         file = pa.BufferReader(package.pop("body") or b"")
-        for chunk in _contents(file, package["dataset"])[1]:
+        outline, chunks = _contents(file, package["dataset"])
+        for chunk in chunks:
             yield package | chunk | {"payload": file.read_at(chunk["size"], chunk["position"])}
+        yield package | outline
 
 
 def _contents(file: pa.NativeFile, dataset: str) -> tuple[dict, list[dict]]:
-    """What a package says of its delivery, and where its chunks lie. A damaged one has none."""
+    """What a package says of its delivery, and where its chunks lie, unless one is missing."""
     try:
         members = {name: (size, position) for name, position, size in _members(file)}
-        descriptor, key = (members.get(f"{dataset}.{kind}") for kind in ("json", "key"))
-        outline = {
-            "descriptor": descriptor and file.read_at(*descriptor).decode(),
-            "package_key": key and file.read_at(*key),
-            "problem": None if descriptor else "no_descriptor",
-        }
-    except (tarfile.TarError, UnicodeDecodeError):
-        return {"kind": "sealed", "problem": "unreadable_archive"}, []
+    except (tarfile.TarError, ValueError):
+        return {"problem": "bad_archive"}, []
+    descriptor, key = (members.get(f"{dataset}.{kind}") for kind in ("json", "key"))
+    if not descriptor:
+        return {"problem": "no_descriptor"}, []
+    n_chunks = sum(bool(_CHUNK_NAME.fullmatch(name)) for name in members)
+    places = [members.get(f"chunks/{number + 1}.enc") for number in range(n_chunks)]
     chunks = [
-        {"chunk_no": int(number[1]), "position": position, "size": size}
-        for name, (size, position) in members.items()
-        if (number := re.fullmatch(_CHUNK_NAME, name))
+        {"chunk_no": number, "position": position, "size": size}
+        for number, (size, position) in enumerate(places if all(places) else [], 1)
     ]
-    return outline | {"kind": "sealed" if key or chunks else "metadata"}, chunks
+    outline = {
+        "kind": "sealed" if key or places else "metadata",
+        "descriptor": _as_text(file.read_at(*descriptor)),
+        "package_key": key and file.read_at(*key),
+        "n_chunks": len(chunks),
+    }
+    return outline, chunks
+
+
+def _as_text(content: bytes) -> str | None:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return None
 
 
 def _members(file: pa.NativeFile) -> Iterator[tuple[str, int, int]]:
@@ -161,24 +222,33 @@ def _members(file: pa.NativeFile) -> Iterator[tuple[str, int, int]]:
 def _with_package_keys(packages: DataFrame, private_keys: DataFrame, unwrap: Unwrap) -> DataFrame:
     keyed = join_lookup(packages, private_keys.select("store", "private_key"), ["store"], "left")
     dealt = keyed.repartition(packages.sparkSession.sparkContext.defaultParallelism, "delivery_id")
-    return map_rows(dealt, partial(_unwrap_keys, unwrap), _PACKAGE_SCHEMA)
+    return map_rows(dealt, partial(_unwrap_keys, unwrap), _OUTLINE_SCHEMA)
 
 
 def _unwrap_keys(unwrap: Unwrap, packages: Iterator[dict]) -> Iterator[dict]:
     for package in packages:
-        wrapped, private_key = package["package_key"], package.pop("private_key")
-        problem = "bad_package_key" if private_key else "no_private_key"
-        try:
-            key = unwrap(private_key, wrapped) if wrapped and private_key else None
-        except ValueError:
-            key, problem = None, "bad_private_key"
-        if package["kind"] == "sealed" and len(key or b"") != _KEY_BYTES:
-            key, package["problem"] = None, package["problem"] or problem
-        yield package | {"package_key": key}
+        if package["kind"] == "sealed":
+            package["package_key"], package["problem"] = _package_key(
+                unwrap, package["private_key"], package["package_key"]
+            )
+        yield package
+
+
+def _package_key(
+    unwrap: Unwrap, private_key: str | None, wrapped: bytes | None
+) -> tuple[bytes | None, str | None]:
+    """The key or the problem. A missing key is tried too, since the store's fault comes first."""
+    if not private_key:
+        return None, "no_store_key"
+    try:
+        key = unwrap(private_key, wrapped or b"")
+    except ValueError:
+        return None, "no_store_key"
+    return (key, None) if wrapped and len(key or b"") == _KEY_BYTES else (None, "bad_package_key")
 
 
 def _read_chunks(chunks: Iterator[dict]) -> Iterator[dict]:
-    for archive, of_archive in groupby(chunks, key=itemgetter("archive")):
+    for archive, of_archive in groupby(chunks, key=itemgetter("file")):
         files, path = open_in_task(archive)
         with files.open_input_file(path) as file:
             for chunk in of_archive:

@@ -4,10 +4,16 @@ A chunk is a 12-byte nonce, the ciphertext and a 16-byte tag. Keys reach the tas
 data, never as constants, so they show up in no plan or log.
 """
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 
 from regvault.functions.sql import computed_once, let, names_where
 from regvault.runtime.frames import grouped
+from regvault.runtime.rows import map_rows
 from regvault.runtime.skew import join_lookup
 
 
@@ -28,6 +34,21 @@ def decrypt_chunks(chunks: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def content_digests(chunks: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The `data_sha256` of each delivery's decrypted content, to check against its producer's.
+
+    SHA-256 cannot be split, so one task takes a delivery's chunks in turn, holding a few at a time.
+    They are shuffled and sorted while still sealed.
+    """
+    in_order = (
+        chunks.repartition("delivery_id")
+        .join(deliveries.select("delivery_id", "package_key"), "delivery_id")
+        .sortWithinPartitions("delivery_id", "chunk_no")
+        .selectExpr("delivery_id", "aes_decrypt(payload, package_key, 'GCM') AS content")
+    )
+    return map_rows(in_order, _digest_contents, "delivery_id bigint, data_sha256 string")
+
+
 def chunk_report(decrypted: DataFrame) -> DataFrame:
     """One row per decrypted line, and one with `ok` false for each chunk that failed."""
     return decrypted.selectExpr(
@@ -67,3 +88,11 @@ def check_seals(decrypted: DataFrame, sealed_deliveries: DataFrame) -> DataFrame
         .join(seals, "delivery_id", "left")
         .selectExpr("delivery_id", f"explode({names_where(rules)}) AS rule")
     )
+
+
+def _digest_contents(chunks: Iterator[dict]) -> Iterator[dict]:
+    for delivery_id, of_delivery in groupby(chunks, key=itemgetter("delivery_id")):
+        digest = hashlib.sha256()
+        for chunk in of_delivery:
+            digest.update(chunk["content"])
+        yield {"delivery_id": delivery_id, "data_sha256": digest.hexdigest()}
