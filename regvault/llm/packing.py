@@ -6,6 +6,7 @@ from the deficits that the stretch before it leaves, so the result is that of on
 The tokens themselves are written once and shuffled once, to meet the plan.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -16,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regvault.llm.arrays import bounds_of, from_texts, lists, structs, unrolled
-from regvault.llm.frames import strings, unit_hash
-from regvault.llm.round_robin import DeficitRoundRobin
+from regvault.llm.arrays import from_texts
+from regvault.llm.frames import numbers, strings, unit_hash
+from regvault.llm.round_robin import plan_turns, with_credits
 from regvault.llm.tokenization import TextEncoder, as_binary
 from regvault.runtime.frames import grouped, total_of
 from regvault.runtime.scratch import materialize
@@ -27,10 +28,8 @@ from regvault.runtime.skew import BLOCK, ROWS_PER_WINDOW, join_derived, running
 PIECES = """doc_id long, source string, doc_tokens long, start long, length long, sequence_id long,
     offset long, ids binary"""
 
-_PLAN = "row long, pieces array<struct<start long, length long, sequence_id long, offset long>>"
 _TEXT_BYTES_AT_ONCE = 8 * 2**20
 _ROWS_AT_ONCE = 1000
-_STRETCHES_PER_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,16 +37,18 @@ class PackingSettings:
     """How sequences of `window` tokens are filled.
 
     `weights` gives each source's target proportion, with None for all sources not named. Without
-    them, the targets are the corpus's own proportions, so that all sources last to the end, and
-    every source has a queue and a deficit. Up to `max_queues` sources share a schedule that is sent
-    to all tasks; with more, each deficit travels with its documents and no source is collected.
-    `seed` shuffles documents within their queues. `rounds_per_task` has no effect on the result.
+    them, the targets are the corpus's own proportions, so that all sources last to the end. Every
+    source then has a queue and a deficit, however many there are, and none is collected.
+
+    A source whose share of a window is under `min_run` tokens saves its deficit until it can send
+    that many, so documents are not shredded. After every round, each source is within one run of
+    its target. `seed` shuffles documents within their queues. `rounds_per_task` changes no result.
     """
 
     window: int = 2048
     end_id: int = 1
     weights: Mapping[str | None, float] | None = None
-    max_queues: int = 64
+    min_run: int = 64
     seed: int = 0
     rounds_per_task: int = 128
 
@@ -108,36 +109,25 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
 
 def _plan(lengths: DataFrame, settings: PackingSettings) -> DataFrame:
     """For each row and stretch of rounds that takes tokens from it, those pieces."""
-    if settings.weights is None:
-        sources = lengths.where("source IS NOT NULL").select("source").distinct()
-        named = sorted(row.source for row in sources.limit(settings.max_queues + 1).collect())
-        if len(named) > settings.max_queues:
-            return _plan_by_deficits(lengths, settings)
-    else:
-        named = sorted(settings.weights.keys() - {None})
-    return _plan_by_schedule(*_queued(lengths, named, settings), settings.rounds_per_task)
-
-
-def _queued(
-    lengths: DataFrame, named: list[str], settings: PackingSettings
-) -> tuple[DataFrame, DeficitRoundRobin]:
-    """Each row's `queue` and the `position` of its first token there, and the queues' turns."""
-    queue = f"coalesce(array_position({strings(named)}, source), 0)"
+    queue, weight = "coalesce('+' || source, '')", "sum(doc_tokens)"
+    if (weights := settings.weights) is not None:
+        named, whole = sorted(weights.keys() - {None}), sum(map(abs, weights.values())) or 1
+        shares = (math.ceil(weights.get(name, 0) / whole * 2**52) for name in [None, *named])
+        queue = f"coalesce(array_position({strings(named)}, source), 0)"
+        weight = f"{numbers(shares, 'long')}[int(queue)]"
     lengths = lengths.selectExpr("*", f"{queue} AS queue")
+    figures = ["sum(doc_tokens) AS total", "count(*) AS n_rows", f"{weight} AS weight"]
+    queues = materialize(grouped(lengths, ["queue"], *figures))
+    if not queues.where("weight <= 0").isEmpty():
+        raise ValueError("every source needs a positive weight, of its own or under None")
 
-    found = grouped(lengths, ["queue"], "sum(doc_tokens) AS n", "count(*) AS n_rows").collect()
-    totals = [sum(row.n for row in found if row.queue == queue) for queue in range(len(named) + 1)]
-    weights = totals
-    if settings.weights is not None:
-        weights = [settings.weights.get(source, 0) for source in [None, *named]]
-        if any(total and weight <= 0 for total, weight in zip(totals, weights)):
-            raise ValueError("every source needs a positive weight, of its own or under None")
-
-    queued = _positions(lengths, sum(row.n_rows for row in found))
-    return queued, DeficitRoundRobin(totals, weights, settings.window)
+    credits = with_credits(queues, settings.window, settings.min_run)
+    queued = join_derived(_positions(lengths, total_of(queues, "n_rows")), credits, ["queue"])
+    return plan_turns(queued, settings.window, settings.rounds_per_task)
 
 
 def _positions(lengths: DataFrame, n_rows: int) -> DataFrame:
+    """The `position` of each row's first token in its queue."""
     n_tasks = int(lengths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(n_tasks, n_rows // ROWS_PER_WINDOW)
     blocks = lengths.selectExpr("*", f"floor(place * {n_blocks}) AS {BLOCK}")
@@ -145,126 +135,6 @@ def _positions(lengths: DataFrame, n_rows: int) -> DataFrame:
     return ends.selectExpr("row", "queue", "doc_tokens", "stop - doc_tokens AS position")
 
 
-def _plan_by_deficits(lengths: DataFrame, settings: PackingSettings) -> DataFrame:
-    """The plan for any number of sources in their own proportions.
-
-    Each round credits a queue with its `total`, and a token costs as much as there are rounds, so
-    all queues last to the end. They begin with a hashed `deficit` of less than a token, or the
-    small ones would all send in the same rounds.
-    """
-    cost = -(-total_of(lengths, "doc_tokens") // settings.window)
-    n_rounds = settings.rounds_per_task
-    lengths = lengths.selectExpr("*", "coalesce('+' || source, '') AS queue")
-    queues = grouped(lengths, ["queue"], "sum(doc_tokens) AS total")
-    queued = join_derived(_positions(lengths, lengths.count()), queues, ["queue"]).selectExpr(
-        "*", "position + doc_tokens AS stop", f"pmod(xxhash64(queue), {cost}) AS deficit"
-    )
-
-    # Rounds times tokens can exceed 64 bits.
-    def needed(position: str) -> str:
-        return f"(CAST({position} + 1 AS decimal(19)) * {cost} - deficit - 1)"
-
-    def credited(stretch: str) -> str:
-        return f"CAST({stretch} * {n_rounds} AS decimal(19)) * total"
-
-    def stretch_of(position: str) -> str:
-        return f"{needed(position)} DIV total DIV {n_rounds}"
-
-    stretches = f"""IF(total * {n_rounds} >= {cost},
-        sequence({stretch_of("position")}, {stretch_of("stop - 1")}),
-        transform(sequence(position, stop - 1), token -> {stretch_of("token")}))"""
-    parts = queued.selectExpr("*", f"explode({stretches}) AS stretch").selectExpr(
-        "*",
-        f"greatest(({credited('stretch')} + deficit) DIV {cost}, position) AS head",
-        f"least(({credited('(stretch + 1)')} + deficit) DIV {cost}, stop) AS tail",
-    )
-    parts = materialize(
-        parts.selectExpr(
-            *("row", "queue", "position", "total", "stretch"),
-            "head - position AS start",
-            "tail - head AS length",
-            f"bigint({needed('head')} - {credited('stretch')}) AS owed",
-        )
-    )
-    sizes = grouped(parts, ["stretch"], "sum(length) AS n").selectExpr(
-        "*", "0 AS stream", f"stretch DIV {_STRETCHES_PER_BLOCK} AS {BLOCK}"
-    )
-    ends = running(sizes, ["stream"], ["stretch"], "sum", stop="n")
-    placed = join_derived(parts, ends.selectExpr("stretch", "stop - n AS origin"), ["stretch"])
-
-    def play(rows: pa.Table) -> pa.Table:
-        in_order = rows.sort_by([("queue", "ascending"), ("position", "ascending")])
-        return _pieces_by_deficits(in_order, cost, settings.window)
-
-    return placed.groupBy("stretch").applyInArrow(play, _PLAN)
-
-
-def _pieces_by_deficits(rows: pa.Table, cost: int, window: int) -> pa.Table:
-    """Merge one stretch's tokens by round, and cut wherever a turn, sequence or document ends."""
-    doc, step = unrolled(rows["length"].to_numpy())
-    rounds = (rows["owed"].to_numpy()[doc] + step * cost) // rows["total"].to_numpy()[doc]
-    places = np.empty_like(rounds)
-    places[np.argsort(rounds, kind="stable")] = rows["origin"][0].as_py() + np.arange(len(rounds))
-    cuts = np.flatnonzero((step == 0) | (np.diff(rounds, prepend=0) != 0) | (places % window == 0))
-    sequence_id, offset = np.divmod(places[cuts], window)
-    pieces = structs(
-        start=rows["start"].to_numpy()[doc[cuts]] + step[cuts],
-        length=np.diff(cuts, append=len(places)),
-        sequence_id=sequence_id,
-        offset=offset,
-    )
-    return pa.table({"row": rows["row"], "pieces": lists(doc[cuts], pieces, len(rows))})
-
-
-def _plan_by_schedule(queued: DataFrame, schedule: DeficitRoundRobin, n_rounds: int) -> DataFrame:
-    """The plan for the queues of `schedule`, in stretches of `n_rounds` rounds."""
-
-    @F.arrow_udf("long")
-    def stretch_of(queues: pa.Array, positions: pa.Array) -> pa.Array:
-        rounds = map(schedule.round_of, queues.to_pylist(), positions.to_pylist())
-        return pa.array([number // n_rounds for number in rounds], pa.int64())
-
-    def play(rows: pa.Table) -> pa.Table:
-        sent = schedule.play(rows["stretch"][0].as_py() * n_rounds, n_rounds)
-        in_order = rows.sort_by([("queue", "ascending"), ("position", "ascending")])
-        return _pieces(in_order, sent, schedule)
-
-    first = stretch_of("queue", "position")
-    last = stretch_of("queue", F.expr("position + doc_tokens - 1"))
-    spans = queued.select("*", F.sequence(first, last).alias("stretches"))
-    dealt = spans.selectExpr("* EXCEPT (stretches)", "explode_outer(stretches) AS stretch")
-    return dealt.groupBy("stretch").applyInArrow(play, _PLAN)
-
-
-def _pieces(rows: pa.Table, sent: np.ndarray, schedule: DeficitRoundRobin) -> pa.Table:
-    """Cut the turns of one stretch wherever a sequence or a document ends.
-
-    A token has a place in the merged stream, and an address in the queues laid end to end.
-    """
-    window, bases = schedule.window, bounds_of(schedule.totals)[:-1]
-    turn_places = sent[0].sum() + bounds_of(np.diff(sent, axis=0).ravel())
-    turn_addresses = (sent[:-1] + bases).ravel()
-    sequence_starts = np.arange(-(-turn_places[0] // window) * window, turn_places[-1], window)
-    places = np.union1d(turn_places, sequence_starts)[:-1]
-    turn = np.searchsorted(turn_places, places, "right") - 1
-    addresses = turn_addresses[turn] + places - turn_places[turn]
-    by_address = np.argsort(addresses)
-    addresses, places = addresses[by_address], places[by_address]
-
-    queues = rows["queue"].to_numpy()
-    doc_starts = bases[queues] + rows["position"].to_numpy()
-    cuts = np.union1d(addresses, np.maximum(doc_starts, (bases + sent[0])[queues]))
-    doc = np.searchsorted(doc_starts, cuts, "right") - 1
-    run = np.searchsorted(addresses, cuts, "right") - 1
-    ends = (bases + sent[-1])[queues[doc]]
-    ends[:-1] = np.minimum(ends[:-1], cuts[1:])
-    sequence_id, offset = np.divmod(places[run] + cuts - addresses[run], window)
-    pieces = structs(
-        start=cuts - doc_starts[doc], length=ends - cuts, sequence_id=sequence_id, offset=offset
-    )
-    return pa.table({"row": rows["row"], "pieces": lists(doc, pieces, len(rows))})
-
-
 def _cut(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), _ROWS_AT_ONCE):

@@ -1,71 +1,126 @@
-"""Deficit round-robin over queues of tokens (Shreedhar and Varghese, 1996), resumable anywhere.
+"""Deficit round-robin over queues of tokens (Shreedhar and Varghese, 1996), played in parallel.
 
-In each round every queue is credited with its share of one window and sends as many whole tokens
-as it has credit for. What is left, its deficit, carries over to the next round. When a queue runs
-dry, the others divide its share. Credit is counted in integers, so the state before any round is
-known exactly without playing the earlier ones, and many tasks can each play a stretch of rounds.
+In each round every queue is credited with a `quantum`, its share of one window. It takes a turn
+when its deficit pays for a whole `run`, and carries the rest over. A large queue's run is its
+quantum, so it sends in every round; a small one saves up. Credit is counted in integers, so the
+state before any round is known exactly without playing the earlier ones, and each task plays a
+stretch of rounds.
 """
 
-import math
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
-from fractions import Fraction
-from typing import NamedTuple
-
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from regvault.llm.arrays import bounds_of, lists, structs, unrolled
+from regvault.runtime.frames import grouped, total_of
+from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import BLOCK, join_derived, running
+
+CREDIT_PER_TOKEN = 2**32
+
+_PLAN = "row long, pieces array<struct<start long, length long, sequence_id long, offset long>>"
+_STRETCHES_PER_BLOCK = 10_000
+
+
+def with_credits(queues: DataFrame, window: int, min_run: int) -> DataFrame:
+    """The `quantum`, `run` and first `deficit` of queues that have a `total` and a whole `weight`.
+
+    Queues that save up begin with a hashed part of a run, or they would all send in the same
+    rounds.
+    """
+    whole = max(total_of(queues, "weight"), 1)
+    quantum = f"({_wide('weight')} * {window * CREDIT_PER_TOKEN} + {whole - 1}) DIV {whole}"
+    run = f"greatest(quantum, least(total, {max(min_run, 1)}) * {CREDIT_PER_TOKEN})"
+    return (
+        queues.selectExpr("queue", "total", f"{quantum} AS quantum")
+        .selectExpr("queue", "quantum", f"{run} AS run")
+        .selectExpr("*", "pmod(xxhash64(queue), run - quantum + 1) AS deficit")
+    )
+
+
+def plan_turns(queued: DataFrame, window: int, n_rounds: int) -> DataFrame:
+    """For each `row` and stretch of `n_rounds` rounds that takes tokens from it, those `pieces`.
+
+    A row has `doc_tokens` from a `position` in its `queue`, and that queue's `with_credits`.
+    """
+    parts = materialize(_parts_by_stretch(queued, n_rounds))
+    sizes = grouped(parts, ["stretch"], "sum(length) AS n").selectExpr(
+        "*", "0 AS stream", f"stretch DIV {_STRETCHES_PER_BLOCK} AS {BLOCK}"
+    )
+    ends = running(sizes, ["stream"], ["stretch"], "sum", stop="n")
+    placed = join_derived(parts, ends.selectExpr("stretch", "stop - n AS origin"), ["stretch"])
+
+    def play(stretch: pa.Table) -> pa.Table:
+        return _pieces(stretch, window)
+
+    return placed.groupBy("stretch").applyInArrow(play, _PLAN)
+
+
+def _wide(number: str) -> str:
+    """Tokens or rounds times credit can exceed 64 bits."""
+    return f"CAST({number} AS decimal(19))"
+
+
+def _parts_by_stretch(queued: DataFrame, n_rounds: int) -> DataFrame:
+    """Each row's `start` and `length` in each stretch, and where its queue stands at that start.
+
+    `room` is the credit from there to the end of the turn, and `owed` is one less than what the
+    queue still lacked for that turn when the stretch began.
+    """
+
+    def turn_of(position: str) -> str:
+        return f"(({_wide(f'{position} + 1')} * {CREDIT_PER_TOKEN} - 1) DIV run)"
+
+    def needed(turn: str) -> str:
+        return f"({_wide(f'{turn} + 1')} * run - deficit - 1)"
+
+    def stretch_of(turn: str) -> str:
+        return f"{needed(turn)} DIV quantum DIV {n_rounds}"
+
+    def credited(stretch: str) -> str:
+        return f"{_wide(f'({stretch}) * {n_rounds}')} * quantum"
+
+    def sent_before(stretch: str) -> str:
+        return f"{_wide(f'({credited(stretch)} + deficit) DIV run')} * run DIV {CREDIT_PER_TOKEN}"
+
+    first, last = turn_of("position"), turn_of("position + doc_tokens - 1")
+    stretches = f"""IF(quantum * {n_rounds} >= run,
+        sequence({stretch_of(first)}, {stretch_of(last)}),
+        transform(sequence({first}, {last}), turn -> {stretch_of("turn")}))"""
+    return (
+        queued.selectExpr("*", f"explode_outer({stretches}) AS stretch")
+        .selectExpr("*", f"greatest({sent_before('stretch')}, position) AS head")
+        .selectExpr("*", f"{needed(turn_of('head'))} AS needed")
+        .selectExpr(
+            *("row", "queue", "position", "quantum", "run", "stretch"),
+            "head - position AS start",
+            f"least({sent_before('stretch + 1')}, position + doc_tokens) - head AS length",
+            f"bigint(needed + deficit + 1 - {_wide('head')} * {CREDIT_PER_TOKEN}) AS room",
+            f"bigint(needed - {credited('stretch')}) AS owed",
+        )
+    )
+
+
+def _pieces(parts: pa.Table, window: int) -> pa.Table:
+    """Merge one stretch's turns by round, and cut them wherever a sequence or a document ends."""
+    parts = parts.sort_by([("queue", "ascending"), ("position", "ascending")])
+    start, length, room, owed, run, quantum = (
+        parts[name].to_numpy() for name in ("start", "length", "room", "owed", "run", "quantum")
+    )
+    part, turn = unrolled(1 - (room - length * CREDIT_PER_TOKEN) // run)
+    ends = np.minimum((room[part] + turn * run[part]) // CREDIT_PER_TOKEN, length[part])
+    sizes = np.where(turn == 0, ends, np.diff(ends, prepend=0))
+    by_round = np.argsort((owed[part] + turn * run[part]) // quantum[part], kind="stable")
+    places = np.empty_like(sizes)
+    places[by_round] = parts["origin"][0].as_py() + bounds_of(sizes[by_round])[:-1]
 
-_CREDIT_PER_TOKEN = 2**32
-
-
-class _Phase(NamedTuple):
-    """Rounds in which no queue runs dry, with each queue's credit up to them and in each."""
-
-    first_round: int
-    credited: list[int]
-    quanta: list[int]
-
-
-class DeficitRoundRobin:
-    """The turns of queues that hold `totals` tokens, in the proportions of positive `weights`."""
-
-    def __init__(self, totals: Sequence[int], weights: Sequence[float], window: int):
-        self.totals, self.window, self._phases = np.array(totals, np.int64), window, []
-        self.n_rounds, credited = 0, [0] * len(totals)
-        while owed := {
-            queue: total * _CREDIT_PER_TOKEN - credit
-            for queue, (total, credit) in enumerate(zip(totals, credited))
-            if credit < total * _CREDIT_PER_TOKEN
-        }:
-            shares = [Fraction(weight) * (queue in owed) for queue, weight in enumerate(weights)]
-            scale = window * _CREDIT_PER_TOKEN / sum(shares)
-            quanta = [math.ceil(share * scale) for share in shares]
-            self._phases.append(_Phase(self.n_rounds, credited, quanta))
-            length = min(-(-credit // quanta[queue]) for queue, credit in owed.items())
-            credited = [credit + length * quantum for credit, quantum in zip(credited, quanta)]
-            self.n_rounds += length
-
-    def round_of(self, queue: int, position: int) -> int:
-        """The round in which a queue sends its token at `position`, from 0."""
-        needed = (position + 1) * _CREDIT_PER_TOKEN
-        phase = self._phases[bisect_left(self._phases, needed, key=lambda p: p.credited[queue]) - 1]
-        return phase.first_round + (needed - phase.credited[queue] - 1) // phase.quanta[queue]
-
-    def play(self, first_round: int, n_rounds: int) -> np.ndarray:
-        """How many tokens each queue (columns) has sent before these rounds, and after each."""
-        phase = self._phase_of(first_round)
-        carried = [
-            divmod(credit + (first_round - phase.first_round) * quantum, _CREDIT_PER_TOKEN)
-            for credit, quantum in zip(phase.credited, phase.quanta)
-        ]
-        allowed, deficits = np.array(carried, np.int64).T
-        sent = [np.minimum(allowed, self.totals)]
-        for round_number in range(first_round, min(first_round + n_rounds, self.n_rounds)):
-            deficits += self._phase_of(round_number).quanta
-            turns = np.minimum(deficits // _CREDIT_PER_TOKEN, self.totals - sent[-1])
-            deficits -= turns * _CREDIT_PER_TOKEN
-            sent.append(sent[-1] + turns)
-        return np.stack(sent)
-
-    def _phase_of(self, round_number: int) -> _Phase:
-        after = bisect_right(self._phases, round_number, key=lambda phase: phase.first_round)
-        return self._phases[after - 1]
+    sent, step = unrolled((places + sizes - 1) // window - places // window + 1)
+    sequence_id, stops = places[sent] // window + step, (places + sizes)[sent]
+    firsts = np.maximum(places[sent], sequence_id * window)
+    pieces = structs(
+        start=(start[part] + ends)[sent] - (stops - firsts),
+        length=np.minimum(stops, (sequence_id + 1) * window) - firsts,
+        sequence_id=sequence_id,
+        offset=firsts % window,
+    )
+    return pa.table({"row": parts["row"], "pieces": lists(part[sent], pieces, len(parts))})

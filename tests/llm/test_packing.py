@@ -1,7 +1,6 @@
 import random
 import zlib
-from collections import Counter, defaultdict
-from fractions import Fraction
+from collections import Counter, defaultdict, deque
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +10,13 @@ from tokenizers import Tokenizer
 
 from regvault.llm import queries
 from regvault.llm.packing import PackingSettings, assemble_sequences, pack_documents
-from regvault.llm.round_robin import DeficitRoundRobin
+from regvault.llm.round_robin import CREDIT_PER_TOKEN, plan_turns, with_credits
 from regvault.llm.tokenization import TextEncoder
 from tests.llm.support import ODD_ROWS, documents, odd_documents, text_of
-from tests.support.tables import assert_same, bag, dicts, read_table
+from tests.support.tables import assert_same, bag, dicts, frame, read_table
 
+QUEUES = "queue string, total long, weight long"
+QUEUED = "row long, queue string, position long, doc_tokens long"
 ROWS = [(i, text_of(i, 1 + i % 90), "abbccc"[i % 6]) for i in range(240)]
 
 
@@ -59,32 +60,67 @@ def test_encoding_equals_that_of_each_whole_text(name):
         ]
 
 
-def test_rounds_equal_a_textbook_loop_from_wherever_they_are_resumed():
-    totals, weights, window = [900, 2000, 0, 2500], [1, 2, 7, 5], 13
-    deficits, sent, expected = [Fraction()] * 4, [0] * 4, [[0] * 4]
-    while sent[3] < totals[3]:
-        for queue in (0, 1, 3):
-            deficits[queue] += Fraction(window * weights[queue], 8)
-            while deficits[queue] >= 1 and sent[queue] < totals[queue]:
-                deficits[queue], sent[queue] = deficits[queue] - 1, sent[queue] + 1
-        expected.append(sent.copy())
-
-    schedule = DeficitRoundRobin(totals, weights, window)
-    played = schedule.play(0, 10**6)
-    assert played[: len(expected)].tolist() == expected and played[-1].tolist() == totals
-    for first in range(0, schedule.n_rounds, 7):
-        assert np.array_equal(schedule.play(first, 7), played[first : first + 8])
-    for queue, total in enumerate(totals):
-        rounds = np.searchsorted(played[:, queue], np.arange(total), "right") - 1
-        assert [schedule.round_of(queue, position) for position in range(total)] == rounds.tolist()
+def planned_tokens(spark, lengths: dict[str, list[int]], credits, window: int, n_rounds: int):
+    """The queue and position of each token, by its place in the merged stream."""
+    rows = [
+        (queue, sum(own[:number]), length)
+        for queue, own in lengths.items()
+        for number, length in enumerate(own)
+    ]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    queued = frame(spark, QUEUED, numbered).join(credits, "queue")
+    return sorted(
+        (piece.sequence_id * window + piece.offset + step, queue, position + piece.start + step)
+        for row in plan_turns(queued, window, n_rounds).collect()
+        for queue, position, _ in [rows[row.row]]
+        for piece in row.pieces
+        for step in range(piece.length)
+    )
 
 
-def test_rounds_stay_exact_for_tens_of_trillions_of_tokens():
-    totals = [10**13 + 1, 3 * 10**13 + 7, 5]
-    schedule = DeficitRoundRobin(totals, totals, 2048)
-    assert schedule.play(schedule.n_rounds - 1, 1)[-1].tolist() == totals
-    before, after = schedule.play(schedule.round_of(2, 3), 1)
-    assert (before[2], after[2]) == (3, 4)
+@pytest.mark.parametrize("min_run", [1, 6])
+def test_rounds_equal_a_textbook_loop_from_wherever_they_are_resumed(spark, min_run):
+    lengths = {"a": [400, 1, 499], "b": [2000], "c": [3], "d": [50] * 50}
+    listed = [(queue, sum(lengths[queue]), weight) for queue, weight in zip("abcd", [3, 7, 1, 16])]
+    credits = with_credits(frame(spark, QUEUES, listed), 13, min_run)
+    queues, stream = sorted(dicts(credits), key=lambda queue: queue["queue"]), []
+    waiting = {queue: deque(range(total)) for queue, total, _ in listed}
+    paid_for = dict.fromkeys(waiting, 0)
+    while any(waiting.values()):
+        for queue in queues:
+            queue["deficit"] += queue["quantum"]
+            if queue["deficit"] >= queue["run"]:
+                queue["deficit"] -= queue["run"]
+                paid_for[name := queue["queue"]] += queue["run"]
+                while paid_for[name] >= CREDIT_PER_TOKEN and waiting[name]:
+                    paid_for[name] -= CREDIT_PER_TOKEN
+                    stream.append((len(stream), name, waiting[name].popleft()))
+
+    assert queues[0]["quantum"] / CREDIT_PER_TOKEN == pytest.approx(13 * 3 / 27)
+    for n_rounds in (1, 7, 10_000):
+        assert planned_tokens(spark, lengths, credits, 13, n_rounds) == stream
+
+
+def test_rounds_stay_exact_for_tens_of_trillions_of_tokens(spark):
+    totals = {"a": 10**13 + 1, "b": 3 * 10**13 + 7, "c": 5000}
+    credits = with_credits(frame(spark, QUEUES, [(q, n, n) for q, n in totals.items()]), 2048, 64)
+    last_rows = [(row, queue, totals[queue] - 5000, 5000) for row, queue in enumerate(totals)]
+    plan = plan_turns(frame(spark, QUEUED, last_rows).join(credits, "queue"), 2048, 128)
+    pieces = dicts(plan.selectExpr("row", "inline(pieces)"))
+    assert assert_gapless(pieces, "row", "start") == {0: 5000, 1: 5000, 2: 5000}
+    assert sum(assert_gapless(pieces, "sequence_id", "offset").values()) == 15_000
+
+
+def test_a_thousand_sources_do_not_shred_their_documents(spark):
+    rows = [(i, text_of(i, 150 + i % 90), f"s{i % 1000}") for i in range(1500)]
+    pieces = dicts(pack_documents(documents(spark, rows), queries.tokenizer_file()))
+    assert np.median([piece["length"] for piece in pieces]) >= 64
+    mixtures, so_far = tokens_by_source(pieces), Counter()
+    overall = sum(mixtures, Counter())
+    for mixture in mixtures:
+        so_far += mixture
+        progress = so_far.total() / overall.total()
+        assert all(abs(so_far[source] - n * progress) < 2 * 64 for source, n in overall.items())
 
 
 def test_the_query_packs_every_id_once_into_full_sequences(spark, sample_dir, ids_of_text):
@@ -106,7 +142,7 @@ def test_the_query_packs_every_id_once_into_full_sequences(spark, sample_dir, id
 def test_every_window_meets_the_weights_however_the_work_is_divided(spark):
     weights, packed = {"a": 0.5, "b": 0.3, None: 0.2}, []
     for n_partitions, rounds in ((1, 10_000), (5, 3)):
-        settings = PackingSettings(window=101, weights=weights, rounds_per_task=rounds)
+        settings = PackingSettings(window=101, weights=weights, min_run=1, rounds_per_task=rounds)
         corpus = documents(spark, ROWS).repartition(n_partitions)
         packed.append(dicts(pack_documents(corpus, queries.tokenizer_file(), settings)))
     assert_same(bag(packed[0]), bag(packed[1]))
@@ -124,7 +160,7 @@ def test_each_of_many_sources_keeps_its_proportion(spark, ids_of_text):
     rows = [(i, text_of(i, 1 + i % 90), f"s{i % 90}" if i % 7 else None) for i in range(360)]
     packed = []
     for n_partitions, rounds in ((1, 10_000), (5, 3)):
-        settings = PackingSettings(window=512, rounds_per_task=rounds)
+        settings = PackingSettings(window=512, min_run=1, rounds_per_task=rounds)
         corpus = documents(spark, rows).repartition(n_partitions)
         packed.append(dicts(pack_documents(corpus, queries.tokenizer_file(), settings)))
     assert_same(bag(packed[0]), bag(packed[1]))
@@ -145,7 +181,7 @@ def test_each_of_many_sources_keeps_its_proportion(spark, ids_of_text):
 
 
 def test_odd_rows(spark, ids_of_text):
-    settings = PackingSettings(max_queues=1, rounds_per_task=16)
+    settings = PackingSettings(rounds_per_task=16)
     packed = pack_documents(odd_documents(spark), queries.tokenizer_file(), settings)
     pieces = dicts(packed)
     tokens = Counter(
