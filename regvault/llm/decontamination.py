@@ -34,13 +34,12 @@ class MatchSettings:
 
     A window is as long as the item, less what would lie beyond either end of the text. It must
     reach `min_similarity`: the Jaccard similarity of its and the item's shingles of `shingle_words`
-    words, each weighted by its letters. Items of fewer than `min_words` words prove no copying and
-    are not looked for. One pass over the corpus looks for about `block_bytes` of items.
+    words, each weighted by its letters. Every item with a word in it is looked for, however
+    short. One pass over the corpus looks for about `block_bytes` of items.
     """
 
     min_similarity: float = 0.6
     shingle_words: int = 3
-    min_words: int = 5
     block_bytes: int = 4 * 2**20
 
 
@@ -142,7 +141,7 @@ class _ItemBlock:
         self.item_ids = items["item_id"].to_pylist()
         self.words = hashed_words(items["text"].to_pylist())
         n_words = np.diff(self.words.bounds)
-        sizes = np.minimum(n_words, settings.shingle_words) * (n_words >= settings.min_words)
+        sizes = np.minimum(n_words, settings.shingle_words)
         self.indexes = {
             size: _ShingleIndex(_Shingles(self.words, size), sizes == size, settings.min_similarity)
             for size in np.unique(sizes[sizes > 0]).tolist()

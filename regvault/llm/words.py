@@ -1,6 +1,7 @@
 """Texts as arrays of 64-bit hashes of their words.
 
-A word is a run of letters, digits and combining marks, and case does not count.
+A word is a run of letters, digits and combining marks, and case does not count. In scripts that are
+written without spaces, each character is a word.
 """
 
 import unicodedata
@@ -11,6 +12,17 @@ import numpy as np
 
 from regvault.llm.arrays import bounds_of, mix, unrolled
 
+# The code points of Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han ideographs.
+UNSPACED = [
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x323AF),
+]
+
 _BASE = 0xD6E8FEB86659FD93
 
 
@@ -80,5 +92,12 @@ def _found_words(texts: list[str]) -> tuple[np.ndarray, ...]:
     letters = folded[codes]
     edges = np.flatnonzero(np.diff(letters != 0)) + 1
     starts, ends = edges[::2], edges[1::2]
+    stands_alone = np.zeros(len(folded), bool)
+    for first, last in UNSPACED:
+        stands_alone[first : last + 1] = folded[first : last + 1]
+    if stands_alone.any():
+        alone = np.flatnonzero(stands_alone[codes])
+        cuts = np.concatenate([alone[letters[alone - 1] != 0], alone[letters[alone + 1] != 0] + 1])
+        starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
     bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
     return letters, starts, ends, bounds

@@ -23,6 +23,10 @@ def prose(seed: int, n_words: int) -> list[str]:
     return ["".join(draw.choices(_SYLLABLES, k=draw.randint(1, 3))) for _ in range(n_words)]
 
 
+def unspaced_text(seed: int, n_characters: int) -> str:
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5000), k=n_characters)))
+
+
 def text_of(seed: int, n_words: int) -> str:
     return " ".join(prose(seed, n_words))
 
@@ -66,7 +70,7 @@ def ids_of(rows) -> Counter:
 
 
 def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\W_]+", (text or "").casefold())
+    return re.findall(r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+", (text or "").casefold())
 
 
 def shingles_of(words: list[str], size: int = 5) -> Counter:

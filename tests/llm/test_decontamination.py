@@ -16,6 +16,7 @@ from tests.llm.support import (
     odd_documents,
     prose,
     text_of,
+    unspaced_text,
     with_clashes,
     words_of,
 )
@@ -127,10 +128,21 @@ def test_repetitive_and_short_texts_match_as_in_a_scan(spark, similarity, size):
     draw, words = random.Random(1), ["a", "a", "bb", "cccc"]
     items = {n: draw.choices(words, k=n) for n in range(1, 14)}
     texts = {n: draw.choices(words, k=n) for n in range(1, 40)}
-    settings = MatchSettings(min_similarity=similarity, shingle_words=size, min_words=1)
+    settings = MatchSettings(min_similarity=similarity, shingle_words=size)
     assert_equal_to_a_scan(spark, texts, items, settings)
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    items = [(1, "Who wrote Don Quixote?"), (2, unspaced_text(2, 62))]
+    texts = {
+        1: f"{text_of(1, 30)} who wrote don quixote {text_of(2, 30)}",
+        2: unspaced_text(3, 200) + items[1][1] + unspaced_text(4, 200),
+        3: f"Who wrote that Don is no Quixote? {unspaced_text(5, 400)}",
+    }
+    found = find_contamination(documents(spark, texts), frame(spark, BENCHMARK, items))
+    assert_same(bag(found, "doc_id", "item_id", "first_word"), [(1, 1, 30), (2, 2, 200)])
+
+
 def test_odd_rows(spark):
     ending = " ".join(LONG_TEXT.split()[-30:])
     items = [(1, None), (2, ""), (3, "one"), (4, ending), (4, ending), (5, ending)]
@@ -140,8 +152,8 @@ def test_odd_rows(spark):
     benchmark = benchmark.withColumnRenamed("id", "item_id")
     assert_same(
         bag(find_contamination(odd, benchmark), "doc_id", "item_id", "first_word"),
-        [(6, 4, 119_970), (6, 5, 119_970), (None, None, 0), (7, 6, 0), (7, 6, 0), (8, 6, 0)],
+        [(4, 3, 0), (6, 4, 119_970), (6, 5, 119_970), (None, None, 0), *[(7, 6, 0)] * 2, (8, 6, 0)],
     )
-    assert_same(bag(drop_contaminated(odd, benchmark)), bag(odd.where("doc_id < 6")))
+    assert_same(bag(drop_contaminated(odd, benchmark)), bag(odd.where("doc_id IN (1, 2, 3, 5)")))
     assert_same(bag(drop_contaminated(odd, frame(spark, BENCHMARK, []))), bag(odd))
     assert find_contamination(documents(spark, []), benchmark).collect() == []
