@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from regvault.llm.arrays import from_texts, lists, structs
 from regvault.llm.classifier_chain import Features, fit_chain, predict_chain
 from regvault.llm.frames import bounded_sample
 from regvault.llm.words import counted, hashed_stems
-from regvault.runtime.frames import grouped
+from regvault.runtime.frames import grouped, total_of
 from regvault.runtime.scratch import materialize
 
 # Words that show of which kind a text is, once it has been labelled toxic.
@@ -62,15 +61,15 @@ def train_toxicity_model(
     labels: DataFrame,
     categories: Mapping[str, str] = SEEDED_CATEGORIES,
     max_examples: int = 30_000,
-    max_words: int = 4_000,
     max_cells: int = 1_000_000,
     n_folds: int = 3,
 ) -> ToxicityModel:
     """Fit the chain on at most `max_examples` labelled documents.
 
     `categories` are in chain order, and the last one decides. Each is an SQL condition on `text`
-    and the columns of `labels`. Spark picks the `max_words` words that most clearly go with any
-    category, and only the examples' counts of those, at most `max_cells`, are collected to fit on.
+    and the columns of `labels`. Spark finds all words that clearly go with any category, and only
+    the examples' counts of those are collected to fit on. If these would be more than `max_cells`,
+    fewer examples are taken; no word is ever left out for room.
 
     Labels without a document, and examples for which the last condition is null, are left out.
     Equal texts are one example, which is in a category if any of them is. Texts that share an id
@@ -90,7 +89,10 @@ def train_toxicity_model(
     )
     if examples.count() > max_examples:
         examples = materialize(bounded_sample(examples, "text", max_examples))
-    vocabulary = _telling_words(examples, targets, max_words, max_cells)
+    while (n_cells := total_of(telling := _telling_words(examples, targets), "n")) > max_cells:
+        n_fitting = int(0.9 * examples.count() * max_cells / n_cells)
+        examples = materialize(bounded_sample(examples, f"text, {n_fitting}", n_fitting))
+    vocabulary = telling.toArrow()["word"].combine_chunks().sort()
 
     def sparse_rows(texts: pa.Array) -> pa.Array:
         rows, columns, values, _ = _features(texts, vocabulary)
@@ -143,9 +145,7 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return lists(bags.owner, bags.elements.view(np.int64), len(texts))
 
 
-def _telling_words(
-    examples: DataFrame, targets: list[str], max_words: int, max_cells: int
-) -> pa.Array:
+def _telling_words(examples: DataFrame, targets: list[str]) -> DataFrame:
     """The words that significantly raise the odds of being in any category, by a large factor."""
     in_any = f"greatest(0, {', '.join(targets)})"
     rate = examples.selectExpr(f"coalesce(avg({in_any}), 0D)").first()[0]
@@ -156,7 +156,4 @@ def _telling_words(
     is_strong = f"hits * {1 - rate}D > (n - hits) * {_MIN_ODDS_RATIO * rate}D"
     evidence = f"""IF({is_strong}, 2 * hits * ln(hits / (n * {rate}D))
         + 2 * (n - hits) * ln(greatest(n - hits, 1) / (n * {1 - rate}D)), 0)"""
-    telling = counts.selectExpr("word", "n", f"{evidence} AS g").where(f"g >= {_SIGNIFICANT}")
-    best = telling.orderBy(F.desc("g"), "word").limit(max_words).collect()
-    n_cells = accumulate(row.n for row in best)
-    return pa.array([row.word for row, n in zip(best, n_cells) if n <= max_cells], pa.int64())
+    return materialize(counts.where(f"{evidence} >= {_SIGNIFICANT}"))

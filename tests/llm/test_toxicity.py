@@ -1,6 +1,8 @@
 """All abusive texts in this file are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 from unittest.mock import Mock
 
 import numpy as np
@@ -9,6 +11,7 @@ import pytest
 from regvault.llm import toxicity
 from regvault.llm.classifier_chain import Features, fit_chain, out_of_fold, predict_chain
 from regvault.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from regvault.llm.words import hashed_words
 from tests.llm.support import (
     LONG_TEXT,
     ODD_ROWS,
@@ -18,6 +21,7 @@ from tests.llm.support import (
     odd_documents,
     prose,
     with_clashes,
+    words_of,
 )
 from tests.support.tables import assert_same, bag, frame
 
@@ -70,6 +74,29 @@ def test_the_examples_stay_bounded_when_many_texts_share_a_labelled_id(spark, mo
     assert 40 <= len(targets) <= 50
 
 
+def test_a_tight_bound_on_cells_takes_fewer_examples_and_not_fewer_words(
+    spark, corpus, monkeypatch
+):
+    monkeypatch.setattr(toxicity, "fit_chain", Mock(wraps=fit_chain))
+    labels = frame(spark, LABELS, [(i, int(bool(kind_of(i)))) for i in range(1200)])
+    model = train_toxicity_model(corpus, labels, max_cells=300)
+    features, targets, _ = toxicity.fit_chain.call_args.args
+    assert len(features.values) <= 300 and len(targets) < 600
+    assert set(ids_of(drop_toxic(corpus, model))) == {i for i in range(1200) if not kind_of(i)}
+
+
+def test_scores_equal_a_plain_pass_through_the_chain(corpus, model):
+    places = {word: place for place, word in enumerate(model.vocabulary.to_pylist())}
+    for row in score_toxicity(corpus.where("doc_id < 24"), model).collect():
+        words = words_of(abusive_or_not(row.doc_id))
+        stems = [word[:size] for word in words for size in (4, 5) if len(word) > size]
+        counts = Counter(hashed_words(words + stems).hashes.view(np.int64).tolist())
+        inputs = [*(math.log2(1 + counts[word]) for word in places), 1]
+        for weights in model.chain:
+            inputs.append(1 / (1 + math.exp(-math.sumprod(inputs, weights.tolist()))))
+        assert row[2:] == pytest.approx(inputs[len(places) + 1 :], abs=1e-9)
+
+
 def test_out_of_fold_predictions_know_nothing_of_their_own_label():
     rows, target = np.arange(200), np.arange(200) % 2
     own_feature = Features(rows, rows, np.full(200, 20.0), (200, 200))
