@@ -1,8 +1,10 @@
 """Scoring documents by how well each word is predicted from the words on both sides of it.
 
-The model is learned from the whole corpus: one pass counts every word, and in each further pass
-every task trains a copy of the network on its own texts, after which Spark averages the copies
-(McDonald, Hall and Mann, "Distributed training strategies for the structured perceptron", 2010).
+The model is learned from the whole corpus. One pass counts every word. Then the documents are dealt
+by hash to shards of a fixed size, so that the model does not depend on how they were stored. The
+shards train in waves: each on a copy of the network, after which Spark averages the copies for the
+next wave (McDonald, Hall and Mann, "Distributed training strategies for the structured perceptron",
+2010).
 
 The network has a fixed size and predicts the commonest words itself. The counts of all the others
 form a table that grows with the corpus, and that scoring joins.
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regvault.llm.arrays import from_texts, lists, slices, structs
 from regvault.llm.window_network import N_TOKENS, WindowNetwork
@@ -36,16 +39,22 @@ _TOKENS_PER_PREDICTION = 2048
 
 @dataclass(frozen=True)
 class TokenModel:
-    """A network over word ids, which follow `vocabulary` from 1. All other words are `RARE`."""
+    """A network over word ids, which follow `vocabulary` from 1. All other words are `RARE`.
+
+    As context, the words from id `n_own` up and the rare ones are hashed to the remaining inputs.
+    """
 
     vocabulary: pa.Array
     network: WindowNetwork
+    n_own: int
 
     def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every word: the text that it is in, its context and its token."""
         places = pc.index_in(words.hashes.view(np.int64), self.vocabulary)
         owner, tokens = words.owner(), places.fill_null(-1).to_numpy().astype(np.intp) + 1
-        return owner, self.network.contexts(tokens, owner), tokens
+        buckets = (words.hashes % np.uint64(self.network.n_inputs - self.n_own)).astype(np.intp)
+        inputs = np.where((tokens != RARE) & (tokens < self.n_own), tokens, self.n_own + buckets)
+        return owner, self.network.contexts(inputs, owner), tokens
 
 
 @dataclass(frozen=True)
@@ -69,22 +78,35 @@ def train_masked_model(
     passes: int = 1,
     batch_tokens: int = 8192,
     n_outputs: int = N_TOKENS,
+    n_buckets: int = 1024,
+    shard_tokens: int = 1_500_000,
+    n_waves: int = 3,
 ) -> MaskedModel:
     """Learn from every word of every text, in `passes` passes.
 
-    The network sees `radius` words to each side, tells the `n_inputs` commonest apart there, and
-    has `width` hidden units. It predicts up to `n_outputs` tokens, 65,536 at most. Repeated rows
-    count each time; a corpus without words gives a model to which all words are alike. The weights,
-    but not the counts, vary slightly with how the corpus is partitioned.
+    The network sees `radius` words to each side. It tells the `n_inputs` commonest apart there, and
+    all others by `n_buckets` hashes. It has `width` hidden units, and predicts up to `n_outputs`
+    tokens, 65,536 at most. A pass has up to `n_waves` waves of shards of about `shard_tokens`
+    words.
+
+    Repeated rows count each time; a corpus without words gives a model to which all words are
+    alike. How the corpus is partitioned or ordered changes nothing beyond rounding.
     """
-    texts = documents.select("text")
-    vocabulary, counts, rare_words = _vocabulary(texts, min(n_outputs, N_TOKENS))
-    model = TokenModel(vocabulary, WindowNetwork(counts, radius, width, n_inputs))
-    for _ in range(passes):
-        changes = texts.mapInArrow(partial(_train, model, batch_tokens), "place int, change float")
-        total = grouped(changes, ["place"], "sum(change) AS change").toArrow()
-        mean = total["change"].to_numpy() / counts.sum()
-        model.network.parameters.reshape(-1)[total["place"].to_numpy()] += mean
+    texts = documents.selectExpr("text", "xxhash64(doc_id, text) AS key")
+    vocabulary, counts, rare_words = _vocabulary(texts.drop("key"), min(n_outputs, N_TOKENS))
+    network = WindowNetwork(counts, radius, width, n_inputs + n_buckets)
+    model, n_shards = TokenModel(vocabulary, network, n_inputs), counts.sum() // shard_tokens + 1
+    n_waves = min(n_waves, n_shards)
+    n_tasks = math.ceil(n_shards / n_waves)
+    for wave in [*range(n_waves)] * passes:
+        changes = (
+            texts.where(f"pmod(key, {n_waves}) = {wave}")
+            .repartitionById(n_tasks, F.expr(f"int(pmod(shiftright(key, 32), {n_tasks}))"))
+            .sortWithinPartitions("key")
+            .mapInArrow(partial(_train, model, batch_tokens), "place int, change double")
+        )
+        total = grouped(changes, ["place"], f"sum(change) / {n_tasks} AS mean").toArrow()
+        network.parameters.reshape(-1)[total["place"].to_numpy()] += total["mean"].to_numpy()
     return MaskedModel(model, rare_words, int(counts[RARE]))
 
 
@@ -159,15 +181,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _train(
     model: TokenModel, batch_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """How training on one partition changes the parameters, times its number of tokens."""
-    network, n_tokens = copy.deepcopy(model.network), 0
+    """How training on one shard changes the parameters."""
+    network = copy.deepcopy(model.network)
     squares = np.zeros(len(network.parameters), np.float32)
     for texts in slices(batch["text"] for batch in batches):
         _, contexts, tokens = model.examples(hashed_words(texts.to_pylist()))
-        n_steps, n_tokens = math.ceil(len(tokens) / batch_tokens), n_tokens + len(tokens)
+        n_steps = math.ceil(len(tokens) / batch_tokens)
         # Striding gives every step its share of each text.
         for step in range(n_steps):
             network.learn(contexts[:, step::n_steps].copy(), tokens[step::n_steps].copy(), squares)
-    change = (network.parameters - model.network.parameters).ravel() * np.float32(n_tokens)
+    change = (network.parameters - model.network.parameters).ravel().astype(np.float64)
     places = np.flatnonzero(change)
     yield pa.record_batch({"place": places.astype(np.int32), "change": change[places]})

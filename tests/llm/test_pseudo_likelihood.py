@@ -7,6 +7,7 @@ import pytest
 
 from regvault.llm.pseudo_likelihood import score_documents, train_masked_model
 from regvault.llm.window_network import N_TOKENS, WindowNetwork
+from regvault.llm.words import hashed_words
 from tests.llm.support import ODD_ROWS, by_id, documents, ids_of, odd_documents, text_of, words_of
 
 
@@ -59,6 +60,45 @@ def test_before_training_the_scores_are_those_of_the_corpus_counts(spark, n_outp
         assert scores[i].log_likelihood == pytest.approx(expected, rel=1e-5)
 
 
+def test_scores_do_not_depend_on_how_the_corpus_is_split(spark):
+    corpus, scores = documents(spark, {i: text_of(i % 150, 60) for i in range(200)}), []
+    for n_partitions in (1, 4, 64):
+        model = train_masked_model(corpus.repartition(n_partitions), shard_tokens=2100)
+        rows = sorted(score_documents(corpus, model).collect())
+        scores.append([row.log_likelihood for row in rows])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6) == scores[2]
+
+
+def test_trained_scores_equal_a_plain_pass_over_each_word(spark):
+    texts = {i: text_of(i % 5, 40) for i in range(10)}
+    model = train_masked_model(documents(spark, texts), n_inputs=50, passes=2, batch_tokens=16)
+    network, ids = model.tokens.network, model.tokens.vocabulary.to_pylist()
+    hashes = {i: hashed_words([text]).hashes.view(np.int64).tolist() for i, text in texts.items()}
+    counts = Counter(ids.index(word) + 1 for own in hashes.values() for word in own) + Counter([0])
+
+    def log_probability(words: list[int], place: int) -> float:
+        summed = 0
+        for side, at in enumerate([place - 2, place - 1, place + 1, place + 2]):
+            row = network.n_inputs
+            if 0 <= at < len(words):
+                row = ids.index(words[at]) + 1
+                row = row if row < 50 else 50 + words[at] % 1024
+            summed = summed + network.parameters[side * (network.n_inputs + 1) + row]
+        logits = (network.parameters[network.n_rows :] @ np.tanh(summed)).reshape(4, 16)
+        token, total = ids.index(words[place]) + 1, 0
+        for digit, unit in enumerate([1, 16, 256, 4096]):
+            odds = np.zeros(16)
+            for other, count in counts.items():
+                odds[other // unit % 16] += count * (other % unit == token % unit)
+            odds *= np.exp(logits[digit])
+            total += math.log(odds[token // unit % 16] / odds.sum())
+        return total
+
+    for i, row in by_id(score_documents(documents(spark, texts), model)).items():
+        expected = sum(log_probability(hashes[i], place) for place in range(40))
+        assert row.log_likelihood == pytest.approx(expected, rel=1e-4)
+
+
 def test_held_out_texts_in_the_learned_order_score_far_better_than_shuffled_ones(spark):
     draw = random.Random(1)
 
