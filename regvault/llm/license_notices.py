@@ -10,6 +10,7 @@ _NAMES = {
     "gpl": ["GNU General Public License", "GNU GPL", "GPL license", "GPLv2", "GPLv3"],
     "lgpl": ["GNU Lesser General Public License", "GNU LGPL", "LGPL license", "LGPLv3"],
     "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL license", "AGPLv3"],
+    "gfdl": ["GNU Free Documentation License", "GNU FDL", "GFDL license"],
     "mpl": ["Mozilla Public License", "MPL 2.0 license"],
     "cc-by": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0"],
     "cc-by-sa": ["Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0"],
@@ -41,6 +42,9 @@ _PHRASES = [
     "Distributed under the terms of the {}.",
 ]
 
+# The sentences in which a name is given only to deny it.
+_DENIALS = ["This work is not licensed under the {}.", "Not released under the {}."]
+
 # Formulas that also head open licences, and so give way to any licence stated with them.
 RESERVATIONS = ["All rights reserved.", "Copyright 2020. All rights reserved."]
 
@@ -67,15 +71,27 @@ _PASSAGES = {
     "lgpl": [
         "This library is free software; you can redistribute it and/or modify it under the terms "
         "of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU Library General Public License as published by the Free Software Foundation",
+        "This version of the GNU Lesser General Public License incorporates the terms and "
+        "conditions of version 3 of the GNU General Public License, supplemented by the additional "
+        "permissions listed below.",
     ],
     "agpl": [
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU Affero General Public License as published by the Free Software Foundation",
     ],
+    "gfdl": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License, Version 1.3 or any later version published by the "
+        "Free Software Foundation",
+    ],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "public-domain": [
         "This is free and unencumbered software released into the public domain.",
         "This work has been dedicated to the public domain.",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, "
+        "abandons, and surrenders all of Affirmer's Copyright and Related Rights",
     ],
     "proprietary": [
         *RESERVATIONS,
@@ -122,4 +138,5 @@ def standard_notices() -> list[tuple[str, str]]:
     ]
     tagged = [(family, f"SPDX-License-Identifier: {tag}") for family, tag in _IDENTIFIERS.items()]
     quoted = [(family, text) for family, texts in _PASSAGES.items() for text in texts]
-    return named + tagged + quoted
+    denied = [(UNKNOWN, text.format(names[0])) for names in _NAMES.values() for text in _DENIALS]
+    return named + tagged + quoted + denied

@@ -22,7 +22,7 @@ from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import materialize
 
 MAX_NOTICES = 10_000
-MAX_GRAMS = 50_000
+MAX_GRAMS = 500_000
 
 # Words that say nothing about a licence.
 _STOP_WORDS = "a and are as at be by for from in is it of on or that the this to was with".split()
@@ -69,8 +69,10 @@ def train_license_model(
         )
     )
     originals = variants.where("variant = 0")
-    counts = grouped(originals.selectExpr("explode(grams) AS gram"), ["gram"], "count(*) AS n")
-    grams = [row.gram for row in counts.orderBy(F.desc("n"), "gram").limit(MAX_GRAMS).collect()]
+    distinct = originals.selectExpr("explode(grams) AS gram").distinct()
+    grams = sorted(row.gram for row in distinct.limit(MAX_GRAMS + 1).collect())
+    if len(grams) > MAX_GRAMS:
+        raise ValueError(f"the notices may have {MAX_GRAMS} distinct words and pairs; pass fewer")
 
     vectors = CountVectorizerModel.from_vocabulary(grams, "grams", "features", binary=True)
     fitted = LogisticRegression(
@@ -103,8 +105,9 @@ def classify_paragraphs(
     """The paragraphs, numbered from 0, for which some family is likelier than `unknown`.
 
     Each has that `family` and its `probability`, and the family's `template` of which it holds the
-    greatest share of n-grams, its `coverage`. It `is_confirmed` if both reach their minimum. Ties
-    go to the first family, and to the longest template.
+    greatest share of n-grams, its `coverage`, being `n_matched` of them. It `is_confirmed` if
+    probability and coverage reach their minimum. Ties go to the first family, and to the longest
+    template.
 
     A text is cut into lines at `separator`, and each is judged. As they may be hard-wrapped, they
     are also judged joined: from one blank line to the next, and within that up to each line that
@@ -124,7 +127,7 @@ def classify_paragraphs(
         f"array_max({_softmax('logits', str(model.temperature))}) AS probability",
     )
     in_pairs = let(
-        "array_union(pairs, flatten(transform(pairs, pair -> split(pair, ' '))))",
+        "array_intersect(held, pairs || flatten(transform(pairs, pair -> split(pair, ' '))))",
         pairs="filter(held, gram -> contains(gram, ' '))",
     )
     fit = record(
@@ -146,6 +149,7 @@ def classify_paragraphs(
         "probability",
         "best.template",
         "best.coverage",
+        "int(round(best.coverage * best.n_grams)) AS n_matched",
         f"probability >= {min_probability} AND best.coverage >= {min_coverage} AS is_confirmed",
     )
 
@@ -153,23 +157,24 @@ def classify_paragraphs(
 def document_licenses(documents: DataFrame, model: LicenseModel, **options) -> DataFrame:
     """For each `doc_id`, the `families` confirmed by `classify_paragraphs`, given `options`.
 
-    `family`, `probability`, `paragraph` and `coverage` are those of the surest paragraph, and of
-    equals the first. Joined lines speak for a family only if they cover more than its surest line.
+    `family`, `probability`, `paragraph` and `coverage` are those of the paragraph that matches the
+    most n-grams, so that a licence's own notice beats its mention of another; of equals, the surest
+    and then the first. Joined lines speak for a family only if they match more than its best line.
     A mere 'All rights reserved' comes last. Without any paragraph, the family is 'unknown' and the
     rest null. Rows that share an id, null included, are reported together.
     """
     confirmed = classify_paragraphs(documents, model, **options).where("is_confirmed")
     gives_way = f"array_contains({strings(RESERVATIONS)}, template) AS gives_way"
-    finding = f"struct({gives_way}, -probability AS doubt, paragraph, family, coverage)"
-    ranked = f"struct(-coverage AS lack, n_lines, {finding} AS finding)"
+    finding = f"""struct(
+        {gives_way}, -n_matched AS lack, -probability AS doubt, paragraph, family, coverage)"""
+    ranked = f"struct(-n_matched AS lack, n_lines, {finding} AS finding)"
     findings = grouped(
         confirmed,
         ["doc_id", "family"],
         f"min({finding}) FILTER (WHERE n_lines = 1) AS line",
         f"min({ranked}) FILTER (WHERE n_lines > 1) AS joined",
     ).selectExpr(
-        "doc_id",
-        "IF(joined.finding.coverage > nvl(line.coverage, -1), joined.finding, line) AS finding",
+        "doc_id", "IF(joined.lack < nvl(line.lack, 1), joined.finding, line) AS finding"
     )
     return grouped(
         stacked(findings, documents.select("doc_id")),
@@ -249,7 +254,8 @@ def _telling(words: str) -> str:
 
 def _grams(words: str) -> str:
     pairs = "array_compact(transform(kept, (word, i) -> word || ' ' || get(kept, i + 1)))"
-    return let(f"array_distinct(kept || {pairs})", kept=words)
+    # Licences are full of 'not', which tells of a denial only together with the next word.
+    return let(f"array_distinct(array_remove(kept, 'not') || {pairs})", kept=words)
 
 
 def _logits(rows: DataFrame, model: LicenseModel) -> DataFrame:

@@ -79,6 +79,25 @@ def test_hard_wrapped_licences_get_their_family(spark, model):
     assert found[0].paragraph == 1
 
 
+def test_a_notice_beats_the_mention_of_another_licence(spark, model):
+    text = (
+        "You may combine it with a work licensed under the GNU Affero General Public License.\n\n"
+        "Widget is free software: you can redistribute it and/or modify\nit under the terms of the "
+        "GNU General Public License as published by\nthe Free Software Foundation."
+    )
+    found = document_licenses(documents(spark, {1: text}), model)
+    assert_same(bag(found, "family", "families"), [("gpl", ("agpl", "gpl"))])
+
+
+def test_a_line_that_denies_a_licence_does_not_state_it(spark, model):
+    texts = {
+        1: "This project is NOT licensed under the MIT License.",
+        2: "Licensed under the MIT License; do not remove this line.",
+    }
+    found = document_licenses(documents(spark, texts), model)
+    assert_same(bag(found, "doc_id", "family"), [(1, "unknown"), (2, "mit")])
+
+
 def test_joining_lines_neither_invents_a_licence_nor_moves_one(spark, model):
     texts = {
         1: "The plug-in is licensed under the Frobnicator License.\nEr kommt mit dem Rad.",
