@@ -11,15 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from regvault.functions.sql import let
+from regvault.llm.words import UNSPACED
 
 _PROBES = 12
+_UNSPACED = "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED)
 
 
 @dataclass(frozen=True)
 class OnePermutationHash:
     """SQL expressions for fingerprints of `n_bins` times `bits` bits, over word shingles.
 
-    Words are separated by white space, and case does not count.
+    Words are separated by white space, and case does not count. In scripts that are written without
+    spaces, each character is a word.
     """
 
     n_bins: int = 128
@@ -41,11 +44,12 @@ class OnePermutationHash:
         per_number = 64 // self.bits
         # Hashing a value with its bin keeps borrowed copies from colliding all together.
         low_bits = f"xxhash64({self._densified('bin')}, bin) & {2**self.bits - 1}L"
+        spaced = f"regexp_replace(lower(coalesce({text}, '')), '[{_UNSPACED}]', ' $0 ')"
         return let(
             f"""transform(sequence(0, {self.n_bins - 1}, {per_number}), first_bin -> aggregate(
                 sequence(first_bin, first_bin + {per_number - 1}), 0L,
                 (packed, bin) -> shiftleft(packed, {self.bits}) | ({low_bits})))""",
-            words=rf"array_remove(split(lower(coalesce({text}, '')), r'\s+'), '')",
+            words=rf"array_remove(split({spaced}, r'\s+'), '')",
             hashes=f"sort_array(transform({starts}, i -> xxhash64({shingle})))",
             minima=f"""filter(hashes, (h, i) ->
                 i = 0 OR shiftright(h ^ hashes[i - 1], {self._shift}) != 0)""",

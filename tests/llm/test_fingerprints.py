@@ -1,8 +1,11 @@
 import re
 from collections import Counter
 from statistics import fmean
+from functools import reduce
+from struct import pack
 
 import pytest
+import xxhash
 
 from regvault.llm import queries
 from regvault.llm.fingerprints import OnePermutationHash, as_hex, fingerprint_documents
@@ -17,6 +20,7 @@ from tests.llm.support import (
     prose,
     shingles_of,
     text_of,
+    unspaced_text,
 )
 from tests.support.tables import frame, plan_of
 
@@ -74,3 +78,47 @@ def test_fingerprints_need_neither_python_nor_a_shuffle(spark, sample_dir):
 def test_shapes_that_cannot_be_packed_are_refused(shape):
     with pytest.raises(ValueError):
         OnePermutationHash(**shape)
+
+
+def murmur3(number: int) -> int:
+    """The 32-bit MurmurHash3 of one integer, with Spark's seed."""
+
+    def rotated(value: int, bits: int) -> int:
+        return (value << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    mixed = (rotated(42 ^ rotated(number * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64) ^ 4
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        mixed = (mixed ^ mixed % 2**32 >> shift) * factor % 2**32
+    return mixed
+
+
+def recomputed(text: str) -> str:
+    def chained(*parts: bytes) -> int:
+        digest = reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+        return digest - (digest >> 63 << 64)
+
+    words, least = text.lower().encode().split(), {}
+    for shingle in sorted(chained(*words[i : i + 5]) for i in range(max(len(words) - 5, 0) + 1)):
+        least.setdefault((shingle >> 57) + 64, shingle)
+    low_bytes = []
+    for own in range(128):
+        probes = [own, *(murmur3(own + attempt * 128) % 128 for attempt in range(12))]
+        ranked = sorted(least, key=lambda other: chained(pack("<i", own), pack("<i", other)))
+        donor = next(number for number in probes + ranked if number in least)
+        low_bytes.append(chained(pack("<q", least[donor]), pack("<i", own)) % 256)
+    return bytes(low_bytes).hex().upper()
+
+
+def test_fingerprints_equal_a_plain_recomputation(spark):
+    texts = {n: text_of(n, n) for n in (0, 3, 7, 40, 2000)}
+    found = fingerprint_documents(documents(spark, texts))
+    assert dict(found.selectExpr("doc_id", as_hex("fingerprint")).collect()) == {
+        n: recomputed(text) for n, text in texts.items()
+    }
+
+
+def test_one_changed_character_in_a_text_without_spaces_changes_little(spark):
+    scheme, text = OnePermutationHash(), unspaced_text(1, 2100)
+    pair = documents(spark, [(1, text, f"{text[:900]}好{text[901:]}")])
+    likeness = scheme.likeness(*map(scheme.fingerprint, ("text", "source")))
+    assert pair.selectExpr(likeness).first()[0] > 0.95
