@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is what the stage before it kept and `sf_dir`
-is the folder of tables. All but the last return the columns of `docs`.
+is the folder of tables. All but the last return the columns of `docs`, whatever their names. Every
+stage reads texts of any length whole, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,42 @@ from regvault.runtime.skew import spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the folder's labelled documents, finds toxic."""
+    """Drop what a classifier chain, trained on the folder's labelled documents, finds toxic.
+
+    A null or empty text scores as one without telling words. Repeats and null ids are judged like
+    any other row, and without labels all stay.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of copies and near copies."""
+    """Keep the document with the least id of each class of copies and near copies.
+
+    A null text is the empty text. Of repeated rows one stays, and a null id only if it has no
+    other.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's benchmark."""
+    """Drop the documents that quote an item of the folder's benchmark.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeats fare alike.
+    """
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a marker. All documents stay."""
+    """Replace every credential by a marker. All documents stay, repeats and nulls included."""
     return redact_secrets(docs, train_randomness_model(labelled_samples(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, of sequences that each hold the corpus's mix of sources."""
+    """The pieces, with their token ids, of sequences that each hold the corpus's mix of sources.
+
+    A null or empty text is the end id alone, and null sources are one source. Repeats are packed
+    each time, and further columns are ignored.
+    """
     return pack_documents(docs, queries.tokenizer_file()).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
