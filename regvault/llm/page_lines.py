@@ -37,11 +37,11 @@ _CLOSES = {
 _FURNITURE_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog"}
 _FURNITURE_WORDS = set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager masthead topbar toolbar
-    footer contentinfo copyright sidebar complementary widget related recommended
-    notice cookie cookies consent gdpr alert alertdialog dialog modal popup banner
+    footer contentinfo copyright sidebar aside complementary widget related recommended teaser
+    notice notification cookie cookies consent gdpr alert alertdialog dialog modal popup banner
     ad ads advert adverts advertisement advertising sponsor sponsored promo
-    newsletter subscribe signup login search share sharing social byline
-    comment comments reply replies respond discussion""".split()
+    newsletter subscribe subscription signup login search share sharing social byline
+    comment comments reply replies respond responses discussion""".split()
 )
 _ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -109,8 +109,10 @@ class Page(HTMLParser):
         if tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        if tag not in _VOID:
-            self._push(tag, dict(attrs))
+        attributes = dict(attrs)
+        # An anchor that leads nowhere is no link, and is often left open.
+        if tag not in _VOID and (tag != "a" or "href" in attributes):
+            self._push(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         self._n_tags += tag not in _VOID
