@@ -106,14 +106,16 @@ class Stores:
 
     @cached_property
     def sized_files(self) -> DataFrame:
-        """The same with each file's `n_rows`, and the `delivery_id` of one that was built here."""
+        """The same with each file's `n_rows`."""
+        if not self.output.folders("file_links"):
+            return self._stored_files
         stored, links = self._stored_files, self.file_links
         built = grouped(read_outcomes(self.output), ["delivery_id"], "max(n_rows) AS n_rows")
         return stacked(
             stored.join(links, FILE_KEY, "left_anti"),
             links.join(stored.withColumnRenamed("path", "stored_path"), ["store", "stored_path"]),
             links.join(built, "delivery_id"),
-        ).selectExpr(*FILE_KEY, "n_rows", "delivery_id")
+        ).selectExpr(*FILE_KEY, "n_rows")
 
     @cached_property
     def observations(self) -> DataFrame:
