@@ -1,45 +1,66 @@
 """Finding the documents that quote benchmark items, so that tests do not leak into training.
 
-Every shingle of a document is looked up among the items' shingles. Where enough of an item turns
-up, it is compared exactly with every window that is as long as it and shares a shingle with it, so
-no window that is similar enough is missed. Documents stay where they are read; the items travel, in
-blocks of a measured size.
+Windows as long as the items get SimHash fingerprints. Multi-index Hamming blocks give every item
+within a radius of a window, and the exact similarity of their weighted shingles decides.
 
-The SimHash distance of a match is reported but decides nothing: a few edits can move a fingerprint
-as far as that of an unrelated text.
+The corpus is scanned once, however large the benchmark: a `quote_screen` of bounded size sets aside
+the texts in which no window can be similar enough. The few others meet the items in tiles, each of
+which holds one block of items and streams texts past it. No item passes through the driver.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from regvault.llm.arrays import bounds_of, from_texts, unrolled
-from regvault.llm.simhash import MAX_WEIGHT, window_fingerprints
-from regvault.llm.words import Words, hashed_words, span_hashes
+from regvault.llm.arrays import from_texts, runs_of, slices
+from regvault.llm.frames import broadcast_if_few, unused_name
+from regvault.llm.quote_screen import item_shingles, screen_for
+from regvault.llm.quote_search import ItemIndex
+from regvault.llm.words import hashed_words
 from regvault.runtime.frames import stacked, total_of
-from regvault.runtime.rows import arrow_schema
 from regvault.runtime.scratch import materialize
-
-_MATCH = "item_id long, first_word long, n_words long, distance int, similarity double"
+from regvault.runtime.skew import join_derived, tasks_for
+
+_DIGEST = "unhex(sha2(text, 256))"
+_MATCH = pa.schema(
+    {
+        "digest": pa.binary(),
+        "item_id": pa.int64(),
+        "first_word": pa.int64(),
+        "n_words": pa.int64(),
+        "distance": pa.int32(),
+        "similarity": pa.float64(),
+    }
+)
+# What an item counts for besides its text, so that a block of short ones has a bounded index too.
+_ITEM_BYTES = 1500
+_TEXT_BYTES_PER_TILE = 16 * 2**20
 
 
 @dataclass(frozen=True)
 class MatchSettings:
     """What counts as quoting an item.
 
-    A window is as long as the item, less what would lie beyond either end of the text. It must
-    reach `min_similarity`: the Jaccard similarity of its and the item's shingles of `shingle_words`
-    words, each weighted by its letters. Every item with a word in it is looked for, however
-    short. One pass over the corpus looks for about `block_bytes` of items.
+    A window is as long as the item, less what would lie beyond either end of the text. Its 64-bit
+    fingerprint must differ from the item's in at most `radius` bits, and it must reach
+    `min_similarity`: the Jaccard similarity of its and the item's shingles of `shingle_words`
+    words, each weighted by its letters. Every item with a word in it is looked for, however short.
+
+    A verbatim quotation is within any radius; heavy damage can carry one beyond it. With a `radius`
+    of None, candidates come from an index of shingles instead, and none is missed. A task holds
+    about `block_bytes` of items, which has no effect on the result.
     """
 
     min_similarity: float = 0.6
     shingle_words: int = 3
+    radius: int | None = 15
     block_bytes: int = 4 * 2**20
 
 
@@ -48,151 +69,96 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document and item (`item_id`, `text`) that it quotes.
 
-    The row describes the most similar window, and of equals the first: its `first_word` from 0,
-    `n_words`, Hamming `distance` and `similarity`. Case, punctuation and spacing do not count, and
-    a quotation that is similar enough is always found, wherever it lies in a text of any length.
+    The row describes the most similar window within the radius, and of equals the first: its
+    `first_word` from 0, `n_words`, Hamming `distance` and `similarity`. Case, punctuation and
+    spacing do not count, and such a window is found wherever it lies in a text of any length.
 
     Null and empty texts match nothing, and either table may be empty. Null ids are reported as
     they are. A repeated document gives its rows again, while a repeated item counts once. Other
     columns are ignored.
     """
-    found = [
-        documents.select("doc_id", F.inline(matches)) for matches in _matches(benchmark, settings)
-    ]
-    return stacked(*found)
+    suspects, matches = _matches(documents.select("doc_id", "text"), benchmark, settings)
+    return join_derived(suspects.drop("text"), matches, ["digest"]).drop("digest")
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
     """The rows of `documents`, unchanged, for which `find_contamination` finds nothing."""
-    for block, matches in enumerate(_matches(benchmark, settings)):
-        # Writing between blocks keeps a task from holding more than one of them.
-        documents = (materialize(documents) if block else documents).where(F.size(matches) == 0)
-    return documents
-
-
-def _matches(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Column]:
-    """For each block of items, the column of a text's matches among them."""
-    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
-    n_blocks = max(math.ceil(total_of(items, "octet_length(text)") / settings.block_bytes), 1)
-    for block in range(n_blocks):
-        own = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").distinct()
-        yield from_texts(_ItemBlock(own.toArrow(), settings).matches, f"array<struct<{_MATCH}>>")
-
-
-class _Shingles:
-    """Every run of `size` words within a text: its `owner`, hash and weight."""
-
-    def __init__(self, words: Words, size: int):
-        counts = np.maximum(np.diff(words.bounds) - size + 1, 0)
-        self.bounds = bounds_of(counts)
-        self.owner, first = unrolled(counts)
-        starts, letters = words.bounds[self.owner] + first, bounds_of(words.lengths)
-        self.hashes = span_hashes(words.hashes, starts, starts + size)
-        self.weights = letters[starts + size] - letters[starts]
-        self.weight_before = bounds_of(self.weights)
-
-
-class _ShingleIndex:
-    """The shingles of the chosen items, both by item and in order of their hashes."""
-
-    def __init__(self, items: _Shingles, is_chosen: np.ndarray, min_similarity: float):
-        self.min_similarity, self.hashes, self.bounds = min_similarity, items.hashes, items.bounds
-        self.totals = np.diff(items.weight_before[items.bounds])
-        chosen = np.flatnonzero(is_chosen[items.owner])
-        order = chosen[np.argsort(items.hashes[chosen])]
-        self.keys, self.owner = items.hashes[order], items.owner[order]
-        self.weights = items.weights[order]
-
-    def search(self, texts: _Shingles) -> Iterator[tuple[int, int, int, float]]:
-        """Each item and text that quotes it, with the start and similarity of the best window."""
-        entries = np.searchsorted(self.keys, texts.hashes)
-        hits = np.flatnonzero(self.keys.take(entries, mode="clip") == texts.hashes)
-        hashes = texts.hashes[hits]
-        for item in self._candidates(np.unique(entries[hits])).tolist():
-            wanted = np.sort(self.hashes[self.bounds[item] : self.bounds[item + 1]])
-            own = hits[wanted.take(np.searchsorted(wanted, hashes), mode="clip") == hashes]
-            shares = np.bincount(texts.owner[own], texts.weights[own]) / self.totals[item]
-            own = own[shares[texts.owner[own]] >= self.min_similarity]
-            quoting, firsts = np.unique(texts.owner[own], return_index=True)
-            for text, shared in zip(quoting.tolist(), np.split(own, firsts[1:])):
-                start, similarity = _best_window(texts, shared, wanted, self.totals[item])
-                if similarity >= self.min_similarity:
-                    yield item, text, start, similarity
-
-    def _candidates(self, firsts: np.ndarray) -> np.ndarray:
-        """The items that may be quoted, given the first entry of each shingle that turned up.
-
-        No window is more similar to an item than the share of the item that turned up at all.
-        """
-        key, step = unrolled(np.searchsorted(self.keys, self.keys[firsts], "right") - firsts)
-        entries = firsts[key] + step
-        seen = np.bincount(self.owner[entries], self.weights[entries])
-        items = np.flatnonzero(seen)
-        return items[seen[items] / self.totals[items] >= self.min_similarity]
+    _, matches = _matches(documents.select("text"), benchmark, settings)
+    name = unused_name()
+    quoting = broadcast_if_few(matches.selectExpr(f"digest AS {name}"))
+    return documents.withColumn(name, F.expr(_DIGEST)).join(quoting, name, "left_anti").drop(name)
+
+
+def _matches(
+    documents: DataFrame, benchmark: DataFrame, settings: MatchSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that pass the screen, and the matches of their texts, both by `digest`."""
+    listed = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id)", "text")
+    items = materialize(listed.distinct())
+    n_bytes = total_of(items, "octet_length(text)")
+    screen = screen_for(items, n_bytes, settings.shingle_words, settings.min_similarity)
+    passed = documents.where(from_texts(screen.may_quote, "boolean"))
+    suspects = materialize(passed.selectExpr("*", f"{_DIGEST} AS digest"))
+    texts = materialize(suspects.select("digest", "text").dropDuplicates(["digest"]))
+
+    n_blocks = max(math.ceil((n_bytes + _ITEM_BYTES * items.count()) / settings.block_bytes), 1)
+    to_read = n_blocks * total_of(texts, "octet_length(text)")
+    n_shards = math.ceil(tasks_for(texts.sparkSession, to_read, _TEXT_BYTES_PER_TILE) / n_blocks)
+    tiles = stacked(
+        items.selectExpr(
+            "*",
+            f"pmod(xxhash64(item_id, text), {n_blocks}) AS block",
+            f"explode(sequence(0, {n_shards - 1})) AS shard",
+        ),
+        texts.selectExpr(
+            "*",
+            f"explode(sequence(0, {n_blocks - 1})) AS block",
+            f"pmod(xxhash64(digest), {n_shards}) AS shard",
+        ),
+    ).selectExpr(
+        f"int(block * {n_shards} + shard) AS tile",
+        "digest IS NOT NULL AS is_text",
+        "* EXCEPT (block, shard)",
+    )
+    matches = (
+        tiles.repartitionById(n_blocks * n_shards, "tile")
+        .sortWithinPartitions("tile", "is_text")
+        .mapInArrow(partial(_search_tiles, settings), from_arrow_schema(_MATCH))
+    )
+    return suspects, materialize(matches)
+
+
+def _search_tiles(
+    settings: MatchSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hold one tile's items at a time, and stream its texts past them."""
+    held_tile = None
+    for (tile, is_text), run in groupby(runs_of(batches, "tile", "is_text"), lambda r: r[0]):
+        pieces = (piece for _, piece in run)
+        if not is_text:
+            held_tile, block = tile, _ItemBlock(pa.concat_batches(list(pieces)), settings)
+        elif tile == held_tile:
+            yield from map(block.matches, pieces)
 
 
 class _ItemBlock:
-    """Some items, with an index for each size of shingle. An item shorter than a shingle is one."""
-
-    def __init__(self, items: pa.Table, settings: MatchSettings):
-        self.result_type = pa.list_(pa.struct(arrow_schema(_MATCH)))
-        self.item_ids = items["item_id"].to_pylist()
-        self.words = hashed_words(items["text"].to_pylist())
-        n_words = np.diff(self.words.bounds)
-        sizes = np.minimum(n_words, settings.shingle_words)
-        self.indexes = {
-            size: _ShingleIndex(_Shingles(self.words, size), sizes == size, settings.min_similarity)
-            for size in np.unique(sizes[sizes > 0]).tolist()
-        }
-
-    def matches(self, texts: pa.Array) -> pa.Array:
-        words = hashed_words(texts.to_pylist())
-        found = [[] for _ in range(len(texts))]
-        for size, index in self.indexes.items():
-            for item, text, start, similarity in index.search(_Shingles(words, size)):
-                item_first, item_end = self.words.bounds[item : item + 2].tolist()
-                text_first, text_end = words.bounds[text : text + 2].tolist()
-                first = text_first + max(start, 0)
-                end = min(text_first + start + item_end - item_first, text_end)
-                wanted = _fingerprint(self.words, item_first, item_end)
-                distance = (_fingerprint(words, first, end) ^ wanted).bit_count()
-                place = first - text_first, end - first
-                found[text].append((self.item_ids[item], *place, distance, similarity))
-        return pa.array(found, self.result_type)
-
-
-def _best_window(
-    texts: _Shingles, shared: np.ndarray, wanted: np.ndarray, total: int
-) -> tuple[int, float]:
-    """The start and similarity of a text's first best window, which may start before the text.
-
-    `wanted` are the item's sorted shingles, of weight `total`, and `shared` says which of one
-    text's shingles are among them. Each counts for the windows that hold it, except for those that
-    already hold it as often as the item does.
-    """
-    text_first, text_end = texts.bounds[texts.owner[shared[0]] :][:2]
-    shared = shared[np.argsort(texts.hashes[shared], kind="stable")]
-    hashes, weights = texts.hashes[shared], texts.weights[shared]
-    allowed = np.searchsorted(wanted, hashes, "right") - np.searchsorted(wanted, hashes)
-    earlier = np.arange(len(shared)) - allowed
-    is_surplus = earlier >= np.searchsorted(hashes, hashes)
-    since = shared - len(wanted) + 1
-    since[is_surplus] = np.maximum(since[is_surplus], shared[earlier[is_surplus]] + 1)
-
-    starts = np.arange(since.min(), shared.max() + 1)
-    gained = np.bincount(since - starts[0], weights, len(starts) + 1)
-    common = np.cumsum(gained - np.bincount(shared + 1 - starts[0], weights))[:-1]
-    edges = np.clip([starts, starts + len(wanted)], text_first, text_end)
-    before, after = texts.weight_before[edges]
-    similarities = common / (after - before + total - common)
-    best = similarities.argmax()
-    return int(starts[best] - text_first), float(similarities[best])
-
-
-def _fingerprint(words: Words, first: int, end: int) -> int:
-    # In every language the common words are the short ones, so they get less of a vote.
-    weights = np.clip(words.lengths[first:end] - 1, 1, MAX_WEIGHT)
-    (windows,) = window_fingerprints(words.hashes[first:end], weights, [end - first])
-    return int(windows[0])
+    """Some items, with an index for each size of shingle."""
+
+    def __init__(self, items: pa.RecordBatch, settings: MatchSettings):
+        self.item_ids, words = items["item_id"].to_pylist(), hashed_words(items["text"].to_pylist())
+        self.indexes = [
+            ItemIndex(words, shingles, is_chosen, settings.min_similarity, settings.radius)
+            for shingles, is_chosen in item_shingles(words, settings.shingle_words)
+        ]
+
+    def matches(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        digests, found, first = batch["digest"].to_pylist(), [], 0
+        for texts in slices([batch["text"]]):
+            words = hashed_words(texts.to_pylist())
+            for index in self.indexes:
+                for text, item, *window in index.search(words):
+                    found.append((digests[first + text], self.item_ids[item], *window))
+            first += len(texts)
+        return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_MATCH)))

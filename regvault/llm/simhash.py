@@ -1,6 +1,6 @@
 """SimHash fingerprints of sliding windows, and an exact search for them by Hamming distance."""
 
-from collections.abc import Iterator, Sequence
+from itertools import pairwise, starmap
 
 import numpy as np
 
@@ -9,27 +9,44 @@ from regvault.llm.arrays import bounds_of, unrolled
 MAX_WEIGHT = 4
 
 _N_BLOCKS, _BLOCK_VALUES = 4, 2**16
+_WORDS_AT_ONCE = 2**15
 
 
-def window_fingerprints(
-    hashes: np.ndarray, weights: np.ndarray, sizes: Sequence[int]
-) -> Iterator[np.ndarray]:
-    """For each size, the 64-bit SimHash of every run of that many words (Charikar, 2002).
+def span_fingerprints(
+    hashes: np.ndarray, weights: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """The 64-bit SimHash of the words from each of the ascending `firsts` up to its end.
 
-    A bit is set if the words whose hash has it hold over half of the window's weight. Votes are
-    summed once for all sizes, several counters to a 64-bit number; what one counter carries into
-    the next cancels out in the difference of two sums. Weights are from 1 to `MAX_WEIGHT`.
+    A bit is set if the words whose hash has it hold over half of the span's weight (Charikar,
+    2002). Weights are from 1 to `MAX_WEIGHT`. Overlapping spans share their sums, and words outside
+    all spans cost nothing.
     """
-    counter = np.min_scalar_type(max(sizes) * MAX_WEIGHT)
+    reach = np.maximum.accumulate(ends)
+    new_from = np.maximum(firsts, np.concatenate([[0], reach[:-1]]))
+    cuts = np.flatnonzero(np.diff(bounds_of(reach - new_from)[:-1] // _WORDS_AT_ONCE, prepend=-1))
+    fingerprints = np.zeros(len(firsts), np.uint64)
+    for some in starmap(slice, pairwise([*cuts, len(firsts)])):
+        new_from[some.start] = firsts[some.start]
+        span, step = unrolled(reach[some] - new_from[some])
+        covered = new_from[some][span] + step
+        places = covered.searchsorted([firsts[some], ends[some]])
+        fingerprints[some] = _voted(hashes[covered], weights[covered], *places)
+    return fingerprints
+
+
+def _voted(
+    hashes: np.ndarray, weights: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Votes are summed several counters to a number; carries cancel in a difference of sums."""
+    counter = np.min_scalar_type((ends - firsts).max() * MAX_WEIGHT)
     bits = np.unpackbits(hashes.view(np.uint8)).astype(counter, copy=False).reshape(-1, 64)
     votes = bits.view(np.uint64) * weights.astype(np.uint64)[:, None]
     sums = np.zeros((len(votes) + 1, votes.shape[1]), np.uint64)
     np.cumsum(votes, axis=0, out=sums[1:])
     totals = bounds_of(weights)
-    for size in sizes:
-        half = ((totals[size:] - totals[:-size]) >> 1).astype(counter)
-        in_favour = (sums[size:] - sums[:-size]).view(counter)
-        yield np.packbits(in_favour > half[:, None]).view(np.uint64)
+    half = ((totals[ends] - totals[firsts]) >> 1).astype(counter)
+    in_favour = (sums[ends] - sums[firsts]).view(counter)
+    return np.packbits(in_favour > half[:, None]).view(np.uint64)
 
 
 class HammingIndex:
@@ -44,18 +61,15 @@ class HammingIndex:
         self.fingerprints, self.radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _N_BLOCKS)
         keys = (_block_keys(fingerprints)[:, None] ^ flips).ravel()
-        order = np.argsort(keys)
-        self._keys = keys[order]
-        self._entries = (order // len(flips) % len(fingerprints)).astype(np.int32)
-        self._is_listed = np.bincount(keys, minlength=_N_BLOCKS * _BLOCK_VALUES) > 0
+        self._entries = (np.argsort(keys) // len(flips) % len(fingerprints)).astype(np.int32)
+        self._bounds = bounds_of(np.bincount(keys, minlength=_N_BLOCKS * _BLOCK_VALUES))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query, entry and distance of each near pair, once for each block that reveals it."""
         keys = _block_keys(queries)
-        listed = np.flatnonzero(self._is_listed.take(keys))
-        first = np.searchsorted(self._keys, keys[listed])
-        hit, step = unrolled(np.searchsorted(self._keys, keys[listed], "right") - first)
-        query, entry = listed[hit] % max(len(queries), 1), self._entries[first[hit] + step]
+        first = self._bounds[keys]
+        key, step = unrolled(self._bounds[keys + 1] - first)
+        query, entry = key % max(len(queries), 1), self._entries[first[key] + step]
         distance = np.bitwise_count(queries[query] ^ self.fingerprints[entry])
         near = distance <= self.radius
         return query[near], entry[near], distance[near]

@@ -1,12 +1,15 @@
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from regvault.llm import queries
+from regvault.llm import queries, quote_screen, simhash
 from regvault.llm.decontamination import MatchSettings, drop_contaminated, find_contamination
-from regvault.llm.simhash import HammingIndex, window_fingerprints
+from regvault.llm.simhash import MAX_WEIGHT, HammingIndex, span_fingerprints
+from regvault.llm.words import hashed_words
 from tests.llm.support import (
     LONG_TEXT,
     documents,
@@ -26,12 +29,18 @@ BENCHMARK = "item_id long, text string"
 
 
 @pytest.mark.parametrize("sizes", [[1, 7, 63], [64, 300, 500]])
-def test_sliding_fingerprints_equal_a_vote_in_each_window(sizes):
+@pytest.mark.parametrize("stride, words_at_once", [(1, 2**15), (1, 50), (9, 50)])
+def test_sliding_fingerprints_equal_a_vote_in_each_window(
+    monkeypatch, sizes, stride, words_at_once
+):
+    monkeypatch.setattr(simhash, "_WORDS_AT_ONCE", words_at_once)
     draw = np.random.default_rng(1)
     hashes, weights = draw.integers(0, 2**64, 400, np.uint64), draw.integers(1, 5, 400)
     votes = (np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64) * 2.0 - 1) * weights[:, None]
-    for size, found in zip(sizes, window_fingerprints(hashes, weights, sizes)):
-        bits = (votes[i : i + size].sum(axis=0) > 0 for i in range(401 - size))
+    for size in sizes:
+        firsts = np.arange(0, 401 - size, stride)
+        found = span_fingerprints(hashes, weights, firsts, firsts + size)
+        bits = (votes[i : i + size].sum(axis=0) > 0 for i in firsts)
         assert found.tolist() == [np.packbits(own).view(np.uint64)[0] for own in bits]
 
 
@@ -82,6 +91,13 @@ def test_lightly_edited_quotations_are_found_but_reordered_and_split_ones_are_no
     assert len(found) >= 48
 
 
+@cache
+def voted_bits(text: str) -> np.ndarray:
+    words = hashed_words([text])
+    votes = np.unpackbits(words.hashes.view(np.uint8)).reshape(-1, 64) * 2.0 - 1
+    return np.clip(words.lengths - 1, 1, MAX_WEIGHT) @ votes > 0
+
+
 def scanned(texts: dict, items: dict, settings: MatchSettings) -> list[tuple]:
     """The first best window of each text for each item, from a comparison of all windows."""
 
@@ -98,15 +114,19 @@ def scanned(texts: dict, items: dict, settings: MatchSettings) -> list[tuple]:
             scores = []
             for start in range(1 - len(item), len(words)):
                 window = words[max(start, 0) : start + len(item)]
-                scores.append((max(start, 0), len(window), jaccard(shingles(window), wanted)))
-            rows.append((doc_id, item_id, *max(scores, key=lambda score: score[-1])))
-    return [row for row in rows if row[-1] >= settings.min_similarity]
+                if (similarity := jaccard(shingles(window), wanted)) >= settings.min_similarity:
+                    distance = sum(voted_bits(" ".join(window)) != voted_bits(" ".join(item)))
+                    if settings.radius is None or distance <= settings.radius:
+                        scores.append((max(start, 0), len(window), distance, similarity))
+            if scores:
+                rows.append((doc_id, item_id, *max(scores, key=lambda score: score[-1])))
+    return rows
 
 
 def assert_equal_to_a_scan(spark, texts: dict, items: dict, settings: MatchSettings) -> None:
     corpus = documents(spark, {i: " ".join(words) for i, words in texts.items()})
     benchmark = frame(spark, BENCHMARK, [(i, " ".join(item)) for i, item in items.items()])
-    found = find_contamination(corpus, benchmark, settings).drop("distance").collect()
+    found = find_contamination(corpus, benchmark, settings).collect()
     expected = scanned(texts, items, settings)
     assert sorted(map(tuple, found)) == sorted(expected) and len(expected) > 30
 
@@ -120,18 +140,49 @@ def test_every_edited_or_partial_quotation_that_is_similar_enough_is_found(spark
         quotes += [item[:part], item[-part:], item[:9] + item[11:], [*item[:9], "so", *item[9:]]]
         texts += [prose(100 + i, 12) + quote + prose(200 + i, 12) for quote in quotes]
         texts += [item[:part], item[-part:], item[3:-3]]
-    assert_equal_to_a_scan(spark, dict(enumerate(texts)), items, MatchSettings())
+    texts, exact, near = dict(enumerate(texts)), MatchSettings(radius=None), MatchSettings()
+    for settings in (exact, near, MatchSettings(radius=7, block_bytes=4000)):
+        assert_equal_to_a_scan(spark, texts, items, settings)
+    assert len(scanned(texts, items, near)) >= 0.95 * len(scanned(texts, items, exact))
 
 
 @pytest.mark.parametrize("similarity, size", [(0.6, 3), (0.2, 4), (0.9, 1)])
-def test_repetitive_and_short_texts_match_as_in_a_scan(spark, similarity, size):
+@pytest.mark.parametrize("radius", [15, None])
+def test_repetitive_and_short_texts_match_as_in_a_scan(spark, similarity, size, radius):
     draw, words = random.Random(1), ["a", "a", "bb", "cccc"]
     items = {n: draw.choices(words, k=n) for n in range(1, 14)}
     texts = {n: draw.choices(words, k=n) for n in range(1, 40)}
-    settings = MatchSettings(min_similarity=similarity, shingle_words=size)
+    settings = MatchSettings(min_similarity=similarity, shingle_words=size, radius=radius)
     assert_equal_to_a_scan(spark, texts, items, settings)
 
 
+@pytest.mark.parametrize("max_bits", [64, quote_screen.MAX_BITS])
+def test_many_blocks_take_one_scan_and_a_full_screen_loses_nothing(spark, monkeypatch, max_bits):
+    monkeypatch.setattr(quote_screen, "MAX_BITS", max_bits)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    corpus = documents(spark, {i: f"{text_of(-i, 9)} {text_of(i, 30)}" for i in range(1, 201)})
+    benchmark = frame(spark, BENCHMARK, [(i, text_of(i, 30)) for i in range(181, 241)])
+    found = find_contamination(
+        corpus.mapInArrow(counting, corpus.schema), benchmark, MatchSettings(block_bytes=10_000)
+    )
+    assert_same(bag(found), [(i, i, 9, 30, 0, 1.0) for i in range(181, 201)])
+    assert n_read.value == 200
+
+
+def test_the_screen_lets_through_only_texts_with_enough_of_the_benchmark_in_one_place(spark):
+    item = prose(1, 40)
+    scattered = " ".join([*item[:14], *prose(2, 60), *item[14:28], *prose(3, 60), *item[28:]])
+    texts = [f"{text_of(4, 50)} {' '.join(edited(item, 2, 1))}", scattered, text_of(5, 900), ""]
+    screen = quote_screen.screen_for(frame(spark, BENCHMARK, [(1, " ".join(item))]), 200, 3, 0.6)
+    assert screen.may_quote(pa.array(texts)).to_pylist() == [True, False, False, False]
+
+
 def test_short_items_and_items_without_spaces_are_found(spark):
     items = [(1, "Who wrote Don Quixote?"), (2, unspaced_text(2, 62))]
     texts = {
