@@ -6,12 +6,12 @@ and a class is whatever links connect. The search never lists the pairs within a
 1. Exact copies become one node. Bands of its DartMinHash signature put each node in buckets.
 2. Each node is compared with the first node of its buckets. That joins a group of near copies, of
    any size, in linear work.
-3. A bucket whose nodes are now connected is done. From the other crowded ones, nodes leave that
-   share too little with other groups to have a link, as when they only quote a common passage.
-4. Each node outside its bucket's largest group is compared with all that remain in the bucket.
+3. A bucket whose nodes are now connected is done. Other crowded ones that share nodes merge into
+   one crowd, which `crowds` splits anew by the rare shingles that any link in it must rest on.
+4. In what remains, each probe is compared with its bucket. A bucket's largest group need not probe.
 
 All comparisons are exact and are made in tiles of bounded size, each of which yields no more links
-than it has nodes. Only step 4 can be quadratic, in texts that nearly reach the threshold.
+than it has nodes. Only step 4 can be quadratic, in a crowd whose texts have nothing rare.
 """
 
 from collections.abc import Iterator
@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regvault.llm.arrays import from_texts, lists, mix, structs
+from regvault.llm.crowds import COST, split_crowds
 from regvault.llm.darts import dart_signatures
 from regvault.llm.frames import broadcast_if_few, unused_name
-from regvault.llm.shingles import occurrences, shingle_bags, similarities
+from regvault.llm.shingles import shingle_bags, similarities
 from regvault.operators.graphs import connected_groups, least_connected
 from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.rows import map_rows
@@ -39,8 +40,6 @@ from regvault.runtime.skew import join_derived
 _IDENTITY = """named_struct('lacks_id', doc_id IS NULL, 'doc_id', doc_id,
     'digest', unhex(sha2(coalesce(text, ''), 256)))"""
 _SKETCH = "struct<weight long, buckets array<long>>"
-# What a node takes up in a tile: its shingles, and its line of the matrix of similarities.
-_COST = "weight + 500"
 _LINKS_PER_TASK = 10_000
 
 
@@ -50,7 +49,7 @@ class DuplicateSettings:
 
     Texts of similarity `s` share no bucket with probability `(1 - s ** band_size) ** n_bands`: by
     default 5 in 100,000 at the threshold, and 2 in 10 billion at 0.9. Each side of a tile holds
-    about `tile_shingles` shingles, which has no effect on the result.
+    about `tile_shingles` shingles. Whatever that is, no link within a bucket is lost.
     """
 
     threshold: float = 0.8
@@ -112,7 +111,7 @@ def _grouped_nodes(
 
     links = materialize(_links(_around_pivots(members), texts, settings))
     unsettled = materialize(_unsettled(_with_groups(members, links), settings))
-    more_links = _links(_without_strangers(unsettled, texts, settings), texts, settings)
+    more_links = _links(_thinned(unsettled, texts, settings), texts, settings)
     return rows, _with_groups(nodes.select("node", "identity"), stacked(links, more_links))
 
 
@@ -150,48 +149,29 @@ def _with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, settings: DuplicateSettings) -> DataFrame:
     """The buckets that, pivot aside, hold several groups. All but the largest group are probes."""
     members = members.where("node != pivot")
-    groups = grouped(members, ["bucket", "group_id"], f"sum({_COST}) AS cost", "min(weight) AS w")
+    groups = grouped(members, ["bucket", "group_id"], f"sum({COST}) AS cost")
     buckets = grouped(
         groups,
         ["bucket"],
         "max(struct(cost, group_id)).group_id AS largest",
         f"sum(cost) > {settings.tile_shingles} AS is_crowded",
-        "min(w) AS least_weight",
         "count(*) AS n_groups",
     )
     unsettled = join_derived(members, buckets.where("n_groups > 1"), ["bucket"])
-    return unsettled.selectExpr(
-        "* EXCEPT (pivot, largest, n_groups)", "group_id != largest AS is_probe"
-    )
-
+    return unsettled.selectExpr("* EXCEPT (largest, n_groups)", "group_id != largest AS is_probe")
 
-def _without_strangers(
-    members: DataFrame, texts: DataFrame, settings: DuplicateSettings
-) -> DataFrame:
-    """Leave out of crowded buckets the nodes that cannot be linked to another group there.
-
-    Texts of weights `v` and `w` reach the threshold `t` only if `v >= t * w` and they have
-    `(v + w) * t / (1 + t)` in common. What only one group holds cannot be part of that.
-    """
 
-    def features_of(texts: pa.Array) -> pa.Array:
-        owner, features = occurrences(shingle_bags(texts.to_pylist(), settings.shingle_words))
-        return lists(owner, features.view(np.int64), len(texts))
-
-    crowd = members.where("is_crowded").select("node", "group_id").distinct().join(texts, "node")
-    held = materialize(
-        crowd.select("node", "group_id", from_texts(features_of, "array<long>").alias("features"))
-    ).selectExpr("node", "group_id", "explode(features) AS feature")
-    holders = grouped(held, ["feature"], "min(group_id) = max(group_id) AS is_own")
-    unshared = join_derived(held, holders.where("is_own"), ["feature"])
-    own = grouped(unshared, ["node"], "count(*) AS n")
-    t = settings.threshold
-    needed = f"floor((weight + greatest(least_weight, {t} * weight)) * {t / (1 + t)}D)"
-    return (
-        join_derived(members, materialize(own), ["node"], "left")
-        .where(f"NOT is_crowded OR weight - coalesce(n, 0) >= {needed}")
-        .drop("n", "is_crowded", "least_weight")
+def _thinned(members: DataFrame, texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
+    """The buckets that are not crowded, and the parts of the crowds that the others make up."""
+    roomy = members.where("NOT is_crowded").drop("pivot", "is_crowded")
+    if (crowded := members.where("is_crowded")).isEmpty():
+        return roomy
+    nodes = crowded.selectExpr("node", "weight", "group_id AS own_group").distinct()
+    crowds = _with_groups(nodes, crowded.selectExpr("node AS a", "pivot AS b")).selectExpr(
+        "group_id AS crowd", "node", "own_group AS group_id", "weight"
     )
+    limits = settings.threshold, settings.shingle_words, settings.tile_shingles
+    return stacked(roomy, split_crowds(materialize(crowds), texts, *limits))
 
 
 def _links(members: DataFrame, texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
@@ -199,8 +179,8 @@ def _links(members: DataFrame, texts: DataFrame, settings: DuplicateSettings) ->
     shapes = grouped(
         members,
         ["bucket"],
-        f"ceil(sum(IF(is_probe, {_COST}, 0)) / {settings.tile_shingles}) AS n_rows",
-        f"ceil(sum({_COST}) / {settings.tile_shingles}) AS n_columns",
+        f"ceil(sum(IF(is_probe, {COST}, 0)) / {settings.tile_shingles}) AS n_rows",
+        f"ceil(sum({COST}) / {settings.tile_shingles}) AS n_columns",
     )
     placed = join_derived(members, shapes.where("n_rows > 0"), ["bucket"]).selectExpr(
         "*", "pmod(xxhash64(node), n_rows) AS own_i", "pmod(xxhash64(node), n_columns) AS own_j"
