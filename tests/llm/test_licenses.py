@@ -1,9 +1,11 @@
 import re
 import textwrap
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
-from regvault.llm import queries
+from regvault.llm import licenses, queries
 from regvault.llm.licenses import classify_paragraphs, document_licenses, train_license_model
 from tests.llm.support import LONG_TEXT, ODD_ROWS, by_id, documents, text_of, with_clashes
 from tests.support.tables import assert_same, bag, plan_of
@@ -140,3 +142,20 @@ def test_odd_rows(spark, model):
     assert (found[10].families, found[10].paragraph) == (["mit", "proprietary"], 1)
     assert found[12].family == "proprietary"
     assert document_licenses(documents(spark, []), model).collect() == []
+
+
+def test_probabilities_and_coverage_equal_a_plain_computation(spark, model):
+    weights, templates = dict(model.weights.collect()), dict(model.templates.collect())
+    texts, expected = dict(enumerate([*HELD_OUT, *FULL_TEXTS["mit"], *FULL_TEXTS["bsd"]])), {}
+    for doc_id, text in texts.items():
+        words = re.findall(r"[^\W\d_]+\d*", text.lower().replace("licenc", "licens"))
+        words = [word for word in words if word not in licenses._STOP_WORDS]
+        grams = {*words, *map(" ".join, pairwise(words))} & set(weights)
+        logits = np.sum([model.intercepts, *(weights[gram] for gram in grams)], axis=0)
+        if grams and (label := int(logits.argmax())):
+            probability = 1 / np.exp((logits - logits[label]) / model.temperature).sum()
+            coverage = max(len(grams & set(own.grams)) / len(own.grams) for own in templates[label])
+            expected[doc_id] = model.families[label], pytest.approx(probability), coverage
+    found = classify_paragraphs(documents(spark, texts), model).collect()
+    assert {row.doc_id: (row.family, row.probability, row.coverage) for row in found} == expected
+    assert len(expected) > 15
