@@ -2,15 +2,15 @@
 
 import string
 from collections import defaultdict
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Tuple
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from regvault.llm.arrays import from_texts
 from regvault.runtime.rows import arrow_schema
 
 
@@ -44,8 +44,8 @@ VOCABULARY = (
 
 MAX_RULES = 500_000
 
-_RULE = "rule string, verdict string"
-_HITS = "n_strict int, n_soft int, soft_weight double, terms array<string>"
+_FINDINGS = """
+    rule string, ruling string, n_strict int, n_soft int, soft_weight double, terms array<string>"""
 _PARTS = r"://([^/?#]*)([^?#]*)"
 
 
@@ -70,70 +70,76 @@ def judge_urls(
     if len(rules) > MAX_RULES:
         raise ValueError(f"there may be at most {MAX_RULES} rules")
     upper, lower = string.ascii_uppercase, string.ascii_lowercase
-    parts = pages.selectExpr(
-        "page_id",
-        "url",
-        f"""translate(regexp_extract(coalesce(url, ''), '{_PARTS}', 1), '{upper}', '{lower}')
-            AS host""",
-        f"regexp_extract(coalesce(url, ''), '{_PARTS}', 2) AS path",
-    ).selectExpr("*", "host || path AS address")
-    found = parts.withColumns({"fitting": _longest_rule(rules), "hits": _term_hits(vocabulary)})
-    judged = found.select("page_id", "host", "path", "fitting", "hits.*")
+    parts = pages.selectExpr("page_id", "coalesce(url, '') AS url").selectExpr(
+        "*",
+        f"translate(regexp_extract(url, '{_PARTS}', 1), '{upper}', '{lower}') AS host",
+        f"regexp_extract(url, '{_PARTS}', 2) AS path",
+    )
+    examined = parts.withColumn("found", _findings(rules, vocabulary))
     suspect = f"n_strict > 0 OR n_soft >= {min_soft_terms} AND soft_weight >= {min_soft_weight}"
-    return judged.selectExpr(
+    return examined.select("page_id", "host", "path", "found.*").selectExpr(
         "page_id",
         "host",
         "path",
-        "fitting.rule",
-        f"coalesce(fitting.verdict, IF({suspect}, 'block', 'allow')) AS verdict",
-        "* EXCEPT (page_id, host, path, fitting)",
+        "rule",
+        f"coalesce(ruling, IF({suspect}, 'block', 'allow')) AS verdict",
+        "* EXCEPT (page_id, host, path, rule, ruling)",
     )
 
 
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    """The rule for `address`, a host and its path. Only those of the host's domains are tried."""
-    rule_type, by_domain = pa.struct(arrow_schema(_RULE)), defaultdict(list)
-    for rank, rule in enumerate(sorted(rules, key=lambda rule: -len(rule.host + rule.path))):
-        by_domain[rule.host.lower()].append((rank, rule.path, rule.host + rule.path, rule.verdict))
-    depth = max((domain.count(".") + 1 for domain in by_domain), default=0)
+def _findings(rules: Sequence[Rule], vocabulary: Sequence[Term]) -> Column:
+    """The rule for `host` and `path` and the terms in `url`, from one pass over the rows."""
+    sites, findings_type = _SiteRules(rules), pa.struct(arrow_schema(_FINDINGS))
+
+    def examine(batches: Iterator[Tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        search = _TermSearch(vocabulary)
+        for columns in batches:
+            rows = zip(*(column.to_pylist() for column in columns))
+            found = [sites.longest(host, path) + search.hits(url) for url, host, path in rows]
+            yield pa.array(found, findings_type)
+
+    # Marked like this, the function is not copied into the filters that use its result.
+    return F.arrow_udf(examine, f"struct<{_FINDINGS}>").asNondeterministic()("url", "host", "path")
+
 
-    def rule_for(address: str) -> tuple | None:
-        host = address.partition("/")[0]
-        labels = host.rsplit(".", depth)
+class _SiteRules:
+    """Rules by domain, so that only those of a host's own domains are tried."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self.by_domain = defaultdict(list)
+        longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+        for rank, (verdict, host, path) in enumerate(longest_first):
+            self.by_domain[host.lower()].append((rank, path, host + path, verdict))
+        self.depth = max((domain.count(".") + 1 for domain in self.by_domain), default=0)
+
+    def longest(self, host: str, path: str) -> tuple[str | None, str | None]:
+        labels = host.rsplit(".", self.depth)
         fitting = [
             (rank, name, verdict)
             for first in range(len(labels))
-            for rank, path, name, verdict in by_domain.get(".".join(labels[first:]), ())
-            if address.startswith(path, len(host))
+            for rank, prefix, name, verdict in self.by_domain.get(".".join(labels[first:]), ())
+            if path.startswith(prefix)
         ]
-        return min(fitting)[1:] if fitting else None
-
-    def look_up(addresses: pa.Array) -> pa.Array:
-        return pa.array(list(map(rule_for, addresses.to_pylist())), rule_type)
+        return min(fitting)[1:] if fitting else (None, None)
 
-    return from_texts(look_up, f"struct<{_RULE}>", "address")
 
+class _TermSearch:
+    """An Aho-Corasick automaton over a vocabulary, with the boundary checks of its terms."""
 
-def _term_hits(vocabulary: Sequence[Term]) -> Column:
-    hits_type = pa.struct(arrow_schema(_HITS))
-    terms = {term.text.lower(): term for term in vocabulary}
+    def __init__(self, vocabulary: Sequence[Term]):
+        self.automaton = ahocorasick.Automaton()
+        for term in vocabulary:
+            self.automaton.add_word(term.text.lower(), term._replace(text=term.text.lower()))
+        self.automaton.make_automaton()
 
-    def hits_in(url: str, automaton: ahocorasick.Automaton) -> tuple:
+    def hits(self, url: str) -> tuple[int, int, float, list[str]]:
         padded = f" {unquote(url).lower()} "
         found = {
-            text
-            for last, text in (automaton.iter(padded) if terms else ())
-            if terms[text].anywhere
-            or not (padded[last - len(text)].isalpha() or padded[last + 1].isalpha())
+            term
+            for last, term in (self.automaton.iter(padded) if len(self.automaton) else ())
+            if term.anywhere
+            or not (padded[last - len(term.text)].isalpha() or padded[last + 1].isalpha())
         }
-        soft = sorted(terms[text].weight for text in found if not terms[text].strict)
-        return len(found) - len(soft), len(soft), float(sum(soft)), sorted(found)
-
-    def search(urls: pa.Array) -> pa.Array:
-        automaton = ahocorasick.Automaton()
-        for text in terms:
-            automaton.add_word(text, text)
-        automaton.make_automaton()
-        return pa.array([hits_in(url, automaton) for url in urls.to_pylist()], hits_type)
-
-    return from_texts(search, f"struct<{_HITS}>", "url")
+        soft = sorted(term.weight for term in found if not term.strict)
+        texts = sorted(term.text for term in found)
+        return len(found) - len(soft), len(soft), float(sum(soft)), texts
