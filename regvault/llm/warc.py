@@ -15,7 +15,7 @@ import hashlib
 import json
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
@@ -35,9 +35,12 @@ from regvault.runtime.skew import join_derived
 
 MANIFEST = "shard int, file string, n_records long, n_bytes long, sha256 string"
 MAX_SHARDS = 20_000
+# The size that the WARC standard recommends for a file.
+USUAL_FILE_BYTES = 10**9
 
 _SAMPLES_PER_SHARD = 16
 _HEADER_BYTES = 500
+_RECORD_BYTES = f"n_bytes + {_HEADER_BYTES}L"
 _PREFIX_CHARS = 200
 # Names a record, and orders those of one URI. It is of bounded length, and different for any two
 # rows that differ. Flipping the sign sorts the ids.
@@ -50,16 +53,23 @@ class ArchiveSettings:
     """How records are laid out.
 
     A task writes about `shard_bytes` of payload, or more if that would take over `MAX_SHARDS`. A
-    file is closed before it would exceed `file_bytes` compressed. Payloads shorter than
-    `min_revisit_bytes` are always written out. All records carry `date` and `content_type`.
+    file is closed before it would exceed `file_bytes` compressed: by default a quarter of a
+    shard's payload, up to `USUAL_FILE_BYTES`. Payloads shorter than `min_revisit_bytes` are always
+    written out. All records carry `date` and `content_type`.
     """
 
     shard_bytes: int = 16 * 2**20
-    file_bytes: int = 10**9
+    file_bytes: int | None = None
     min_revisit_bytes: int = 0
     date: str = "1970-01-01T00:00:00Z"
     content_type: str = "text/html; charset=utf-8"
 
+    def sized_for(self, total_bytes: int) -> "ArchiveSettings":
+        """These settings with the sizes of shards and files that so much payload calls for."""
+        shard_bytes = max(self.shard_bytes, total_bytes // MAX_SHARDS)
+        file_bytes = self.file_bytes or min(shard_bytes // 4, USUAL_FILE_BYTES)
+        return replace(self, shard_bytes=shard_bytes, file_bytes=file_bytes)
+
 
 def write_archives(
     records: DataFrame, folder: str, settings: ArchiveSettings = ArchiveSettings()
@@ -87,6 +97,7 @@ def write_archives(
         .withColumn("uri", F.expr("coalesce(uri, '')"))
     )
     listed = materialize(keyed.drop("payload"))
+    settings = settings.sized_for(total_of(listed, _RECORD_BYTES))
     starts = _shard_starts(listed, settings.shard_bytes)
 
     @F.arrow_udf("int")
@@ -137,11 +148,9 @@ def _shard_starts(listed: DataFrame, shard_bytes: int) -> list[tuple[str, str]]:
 
     Of a long URI, only as much is kept as tells it from the sampled one before it.
     """
-    size = f"n_bytes + {_HEADER_BYTES}L"
-    shard_bytes = max(shard_bytes, total_of(listed, size) // MAX_SHARDS)
     step = max(shard_bytes // _SAMPLES_PER_SHARD, 1)
-    sample = listed.where(f"pmod(xxhash64(key), {step}) < {size}").select("uri", "key").distinct()
-    neighbours = pairwise(sample.orderBy("uri", "key").toLocalIterator())
+    sample = listed.where(f"pmod(xxhash64(key), {step}) < {_RECORD_BYTES}").select("uri", "key")
+    neighbours = pairwise(sample.distinct().orderBy("uri", "key").toLocalIterator())
     return [
         (row.uri[: max(len(commonprefix([before.uri, row.uri])) + 1, _PREFIX_CHARS)], row.key)
         for before, row in islice(neighbours, _SAMPLES_PER_SHARD - 1, None, _SAMPLES_PER_SHARD)

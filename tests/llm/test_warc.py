@@ -131,3 +131,12 @@ def test_repeated_rows_and_ids_each_give_a_record_of_their_own(spark, tmp_path):
 def test_no_records_give_an_empty_archive(spark, tmp_path):
     write_archives(frame(spark, RECORDS, []), str(tmp_path))
     assert read_archives(spark, str(tmp_path)).collect() == []
+
+
+def test_files_roll_by_default_and_grow_with_their_shards(spark, tmp_path):
+    write_archives(frame(spark, RECORDS, ROWS), str(tmp_path), ArchiveSettings(shard_bytes=60_000))
+    files = read_manifest(spark, str(tmp_path)).collect()
+    assert len(files) > len({file.shard for file in files})
+    assert max(file.n_bytes for file in files) <= 15_000
+    limits = [ArchiveSettings().sized_for(total).file_bytes for total in (0, 10**13, 10**14)]
+    assert limits == [4 * 2**20, 125 * 10**6, 10**9]
