@@ -4,38 +4,64 @@ The library has no RSA of its own. Callers pass an `Unwrap`, such as a call to t
 """
 
 import base64
-import os
+import ctypes
 import re
-import subprocess
 from collections.abc import Callable
+from contextlib import ExitStack
+from ctypes import c_char_p, c_int, c_long, c_size_t, c_void_p
+from ctypes.util import find_library
+from functools import cache
 
 # From a store's private key, or its name in a key service, and a wrapped key, to the package key.
 # It gives None if the key cannot be unwrapped, and raises `ValueError` for an unusable private key.
 Unwrap = Callable[[str, bytes], bytes | None]
 
 _PEM = re.compile(r"-----BEGIN ((?:RSA )?PRIVATE KEY)-----([^-]{1,16000})-----END \1-----")
-_OAEP = "-pkeyopt rsa_padding_mode:oaep -pkeyopt rsa_oaep_md:sha256 -pkeyopt rsa_mgf1_md:sha256"
+_OAEP = {b"rsa_padding_mode": b"oaep", b"rsa_oaep_md": b"sha256", b"rsa_mgf1_md": b"sha256"}
+# The result and argument types of the OpenSSL functions that are called.
+_SIGNATURES = {
+    "d2i_AutoPrivateKey": (c_void_p, [c_void_p, c_void_p, c_long]),
+    "EVP_PKEY_CTX_new": (c_void_p, [c_void_p, c_void_p]),
+    "EVP_PKEY_decrypt_init": (c_int, [c_void_p]),
+    "EVP_PKEY_CTX_ctrl_str": (c_int, [c_void_p, c_char_p, c_char_p]),
+    "EVP_PKEY_decrypt": (c_int, [c_void_p, c_void_p, c_void_p, c_char_p, c_size_t]),
+    "EVP_PKEY_CTX_free": (None, [c_void_p]),
+    "EVP_PKEY_free": (None, [c_void_p]),
+    "ERR_clear_error": (None, []),
+}
 
 
 def unwrap_with_openssl(private_key: str, wrapped: bytes) -> bytes | None:
-    """An `Unwrap` for unencrypted PEM keys, by the `openssl` command, which executors must have.
+    """An `Unwrap` for unencrypted PEM keys, by OpenSSL's `libcrypto`, which executors must have.
 
-    Keys pass through pipes, and so appear neither on disk nor in the list of processes.
+    No process is started, so the keys never leave the memory of the task.
     """
     if not (pem := _PEM.search(private_key)):
         raise ValueError("no private key")
-    key = base64.b64decode("".join(pem[2].split()), validate=True)
-    unwrapped = _openssl(f"pkeyutl -decrypt {_OAEP} -keyform DER -inkey", key, wrapped)
-    if unwrapped is None and _openssl("pkey -noout -inform DER -in", key, b"") is None:
-        raise ValueError("damaged private key")
-    return unwrapped
-
-
-def _openssl(arguments: str, key: bytes, content: bytes) -> bytes | None:
-    reading, writing = os.pipe()
-    with open(writing, "wb") as pipe:
-        pipe.write(key)
-    with open(reading, "rb"):
-        command = ["openssl", *arguments.split(), f"/dev/fd/{reading}"]
-        done = subprocess.run(command, input=content, capture_output=True, pass_fds=[reading])
-    return None if done.returncode else done.stdout
+    encoded, crypto = base64.b64decode("".join(pem[2].split()), validate=True), _libcrypto()
+    with ExitStack() as cleanup:
+        cleanup.callback(crypto.ERR_clear_error)
+        key = crypto.d2i_AutoPrivateKey(None, ctypes.byref(c_char_p(encoded)), len(encoded))
+        if not key:
+            raise ValueError("damaged private key")
+        cleanup.callback(crypto.EVP_PKEY_free, key)
+        context = crypto.EVP_PKEY_CTX_new(key, None)
+        cleanup.callback(crypto.EVP_PKEY_CTX_free, context)
+        # A private key holds its modulus, so nothing that it decrypts is longer than it is.
+        unwrapped, length = ctypes.create_string_buffer(len(encoded)), c_size_t(len(encoded))
+        target = unwrapped, ctypes.byref(length)
+        is_unwrapped = (
+            crypto.EVP_PKEY_decrypt_init(context) > 0
+            and all(crypto.EVP_PKEY_CTX_ctrl_str(context, *option) > 0 for option in _OAEP.items())
+            and crypto.EVP_PKEY_decrypt(context, *target, wrapped, len(wrapped)) > 0
+        )
+        return unwrapped.raw[: length.value] if is_unwrapped else None
+
+
+@cache
+def _libcrypto() -> ctypes.CDLL:
+    library = ctypes.CDLL(find_library("crypto") or "libcrypto.so.3")
+    for name, signature in _SIGNATURES.items():
+        function = getattr(library, name)
+        function.restype, function.argtypes = signature
+    return library
