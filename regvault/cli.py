@@ -11,6 +11,7 @@ from regvault.functions.metadata import DEFAULT_LANGUAGE
 from regvault.plans.build import build_deliveries, read_outcomes
 from regvault.plans.job_queue import QueueOptions, run_job_queue
 from regvault.plans.mapping import Issuer
+from regvault.plans.package_jobs import run_package_jobs
 from regvault.plans.stores import Stores
 from regvault.plans.validation import ALL_KINDS, Scope
 from regvault.queries import standalone_queries
@@ -57,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
             metavar=("SECRETS", "FOLDER"),
             help="give new identifiers pseudonyms from a Parquet table of secrets; keep them here",
         )
+    queue.add_argument("--inbox", help="give imports without a delivery their tar package here")
     uploads = build.add_mutually_exclusive_group()
     uploads.add_argument("--files", help="take deliveries from STORE/DATASET.json and .csv here")
     uploads.add_argument(
@@ -82,7 +84,12 @@ def _parser() -> argparse.ArgumentParser:
 def _run_queue(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recover from the last stop and run all waiting jobs."""
     how = QueueOptions(language=options.language, issuer=_issuer(spark, options))
-    _show_counts(run_job_queue(spark, options.source, options.target, how), "operation", "outcome")
+    if options.inbox:
+        tables, output = Tables(spark, options.source), Output(spark, options.target)
+        log = run_package_jobs(tables, output, how, options.inbox)
+    else:
+        log = run_job_queue(spark, options.source, options.target, how)
+    _show_counts(log, "operation", "outcome")
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from regvault.functions.sql import names_where, one_of
-from regvault.runtime.frames import grouped
-from regvault.runtime.skew import BLOCK, in_blocks, join_lookup, running
+from regvault.runtime.frames import grouped, stacked
+from regvault.runtime.skew import BLOCK, ROWS_PER_WINDOW, in_blocks, join_lookup, running
 
 IMPORTS = ["ADD", "CHANGE", "PATCH_METADATA"]
 DRAFT_EDITS = ["REMOVE", "SET_STATUS", "DELETE_DRAFT", "ROLLBACK_REMOVE"]
@@ -77,6 +77,31 @@ def with_statuses(jobs: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def claimed_packages(
+    jobs: DataFrame, packages: DataFrame, rows_per_window: int = ROWS_PER_WINDOW
+) -> DataFrame:
+    """The `archive_id` and `delivery_id` for each waiting import that names no delivery.
+
+    It takes the last package of its dataset that had arrived when the job was made, and of
+    simultaneous ones that with the greatest id. Jobs and uploads meet in one timeline per dataset,
+    so no job is paired with every upload.
+    """
+    is_unserved = f"{IS_WAITING} AND {one_of('operation', IMPORTS)} AND delivery_id IS NULL"
+    requests = jobs.where(is_unserved).selectExpr(
+        "store", "target AS dataset", "created_at AS moment", "job_id"
+    )
+    package = "struct(received_at, archive_id, delivery_id) AS package"
+    uploads = packages.selectExpr("store", "dataset", "received_at AS moment", package)
+    # An upload has no job id, and so comes before the jobs of the same moment.
+    dataset, order = ["store", "dataset"], ["moment", "job_id"]
+    timeline = in_blocks(stacked(uploads, requests.distinct()), dataset, order, rows_per_window)
+    return (
+        running(timeline, dataset, order, "max", newest="package")
+        .where("job_id IS NOT NULL AND newest IS NOT NULL")
+        .select("job_id", "newest.archive_id", "newest.delivery_id")
+    )
+
+
 def next_slice(waiting: DataFrame, limit: int = JOBS_PER_TARGET) -> tuple[DataFrame, bool]:
     """The head of each store's queue, and whether any job was left for a later slice.
 

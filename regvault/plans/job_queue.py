@@ -49,6 +49,7 @@ class QueueOptions:
     `operations` limits the run to some kinds of job; it then opens only the tables they need.
     With an `issuer`, new identifiers get pseudonyms instead of failing their delivery.
     With `ignore_unused_status`, a bad release status fails only jobs that could act on it.
+    `packages` has the `delivery_id` for a `job_id` that names none, and is recorded with that job.
     """
 
     operations: Collection[str] | None = None
@@ -57,6 +58,7 @@ class QueueOptions:
     issuer: Issuer | None = None
     ignore_unused_status: bool = False
     jobs_per_target: int = JOBS_PER_TARGET
+    packages: DataFrame | None = None
 
     def runs(self, *operations: str) -> bool:
         return self.operations is None or bool(set(operations) & set(self.operations))
@@ -71,14 +73,19 @@ def run_job_queue(
     that ran, with each store's progress.
     """
     tables, output = Tables(spark, source), Output.at(spark, target)
-    index_files(tables, output)
-    undo_interrupted_releases(tables, output)
-    reset_interrupted_jobs(tables, output)
+    recover(tables, output)
     recovered = Stores(tables, output)
     log = run_jobs(tables, output, options)
     return with_store_progress(log, recovered.releases, recovered.draft_changes)
 
 
+def recover(tables: Tables, output: Output) -> None:
+    """Undo the releases that a stop cut short, and retry, resume or fail its other jobs."""
+    index_files(tables, output)
+    undo_interrupted_releases(tables, output)
+    reset_interrupted_jobs(tables, output)
+
+
 def run_jobs(tables: Tables, output: Output, options: QueueOptions | None = None) -> DataFrame:
     """Run the waiting jobs without any recovery, and give their written log."""
     options = options or QueueOptions()
@@ -106,6 +113,11 @@ def _waiting(jobs: DataFrame, options: QueueOptions) -> DataFrame:
             "* EXCEPT (release_status)",
             "IF(operation IN ('SET_STATUS', 'BUMP'), release_status, NULL) AS release_status",
         )
+    if options.packages is not None:
+        claims = options.packages.selectExpr("job_id", "delivery_id AS claimed")
+        waiting = waiting.join(claims, "job_id", "left").selectExpr(
+            "* EXCEPT (delivery_id, claimed)", "coalesce(delivery_id, claimed) AS delivery_id"
+        )
     return waiting
 
 
@@ -128,6 +140,9 @@ class _Slice:
         writes = [partial(self._replay_and_write, build, events, facts)]
         if build:
             writes.append(partial(write_build, build, self.attempt))
+        if self.options.packages is not None:
+            taken = self.options.packages.join(self.queue.select("job_id"), "job_id", "left_semi")
+            writes.append(partial(self.attempt.append, "job_packages", taken))
         together(self.spark, *writes)
 
     def _build_deliveries(self) -> Build | None:

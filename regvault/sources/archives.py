@@ -65,8 +65,12 @@ class Unpacked(NamedTuple):
 
 
 def open_archive_table(archives: DataFrame) -> Opened:
-    """Open `delivery_archives`, reading each body once. A package's id becomes its delivery's."""
-    packages = archives.selectExpr("*", "archive_id AS delivery_id")
+    """Open `delivery_archives`, reading each body once.
+
+    A package's id becomes its delivery's, unless it comes with a `delivery_id`.
+    """
+    is_numbered = "delivery_id" in archives.columns
+    packages = archives if is_numbered else archives.selectExpr("*", "archive_id AS delivery_id")
     schema = f"{_OUTLINE_SCHEMA}, chunk_no bigint, payload binary"
     members = materialize(map_rows(packages, _cut_bodies, schema))
     chunks = members.where("chunk_no IS NOT NULL").select("delivery_id", "chunk_no", "payload")
