@@ -79,12 +79,27 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, settings: DuplicateSettings = DuplicateSettings()
 ) -> DataFrame:
-    """One row, unchanged, from each of the `near_duplicate_classes`: that with the least id."""
-    _, nodes = _grouped_nodes(documents, settings)
-    name = unused_name()
-    keepers = _first_of_groups(nodes).selectExpr(f"keeper AS {name}")
-    kept = documents.withColumn(name, F.expr(_IDENTITY)).join(keepers, name)
-    return kept.dropDuplicates([name]).drop(name)
+    """One row, unchanged, from each of the `near_duplicate_classes`: that with the least id.
+
+    While the rows that go are few enough to broadcast, the others stay where they were read.
+    """
+    surplus, name = materialize(_surplus(*_grouped_nodes(documents, settings))), unused_name()
+    identified = documents.withColumn(name, F.expr(_IDENTITY))
+
+    def joined(listed: DataFrame, how: str) -> DataFrame:
+        return identified.join(broadcast_if_few(listed.select("identity").toDF(name)), name, how)
+
+    kept = joined(surplus, "left_anti")
+    if not (repeated := surplus.where("is_keeper")).isEmpty():
+        kept = kept.union(joined(repeated, "left_semi").dropDuplicates([name]))
+    return kept.drop(name)
+
+
+def _surplus(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `identity` that has rows to lose: all of them, or all but one if it `is_keeper`."""
+    keepers = _first_of_groups(nodes).selectExpr("keeper AS identity", "true AS is_keeper")
+    counted = grouped(rows, ["identity"], "count(*) AS n").join(keepers, "identity", "left")
+    return counted.where("is_keeper IS NULL OR n > 1").drop("n")
 
 
 def _first_of_groups(nodes: DataFrame) -> DataFrame:
