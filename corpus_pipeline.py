@@ -2,13 +2,15 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is what the stage before it kept and `sf_dir`
 is the folder of tables. All but the last return the columns of `docs`, whatever their names. Every
-stage reads texts of any length whole, and gives no rows for none.
+stage reads texts of any length whole, and gives no rows for none. Those that send texts to Python
+first make the session `use_small_batches`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.llm import queries
 from regvault.llm.decontamination import drop_contaminated
+from regvault.llm.frames import use_small_batches
 from regvault.llm.near_duplicates import drop_near_duplicates
 from regvault.llm.packing import pack_documents
 from regvault.llm.secret_model import labelled_samples, train_randomness_model
@@ -24,6 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A null or empty text scores as one without telling words. Repeats and null ids are judged like
     any other row, and without labels all stay.
     """
+    use_small_batches(spark)
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
@@ -33,6 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A null text is the empty text. Of repeated rows one stays, and a null id only if it has no
     other.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +45,7 @@ def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Null and empty texts stay, as does everything if the benchmark is empty. Repeats fare alike.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
@@ -55,6 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is the end id alone, and null sources are one source. Repeats are packed
     each time, and further columns are ignored.
     """
+    use_small_batches(spark)
     return pack_documents(docs, queries.tokenizer_file()).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 

@@ -1,14 +1,27 @@
-"""DataFrame helpers that keep samples and broadcasts within stated bounds."""
+"""DataFrame helpers that keep samples, broadcasts and batches within stated bounds."""
 
 from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regvault.functions.sql import literal
 
 BROADCAST_ROWS = 200_000
+BATCH_BYTES = 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of `BATCH_BYTES`, unless it sets a size.
+
+    Spark's own batches hold tens of megabytes of documents. A task keeps several copies of one
+    outside the heap, where nothing spills, and they are not given back to the system.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def bounded_sample(frame: DataFrame, key: str, n_rows: int) -> DataFrame:

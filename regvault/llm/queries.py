@@ -24,6 +24,7 @@ from regvault.llm import (
     url_filter,
     warc,
 )
+from regvault.llm.frames import use_small_batches
 from regvault.runtime.scratch import scratch_folder
 from regvault.runtime.skew import spread
 
@@ -111,6 +112,7 @@ def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the least id among its copies and near copies."""
+    use_small_batches(spark)
     return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir))
 
 
