@@ -24,20 +24,22 @@ _MIN_ASSIGNED = 6
 
 
 def find_secrets(
-    documents: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
+    documents: DataFrame,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Each document's `spans` of `kind`, `start` and `end`, in code points, the end excluded.
 
     Spans are in order of start, then of `KINDS`, and those of different kinds may overlap. The span
-    of an assignment is its value, which must have six characters. A null or empty text has no
-    spans, and a long one is searched whole, in linear time. Every row gives one row, repeats and
-    null ids included; other columns are ignored.
+    of an assignment is its value, which must have six characters; with `whole_assignments` it
+    starts at the keyword. A null or empty text has no spans, and a long one is searched whole, in
+    linear time. Every row gives one row, repeats and null ids included; other columns are ignored.
     """
     kind = f"elt(span.rank + 1, {', '.join(map(literal, KINDS))})"
     named = record(kind=kind, start="span.start", end="span.end")
-    return documents.selectExpr(
-        "doc_id", f"transform({_all_spans(model, min_log_ratio)}, span -> {named}) AS spans"
-    )
+    spans = _all_spans(model, min_log_ratio, whole_assignments)
+    return documents.selectExpr("doc_id", f"transform({spans}, span -> {named}) AS spans")
 
 
 def redact_secrets(
@@ -62,13 +64,16 @@ def redact_secrets(
     return documents.withColumn(name, F.expr(clean)).withColumns(changes).drop(name)
 
 
-def _all_spans(model: RandomnessModel, min_log_ratio: float) -> str:
+def _all_spans(
+    model: RandomnessModel, min_log_ratio: float, whole_assignments: bool = False
+) -> str:
     value = f"length(regexp_extract(hit, {_ASSIGNMENT}, 2))"
+    reported = "length(hit)" if whole_assignments else value
     # The patterns run only where a cheaper test shows that they can match: an assignment needs
     # its sign, and an access key or a run of hex digits lies within a long token.
     assignments = f"IF(contains(whole, '=') OR contains(whole, ':'), {_hits(_ASSIGNMENT)}, array())"
     by_kind = [
-        _spans(0, _ASSIGNMENT, assignments, f"{value} >= {_MIN_ASSIGNED}", value),
+        _spans(0, _ASSIGNMENT, assignments, f"{value} >= {_MIN_ASSIGNED}", reported),
         _spans(1, _ACCESS_KEY, _hits(_ACCESS_KEY, "array_join(tokens, ' ')")),
         _spans(2, _HEX, _hits(_HEX, "array_join(tokens, ' ')")),
         _spans(3, _TOKEN, "tokens", f"{model.log_ratio('hit')} >= {min_log_ratio}"),

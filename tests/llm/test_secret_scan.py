@@ -19,9 +19,9 @@ FRAGMENTS = [*"token PassWD api_key ſecret = = : \" ' abc . 😀 é \ufeff \n A
 FRAGMENTS += ["Q7X2M9ZK", "0f3a9c41be7d", "zR8vLq2TnW5xKp0JhY3d"]
 
 
-def plain_spans(text, model=None):
+def plain_spans(text, model=None, whole_assignments=False):
     spans = [
-        (match.start(group), rank, match.end(group))
+        (match.start(0 if whole_assignments else group), rank, match.end(group))
         for rank, (pattern, group, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -57,13 +57,23 @@ def tricky_texts() -> dict:
 def test_the_query_equals_a_plain_search(spark, sample_dir):
     found = by_id(queries.secret_findings(spark, sample_dir))
     for document in read_table(sample_dir, "documents"):
-        row, spans = found[document["doc_id"]], plain_spans(document["text"])
+        row = found[document["doc_id"]]
+        spans = plain_spans(document["text"], whole_assignments=True)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in KINDS[:3])
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_the_query_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = {1: "😀 Token = 'abcdef' token=abc", 2: "api_key:" + "0f" * 12}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_findings(spark, str(tmp_path)))
+    for doc_id, listed in {1: "assign:2:17", 2: "assign:0:32,hex:8:32"}.items():
+        assert found[doc_id].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert found[doc_id].spans.startswith(listed)
+
+
 def test_spans_equal_a_plain_search(spark, model, tricky_texts):
     found = find_secrets(documents(spark, tricky_texts), model, min_log_ratio=12.005)
     expected = [(i, tuple(plain_spans(text, model))) for i, text in tricky_texts.items()]
