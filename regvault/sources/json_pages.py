@@ -1,4 +1,4 @@
-"""Reading a large JSON document in pages, each by a task of its own.
+"""Reading a large JSON document in pages, which are dealt out to several tasks.
 
 The documents are objects whose bulk is in lists of objects. A page is a stretch of the document
 that is cut between two items of such a list, and closed at both ends to a document of the same

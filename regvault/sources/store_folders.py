@@ -23,10 +23,15 @@ from regvault.schemas import TABLES
 from regvault.sources import store_documents as documents
 from regvault.sources.data_files import DAY_COLUMNS, MAX_ROWS_PER_TASK
 from regvault.sources.json_pages import read_pages
+from regvault.sources.uploads import list_files
 
 BYTES_PER_PAGE = 8 * 2**20
+BYTES_PER_TASK = 8 * 2**20
 YEAR_OF_FILE = "nullif(regexp_extract(file, '/start_year=([^/]*)/[^/]*$'), '')"
 
+# Unfinished files and writers' own folders, which Spark's readers pass over as well.
+_HIDDEN = r"(^|/)([.]|_[^/=]*(/|\z))|[.]_COPYING_/"
+
 
 def read_stores(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The state of all stores under `folder`, as tables to pass to `Tables` or to write."""
@@ -55,12 +60,12 @@ def read_store_files(
 def list_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A written table with the `store`, `file_name`, `file` and `size` of all stores' documents."""
     name = "regexp_replace(within_store, '^datastore/', '') AS file_name"
-    return materialize(_files(spark, folder, "*.json").selectExpr("store", name, "file", "size"))
+    return materialize(_files(spark, folder, ".json").selectExpr("store", name, "file", "size"))
 
 
 def read_whole_documents(files: DataFrame) -> DataFrame:
     """The `store`, `file_name` and whole `body` of each of `list_documents`."""
-    dealt = files.repartition(n_readers(files, BYTES_PER_PAGE), "file")
+    dealt = files.repartition(n_readers(files, BYTES_PER_TASK), "file")
     whole = map_rows(dealt, _read_whole, "store string, file_name string, body binary")
     return whole.selectExpr("store", "file_name", "string(body) AS body")
 
@@ -77,7 +82,8 @@ def read_document_files(files: DataFrame, bytes_per_page: int = BYTES_PER_PAGE)
     if (long := files.where(is_long)).isEmpty():
         return whole
     key = ["store", "file_name"]
-    pages = read_pages(long, bytes_per_page, n_readers(long, bytes_per_page)).select(*whole.columns)
+    n_tasks = n_readers(long, max(bytes_per_page, BYTES_PER_TASK))
+    pages = read_pages(long, bytes_per_page, n_tasks).select(*whole.columns)
     damaged = materialize(documents.unreadable_documents(pages, "true").distinct())
     sound = join_lookup(pages, damaged, key, "left_anti")
     return stacked(whole, sound, damaged.selectExpr(*key, "'' AS body", "0 AS n_before"))
@@ -89,7 +95,7 @@ def read_store_data(spark: SparkSession, folder: str, known_paths: DataFrame) ->
     A `path` that was too long for a file's name is recognized among the `known_paths`.
     """
     spellings = known_paths.selectExpr(f"{to_short_name('path')} AS spelled", "path")
-    found = _files(spark, folder, "*.parquet").selectExpr(
+    found = _files(spark, folder, ".parquet").selectExpr(
         "*", "regexp_extract(within_store, '^data/[^/]+/([^/]+)') AS spelled"
     )
     shortened = spellings.where(is_shortened("spelled")).distinct()
@@ -123,11 +129,12 @@ def read_parquet_files(files: DataFrame, id_type: str = "bigint") -> DataFrame:
     return row_groups.repartition(n_tasks, "file", "row_group").mapInArrow(read, columns)
 
 
-def _files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    root = str(Location(spark, folder))
-    found = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob)
-    names = f"split(substr(path, {len(root) + 2}), '/', 2)"
-    return found.selectExpr("path AS file", "length AS size", f"{names} AS names").selectExpr(
+def _files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    below = f"substr(file, {len(str(Location(spark, folder))) + 2})"
+    found = list_files(spark, folder).where(
+        f"size > 0 AND endswith(file, '{extension}') AND NOT {below} RLIKE r'{_HIDDEN}'"
+    )
+    return found.selectExpr("file", "size", f"split({below}, '/', 2) AS names").selectExpr(
         "*", f"{from_folder_name('names[0]')} AS store", "get(names, 1) AS within_store"
     )
 

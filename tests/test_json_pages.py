@@ -102,3 +102,18 @@ def test_a_long_catalog_is_read_by_several_tasks_and_a_cut_off_one_is_set_aside(
     unreadable = store_documents.unreadable_documents(pages, "true")
     assert_same(bag(unreadable), [("s", "metadata_all__2_0_0.json")])
     assert files.read_catalog_files(spark, tmp_path, stores_dir=str(tmp_path)).count() == 400
+
+
+def test_small_pages_share_tasks_and_unfinished_files_are_passed_over(spark, tmp_path):
+    catalog = json.dumps({"dataStructures": [{"name": f"D{n}"} for n in range(500)]})
+    for store in ("s", ".unfinished", "_temporary"):
+        (tmp_path / store).mkdir()
+        (tmp_path / store / "metadata_all__1_0_0.json").write_text(catalog)
+
+    pages = read_store_files(spark, tmp_path, bytes_per_page=100)
+    tasks = [row.task for row in pages.selectExpr("spark_partition_id() AS task").collect()]
+    assert len(tasks) > 80 and len(set(tasks)) <= spark.sparkContext.defaultParallelism
+    assert_same(
+        bag(store_documents.load_catalogs(pages), "store", "pos", "name"),
+        [("s", n + 1, f"D{n}") for n in range(500)],
+    )
