@@ -72,6 +72,16 @@ def open_in_task(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return files, root.rstrip("/") + path
 
 
+def is_open_to_tasks(qualified_path: str) -> bool:
+    """Whether Arrow reaches the file system of a path too, and not only Hadoop."""
+    try:
+        files, path = open_in_task(qualified_path)
+        files.get_file_info(path)
+    except (OSError, pyarrow.ArrowException):
+        return False
+    return True
+
+
 def read_range(qualified_path: str, start: int, stop: int) -> bytes:
     """The bytes of a file from `start` up to `stop`, or to its end if that comes first."""
     files, path = open_in_task(qualified_path)

@@ -28,6 +28,15 @@ def size_in_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def of_unknown_size(frame: DataFrame) -> DataFrame:
+    """The same rows and partitions, for a list of work whose results may be of any size.
+
+    Spark takes the output of a Python function to be about as large as its input, and would
+    broadcast all the rows that are read from a short list of files.
+    """
+    return frame.sparkSession.createDataFrame(frame.rdd, frame.schema, verifySchema=False)
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows, which Catalyst removes from any plan that uses it."""
     row = f"struct<{schema}>" if isinstance(schema, str) else schema.simpleString()

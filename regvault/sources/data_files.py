@@ -1,6 +1,6 @@
 """The published Parquet layout: a dataset is flat, or has one folder per start year."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,15 +12,16 @@ from regvault.functions.paths import (
     to_folder_name,
     to_partition_name,
 )
-from regvault.functions.sql import matches
+from regvault.functions.sql import literal, matches
 from regvault.functions.versions import FILE_KEY, is_flat
+from regvault.runtime.folders import Location, is_open_to_tasks
 from regvault.runtime.frames import grouped, stacked, total_of
 from regvault.runtime.scratch import materialize
 from regvault.runtime.session import together
 from regvault.runtime.skew import join_lookup, listed, tasks_for
 from regvault.sources.output import Attempt, Output, paths_below
+from regvault.sources.parquet_parts import MAX_ROWS_PER_TASK, PARTS_SCHEMA, read_parts, write_parts
 
-MAX_ROWS_PER_TASK = 16_000_000
 SPLIT_ABOVE_ROWS = 100_000
 DAY_COLUMNS = "start_epoch_days smallint, stop_epoch_days smallint"
 REFUSED_SCHEMA = "store string, path string, n_rows bigint, n_bad_years bigint"
@@ -29,6 +30,7 @@ HAS_YEAR = matches("start_year", "[0-9]{4}")
 IS_REFUSED = "(by_year AND n_bad_years > 0)"
 
 _LAYOUTS = {"flat": False, "by_year": True}
+_PART_INDEX = "part_index"
 
 # On a local or mounted disk, Hadoop would put a checksum file beside every data file. Parquet
 # pages have checksums of their own.
@@ -47,22 +49,59 @@ def write_datasets(
     folder_names: dict[str, str],
     by_year: bool,
     split_above: int = SPLIT_ABOVE_ROWS,
-) -> None:
+) -> DataFrame | None:
     """Write the `rows` of every listed dataset under a folder of its own, in one job.
 
     `datasets` has the `keys` and `n_rows`; `folder_names` are expressions over it that name the
     levels of folders. A small dataset becomes one file (per year), while a large one is salted
     into pieces of half a task's fair share. Days that do not fit 16 bits fail the write.
+
+    Gives each written `part` below `folder` with its `n_rows`, for `record_parts`. On a file system
+    that only Hadoop reaches, Spark's own writer makes the same layout, and there is no such list.
     """
     named = datasets.selectExpr(
         *keys, "n_rows", *(f"{value} AS folder_{name}" for name, value in folder_names.items())
     )
-    writer = (
-        deal_pieces(rows, named, keys, split_above)
-        .selectExpr(*(f"folder_{n} AS {n}" for n in folder_names), *published_columns(by_year))
-        .write.options(**_WITHOUT_SIDE_FILES)
+    dealt = deal_pieces(rows, named, keys, split_above).selectExpr(
+        "piece", *(f"folder_{n} AS {n}" for n in folder_names), *published_columns(by_year)
+    )
+    levels = [*folder_names, *(["start_year"] if by_year else [])]
+    if not is_open_to_tasks(root := str(Location(rows.sparkSession, folder))):
+        dealt.drop("piece").write.options(**_WITHOUT_SIDE_FILES).parquet(root, partitionBy=levels)
+        return None
+    folders = "".join(f"'{level}=', {level}, '/', " for level in levels)
+    placed = dealt.selectExpr(f"concat({folders}'part-', piece, '.parquet') AS part", "*")
+    return materialize(write_parts(placed.drop("piece", *levels), root))
+
+
+def record_parts(written: Mapping[str, DataFrame | None], attempt: Attempt) -> None:
+    """Add to the table `part_index` what `write_datasets` gave for each of an attempt's tables."""
+    if written and all(parts is not None for parts in written.values()):
+        lists = [
+            parts.selectExpr(f"'{name}' AS table_name", f"'{attempt.id}' AS written_by", "*")
+            for name, parts in written.items()
+        ]
+        attempt.append(_PART_INDEX, stacked(*lists).hint("rebalance"))
+
+
+def indexed_parts(output: Output, tables: Sequence[str], *levels: str) -> DataFrame | None:
+    """The files of some tables for `read_parts`, or None unless the index has them all.
+
+    Each has its `table_name`, its `attempt` and the names of its folders at the given `levels`.
+    """
+    indexed = set(output.attempts(_PART_INDEX))
+    if not indexed or not all(indexed.issuperset(output.attempts(name)) for name in tables):
+        return None
+    index = output.read(_PART_INDEX, f"table_name string, written_by string, {PARTS_SCHEMA}")
+    file = f"concat_ws('/', {literal(output.root)}, table_name, 'attempt=' || written_by, part)"
+    return index.where(F.col("table_name").isin(list(tables))).selectExpr(
+        "table_name",
+        "written_by AS attempt",
+        *(f"try_element_at(str_to_map(part, '/', '='), '{level}') AS {level}" for level in levels),
+        f"{file} AS file",
+        "int(NULL) AS row_group",
+        "n_rows",
     )
-    writer.parquet(folder, partitionBy=[*folder_names, *(["start_year"] if by_year else [])])
 
 
 def deal_pieces(
@@ -116,14 +155,15 @@ def write_data_files(observations: DataFrame, output: Output) -> None:
     """Lay out each store and path of `observations` as one dataset, replacing earlier output.
 
     A by-year dataset with a row that has no four-digit year is left out whole and listed in the
-    table `refused`. The table `folder_index` lists the folders of all others, for readers to go by.
+    table `refused`. The tables `folder_index` and `part_index` list the folders and the files of
+    all others, for readers to go by.
     """
     years = materialize(year_sizes(observations))
     files = materialize(checked_files(years))
     attempt = output.begin_afresh("write_data_files")
 
-    def write_layout(name: str, by_year: bool) -> None:
-        write_datasets(
+    def write_layout(name: str, by_year: bool) -> DataFrame | None:
+        return write_datasets(
             observations.where(f"{'NOT' if by_year else ''} {is_flat('path')}"),
             files.where(f"by_year = {by_year} AND NOT {IS_REFUSED}"),
             FILE_KEY,
@@ -137,12 +177,13 @@ def write_data_files(observations: DataFrame, output: Output) -> None:
     folder = f"""concat_ws('/', IF({is_flat("path")}, 'flat', 'by_year'), 'attempt={attempt.id}',
         {levels}, 'start_year=' || start_year) AS folder"""
     index = years.join(refused, FILE_KEY, "left_anti").selectExpr("*", folder)
-    together(
+    written = together(
         output.spark,
         *(partial(write_layout, name, by_year) for name, by_year in _LAYOUTS.items()),
         partial(attempt.write, {"refused": refused, "folder_index": index}),
         partial(record_long_names, files, FILE_KEY, attempt),
     )
+    record_parts(dict(zip(_LAYOUTS, written)), attempt)
     attempt.commit()
 
 
@@ -152,7 +193,8 @@ def read_data_files(
     """What `write_data_files` wrote, shaped like `observations`.
 
     With `years`, or the `store` and `path` of some `files`, only those are read. Their folders are
-    taken from the index, and no other is listed, unless they are more than 10,000.
+    taken from the index, and no other is listed. For all folders, or more than 10,000, nothing is
+    listed: the indexed files are dealt out to tasks.
     """
 
     def chosen(rows: DataFrame) -> DataFrame:
@@ -162,12 +204,17 @@ def read_data_files(
     def read(layout: str) -> DataFrame:
         return output.read_partitioned(layout, schema, paths_below(layout, folders))
 
-    schema = f"""unit_id bigint, value string, {DAY_COLUMNS},
-        store string, path string, start_year string"""
+    columns = f"unit_id bigint, value string, {DAY_COLUMNS}"
+    schema = f"{columns}, store string, path string, start_year string"
     folders = None
     if (years is not None or files is not None) and output.folders("folder_index"):
         folders = listed(chosen(output.read("folder_index", INDEX_SCHEMA)), "folder")
     layouts = list(_LAYOUTS) if years is None else ["by_year"]
+    parts = indexed_parts(output, layouts, *FILE_KEY, "start_year") if folders is None else None
+    if parts is not None:
+        wanted = chosen(with_true_names(parts.drop("table_name", "attempt"), FILE_KEY, output))
+        rows = read_parts(wanted, columns)
+        return rows.selectExpr(*FILE_KEY, "* EXCEPT (store, path, start_year)", "start_year")
     rows = stacked(*together(output.spark, *(partial(read, name) for name in layouts)))
     named = chosen(with_true_names(rows, FILE_KEY, output))
     return named.selectExpr(*FILE_KEY, "* EXCEPT (store, path, attempt)")

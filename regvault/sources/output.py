@@ -61,9 +61,13 @@ class Output:
         """What the last attempt to note anything under this key has noted; otherwise None."""
         return self._head.get("notes", {}).get(key)
 
+    def attempts(self, name: str) -> list[str]:
+        """The attempts whose folders make up a table, oldest first."""
+        return list(self._head["tables"].get(name, []))
+
     def folders(self, name: str) -> list[str]:
         """The committed folders of a table, oldest first."""
-        return [self.folder(name, attempt) for attempt in self._head["tables"].get(name, [])]
+        return [self.folder(name, attempt) for attempt in self.attempts(name)]
 
     def folder(self, name: str, attempt: str) -> str:
         return f"{self.root}/{name}/attempt={attempt}"

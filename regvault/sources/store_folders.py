@@ -7,22 +7,22 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from regvault.functions.paths import from_folder_name, is_shortened, to_short_name
 from regvault.functions.versions import draft_paths
 from regvault.runtime.folders import Location, open_in_task, read_range
-from regvault.runtime.frames import stacked, total_of
+from regvault.runtime.frames import stacked
 from regvault.runtime.rows import arrow_schema, map_rows
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import join_lookup, tasks_for
+from regvault.runtime.skew import join_lookup
 from regvault.runtime.stretches import n_readers
 from regvault.schemas import TABLES
 from regvault.sources import store_documents as documents
-from regvault.sources.data_files import DAY_COLUMNS, MAX_ROWS_PER_TASK
+from regvault.sources.data_files import DAY_COLUMNS
 from regvault.sources.json_pages import read_pages
+from regvault.sources.parquet_parts import read_parts
 from regvault.sources.uploads import list_files
 
 BYTES_PER_PAGE = 8 * 2**20
@@ -117,16 +117,7 @@ def read_parquet_files(files: DataFrame, id_type: str = "bigint") -> DataFrame:
     labels = "".join(f"{name} string, " for name in files.columns if name != "file")
     listing = f"{labels}file string, row_group int, n_rows bigint"
     row_groups = materialize(map_rows(files, _list_row_groups, listing))
-    n_tasks = tasks_for(files.sparkSession, total_of(row_groups, "n_rows"), MAX_ROWS_PER_TASK)
-    columns = f"{labels}unit_id {id_type}, value string, {DAY_COLUMNS}"
-    schema = arrow_schema(columns)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row_group in batch.to_pylist():
-                yield from _read_row_group(row_group, schema)
-
-    return row_groups.repartition(n_tasks, "file", "row_group").mapInArrow(read, columns)
+    return read_parts(row_groups, f"unit_id {id_type}, value string, {DAY_COLUMNS}")
 
 
 def _files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
@@ -150,16 +141,3 @@ def _list_row_groups(data_files: Iterator[dict]) -> Iterator[dict]:
         footer = pq.read_metadata(path, filesystem=files)
         for number in range(footer.num_row_groups):
             yield data_file | {"row_group": number, "n_rows": footer.row_group(number).num_rows}
-
-
-def _read_row_group(row_group: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    files, path = open_in_task(row_group["file"])
-    with pq.ParquetFile(path, filesystem=files) as file:
-        for rows in file.iter_batches(row_groups=[row_group["row_group"]]):
-            columns = [
-                pa.repeat(pa.scalar(row_group[field.name], field.type), rows.num_rows)
-                if field.name in row_group
-                else rows[field.name].cast(field.type)
-                for field in schema
-            ]
-            yield pa.record_batch(columns, schema=schema)

@@ -7,14 +7,7 @@ be moved.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
-from uuid import uuid4
-
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
+
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame
 
@@ -25,13 +18,13 @@ from regvault.runtime.folders import open_in_task
 from regvault.runtime.rows import map_rows
 from regvault.runtime.scratch import materialize
 from regvault.sources.data_files import SPLIT_ABOVE_ROWS, deal_pieces, published_columns
+from regvault.sources.parquet_parts import write_parts
 from regvault.sources.store_folders import YEAR_OF_FILE, read_document_files
 
 DOCUMENT_FOLDER = f"concat({to_short_name('store')}, '/datastore')"
 
 _DATA_PLACE = f"""concat_ws('/',
     {to_short_name("store")}, 'data', {to_short_name("name")}, {to_short_name("path")})"""
-_ROW_GROUP_BYTES = 64 * 2**20
 
 
 def write_store_data(
@@ -46,31 +39,8 @@ def write_store_data(
     part = f"""IF({is_flat("path")} AND n_pieces = 1, place,
         concat_ws('/', place, {year}, concat('part-', piece, '.parquet')))"""
     placed = files.selectExpr(*FILE_KEY, "n_rows", f"{_DATA_PLACE} AS place")
-    return (
-        deal_pieces(observations, placed, FILE_KEY, split_above)
-        .selectExpr(f"{part} AS part", *published_columns(by_year=False))
-        .sortWithinPartitions("part")
-        .mapInArrow(partial(write_parts, root), "part string, n_rows bigint")
-    )
-
-
-def write_parts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream one task's sorted rows into their files.
-
-    A file gets its name only when it is whole, so a lost or repeated task does no harm.
-    """
-    files, folder = open_in_task(root)
-    for part, runs in groupby(_runs(batches), key=itemgetter(0)):
-        parent = f"{folder}/{part.rpartition('/')[0]}"
-        files.create_dir(parent)
-        row_groups = _row_groups(rows for _, rows in runs)
-        first, n_rows, unfinished = next(row_groups), 0, f"{parent}/.{uuid4().hex}"
-        with pq.ParquetWriter(unfinished, first.schema, filesystem=files) as writer:
-            for rows in chain([first], row_groups):
-                writer.write_table(rows)
-                n_rows += len(rows)
-        files.move(unfinished, f"{folder}/{part}")
-        yield pa.record_batch({"part": [part], "n_rows": [n_rows]})
+    dealt = deal_pieces(observations, placed, FILE_KEY, split_above)
+    return write_parts(dealt.selectExpr(f"{part} AS part", *published_columns(by_year=False)), root)
 
 
 def existing_data(files: DataFrame, root: str) -> DataFrame:
@@ -103,22 +73,3 @@ def _files_at(places: DataFrame) -> DataFrame:
 
     dealt = places.repartition(places.sparkSession.sparkContext.defaultParallelism, "file")
     return map_rows(dealt, look, "".join(f"{n} string, " for n in places.columns) + "size bigint")
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in batches:
-        runs, rows = pc.run_end_encode(batch["part"]), batch.drop_columns(["part"])
-        bounds = pairwise([0, *runs.run_ends.to_pylist()])
-        for part, (first, end) in zip(runs.values.to_pylist(), bounds):
-            yield part, rows[first:end]
-
-
-def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, n_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        if (n_bytes := n_bytes + batch.nbytes) >= _ROW_GROUP_BYTES:
-            yield pa.Table.from_batches(held)
-            held, n_bytes = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
