@@ -6,6 +6,7 @@ A build adds these tables to an output folder:
     build_findings   every rule that a delivery broke, and how often
     built_entries    the catalog entry of each built delivery, as JSON lines
     data/SHAPE       the datasets, in `delivery_id=N/path=NAME__DRAFT[/start_year=YYYY]` folders
+    part_index       every file of those datasets, so that readers need not list their folders
     issued_rows      with an issuer, the rows that took new pseudonyms, and how many (`n_new`)
     long_names       the paths, if any, that are too long to be spelled out by their folders
 
@@ -42,11 +43,14 @@ from regvault.runtime.skew import join_lookup, listed
 from regvault.schemas import ENTRY, camel_case
 from regvault.sources.data_files import (
     DAY_COLUMNS,
+    indexed_parts,
     record_long_names,
+    record_parts,
     with_true_names,
     write_datasets,
 )
 from regvault.sources.output import Attempt, Output, paths_below
+from regvault.sources.parquet_parts import read_parts
 from regvault.sources.tables import Tables
 
 OUTCOMES_SCHEMA = """
@@ -140,9 +144,7 @@ def write_build(build: Build, attempt: Attempt) -> None:
         partial(attempt.write, append=reports),
     ]
     if build.rows is not None:
-        # There are at most twelve shapes: two types of id, three of value, and two layouts.
-        shapes = build.built.where("n_rows > 0").selectExpr("shape").distinct().collect()
-        writes += [partial(_write_shape, build, attempt, name) for (name,) in shapes]
+        writes.append(partial(_write_data, build, attempt))
         writes.append(partial(record_long_names, build.built, ["path"], attempt))
         if "n_new" in build.rows.columns:
             writes.append(partial(_write_issued_rows, build, attempt))
@@ -173,28 +175,25 @@ def read_entries(output: Output) -> DataFrame:
 def read_rows(output: Output, datasets: DataFrame | None = None) -> DataFrame:
     """The rows of all written datasets, with ids as text and each value under its type.
 
-    Given the `attempt` and `delivery_id` of some `datasets`, only their folders are listed and
-    read. Beyond 10,000 of them, all are.
+    Given the `attempt` and `delivery_id` of some `datasets`, only their files are read.
     """
-    folders = None
+    tables = [name for name in output.table_names if name.startswith(_DATA)]
+    parts = indexed_parts(output, tables, "delivery_id", "path", "start_year")
+    if parts is None:
+        return _listed_rows(output, tables, datasets)
+    parts = parts.selectExpr("* EXCEPT (delivery_id)", "bigint(delivery_id) AS delivery_id")
     if datasets is not None:
-        folder = f"concat('{_DATA}', shape, '/attempt=', attempt, '/delivery_id=', delivery_id)"
-        shapes = read_outcomes(output).where("n_rows > 0").select("delivery_id", "shape")
-        folders = listed(datasets.join(shapes, "delivery_id"), folder)
+        parts = parts.join(datasets, ["attempt", "delivery_id"], "left_semi")
+    parts = materialize(with_true_names(parts, ["path"], output))
 
-    def read(table: str) -> DataFrame:
-        shape = Shape.named(table.removeprefix(_DATA))
-        schema = f"""unit_id {shape.unit_type}, value {shape.value_type}, {DAY_COLUMNS},
-            delivery_id bigint, path string, start_year string"""
-        return output.read_partitioned(table, schema, paths_below(table, folders)).selectExpr(
-            "* EXCEPT (unit_id, value)",
-            "CAST(unit_id AS string) AS unit_id",
-            f"value AS {_VALUE_COLUMNS[shape.value_type]}",
-        )
+    def read(value_type: str) -> DataFrame:
+        typed = parts.where(f"split_part(table_name, '-', 2) = '{value_type}'").drop("table_name")
+        rows = read_parts(typed, f"unit_id string, value {value_type}, {DAY_COLUMNS}")
+        return rows.withColumnRenamed("value", _VALUE_COLUMNS[value_type])
 
-    reads = [partial(read, table) for table in output.table_names if table.startswith(_DATA)]
-    rows = stacked(empty_table(output.spark, ROWS_SCHEMA), *together(output.spark, *reads))
-    return with_true_names(rows, ["path"], output).select(*rows.columns)
+    value_types = {Shape.named(name.removeprefix(_DATA)).value_type for name in tables}
+    reads = [partial(read, value_type) for value_type in sorted(value_types)]
+    return stacked(empty_table(output.spark, ROWS_SCHEMA), *together(output.spark, *reads))
 
 
 def with_new_counts(rows: DataFrame, output: Output) -> DataFrame:
@@ -219,6 +218,29 @@ def with_new_counts(rows: DataFrame, output: Output) -> DataFrame:
     )
 
 
+def _listed_rows(output: Output, tables: list[str], datasets: DataFrame | None) -> DataFrame:
+    """`read_rows` without an index: the folders of `datasets` are listed, or beyond 10,000 all."""
+    folders = None
+    if datasets is not None:
+        folder = f"concat('{_DATA}', shape, '/attempt=', attempt, '/delivery_id=', delivery_id)"
+        shapes = read_outcomes(output).where("n_rows > 0").select("delivery_id", "shape")
+        folders = listed(datasets.join(shapes, "delivery_id"), folder)
+
+    def read(table: str) -> DataFrame:
+        shape = Shape.named(table.removeprefix(_DATA))
+        schema = f"""unit_id {shape.unit_type}, value {shape.value_type}, {DAY_COLUMNS},
+            delivery_id bigint, path string, start_year string"""
+        return output.read_partitioned(table, schema, paths_below(table, folders)).selectExpr(
+            "* EXCEPT (unit_id, value)",
+            "CAST(unit_id AS string) AS unit_id",
+            f"value AS {_VALUE_COLUMNS[shape.value_type]}",
+        )
+
+    reads = [partial(read, table) for table in tables]
+    rows = stacked(empty_table(output.spark, ROWS_SCHEMA), *together(output.spark, *reads))
+    return with_true_names(rows, ["path"], output).select(*rows.columns)
+
+
 def _pseudonymized(lines: DataFrame, tables: Tables, issuer: Issuer | None) -> DataFrame:
     """The lines with pseudonyms in, and every identifier that needs one out."""
     if issuer:
@@ -282,7 +304,14 @@ def _write_issued_rows(build: Build, attempt: Attempt) -> None:
     attempt.append("issued_rows", join_lookup(rows, build.built, ["delivery_id"], "left_semi"))
 
 
-def _write_shape(build: Build, attempt: Attempt, name: str) -> None:
+def _write_data(build: Build, attempt: Attempt) -> None:
+    # There are at most twelve shapes: two types of id, three of value, and two layouts.
+    shapes = build.built.where("n_rows > 0").selectExpr("shape").distinct().collect()
+    writes = {_DATA + name: partial(_write_shape, build, attempt, name) for (name,) in shapes}
+    record_parts(dict(zip(writes, together(attempt.spark, *writes.values()))), attempt)
+
+
+def _write_shape(build: Build, attempt: Attempt, name: str) -> DataFrame | None:
     shape = Shape.named(name)
     value = "value_long" if shape.value_type == "bigint" else "value_text"
     rows = build.rows.where(f"shape = '{name}'").selectExpr(
@@ -293,7 +322,7 @@ def _write_shape(build: Build, attempt: Attempt, name: str) -> None:
         "stop_epoch_days",
         f"{year_of('start_epoch_days')} AS start_year",
     )
-    write_datasets(
+    return write_datasets(
         rows,
         build.built.where(f"shape = '{name}'"),
         ["delivery_id"],
