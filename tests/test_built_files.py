@@ -11,6 +11,7 @@ from tests.support.tables import assert_same, bag
 YEARS = [("2001",), ("2002",), ("2003",)]
 CASES = [
     (builds.build_datasets, "start_year", YEARS),
+    (jobs.run_job_queue_state, "n_rows", [(3,)]),
 ]
 
 
