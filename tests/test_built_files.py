@@ -12,6 +12,7 @@ YEARS = [("2001",), ("2002",), ("2003",)]
 CASES = [
     (builds.build_datasets, "start_year", YEARS),
     (jobs.run_job_queue_state, "n_rows", [(3,)]),
+    (jobs.import_and_release, "start_year", YEARS),
 ]
 
 
