@@ -204,9 +204,11 @@ def with_new_counts(rows: DataFrame, output: Output) -> DataFrame:
     """
     content = [name for name in rows.columns if name not in ("path", "value_double", "start_year")]
     issued = output.read("issued_rows", f"{ROWS_SCHEMA}, n_new int")
+    # This grouping sorts, and the digest spares it from comparing rows field by field.
+    digest = f"xxhash64({', '.join(content)}) AS digest"
     equals = grouped(
         stacked(rows, issued),
-        [*content, "string(value_double) AS spelled"],
+        [digest, *content, "string(value_double) AS spelled"],
         *(f"max({name}) AS {name}" for name in rows.columns if name not in content),
         "count_if(n_new IS NULL) AS n_rows",
         *(f"count_if(n_new >= {n}) AS n_with_{n}" for n in (1, 2)),

@@ -13,6 +13,7 @@ CASES = [
     (builds.build_datasets, "start_year", YEARS),
     (jobs.run_job_queue_state, "n_rows", [(3,)]),
     (jobs.import_and_release, "start_year", YEARS),
+    (builds.build_with_new_pseudonyms, "start_year", YEARS),
 ]
 
 
