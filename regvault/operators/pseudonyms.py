@@ -80,7 +80,9 @@ def pseudonymize(
         pairs = mapping.selectExpr(
             f"id_type AS {id_type}", f"identifier AS {column}", f"pseudonym AS {column}_pseudonym"
         )
-        return join_lookup(lines, pairs.distinct(), [id_type, column], "left")
+        # Rows are sorted fastest by a first key that tells them apart, which the id type does not.
+        joined = join_lookup(lines, pairs.distinct(), [column, id_type], "left")
+        return joined.selectExpr(id_type, f"* EXCEPT ({id_type})")
 
     served = hot.selectExpr(
         f"id_type AS {id_type}", f"identifier AS {column}", "struct(pseudonym, is_new) AS hot"
