@@ -14,6 +14,7 @@ CASES = [
     (jobs.run_job_queue_state, "n_rows", [(3,)]),
     (jobs.import_and_release, "start_year", YEARS),
     (builds.build_with_new_pseudonyms, "start_year", YEARS),
+    (builds.status_register_by_year, "start_year", YEARS),
 ]
 
 
