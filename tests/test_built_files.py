@@ -15,6 +15,7 @@ CASES = [
     (jobs.import_and_release, "start_year", YEARS),
     (builds.build_with_new_pseudonyms, "start_year", YEARS),
     (builds.status_register_by_year, "start_year", YEARS),
+    (streams.ingest_stream, "n_rows", [(3,)]),
 ]
 
 
