@@ -16,6 +16,7 @@ CASES = [
     (builds.build_with_new_pseudonyms, "start_year", YEARS),
     (builds.status_register_by_year, "start_year", YEARS),
     (streams.ingest_stream, "n_rows", [(3,)]),
+    (jobs.add_datasets, "n_rows", [(3,)]),
 ]
 
 
