@@ -22,7 +22,8 @@ from regvault.runtime.frames import of_unknown_size, total_of
 from regvault.runtime.rows import BATCH_ROWS, arrow_schema
 from regvault.runtime.skew import tasks_for
 
-MAX_ROWS_PER_TASK = 16_000_000
+# A task sorts the rows that it writes and often counts those it reads, at some 200 bytes a row.
+MAX_ROWS_PER_TASK = 1_000_000
 PARTS_SCHEMA = "part string, n_rows bigint"
 
 _FORMAT = {"store_schema": False, "write_page_checksum": True}

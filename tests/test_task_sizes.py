@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from regvault.sources.data_files import deal_pieces
 from regvault.sources.store_folders import read_parquet_files
 from tests.support.tables import frame, plan_of
 
@@ -18,3 +19,11 @@ def test_the_rows_of_a_short_list_of_files_are_not_broadcast(spark, tmp_path):
     rows = read_parquet_files(data_file(spark, tmp_path, 10))
     requests = spark.range(10**7).selectExpr("string(id) AS path")
     assert "BroadcastExchange" not in plan_of(rows.join(requests, "path"))
+
+
+def test_a_task_writes_or_reads_about_a_million_rows_at_most(spark, tmp_path):
+    rows = read_parquet_files(data_file(spark, tmp_path, 6_000_000))
+    assert rows.rdd.getNumPartitions() >= 6
+    sizes = frame(spark, "path string, n_rows bigint", [("A", 40_000_000)])
+    some_rows = frame(spark, "path string, unit_id bigint", [("A", 1)])
+    assert deal_pieces(some_rows, sizes, ["path"]).rdd.getNumPartitions() >= 40
