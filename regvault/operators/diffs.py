@@ -10,10 +10,11 @@ from regvault.operators.catalog import rows_of
 from regvault.operators.ledger import numbered_releases
 from regvault.runtime.frames import grouped
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import join_lookup
+from regvault.runtime.skew import join_lookup, tasks_for
 from regvault.schemas import ENTRY_FIELDS
 
 DIFF_COUNTS = ["n_kept", "n_added", "n_dropped", "n_new_units", "n_lost_units"]
+ROWS_PER_COUNT = 500_000
 
 
 def compare_rows(
@@ -114,9 +115,16 @@ def catalog_changes(releases: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _count_items(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Count each distinct row and each distinct unit, both as an `item`, in one aggregation."""
+    """Count each distinct row and each distinct unit, both as an `item`, in one aggregation.
+
+    A task holds its items in memory, and one split of a well-compressed file can have tens of
+    millions. So rows are first dealt out by their number; copies in different splits stay apart.
+    """
     content = "struct(value, start_epoch_days, stop_epoch_days)"
-    items = rows.selectExpr("*", "explode(array(true, false)) AS is_row").selectExpr(
+    n_tasks = tasks_for(rows.sparkSession, rows.count(), ROWS_PER_COUNT)
+    lot = f"xxhash64({', '.join(keys)}, unit_id, {content}, spark_partition_id()) AS lot"
+    dealt = rows.selectExpr("*", lot).repartition(n_tasks, "lot")
+    items = dealt.selectExpr("*", "explode(array(true, false)) AS is_row").selectExpr(
         *keys, f"struct(is_row, unit_id, IF(is_row, {content}, NULL) AS content) AS item"
     )
     return grouped(items, [*keys, "item"], f"count(*) AS {name}")
