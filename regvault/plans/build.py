@@ -60,6 +60,8 @@ ENTRIES_SCHEMA = f"deliveryId bigint, store string, entry {camel_case(ENTRY)}"
 ROWS_SCHEMA = f"""
     attempt string, delivery_id bigint, path string, unit_id string, value_text string,
     value_long bigint, value_double double, {DAY_COLUMNS}, start_year string"""
+ROW_COLUMNS = tuple(column.split()[0] for column in ROWS_SCHEMA.split(","))
+BUILT_KEY = ["delivery_id", "attempt"]
 
 _DATA = "data/"
 _VALUE_COLUMNS = {"string": "value_text", "bigint": "value_long", "double": "value_double"}
@@ -172,19 +174,31 @@ def read_entries(output: Output) -> DataFrame:
     )
 
 
-def read_rows(output: Output, datasets: DataFrame | None = None) -> DataFrame:
+def read_rows(
+    output: Output,
+    datasets: DataFrame | None = None,
+    *,
+    skipped: DataFrame | None = None,
+) -> DataFrame:
     """The rows of all written datasets, with ids as text and each value under its type.
 
-    Given the `attempt` and `delivery_id` of some `datasets`, only their files are read.
+    Given some `datasets`, by `delivery_id` and optionally `attempt`, only their files are read.
+    Their other columns are joined to the list of files, and so reach the rows without a shuffle.
+    Any `skipped` datasets, given by `BUILT_KEY`, are left out.
     """
+
+    def chosen(found: DataFrame) -> DataFrame:
+        kept = found if skipped is None else join_lookup(found, skipped, BUILT_KEY, "left_anti")
+        return _labelled(kept, datasets)
+
+    labels = [] if datasets is None else datasets.drop(*BUILT_KEY).columns
+    shown = list(dict.fromkeys([*ROW_COLUMNS, *labels]))
     tables = [name for name in output.table_names if name.startswith(_DATA)]
     parts = indexed_parts(output, tables, "delivery_id", "path", "start_year")
     if parts is None:
-        return _listed_rows(output, tables, datasets)
+        return chosen(_listed_rows(output, tables, datasets)).select(shown)
     parts = parts.selectExpr("* EXCEPT (delivery_id)", "bigint(delivery_id) AS delivery_id")
-    if datasets is not None:
-        parts = parts.join(datasets, ["attempt", "delivery_id"], "left_semi")
-    parts = materialize(with_true_names(parts, ["path"], output))
+    parts = materialize(chosen(with_true_names(parts, ["path"], output)))
 
     def read(value_type: str) -> DataFrame:
         typed = parts.where(f"split_part(table_name, '-', 2) = '{value_type}'").drop("table_name")
@@ -192,8 +206,23 @@ def read_rows(output: Output, datasets: DataFrame | None = None) -> DataFrame:
         return rows.withColumnRenamed("value", _VALUE_COLUMNS[value_type])
 
     value_types = {Shape.named(name.removeprefix(_DATA)).value_type for name in tables}
-    reads = [partial(read, value_type) for value_type in sorted(value_types)]
-    return stacked(empty_table(output.spark, ROWS_SCHEMA), *together(output.spark, *reads))
+    reads = together(output.spark, *(partial(read, kind) for kind in sorted(value_types)))
+    return stacked(empty_table(output.spark, ROWS_SCHEMA), *reads).select(shown)
+
+
+def read_rows_with_new_counts(output: Output, datasets: DataFrame | None = None) -> DataFrame:
+    """`read_rows` with `n_new`. Only datasets that took a new pseudonym are shuffled for it."""
+    issued = output.read("issued_rows", ROWS_SCHEMA).select(BUILT_KEY).distinct()
+    if datasets is not None:
+        issued = issued.join(datasets, BUILT_KEY, "left_semi")
+    issued = materialize(issued)
+    with_new, without_new = together(
+        output.spark,
+        partial(read_rows, output, issued),
+        partial(read_rows, output, datasets, skipped=issued),
+    )
+    counted = _labelled(with_new_counts(with_new, output), datasets)
+    return stacked(without_new.selectExpr("*", "0 AS n_new"), counted)
 
 
 def with_new_counts(rows: DataFrame, output: Output) -> DataFrame:
@@ -220,10 +249,18 @@ def with_new_counts(rows: DataFrame, output: Output) -> DataFrame:
     )
 
 
+def _labelled(found: DataFrame, datasets: DataFrame | None) -> DataFrame:
+    """Join files or rows to any given `datasets`, whose columns replace those of the same name."""
+    if datasets is None:
+        return found
+    keys = [key for key in BUILT_KEY if key in datasets.columns]
+    return join_lookup(found.drop(*datasets.drop(*keys).columns), datasets, keys)
+
+
 def _listed_rows(output: Output, tables: list[str], datasets: DataFrame | None) -> DataFrame:
     """`read_rows` without an index: the folders of `datasets` are listed, or beyond 10,000 all."""
     folders = None
-    if datasets is not None:
+    if tables and datasets is not None and "attempt" in datasets.columns:
         folder = f"concat('{_DATA}', shape, '/attempt=', attempt, '/delivery_id=', delivery_id)"
         shapes = read_outcomes(output).where("n_rows > 0").select("delivery_id", "shape")
         folders = listed(datasets.join(shapes, "delivery_id"), folder)

@@ -11,12 +11,11 @@ from regvault.functions.versions import (
     version_text,
 )
 from regvault.operators.jobs import JOB_ORDER
-from regvault.plans.build import read_rows, with_new_counts
+from regvault.plans.build import BUILT_KEY, read_rows_with_new_counts
 from regvault.plans.job_log import read_job_log
 from regvault.plans.stores import Stores
 from regvault.runtime.frames import stacked
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import join_lookup
 
 
 def import_fates(stores: Stores) -> DataFrame:
@@ -58,8 +57,5 @@ def imported_rows(stores: Stores) -> DataFrame:
     """`import_fates`, with the rows that are now under each path and their `n_new`."""
     fates = import_fates(stores)
     linked = materialize(fates.join(stores.file_links, FILE_KEY, "left"))
-    rows = with_new_counts(read_rows(stores.output, linked), stores.output).drop("path")
-    kept = join_lookup(rows, linked, ["attempt", "delivery_id"])
-    return stacked(linked.where("path IS NULL"), kept).select(
-        *fates.columns, *rows.drop("attempt", "delivery_id").columns
-    )
+    rows = read_rows_with_new_counts(stores.output, linked.drop("stored_path"))
+    return stacked(linked.where("path IS NULL").select(fates.columns), rows.drop(*BUILT_KEY))

@@ -187,8 +187,8 @@ class Stores:
         return file_sizes(self.tables.observations)
 
     def _built_rows(self, links: DataFrame | None = None) -> DataFrame:
-        rows = read_rows(self.output, links).drop("path")
-        return join_lookup(rows, self.file_links, ["attempt", "delivery_id"]).selectExpr(
+        links = self.file_links if links is None else links
+        return read_rows(self.output, links.drop("stored_path")).selectExpr(
             *FILE_KEY,
             "unit_id",
             "coalesce(value_text, string(value_long), string(value_double)) AS value",

@@ -43,7 +43,7 @@ def build_with_new_pseudonyms(
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
     issuer = Issuer.from_provider(Output.at(spark, mapping_dir), provider)
     build.build_deliveries(tables, output, Scope(DATA_KINDS), issuer)
-    return build.with_new_counts(build.read_rows(output), output).drop("attempt")
+    return build.read_rows_with_new_counts(output).drop("attempt")
 
 
 def build_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The pseudonym mapping, stored so that using it costs far less than shuffling it.
 
-The table `pseudonyms` has each identifier once, bucketed by `IDENTIFIER_KEY`, so a join moves only
+The table `pseudonyms` has each identifier once, bucketed by `BUCKET_KEY`, so a join moves only
 the other side. `is_new` tells pairs that were issued here from those that were taken over. For the
 opposite question, whether a number is taken, `pseudonym_filters` has a Bloom filter of the numbers
 in each file of each bucket.
@@ -23,6 +23,8 @@ from regvault.sources.tables import Tables
 
 PAIRS_SCHEMA = f"{TABLES['pseudonyms']}, is_new boolean"
 PAIRS_PER_BUCKET = 2_000_000
+# A join sorts both sides in this order, which is fastest if the first key tells rows apart.
+BUCKET_KEY = ["identifier", "id_type"]
 
 _PAIRS, _FILTERS = "pseudonyms", "pseudonym_filters"
 _FILTERS_SCHEMA = "file string, slot bigint, block array<bigint>"
@@ -49,7 +51,7 @@ class Vault:
         """All committed pairs, as one bucketed table."""
         if not (folders := self.output.folders(_PAIRS)):
             return empty_table(self.spark, PAIRS_SCHEMA)
-        return read_buckets(self.spark, folders, PAIRS_SCHEMA, IDENTIFIER_KEY, self.n_buckets)
+        return read_buckets(self.spark, folders, PAIRS_SCHEMA, self._bucket_key, self.n_buckets)
 
     def possible_holders(self, numbers: DataFrame) -> DataFrame:
         """Pairs among which are all that have an `id_type` and `pseudonym` of `numbers`.
@@ -96,6 +98,11 @@ class Vault:
         """Add a written table of pairs, whose identifiers the vault lacks, as new."""
         self._append(issued.selectExpr(*IDENTIFIER_KEY, "pseudonym", "true AS is_new"), attempt)
 
+    @property
+    def _bucket_key(self) -> list[str]:
+        """A vault that notes no key has the id type first, until it is dealt into more buckets."""
+        return self.output.note("bucket_key") or IDENTIFIER_KEY
+
     @property
     def _part_sizes(self) -> list[int]:
         return self.output.note("part_sizes") or []
@@ -108,22 +115,22 @@ class Vault:
         if not (n_added := pairs.count()):
             return
         total = sum(self._part_sizes) + n_added
-        n_buckets, n_kept = self.n_buckets, attempt.n_settled_parts
+        key, n_buckets, n_kept = self._bucket_key, self.n_buckets, attempt.n_settled_parts
         if total > 2 * n_buckets * self.pairs_per_bucket:
             n_joining = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             n_buckets = max(tasks_for(self.spark, total, self.pairs_per_bucket), n_joining)
-            n_kept = 0
+            key, n_kept = BUCKET_KEY, 0
         sizes = [*self._part_sizes[:n_kept], total - sum(self._part_sizes[:n_kept])]
         pairs = stacked(attempt.take_parts(_PAIRS, PAIRS_SCHEMA, n_kept), pairs)
         attempt.take_parts(_FILTERS, _FILTERS_SCHEMA, n_kept)
 
         once_each = grouped(
-            pairs.repartition(n_buckets, *IDENTIFIER_KEY),
-            IDENTIFIER_KEY,
+            pairs.repartition(n_buckets, *key),
+            key,
             "min(pseudonym) AS pseudonym",
             "bool_and(is_new) AS is_new",
         )
-        write_buckets(once_each, folder := attempt.claim(_PAIRS), IDENTIFIER_KEY, n_buckets)
+        write_buckets(once_each, folder := attempt.claim(_PAIRS), key, n_buckets)
         blocks = grouped(
             self.spark.read.schema(PAIRS_SCHEMA).parquet(folder),
             [
@@ -133,4 +140,4 @@ class Vault:
             f"{bloom.bits_of_all(_NUMBER)} AS block",
         )
         attempt.append(_FILTERS, blocks.sortWithinPartitions("slot"))
-        attempt.note(n_buckets=n_buckets, part_sizes=sizes)
+        attempt.note(bucket_key=key, n_buckets=n_buckets, part_sizes=sizes)

@@ -142,3 +142,27 @@ def test_queries_give_the_same_with_a_vault(spark, awkward_dir, tmp_path):
         bag(queries.extend_pseudonyms(spark, awkward_dir, secrets, vault_dir=str(tmp_path))),
         bag(queries.extend_pseudonyms(spark, awkward_dir, secrets)),
     )
+
+
+def test_a_join_with_the_vault_sorts_by_identifier_first(spark, vault):
+    with settings(spark, NOTHING_FITS_A_BROADCAST):
+        stored = materialize(pairs(spark, 0, 9))
+        plan = plan_of(stored.join(vault.pairs(), ["id_type", "identifier"]))
+    assert "SortMergeJoin [identifier" in plan and plan.count("Exchange") == 1
+
+
+def test_a_vault_that_is_bucketed_by_id_type_first_stays_usable(spark, tmp_path, monkeypatch):
+    vault = Vault(Output(spark, tmp_path), pairs_per_bucket=10)
+    with monkeypatch.context() as earlier:
+        earlier.setattr("regvault.sources.vault.BUCKET_KEY", ["id_type", "identifier"])
+        attempt = vault.output.begin()
+        vault.add(pairs(spark, 0, 40), attempt)
+        attempt.note(bucket_key=None)
+        attempt.commit()
+
+    wanted = materialize(pairs(spark, 0, 200))
+    for first, end, n_parts in [(40, 80, 2), (80, 200, 1)]:
+        add(vault, pairs(spark, first, end))
+        assert len(vault.output.folders("pseudonyms")) == n_parts
+        with settings(spark, NOTHING_FITS_A_BROADCAST):
+            assert wanted.join(vault.pairs(), ["id_type", "identifier"]).count() == end
