@@ -23,6 +23,7 @@ MAX_DRAWS = 64
 MIN_HOT_USES = 1000
 
 _NUMBER_KEY = ["id_type", "pseudonym"]
+_HALF_KEY = ["line_digest", "halved_line_no"]
 
 
 def identifier_uses(lines: DataFrame, *carried: str) -> DataFrame:
@@ -114,6 +115,63 @@ def pseudonymize_values(
     return pseudonymize(lines, mapping, "value", "value_id_type", hot)
 
 
+def pseudonymize_halves(
+    lines: DataFrame, mapping: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
+    """`pseudonymize` both the ids and the values of valid deliveries, in one shuffle of the lines.
+
+    `line_no`, `unit_id`, `value` and their id types give way to `unit_id_pseudonym`,
+    `value_pseudonym`, `is_unmapped` and, with a vault, `n_new`. A line that needs both pseudonyms
+    comes as two halves, with one each. Write the result, then take its `whole_lines` and its
+    `joined_halves`.
+    """
+    is_halved = "unit_id_type IS NOT NULL AND value_id_type IS NOT NULL"
+    kept = lines.drop("line_no", "unit_id", "value", *ID_TYPES).columns
+    uses = lines.selectExpr(
+        "*",
+        f"""explode(CASE WHEN {is_halved} THEN array(false, true)
+            WHEN value_id_type IS NULL THEN array(false) ELSE array(true) END) AS is_value""",
+    ).selectExpr(
+        *kept,
+        "line_no",
+        "is_value",
+        "IF(is_value, value, unit_id) AS used",
+        "IF(is_value, value_id_type, unit_id_type) AS used_type",
+        # Should line numbers repeat, a valid delivery still has each unit and start only once.
+        f"IF({is_halved}, xxhash64(unit_id, value, start_day), NULL) AS line_digest",
+        f"IF({is_halved}, coalesce(line_no, 0), NULL) AS halved_line_no",
+    )
+    return pseudonymize(uses, mapping, "used", "used_type", hot).selectExpr(
+        *kept,
+        *_HALF_KEY,
+        "is_value",
+        "IF(is_value, NULL, used_pseudonym) AS unit_id_pseudonym",
+        "IF(is_value, used_pseudonym, NULL) AS value_pseudonym",
+        "used_type IS NOT NULL AND used_pseudonym IS NULL AS is_unmapped",
+        *([] if hot is None else ["int(used_is_new) AS n_new"]),
+    )
+
+
+def whole_lines(halves: DataFrame) -> DataFrame:
+    """The lines that `pseudonymize_halves` left in one piece."""
+    return halves.where("line_digest IS NULL").drop(*_HALF_KEY, "is_value")
+
+
+def joined_halves(halves: DataFrame) -> DataFrame:
+    """The other lines of `pseudonymize_halves`, put together again."""
+    key = [*_HALF_KEY, "delivery_id"]
+    merged = {
+        "value_pseudonym": "other_value_pseudonym",
+        "is_unmapped": "is_unmapped OR other_is_unmapped",
+    }
+    if "n_new" in halves.columns:
+        merged["n_new"] = "n_new + other_n_new"
+    halved = halves.where("line_digest IS NOT NULL")
+    values = halved.where("is_value").selectExpr(*key, *(f"{n} AS other_{n}" for n in merged))
+    joined = halved.where("NOT is_value").join(values, key)
+    return joined.selectExpr(*(f"{merged.get(n, n)} AS {n}" for n in whole_lines(halves).columns))
+
+
 def shared_pseudonyms(mapping: DataFrame) -> DataFrame:
     """Pseudonyms that stand for several identifiers, without naming those identifiers."""
     counts = grouped(mapping, _NUMBER_KEY, "count(DISTINCT identifier) AS n_identifiers")

@@ -14,8 +14,10 @@ Every data file has the columns `unit_id`, `value`, `start_epoch_days` and `stop
 The types of the first two depend on the delivery, so datasets are grouped by their shape.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,8 +33,9 @@ from regvault.operators.profile import temporal_coverage
 from regvault.operators.pseudonyms import (
     ID_TYPES,
     distinct_identifiers,
-    pseudonymize_ids,
-    pseudonymize_values,
+    joined_halves,
+    pseudonymize_halves,
+    whole_lines,
 )
 from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope, validate
@@ -70,6 +73,10 @@ _SHAPE = f"""concat_ws('-',
     CASE WHEN value_id_type IS NOT NULL OR value_type IN ('LONG', 'DATE') THEN 'bigint'
         WHEN value_type = 'DOUBLE' THEN 'double' ELSE 'string' END,
     IF({IS_BY_YEAR}, 'by_year', 'flat'))"""
+_ALL_SHAPES = ", ".join(
+    f"'{'-'.join(shape)}'"
+    for shape in product(["string", "bigint"], _VALUE_COLUMNS, ["by_year", "flat"])
+)
 
 
 class Shape(NamedTuple):
@@ -123,9 +130,12 @@ def prepare_build(tables: Tables, scope: Scope = Scope(), issuer: Issuer | None
         return Build(_outcomes(descriptors, findings), findings, entries, None)
 
     findings = materialize(findings)
-    valid = descriptors.join(findings, "delivery_id", "left_anti")
-    valid_lines = inspect_lines(validation.lines, valid, *ID_TYPES)
-    rows = materialize(_pseudonymized(valid_lines, tables, issuer), partition_by="shape")
+    # The rows are sorted by shape, which is far quicker by its number than by its name.
+    valid = descriptors.join(findings, "delivery_id", "left_anti").selectExpr(
+        "*", f"int(array_position(array({_ALL_SHAPES}), {_SHAPE})) AS shape_no"
+    )
+    valid_lines = inspect_lines(validation.lines, valid, *ID_TYPES, "shape_no")
+    rows = _pseudonymized(valid_lines, tables, issuer)
     unmapped = grouped(rows.where("is_unmapped"), ["delivery_id"], "count(*) AS n")
     findings = stacked(
         findings, unmapped.selectExpr("*", "'pseudonym' AS subject", "'unmapped_id' AS rule")
@@ -178,13 +188,15 @@ def read_rows(
     output: Output,
     datasets: DataFrame | None = None,
     *,
+    columns: Sequence[str] = ROW_COLUMNS,
     skipped: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of all written datasets, with ids as text and each value under its type.
 
     Given some `datasets`, by `delivery_id` and optionally `attempt`, only their files are read.
     Their other columns are joined to the list of files, and so reach the rows without a shuffle.
-    Any `skipped` datasets, given by `BUILT_KEY`, are left out.
+    Any `skipped` datasets, given by `BUILT_KEY`, are left out. Spark cannot prune what a task
+    reads, so name the `columns` if few are needed, and among them one that the files hold.
     """
 
     def chosen(found: DataFrame) -> DataFrame:
@@ -192,17 +204,21 @@ def read_rows(
         return _labelled(kept, datasets)
 
     labels = [] if datasets is None else datasets.drop(*BUILT_KEY).columns
-    shown = list(dict.fromkeys([*ROW_COLUMNS, *labels]))
+    shown = list(dict.fromkeys([*columns, *labels]))
     tables = [name for name in output.table_names if name.startswith(_DATA)]
     parts = indexed_parts(output, tables, "delivery_id", "path", "start_year")
     if parts is None:
         return chosen(_listed_rows(output, tables, datasets)).select(shown)
     parts = parts.selectExpr("* EXCEPT (delivery_id)", "bigint(delivery_id) AS delivery_id")
     parts = materialize(chosen(with_true_names(parts, ["path"], output)))
+    unused = {"table_name", *ROW_COLUMNS} - set(shown)
+    common = [c for c in f"unit_id string, {DAY_COLUMNS}".split(", ") if c.split()[0] in columns]
+    if set(columns).isdisjoint(_VALUE_COLUMNS.values()):
+        return read_parts(parts.drop(*unused), ", ".join(common)).select(shown)
 
     def read(value_type: str) -> DataFrame:
-        typed = parts.where(f"split_part(table_name, '-', 2) = '{value_type}'").drop("table_name")
-        rows = read_parts(typed, f"unit_id string, value {value_type}, {DAY_COLUMNS}")
+        typed = parts.where(f"split_part(table_name, '-', 2) = '{value_type}'").drop(*unused)
+        rows = read_parts(typed, ", ".join([*common, f"value {value_type}"]))
         return rows.withColumnRenamed("value", _VALUE_COLUMNS[value_type])
 
     value_types = {Shape.named(name.removeprefix(_DATA)).value_type for name in tables}
@@ -281,24 +297,37 @@ def _listed_rows(output: Output, tables: list[str], datasets: DataFrame | None)
 
 
 def _pseudonymized(lines: DataFrame, tables: Tables, issuer: Issuer | None) -> DataFrame:
-    """The lines with pseudonyms in, and every identifier that needs one out."""
+    """The lines, written with pseudonyms in, and every identifier that needs one out."""
     if issuer:
         lookup = issuer.lookup_for(distinct_identifiers(lines), tables)
-        counts = ["int(unit_id_is_new) + int(value_is_new) AS n_new"]
     else:
-        lookup, counts = [tables.pseudonyms], []
-    return pseudonymize_ids(pseudonymize_values(lines, *lookup), *lookup).selectExpr(
-        *counts,
+        lookup = [tables.pseudonyms]
+    needed = lines.selectExpr(
         "delivery_id",
-        "unit_id_pseudonym",
+        "line_no",
+        "unit_id",
+        "value",
+        *ID_TYPES,
         "IF(unit_id_type IS NULL, unit_id, NULL) AS plain_id",
-        "coalesce(value_pseudonym, value_long) AS value_long",
+        "value_long",
         "IF(value_id_type IS NULL AND value_long IS NULL, value, NULL) AS value_text",
+        "start_day",
+        "stop_day",
+        "shape_no",
+    )
+    halves = materialize(pseudonymize_halves(needed, *lookup), partition_by="shape_no")
+    joined = materialize(joined_halves(halves), partition_by="shape_no")
+    return stacked(whole_lines(halves), joined).selectExpr(
+        *(["n_new"] if issuer else []),
+        "delivery_id",
+        "unit_id_pseudonym",
+        "plain_id",
+        "coalesce(value_pseudonym, value_long) AS value_long",
+        "value_text",
         "CAST(start_day AS smallint) AS start_epoch_days",
         "CAST(stop_day AS smallint) AS stop_epoch_days",
-        """unit_id_type IS NOT NULL AND unit_id_pseudonym IS NULL
-            OR value_id_type IS NOT NULL AND value_pseudonym IS NULL AS is_unmapped""",
-        f"{_SHAPE} AS shape",
+        "is_unmapped",
+        f"elt(shape_no, {_ALL_SHAPES}) AS shape",
     )
 
 

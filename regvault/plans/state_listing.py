@@ -29,8 +29,7 @@ _OF_ENTRY = {
 
 def state_listing(stores: Stores) -> DataFrame:
     """Each dataset's change, entry and data file at each release, and in the draft (0.0.0.0)."""
-    sizes = ["count(*) AS n_rows", "count(DISTINCT unit_id) AS n_units"]
-    files = materialize(grouped(stores.rows_under(), FILE_KEY, *sizes))
+    files = materialize(stores.counted_files)
     staged = stores.draft_changes.join(draft_files(files), DATASET_KEY, "left").selectExpr(
         *DATASET_KEY,
         *(f"0 AS {part}" for part in RELEASE_KEY[1:]),

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.versions import FILE_KEY, IS_DRAFT_VERSION
 from regvault.operators.catalog import current_entries, current_pointers, draft_entries, file_sizes
-from regvault.plans.build import read_outcomes, read_rows
+from regvault.plans.build import BUILT_KEY, read_outcomes, read_rows
 from regvault.runtime.frames import empty_table, grouped, stacked
+from regvault.runtime.scratch import materialize
+from regvault.runtime.session import together
 from regvault.runtime.skew import join_lookup
 from regvault.schemas import TABLES
 from regvault.sources.output import Output
@@ -109,14 +111,31 @@ class Stores:
         """The same with each file's `n_rows`."""
         if not self.output.folders("file_links"):
             return self._stored_files
-        stored, links = self._stored_files, self.file_links
         built = grouped(read_outcomes(self.output), ["delivery_id"], "max(n_rows) AS n_rows")
         return stacked(
-            stored.join(links, FILE_KEY, "left_anti"),
-            links.join(stored.withColumnRenamed("path", "stored_path"), ["store", "stored_path"]),
-            links.join(built, "delivery_id"),
+            self._as_linked(self._stored_files), self.file_links.join(built, "delivery_id")
         ).selectExpr(*FILE_KEY, "n_rows")
 
+    @cached_property
+    def counted_files(self) -> DataFrame:
+        """Every data file with the `n_rows` and `n_units` that reading it finds.
+
+        Rows are counted where they lie, and only the counts follow the links.
+        """
+        sizes = ["count(*) AS n_rows", "count(DISTINCT unit_id) AS n_units"]
+
+        def count_stored() -> DataFrame:
+            return self._as_linked(materialize(grouped(self.tables.observations, FILE_KEY, *sizes)))
+
+        def count_built() -> DataFrame:
+            numbered = self.file_links.selectExpr("*", "monotonically_increasing_id() AS link_no")
+            links = materialize(numbered)
+            rows = read_rows(self.output, links.select(*BUILT_KEY, "link_no"), columns=["unit_id"])
+            return links.join(materialize(grouped(rows, ["link_no"], *sizes)), "link_no")
+
+        counts = together(self.output.spark, count_stored, count_built)
+        return stacked(*counts).select(*FILE_KEY, "n_rows", "n_units")
+
     @cached_property
     def observations(self) -> DataFrame:
         """The rows of all data files, under the paths that they have now.
@@ -186,6 +205,13 @@ class Stores:
             return self.output.read("file_index", FILE_INDEX_SCHEMA)
         return file_sizes(self.tables.observations)
 
+    def _as_linked(self, stored: DataFrame) -> DataFrame:
+        """Facts about the input's own files, under the paths that those files have now."""
+        links, moved = self.file_links, stored.withColumnRenamed("path", "stored_path")
+        return stacked(
+            stored.join(links, FILE_KEY, "left_anti"), links.join(moved, ["store", "stored_path"])
+        )
+
     def _built_rows(self, links: DataFrame | None = None) -> DataFrame:
         links = self.file_links if links is None else links
         return read_rows(self.output, links.drop("stored_path")).selectExpr(

@@ -130,5 +130,5 @@ def _rows_in(file: str, row_group: int | None, columns: pa.Schema) -> Iterator[p
     chosen = None if row_group is None else [row_group]
     with files.open_input_file(path) as source:
         reader = pq.ParquetFile(source, pre_buffer=False, page_checksum_verification=True)
-        for rows in reader.iter_batches(BATCH_ROWS, chosen, use_threads=False):
+        for rows in reader.iter_batches(BATCH_ROWS, chosen, columns.names, use_threads=False):
             yield rows if rows.schema == columns else rows.select(columns.names).cast(columns)
