@@ -40,10 +40,7 @@ def inspect_lines(lines: DataFrame, descriptors: DataFrame, *carried: str) -> Da
     `carried` columns come along from the descriptor. If `lines` says which `kind` of delivery
     each line came from, that has to match too.
     """
-    keys = ["delivery_id", "kind"] if "kind" in lines.columns else ["delivery_id"]
-    formats = descriptors.selectExpr(*keys, "temporality", "coded", "value_type", *carried)
-    lines = spread(lines, "delivery_id", f"line_no DIV {_NEIGHBOURING_LINES}")
-    typed = split_lines(join_lookup(lines, formats, keys)).selectExpr(
+    typed = _fields(lines, descriptors, *carried).selectExpr(
         "*",
         f"""CASE value_type WHEN 'LONG' THEN {to_long("value")}
             WHEN 'DATE' THEN {to_day("value")} END AS value_long""",
@@ -58,6 +55,23 @@ def inspect_lines(lines: DataFrame, descriptors: DataFrame, *carried: str) -> Da
     )
 
 
+def reread_lines(lines: DataFrame, valid_descriptors: DataFrame, *carried: str) -> DataFrame:
+    """`inspect_lines` for deliveries in which it has found no fault, where plain casts will do."""
+
+    def day(text: str) -> str:
+        return f"unix_date(try_cast({text} AS date))"
+
+    return _fields(lines, valid_descriptors, *carried).selectExpr(
+        "* EXCEPT (start, stop, extra, n_fields)",
+        f"""CASE value_type WHEN 'LONG' THEN try_cast(value AS bigint)
+            WHEN 'DATE' THEN {day("value")} END AS value_long""",
+        "IF(value_type = 'DOUBLE', try_cast(value AS double), NULL) AS value_double",
+        f"{day('start')} AS start_day",
+        f"{day('stop')} AS stop_day",
+        "0 AS faults",
+    )
+
+
 def sound_lines(inspected: DataFrame) -> DataFrame:
     """The inspected lines that break no rule."""
     return inspected.where(IS_SOUND)
@@ -85,6 +99,13 @@ def to_observations(inspected: DataFrame) -> DataFrame:
     )
 
 
+def _fields(lines: DataFrame, descriptors: DataFrame, *carried: str) -> DataFrame:
+    keys = ["delivery_id", "kind"] if "kind" in lines.columns else ["delivery_id"]
+    formats = descriptors.selectExpr(*keys, "temporality", "coded", "value_type", *carried)
+    lines = spread(lines, "delivery_id", f"line_no DIV {_NEIGHBOURING_LINES}")
+    return split_lines(join_lookup(lines, formats, keys))
+
+
 def _faults() -> str:
     def is_bad_date(field: str) -> str:
         in_range = f"coalesce({field}_day BETWEEN {FIRST_DAY} AND {LAST_DAY}, false)"

@@ -28,7 +28,7 @@ from regvault.functions.paths import to_partition_name
 from regvault.functions.versions import draft_path
 from regvault.operators.descriptor_checks import valid_descriptors
 from regvault.operators.entries import catalog_entries
-from regvault.operators.lines import IS_BY_YEAR, inspect_lines
+from regvault.operators.lines import IS_BY_YEAR, reread_lines
 from regvault.operators.profile import temporal_coverage
 from regvault.operators.pseudonyms import (
     ID_TYPES,
@@ -134,7 +134,7 @@ def prepare_build(tables: Tables, scope: Scope = Scope(), issuer: Issuer | None
     valid = descriptors.join(findings, "delivery_id", "left_anti").selectExpr(
         "*", f"int(array_position(array({_ALL_SHAPES}), {_SHAPE})) AS shape_no"
     )
-    valid_lines = inspect_lines(validation.lines, valid, *ID_TYPES, "shape_no")
+    valid_lines = reread_lines(validation.lines, valid, *ID_TYPES, "shape_no")
     rows = _pseudonymized(valid_lines, tables, issuer)
     unmapped = grouped(rows.where("is_unmapped"), ["delivery_id"], "count(*) AS n")
     findings = stacked(

@@ -51,6 +51,7 @@ def tables_of_batch(tables: Tables, deliveries: DataFrame) -> Tables:
 
 def results(output: Output) -> DataFrame:
     """The outcome of each delivery so far, with the rows found in its written data."""
-    written = grouped(read_rows(output), ["delivery_id", "path"], "count(*) AS n_rows")
+    rows = read_rows(output, columns=["delivery_id", "path", "stop_epoch_days"])
+    written = grouped(rows, ["delivery_id", "path"], "count(*) AS n_rows")
     outcomes = read_outcomes(output).selectExpr("delivery_id", "kind", "status", "failed_step")
     return outcomes.join(written, "delivery_id", "left")
