@@ -154,6 +154,12 @@ class Stores:
         """The rows of the deliveries that were built into this output, with their ids as text."""
         return self._built_rows()
 
+    @cached_property
+    def built_sizes(self) -> DataFrame:
+        """The `n_rows` of each file of `built_observations`, counted in one narrow column of it."""
+        links = self.file_links.drop("stored_path")
+        return file_sizes(read_rows(self.output, links, columns=["stop_epoch_days"]))
+
     def rows_under(self, files: DataFrame | None = None) -> DataFrame:
         """`observations` with ids as text. Of built datasets, only any given `files` are listed."""
         links = None

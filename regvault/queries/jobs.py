@@ -230,6 +230,6 @@ def _staged_data(log: DataFrame, stores: Stores) -> DataFrame:
     return (
         log.join(stores.draft_changes, DATASET_KEY, "left")
         .selectExpr("*", "IF(outcome = 'completed', draft_path, NULL) AS path")
-        .join(file_sizes(stores.built_observations), FILE_KEY, "left")
+        .join(stores.built_sizes, FILE_KEY, "left")
         .selectExpr(*_JOB, "release_status", "description", "path", "n_rows")
     )
