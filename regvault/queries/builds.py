@@ -74,8 +74,9 @@ def status_register_by_year(
 ) -> DataFrame:
     """Build the plain STATUS deliveries, and count observations and units in each written year."""
     registers = Scope(["plain"], lambda descriptors: descriptors.where("temporality = 'STATUS'"))
+    columns = ["delivery_id", "start_year", "unit_id", "start_epoch_days"]
     return grouped(
-        build.read_rows(_built(spark, data_dir, output_dir, registers)),
+        build.read_rows(_built(spark, data_dir, output_dir, registers), columns=columns),
         ["delivery_id", "start_year"],
         "count(*) AS n_observations",
         "count(DISTINCT unit_id) AS n_units",

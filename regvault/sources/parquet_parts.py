@@ -5,9 +5,11 @@ listing of all files. Both also pay a set-up for every file that dwarfs the work
 Here Spark deals out the rows or the files, and each task streams its share through Arrow.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 from uuid import uuid4
 
@@ -15,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from regvault.runtime.folders import open_in_task
@@ -28,6 +31,7 @@ PARTS_SCHEMA = "part string, n_rows bigint"
 
 _FORMAT = {"store_schema": False, "write_page_checksum": True}
 _ROW_GROUP_BYTES = 64 * 2**20
+_PART_HASH = "xxhash64(part)"
 _PLACE = ["file", "row_group", "n_rows"]
 
 
@@ -37,10 +41,9 @@ def write_parts(rows: DataFrame, root: str) -> DataFrame:
     All rows of a part must be in one partition. Nothing is written until the result is. A file gets
     its name only when it is whole, so a lost or repeated task does no harm.
     """
-    # The names begin alike, which makes them slow to sort by.
-    hashed = rows.selectExpr("*", "xxhash64(part) AS part_hash")
-    in_runs = hashed.sortWithinPartitions("part_hash", "part").drop("part_hash")
-    return in_runs.mapInArrow(partial(_write, root), PARTS_SCHEMA)
+    # Rows are sorted much faster by one number alone than by names, even as a second key.
+    hashed = rows.selectExpr("*", f"{_PART_HASH} AS part_hash")
+    return hashed.sortWithinPartitions("part_hash").mapInArrow(partial(_write, root), PARTS_SCHEMA)
 
 
 def read_parts(parts: DataFrame, columns: str) -> DataFrame:
@@ -56,46 +59,56 @@ def read_parts(parts: DataFrame, columns: str) -> DataFrame:
 
 
 def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for written in batched(_write_files(root, batches), BATCH_ROWS):
+        yield pa.RecordBatch.from_pylist([{"part": part, "n_rows": n} for part, n in written])
+
+
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int]]:
+    """One file is open at a time, except for parts that share a hash, whose rows come mixed."""
     files, folder = open_in_task(root)
-    hidden_name, written = f".{uuid4().hex}", []
-    for part, runs in groupby(_runs(batches), key=itemgetter(0)):
-        parent = f"{folder}/{part.rpartition('/')[0]}"
-        files.create_dir(parent)
-        row_groups = _row_groups(rows for _, rows in runs)
-        first, n_rows, unfinished = next(row_groups), 0, f"{parent}/{hidden_name}"
-        with (
-            files.open_output_stream(unfinished, compression=None, buffer_size=2**16) as file,
-            pq.ParquetWriter(file, first.schema, **_FORMAT) as writer,
-        ):
-            for rows in chain([first], row_groups):
-                writer.write_table(rows)
-                n_rows += len(rows)
-        files.move(unfinished, f"{folder}/{part}")
-        written.append({"part": part, "n_rows": n_rows})
-        if len(written) == BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(written)
-            written = []
-    if written:
-        yield pa.RecordBatch.from_pylist(written)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for _, runs in groupby(_runs(batches), key=itemgetter(0)):
+        writers, sizes = {}, Counter()
+        with ExitStack() as open_files:
+            for _, part, rows in runs:
+                if part not in writers:
+                    writer = _file_writer(files, f"{folder}/{part}", rows.schema)
+                    writers[part] = open_files.enter_context(writer)
+                writers[part](rows)
+                sizes[part] += len(rows)
+        yield from sizes.items()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, pa.RecordBatch]]:
     for batch in batches:
-        runs, rows = pc.run_end_encode(batch["part"]), batch.drop_columns(["part"])
-        bounds = pairwise([0, *runs.run_ends.to_pylist()])
+        runs, rows = pc.run_end_encode(batch["part"]), batch.drop_columns(["part", "part_hash"])
+        bounds, hashes = pairwise([0, *runs.run_ends.to_pylist()]), batch["part_hash"].to_numpy()
         for part, (first, end) in zip(runs.values.to_pylist(), bounds):
-            yield part, rows[first:end]
+            yield hashes[first], part, rows[first:end]
 
 
-def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, n_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        if (n_bytes := n_bytes + batch.nbytes) >= _ROW_GROUP_BYTES:
-            yield pa.Table.from_batches(held)
+@contextmanager
+def _file_writer(
+    files: FileSystem, path: str, schema: pa.Schema
+) -> Iterator[Callable[[pa.RecordBatch], None]]:
+    """A function that adds rows to a file, holding at most one row group of them."""
+    parent = path.rpartition("/")[0]
+    unfinished, held, n_bytes = f"{parent}/.{uuid4().hex}", [], 0
+
+    def add(rows: pa.RecordBatch) -> None:
+        nonlocal held, n_bytes
+        if held and (n_bytes := n_bytes + held[-1].nbytes) >= _ROW_GROUP_BYTES:
+            writer.write_table(pa.Table.from_batches(held))
             held, n_bytes = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+        held.append(rows)
+
+    files.create_dir(parent)
+    with (
+        files.open_output_stream(unfinished, compression=None, buffer_size=2**16) as file,
+        pq.ParquetWriter(file, schema, **_FORMAT) as writer,
+    ):
+        yield add
+        writer.write_table(pa.Table.from_batches(held, schema))
+    files.move(unfinished, path)
 
 
 def _read(
