@@ -31,7 +31,7 @@ from regvault.runtime.frames import grouped, total_of
 from regvault.runtime.rows import map_rows
 from regvault.runtime.scratch import materialize
 from regvault.runtime.skew import join_lookup, tasks_for
-from regvault.sources.key_wrap import Unwrap
+from regvault.sources.key_wrap import Unwrap, reusing_private_keys
 from regvault.sources.sealed import decrypt_chunks
 from regvault.sources.uploads import BYTES_PER_READ, list_files
 
@@ -225,11 +225,14 @@ def _members(file: pa.NativeFile) -> Iterator[tuple[str, int, int]]:
 
 def _with_package_keys(packages: DataFrame, private_keys: DataFrame, unwrap: Unwrap) -> DataFrame:
     keyed = join_lookup(packages, private_keys.select("store", "private_key"), ["store"], "left")
-    dealt = keyed.repartition(packages.sparkSession.sparkContext.defaultParallelism, "delivery_id")
+    # Ranges keep together the packages that share a private key, and still split a large store.
+    cores = packages.sparkSession.sparkContext.defaultParallelism
+    dealt = keyed.repartitionByRange(cores, "store", "delivery_id").sortWithinPartitions("store")
     return map_rows(dealt, partial(_unwrap_keys, unwrap), _OUTLINE_SCHEMA)
 
 
 def _unwrap_keys(unwrap: Unwrap, packages: Iterator[dict]) -> Iterator[dict]:
+    unwrap = reusing_private_keys(unwrap)
     for package in packages:
         if package["kind"] == "sealed":
             package["package_key"], package["problem"] = _package_key(
