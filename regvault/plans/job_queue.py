@@ -154,8 +154,8 @@ class _Slice:
         )
         scope = Scope(
             kinds={kind for operation in imports for kind in DELIVERY_KINDS[operation]},
-            select=lambda descriptors: descriptors.join(wanted, wanted.columns, "left_semi"),
             language=self.options.language,
+            wanted=wanted,
         )
         build = prepare_build(self.stores.tables, scope, self.options.issuer)
         return replace(build, entries=materialize(build.entries))
