@@ -22,7 +22,6 @@ from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope
 from regvault.runtime.folders import Location
 from regvault.runtime.frames import stacked
-from regvault.runtime.skew import join_lookup
 from regvault.sources import archives
 from regvault.sources.key_wrap import Unwrap, unwrap_with_openssl
 from regvault.sources.output import Attempt, Output
@@ -118,6 +117,6 @@ def packages(output: Output) -> DataFrame:
 def results(output: Output) -> DataFrame:
     """The written rows of each package that brought data, and one row for each of the others."""
     shown, known = ["archive_id", "store", "dataset", "outcome"], packages(output)
-    rows = join_lookup(read_rows(output), known.select("delivery_id", *shown), ["delivery_id"])
+    rows = read_rows(output, known.select("delivery_id", *shown))
     without_rows = known.where("n_rows IS NULL").select(*shown)
     return stacked(without_rows, rows.drop("attempt", "delivery_id"))
