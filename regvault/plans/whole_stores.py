@@ -17,6 +17,7 @@ from regvault.runtime.scratch import materialize
 from regvault.runtime.session import together
 from regvault.sources import data_files, store_documents, store_export, store_layout
 from regvault.sources.output import Output
+from regvault.sources.parquet_parts import read_parts
 from regvault.sources.store_folders import read_parquet_files
 from regvault.sources.tables import Tables
 
@@ -42,14 +43,15 @@ def export_stores(
     status = f"""CASE WHEN n_rows IS NULL THEN 'lost'
         WHEN {data_files.IS_REFUSED} THEN 'refused' ELSE 'written' END AS status"""
     used = catalog.files_in_use(sizes, tables.data_pointers, tables.draft_changes)
-    files = materialize(used.join(sizes, FILE_KEY, "left").selectExpr("*", status))
+    number = "monotonically_increasing_id() AS file_no"
+    files = materialize(used.join(sizes, FILE_KEY, "left").selectExpr("*", status, number))
     written = files.where("status = 'written'")
-    materialize(store_layout.write_store_data(tables.observations, written, root))
+    parts = materialize(store_layout.write_store_data(tables.observations, written, root))
 
     index = together(
         tables.spark,
         lambda: _write_documents(document_pieces(tables, store_info, draft_time), root),
-        lambda: _data_index(files, read_parquet_files(store_layout.existing_data(written, root))),
+        lambda: _data_index(files, store_layout.written_parts(parts, written, root, "file_no")),
     )
     attempt.append("store_index", stacked(*index))
     attempt.commit()
@@ -104,9 +106,10 @@ def _write_documents(pieces: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _data_index(files: DataFrame, rows: DataFrame) -> DataFrame:
-    counts = grouped(rows, _DATA_FILE, "count(*) AS n_items", "count(DISTINCT unit_id) AS n_units")
-    return files.join(counts, _DATA_FILE, "left").selectExpr(
+def _data_index(files: DataFrame, parts: DataFrame) -> DataFrame:
+    rows = read_parts(materialize(parts), "unit_id bigint")
+    counts = grouped(rows, ["file_no"], "count(*) AS n_items", "count(DISTINCT unit_id) AS n_units")
+    return files.join(materialize(counts), "file_no", "left").selectExpr(
         "store",
         "'data/' || name AS folder",
         "path AS file_name",

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import batched, groupby, pairwise
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from uuid import uuid4
 
 import numpy as np
@@ -119,7 +119,9 @@ def _read(
         for bundle in _bundles(parts, columns):
             numbers, pieces = zip(*bundle)
             repeated = labels.take(np.repeat(numbers, [len(rows) for rows in pieces]))
-            content = pa.Table.from_batches(pieces).combine_chunks()
+            alike = (pa.Table.from_batches(run) for _, run in groupby(pieces, attrgetter("schema")))
+            typed = [rows.select(columns.names).cast(columns) for rows in alike]
+            content = pa.concat_tables(typed).combine_chunks()
             yield from pa.table([*repeated.columns, *content.columns], schema=schema).to_batches()
 
 
@@ -143,5 +145,4 @@ def _rows_in(file: str, row_group: int | None, columns: pa.Schema) -> Iterator[p
     chosen = None if row_group is None else [row_group]
     with files.open_input_file(path) as source:
         reader = pq.ParquetFile(source, pre_buffer=False, page_checksum_verification=True)
-        for rows in reader.iter_batches(BATCH_ROWS, chosen, columns.names, use_threads=False):
-            yield rows if rows.schema == columns else rows.select(columns.names).cast(columns)
+        yield from reader.iter_batches(BATCH_ROWS, chosen, columns.names, use_threads=False)

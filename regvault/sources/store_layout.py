@@ -17,6 +17,7 @@ from regvault.functions.versions import FILE_KEY, is_flat
 from regvault.runtime.folders import open_in_task
 from regvault.runtime.rows import map_rows
 from regvault.runtime.scratch import materialize
+from regvault.runtime.skew import join_lookup
 from regvault.sources.data_files import SPLIT_ABOVE_ROWS, deal_pieces, published_columns
 from regvault.sources.parquet_parts import write_parts
 from regvault.sources.store_folders import YEAR_OF_FILE, read_document_files
@@ -43,6 +44,18 @@ def write_store_data(
     return write_parts(dealt.selectExpr(f"{part} AS part", *published_columns(by_year=False)), root)
 
 
+def written_parts(parts: DataFrame, files: DataFrame, root: str, *labels: str) -> DataFrame:
+    """The `parts` of `write_store_data` for `read_parts`, with some columns of their `files`."""
+    located = parts.selectExpr(
+        "substring_index(part, '/', 4) AS place",
+        f"concat({literal(root)}, '/', part) AS file",
+        "int(NULL) AS row_group",
+        "n_rows",
+    )
+    placed = files.where("name IS NOT NULL").selectExpr(*labels, f"{_DATA_PLACE} AS place")
+    return join_lookup(located, placed, ["place"]).drop("place")
+
+
 def existing_data(files: DataFrame, root: str) -> DataFrame:
     """Each `file` under each distinct `store`, `name` and `path`. Nothing else is listed."""
     place = f"concat({literal(root)}, '/', {_DATA_PLACE})"
