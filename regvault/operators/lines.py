@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from regvault.functions.parsing import FIRST_DAY, LAST_DAY, to_day, to_double, to_long, year_of
 from regvault.functions.sql import computed_once, names_where, one_of
-from regvault.runtime.skew import join_lookup, spread
+from regvault.runtime.skew import join_lookup, spread, suits_hash_join
 from regvault.sources.deliveries import split_lines
 
 # A line's `faults` is the sum of these bits over the rules that it breaks.
@@ -32,15 +32,18 @@ _PERIOD_FITS = """CASE temporality
     ELSE true END"""
 
 
-def inspect_lines(lines: DataFrame, descriptors: DataFrame, *carried: str) -> DataFrame:
+def inspect_lines(
+    lines: DataFrame, descriptors: DataFrame, *carried: str, n_descriptors: int | None = None
+) -> DataFrame:
     """Parse and check the lines of the given deliveries; other lines are left out.
 
     Gives `unit_id` and `value` as delivered, `value_long` and `value_double` by the declared
     type, `start_day`, `stop_day` and `faults`. `temporality`, `coded`, `value_type` and any
     `carried` columns come along from the descriptor. If `lines` says which `kind` of delivery
-    each line came from, that has to match too.
+    each line came from, that has to match too. Knowing that there are at most `n_descriptors`
+    spares sorting the lines when the descriptors are too many to broadcast.
     """
-    typed = _fields(lines, descriptors, *carried).selectExpr(
+    typed = _fields(lines, descriptors, carried, n_descriptors).selectExpr(
         "*",
         f"""CASE value_type WHEN 'LONG' THEN {to_long("value")}
             WHEN 'DATE' THEN {to_day("value")} END AS value_long""",
@@ -55,13 +58,15 @@ def inspect_lines(lines: DataFrame, descriptors: DataFrame, *carried: str) -> Da
     )
 
 
-def reread_lines(lines: DataFrame, valid_descriptors: DataFrame, *carried: str) -> DataFrame:
+def reread_lines(
+    lines: DataFrame, valid_descriptors: DataFrame, *carried: str, n_descriptors: int | None = None
+) -> DataFrame:
     """`inspect_lines` for deliveries in which it has found no fault, where plain casts will do."""
 
     def day(text: str) -> str:
         return f"unix_date(try_cast({text} AS date))"
 
-    return _fields(lines, valid_descriptors, *carried).selectExpr(
+    return _fields(lines, valid_descriptors, carried, n_descriptors).selectExpr(
         "* EXCEPT (start, stop, extra, n_fields)",
         f"""CASE value_type WHEN 'LONG' THEN try_cast(value AS bigint)
             WHEN 'DATE' THEN {day("value")} END AS value_long""",
@@ -99,10 +104,14 @@ def to_observations(inspected: DataFrame) -> DataFrame:
     )
 
 
-def _fields(lines: DataFrame, descriptors: DataFrame, *carried: str) -> DataFrame:
+def _fields(
+    lines: DataFrame, descriptors: DataFrame, carried: tuple[str, ...], n_descriptors: int | None
+) -> DataFrame:
     keys = ["delivery_id", "kind"] if "kind" in lines.columns else ["delivery_id"]
     formats = descriptors.selectExpr(*keys, "temporality", "coded", "value_type", *carried)
     lines = spread(lines, "delivery_id", f"line_no DIV {_NEIGHBOURING_LINES}")
+    if n_descriptors and suits_hash_join(formats, n_descriptors):
+        formats = formats.hint("shuffle_hash")
     return split_lines(join_lookup(lines, formats, keys))
 
 

@@ -134,7 +134,9 @@ def prepare_build(tables: Tables, scope: Scope = Scope(), issuer: Issuer | None
     valid = descriptors.join(findings, "delivery_id", "left_anti").selectExpr(
         "*", f"int(array_position(array({_ALL_SHAPES}), {_SHAPE})) AS shape_no"
     )
-    valid_lines = reread_lines(validation.lines, valid, *ID_TYPES, "shape_no")
+    valid_lines = reread_lines(
+        validation.lines, valid, *ID_TYPES, "shape_no", n_descriptors=descriptors.count()
+    )
     rows = _pseudonymized(valid_lines, tables, issuer)
     unmapped = grouped(rows.where("is_unmapped"), ["delivery_id"], "count(*) AS n")
     findings = stacked(

@@ -106,7 +106,8 @@ def validate(tables: Tables, scope: Scope) -> Validation:
         found.append(check_seals(decrypted, sealed).selectExpr("*", "'seal' AS subject"))
 
     lines = stacked(*delivered)
-    tallied = materialize(tally_with_conflicts(inspect_lines(lines, descriptors)))
+    inspected = inspect_lines(lines, descriptors, n_descriptors=descriptors.count())
+    tallied = materialize(tally_with_conflicts(inspected))
     tally, conflicts = tallied.where("faults IS NOT NULL"), conflict_counts(tallied)
     empty = descriptors.where("kind = 'plain'").join(tally, "delivery_id", "left_anti")
     found += [

@@ -10,6 +10,7 @@ from regvault.runtime.frames import grouped, size_in_bytes
 from regvault.runtime.scratch import materialize
 
 BLOCK = "order_block"
+MAX_HASHED_ROWS = 500_000
 MAX_LISTED = 10_000
 ROWS_PER_WINDOW = 1_000_000
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -39,6 +40,19 @@ def join_derived(
     return _restated(rows.join(_restated(lookup, keys), list(keys), how), keys)
 
 
+def suits_hash_join(lookup: DataFrame, n_rows: int, n_partitions: int | None = None) -> bool:
+    """Whether a lookup of `n_rows` narrow rows should be hinted `shuffle_hash`.
+
+    Beyond a broadcast Spark sorts both sides of a join, so a task holds all the rows it is dealt.
+    With the hint it holds only its share of `lookup`, in one of `n_partitions` or else of the
+    session's shuffle partitions. That share cannot spill, and the hint rules out a broadcast.
+    """
+    spark = lookup.sparkSession
+    n_partitions = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fits = n_rows <= n_partitions * MAX_HASHED_ROWS
+    return fits and size_in_bytes(lookup) > _broadcast_limit(spark)
+
+
 def listed(keys: DataFrame, value: str, max_listed: int = MAX_LISTED) -> list | None:
     """The distinct non-null values of an expression, in order; None if there are too many."""
     distinct = keys.selectExpr(f"{value} AS value").where("value IS NOT NULL").distinct()
@@ -57,6 +71,14 @@ def among(keys: DataFrame, column: str, max_listed: int = MAX_LISTED) -> str:
     return f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false"
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that Spark broadcasts, either by plan or by adaptive execution."""
+    planned = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    adaptive = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or "0"
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return planned if adaptive.startswith("-") else max(planned, to_bytes(adaptive))
+
+
 def _restated(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.selectExpr(
         *(f"coalesce({key}, {key}) AS {key}" for key in keys), f"* EXCEPT ({', '.join(keys)})"
