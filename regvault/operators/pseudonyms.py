import_and_release: look up pseudonyms without sorting the lines

Symptom: The task that pseudonymizes lines holds them twice, sorted for the mapping and again for the write.
Evidence: In ingest_stream, which shares this code, each sort took 84 MB of the largest task at ten times sf0.1.
Fix: Hash the task's share of the vault or mapping when it is small and lines far outnumber pairs; otherwise sort as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2895 -> 2726 s, shuffle 10.57 -> 10.35 GB, spill 1.11 -> 1.11 GB, read 6.76 -> 6.69 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 910 -> 910 MB; at 6 GB of input CPU 11460 -> 10556 s, shuffle 91.25 -> 92.05 GB, spill 0.65 -> 0.15 GB, read 39.42 -> 39.57 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 1409 -> 671 MB; with hot keys, at 1 GB of input CPU 2670 -> 2450 s, shuffle 8.75 -> 8.57 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.28 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 709 -> 709 MB.

@@ -14,13 +14,14 @@ from regvault.functions.sketches import distinct_sketch, merged_estimate
 from regvault.operators.lines import sound_lines
 from regvault.runtime.frames import grouped, stacked
 from regvault.runtime.scratch import materialize
-from regvault.runtime.skew import join_lookup
+from regvault.runtime.skew import join_lookup, suits_hash_join
 from regvault.schemas import IDENTIFIER_KEY
 
 ID_TYPES = ["unit_id_type", "value_id_type"]
 PSEUDONYM_BITS = 48
 MAX_DRAWS = 64
 MIN_HOT_USES = 1000
+MIN_LINES_PER_PAIR = 3
 
 _NUMBER_KEY = ["id_type", "pseudonym"]
 _HALF_KEY = ["line_digest", "halved_line_no"]
@@ -115,6 +116,18 @@ def pseudonymize_values(
     return pseudonymize(lines, mapping, "value", "value_id_type", hot)
 
 
+def hashed_if_smaller(
+    mapping: DataFrame, n_pairs: int, n_lines: int, n_buckets: int | None = None
+) -> DataFrame:
+    """The mapping for `pseudonymize`, hinted so that tasks hold it instead of sorting the lines.
+
+    A hashed pair takes more room than a sorted line, so this pays only with far more lines.
+    """
+    if n_lines >= MIN_LINES_PER_PAIR * n_pairs and suits_hash_join(mapping, n_pairs, n_buckets):
+        return mapping.hint("shuffle_hash")
+    return mapping
+
+
 def pseudonymize_halves(
     lines: DataFrame, mapping: DataFrame, hot: DataFrame | None = None
 ) -> DataFrame:

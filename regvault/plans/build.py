@@ -33,13 +33,14 @@ from regvault.operators.profile import temporal_coverage
 from regvault.operators.pseudonyms import (
     ID_TYPES,
     distinct_identifiers,
+    hashed_if_smaller,
     joined_halves,
     pseudonymize_halves,
     whole_lines,
 )
 from regvault.plans.mapping import Issuer
 from regvault.plans.validation import Scope, validate
-from regvault.runtime.frames import empty_table, grouped, stacked
+from regvault.runtime.frames import empty_table, grouped, stacked, total_of
 from regvault.runtime.scratch import materialize
 from regvault.runtime.session import together
 from regvault.runtime.skew import join_lookup, listed
@@ -137,7 +138,8 @@ def prepare_build(tables: Tables, scope: Scope = Scope(), issuer: Issuer | None
     valid_lines = reread_lines(
         validation.lines, valid, *ID_TYPES, "shape_no", n_descriptors=descriptors.count()
     )
-    rows = _pseudonymized(valid_lines, tables, issuer)
+    n_lines = total_of(validation.tally.join(findings, "delivery_id", "left_anti"), "n_lines")
+    rows = _pseudonymized(valid_lines, n_lines, tables, issuer)
     unmapped = grouped(rows.where("is_unmapped"), ["delivery_id"], "count(*) AS n")
     findings = stacked(
         findings, unmapped.selectExpr("*", "'pseudonym' AS subject", "'unmapped_id' AS rule")
@@ -298,12 +300,16 @@ def _listed_rows(output: Output, tables: list[str], datasets: DataFrame | None)
     return with_true_names(rows, ["path"], output).select(*rows.columns)
 
 
-def _pseudonymized(lines: DataFrame, tables: Tables, issuer: Issuer | None) -> DataFrame:
+def _pseudonymized(
+    lines: DataFrame, n_lines: int, tables: Tables, issuer: Issuer | None
+) -> DataFrame:
     """The lines, written with pseudonyms in, and every identifier that needs one out."""
     if issuer:
-        lookup = issuer.lookup_for(distinct_identifiers(lines), tables)
+        mapping, hot = issuer.lookup_for(distinct_identifiers(lines), tables)
+        mapping = hashed_if_smaller(mapping, issuer.vault.n_pairs, n_lines, issuer.vault.n_buckets)
     else:
-        lookup = [tables.pseudonyms]
+        mapping, hot = tables.pseudonyms, None
+        mapping = hashed_if_smaller(mapping, mapping.count(), n_lines)
     needed = lines.selectExpr(
         "delivery_id",
         "line_no",
@@ -317,7 +323,7 @@ def _pseudonymized(lines: DataFrame, tables: Tables, issuer: Issuer | None) -> D
         "stop_day",
         "shape_no",
     )
-    halves = materialize(pseudonymize_halves(needed, *lookup), partition_by="shape_no")
+    halves = materialize(pseudonymize_halves(needed, mapping, hot), partition_by="shape_no")
     joined = materialize(joined_halves(halves), partition_by="shape_no")
     return stacked(whole_lines(halves), joined).selectExpr(
         *(["n_new"] if issuer else []),

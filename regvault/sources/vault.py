@@ -47,6 +47,11 @@ class Vault:
     def n_buckets(self) -> int:
         return self.output.note("n_buckets") or 0
 
+    @property
+    def n_pairs(self) -> int:
+        """At most this many pairs are committed."""
+        return sum(self._part_sizes)
+
     def pairs(self) -> DataFrame:
         """All committed pairs, as one bucketed table."""
         if not (folders := self.output.folders(_PAIRS)):

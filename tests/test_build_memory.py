@@ -5,12 +5,15 @@ import re
 import pytest
 
 from regvault.operators.lines import inspect_lines, reread_lines
+from regvault.operators.pseudonyms import hashed_if_smaller
 from regvault.plans import build, validation
+from regvault.plans.mapping import Issuer
 from regvault.runtime.scratch import materialize
 from regvault.runtime.skew import MAX_HASHED_ROWS, suits_hash_join
+from regvault.sources.output import Output
 from regvault.sources.tables import Tables
 from tests.support import samples
-from tests.support.samples import delivery, descriptor, lines
+from tests.support.samples import delivery, descriptor, keyed_measure, lines
 from tests.support.tables import assert_same, bag, plan_of, settings
 
 PLANNED_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -87,3 +90,32 @@ def test_odd_lines_meet_the_same_descriptors_in_any_join(spark, make_tables, rea
         hashed = read(tables.delivery_lines, descriptors, n_descriptors=5)
         assert "ShuffledHashJoin" in plan_of(hashed)
         assert_same(bag(hashed), bag(read(tables.delivery_lines, descriptors)))
+
+
+@pytest.mark.parametrize(
+    ("is_issued", "key", "new"), [(True, "identifier", 9), (False, "used", None)]
+)
+def test_lines_meet_a_smaller_mapping_unsorted(
+    spark, tables, make_tables, plans, is_issued, key, new
+):
+    make_tables(
+        pseudonyms=[("a", "PERSON_NO", 1), (None, "PERSON_NO", 3), ("new", None, 4)],
+        deliveries=[
+            delivery(2, descriptor(measure=keyed_measure("FAMILY"))),
+            delivery(3, descriptor(unit="TOWN")),
+        ],
+        delivery_lines=[*lines(2, "new;a;;2020-01-01;"), *lines(3, "a;x;;2020-01-01;")],
+    )
+    issuer = Issuer.from_provider(Output.at(spark, None), lambda _, asked: dict.fromkeys(asked, 9))
+    with settings(spark, NO_BROADCASTS):
+        prepared = build.prepare_build(tables, issuer=issuer if is_issued else None)
+    assert joins_on(key, plans) == ["ShuffledHashJoin"]
+    assert_same(
+        bag(prepared.rows, "delivery_id", "unit_id_pseudonym", "plain_id", "value_long"),
+        [*[(1, 1, None, None), (1, 2, None, None)] * 20, (2, new, None, 1), (3, None, "a", None)],
+    )
+
+
+def test_a_mapping_as_long_as_the_lines_is_not_hashed(spark, tables):
+    with settings(spark, NO_BROADCASTS):
+        assert hashed_if_smaller(tables.pseudonyms, n_pairs=2, n_lines=2) is tables.pseudonyms
