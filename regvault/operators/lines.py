ingest_stream: let several tasks share a large delivery

Symptom: The conflict count keeps an entry per line, and a large delivery sends all its lines to one task.
Evidence: At ten times sf0.1 the largest of 12 tasks read 1,111,246 of 5,630,780 rows and held a 218 MB hash map.
Fix: Salt the shuffled join to the descriptors by runs of line numbers, so that a delivery is dealt over several tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1698 -> 1657 s, shuffle 6.98 -> 6.75 GB, spill 1.22 -> 1.22 GB, read 3.64 -> 3.58 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 713 -> 709 MB; at 6 GB of input CPU 6872 -> 6674 s, shuffle 59.54 -> 59.83 GB, spill 0.59 -> 0.15 GB, read 21.80 -> 21.41 GB, longest task 30 -> 41 s, peak JVM execution memory of a task 1409 -> 671 MB; with hot keys, at 1 GB of input CPU 1659 -> 1633 s, shuffle 6.98 -> 6.75 GB, spill 1.22 -> 1.22 GB, read 3.64 -> 3.58 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 713 -> 709 MB.

@@ -24,6 +24,9 @@ START_YEAR = f"IF({IS_BY_YEAR}, {year_of('start_day')}, NULL)"
 
 # A unit's lines tend to follow each other, so runs of lines are kept in one task.
 _NEIGHBOURING_LINES = 4096
+_RUN = f"line_no DIV {_NEIGHBOURING_LINES}"
+# Adaptive execution splits only a far outsized partition, and never what one scan task sent it.
+_SALTS_PER_DELIVERY = 16
 _PERIOD_FITS = """CASE temporality
     WHEN 'FIXED' THEN start_day IS NULL AND stop_day IS NOT NULL
     WHEN 'STATUS' THEN start_day = stop_day
@@ -41,7 +44,8 @@ def inspect_lines(
     type, `start_day`, `stop_day` and `faults`. `temporality`, `coded`, `value_type` and any
     `carried` columns come along from the descriptor. If `lines` says which `kind` of delivery
     each line came from, that has to match too. Knowing that there are at most `n_descriptors`
-    spares sorting the lines when the descriptors are too many to broadcast.
+    spares sorting the lines when the descriptors are too many to broadcast, and lets several tasks
+    share a large delivery.
     """
     typed = _fields(lines, descriptors, carried, n_descriptors).selectExpr(
         "*",
@@ -109,9 +113,12 @@ def _fields(
 ) -> DataFrame:
     keys = ["delivery_id", "kind"] if "kind" in lines.columns else ["delivery_id"]
     formats = descriptors.selectExpr(*keys, "temporality", "coded", "value_type", *carried)
-    lines = spread(lines, "delivery_id", f"line_no DIV {_NEIGHBOURING_LINES}")
-    if n_descriptors and suits_hash_join(formats, n_descriptors):
-        formats = formats.hint("shuffle_hash")
+    lines = spread(lines, "delivery_id", _RUN)
+    if n_descriptors and suits_hash_join(formats, n_descriptors * _SALTS_PER_DELIVERY):
+        salted = lines.selectExpr("*", f"pmod(hash({_RUN}), {_SALTS_PER_DELIVERY}) AS salt")
+        copies = formats.selectExpr("*", f"explode(sequence(0, {_SALTS_PER_DELIVERY - 1})) AS salt")
+        joined = join_lookup(salted, copies.hint("shuffle_hash"), [*keys, "salt"])
+        return split_lines(joined.drop("salt"))
     return split_lines(join_lookup(lines, formats, keys))
 
 

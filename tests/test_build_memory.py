@@ -119,3 +119,16 @@ def test_lines_meet_a_smaller_mapping_unsorted(
 def test_a_mapping_as_long_as_the_lines_is_not_hashed(spark, tables):
     with settings(spark, NO_BROADCASTS):
         assert hashed_if_smaller(tables.pseudonyms, n_pairs=2, n_lines=2) is tables.pseudonyms
+
+
+def test_several_tasks_share_a_large_delivery(spark, tables):
+    descriptors = materialize(validation.parsed_descriptors(tables))
+    delivered = spark.range(400_000, numPartitions=1).selectExpr(
+        "1L AS delivery_id", "id AS line_no", "id || ';x;2020-01-01;2020-01-01;' AS line"
+    )
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NO_BROADCASTS | unmerged):
+        inspected = inspect_lines(delivered, descriptors, n_descriptors=1)
+        shares = bag(inspected.selectExpr("spark_partition_id()"))
+    assert shares.total() == 400_000
+    assert max(shares.values()) < 200_000
